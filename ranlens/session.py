@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Measurement lines compress tenfold, so even half a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
