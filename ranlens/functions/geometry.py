@@ -19,7 +19,8 @@ def great_circle_m(longitude_a: str, latitude_a: str, longitude_b: str, latitude
         return f"pow(sin(radians({a} - {b}) / 2), 2)"
 
     shrink = f"cos(radians({latitude_a})) * cos(radians({latitude_b}))"
-    share = f"{haversine(latitude_a, latitude_b)} + {shrink} * {haversine(longitude_a, longitude_b)}"
+    north, east = haversine(latitude_a, latitude_b), haversine(longitude_a, longitude_b)
+    share = f"{north} + {shrink} * {east}"
     return F.expr(f"{2 * EARTH_RADIUS_M} * asin(sqrt(least(1, greatest(0, {share}))))")
 
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ranlens.functions.geometry import great_circle_m
 from ranlens.functions.text import is_named
 from ranlens.models.evaluation import Evaluation
+from ranlens.operators.lookup import join_lookup
 from ranlens.radio import measurements
 from ranlens.radio.grid import Grid
 
 REPORT = ["ecgi", "reportid"]
 
 _BAND_DB = 6
+_COORDINATES = ("longitude", "latitude")
 
 # The clue that every report gives; its place is the middle of the cell.
 _ANYWHERE = "cell"
@@ -79,15 +81,18 @@ def train(reports: DataFrame) -> DataFrame:
 def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
     """Give each report of a known cell a ``longitude`` and ``latitude``, from its clues alone."""
     cells = model.where(F.col("clue") == _ANYWHERE).selectExpr("ecgi", "scatter AS cell_scatter")
-    scatter = f"(reports * scatter + {_PRIOR_REPORTS} * cell_scatter) / (reports + {_PRIOR_REPORTS} - 1)"
+    pooled = f"reports * scatter + {_PRIOR_REPORTS} * cell_scatter"
+    scatter = f"({pooled}) / (reports + {_PRIOR_REPORTS} - 1)"
     places = model.join(cells, "ecgi").selectExpr(
-        "ecgi", "clue", "longitude", "latitude", f"pow({scatter} + {_LEAST_SCATTER}D, -2) AS weight"
+        "ecgi", "clue", *_COORDINATES, f"pow({scatter} + {_LEAST_SCATTER}D, -2) AS weight"
     )
+    report = [name for name in reports.columns if name != "clues"]
+    clues = reports.select(*report, F.explode("clues").alias("clue"))
     return (
-        reports.withColumn("clue", F.explode("clues"))
-        .join(places, ["ecgi", "clue"])
-        .groupBy([name for name in reports.columns if name != "clues"])
-        .agg(*(F.expr(f"sum({c} * weight) / sum(weight) AS {c}") for c in ("longitude", "latitude")))
+        join_lookup(clues, places, ["ecgi", "clue"])
+        .where("weight IS NOT NULL")
+        .groupBy(report)
+        .agg(*(F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in _COORDINATES))
     )
 
 

@@ -13,7 +13,7 @@ _SEEDS = range(20)
 
 
 def daily_profiles(events: DataFrame, least_events: int = 100) -> DataFrame:
-    """Each area with enough events: their number, its ``peak_hour`` and its 24 hourly ``shares``."""
+    """Each area with enough events: their number, its ``peak_hour`` and 24 hourly ``shares``."""
     per_hour = ", ".join(f"sum(if(local_hour = {hour}, count, 0))" for hour in range(24))
     return (
         events.where("tac IS NOT NULL")

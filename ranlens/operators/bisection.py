@@ -83,7 +83,7 @@ def _cut(boxes: DataFrame, cuts: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (part, parts, cut)",
             f"if({upper}, part + cut.lower, part) AS part",
-            f"CASE WHEN {upper} THEN parts - cut.lower WHEN {lower} THEN cut.lower ELSE 1 END AS parts",
+            f"if({upper}, parts - cut.lower, if({lower}, cut.lower, 1)) AS parts",
         )
         .where("is_place OR parts > 1")
     )

@@ -52,7 +52,8 @@ def _bid(words: list[str], colours: int, attempt: int) -> Column:
 
     free = f"filter(sequence(0, {colours - 1}), c -> {is_free('c')})"
     drawn = f"array_min(transform({free}, c -> struct(xxhash64(node, {attempt}, c), c AS colour)))"
-    return F.expr(f"if(wish BETWEEN 0 AND {colours - 1} AND {is_free('wish')}, wish, {drawn}.colour)")
+    grantable = f"wish BETWEEN 0 AND {colours - 1} AND {is_free('wish')}"
+    return F.expr(f"if({grantable}, wish, {drawn}.colour)")
 
 
 def _decide(bids: DataFrame, members: DataFrame, attempt: int) -> DataFrame:

@@ -69,7 +69,7 @@ def disjoint_pieces(intervals: DataFrame) -> DataFrame:
 def look_up(
     rows: DataFrame, value: str, pieces: DataFrame, axis: int, bucket_width: float, result: str
 ) -> DataFrame:
-    """Add the column ``result``: the ``idx`` of the winning interval that holds ``value``, or null."""
+    """Add ``result``: the ``idx`` of the winning interval that holds ``value``, or null."""
     bucket = bucket_sql(value, f"{bucket_width!r}D")
     holds = f"axis = {axis} AND bucket = {bucket} AND edge <= {value} AND {value} < next_edge"
     winner = F.expr(f"if({value} = edge, on_edge, past_edge)")

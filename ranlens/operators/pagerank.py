@@ -9,14 +9,16 @@ from ranlens.workspace import materialize, materialize_measuring
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Score every ``node`` of the edges (``source``, ``target``, ``weight``); add its ``in_degree``.
+    """The ``score`` and ``in_degree`` of each node of edges (``source``, ``target``, ``weight``).
 
     Scores start even and always add up to 1. A node without outgoing edges passes its score to all
     nodes alike. That share and the undamped one are the same for every node, so they travel as a
     single number, and an iteration is one join with the edges and one sum.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0, target, 0 * weight, 1) AS (node, out, into)")
+    ends = edges.selectExpr(
+        "stack(2, source, weight, 0, target, 0 * weight, 1) AS (node, out, into)"
+    )
     nodes, graph = materialize_measuring(
         ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("into").alias("in_degree")),
         size=F.count("*"),

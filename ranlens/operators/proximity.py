@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import squared_length
+from ranlens.operators.lookup import BROADCAST_ROWS
 from ranlens.workspace import materialize
 
 # A tile with at most this many targets is searched directly instead of being subdivided.
@@ -21,6 +22,7 @@ _BLOCK_BITS = 3
 _LEVEL_BITS = 2
 _TILE = ("tile_x", "tile_y")
 _BLOCK = ("block_x", "block_y")
+_TARGET = ("target_x", "target_y")
 
 
 def join_within(
@@ -61,40 +63,45 @@ def join_nearest(
     nulls. ``point_key`` identifies a point, ``tie_break`` orders equally near targets, and all
     indexes are below ``side``.
 
-    When no key has more than a few targets, a point is simply compared with each. Otherwise the
-    search descends a tree of tiles, for a block of 8 by 8 squares at a time, and leaves out every
-    tile that cannot hold a winner. Either way the result is exact.
+    When the targets are few enough to broadcast and no key has more than ``few_targets``, a point
+    is simply compared with each of its key. Otherwise the search descends a tree of tiles, for a
+    block of 8 by 8 squares at a time, and leaves out every tile that cannot hold a winner; a key
+    that occurs all over the map is then split by block. Either way the result is exact.
     """
-    shifts = _tile_shifts(targets, keys, side, few_targets)
-    if len(shifts) == 1:
+    shifts, size = _tile_shifts(targets, keys, side, few_targets)
+    if len(shifts) == 1 and size <= BROADCAST_ROWS:
         on = [*keys, *_TILE]
         points = points.withColumns(_tiles(_TILE, "xIndex", "yIndex", shifts[0]))
-        candidates = targets.withColumns(_tiles(_TILE, "target_x", "target_y", shifts[0]))
+        candidates = F.broadcast(targets.withColumns(_tiles(_TILE, *_TARGET, shifts[0])))
     else:
         on = [*keys, *_BLOCK]
         points = materialize(points).withColumns(_tiles(_BLOCK, "xIndex", "yIndex", _BLOCK_BITS))
-        contenders = _first(targets, [*keys, "target_x", "target_y"], [tie_break], count)
+        contenders = _first(targets, [*keys, *_TARGET], [tie_break], count)
         contenders = materialize(contenders.drop("place"))
         candidates = _descend(points.select(on).distinct(), contenders, keys, shifts, count)
     distance2 = squared_length(F.expr("xIndex - target_x"), F.expr("yIndex - target_y"))
     pairs = points.join(candidates, on, "left").withColumn("distance2", distance2)
-    nearest = _first(pairs, [*on, *point_key], [F.col("distance2"), tie_break], count)
-    return nearest.drop(*_TILE, *_BLOCK, "target_x", "target_y")
+    # Naming every column that the points may be partitioned by lets the ranking skip its shuffle.
+    point = [*on, *point_key, "xIndex", "yIndex"]
+    nearest = _first(pairs, point, [F.col("distance2"), tie_break], count)
+    return nearest.drop(*_TILE, *_BLOCK, *_TARGET)
 
 
-def _tile_shifts(targets: DataFrame, keys: Sequence[str], side: int, few: int) -> list[int]:
-    """Tile sizes in bits, from the whole map down to the first at which no tile is crowded."""
+def _tile_shifts(
+    targets: DataFrame, keys: Sequence[str], side: int, few: int
+) -> tuple[list[int], int]:
+    """Tile sizes in bits, from the whole map down until no tile is crowded; and the targets."""
     top = max(1, -(-side.bit_length() // _LEVEL_BITS)) * _LEVEL_BITS
-    crowded = (
+    smallest_crowded, size = (
         targets.selectExpr("*", f"explode(sequence({_LEVEL_BITS}, {top}, {_LEVEL_BITS})) AS bits")
-        .withColumns(_tiles(_TILE, "target_x", "target_y", "bits"))
+        .withColumns(_tiles(_TILE, *_TARGET, "bits"))
         .groupBy(*keys, "bits", *_TILE)
         .count()
-        .where(F.col("count") > few)
+        .selectExpr(f"min(if(count > {few}, bits, NULL))", f"sum(if(bits = {top}, count, 0))")
+        .first()
     )
-    smallest_crowded = crowded.agg(F.min("bits")).first()[0]
     last = top if smallest_crowded is None else smallest_crowded - _LEVEL_BITS
-    return list(range(top, last - 1, -_LEVEL_BITS))
+    return list(range(top, last - 1, -_LEVEL_BITS)), size or 0
 
 
 def _descend(
@@ -106,15 +113,15 @@ def _descend(
     open_tiles = blocks.withColumns(_tiles(_TILE, *_BLOCK, root_bits))
     for parent, child in zip(shifts, shifts[1:]):
         children = (
-            targets.withColumns(_tiles(_TILE, "target_x", "target_y", parent))
-            .withColumns(_tiles(("child_x", "child_y"), "target_x", "target_y", child))
+            targets.withColumns(_tiles(_TILE, *_TARGET, parent))
+            .withColumns(_tiles(("child_x", "child_y"), *_TARGET, child))
             .groupBy(*on, "child_x", "child_y")
             .agg(*(F.expr(f"{end}(target_{axis}) AS {end}_{axis}") for end, axis in _box_ends()))
         )
         open_tiles = _contending(open_tiles.join(children, on), keys, count).selectExpr(
             *keys, *_BLOCK, "child_x AS tile_x", "child_y AS tile_y"
         )
-    leaves = targets.withColumns(_tiles(_TILE, "target_x", "target_y", shifts[-1])).selectExpr(
+    leaves = targets.withColumns(_tiles(_TILE, *_TARGET, shifts[-1])).selectExpr(
         "*", *(f"target_{axis} AS {end}_{axis}" for end, axis in _box_ends())
     )
     return _contending(open_tiles.join(leaves, on), keys, count).select(*_BLOCK, *targets.columns)

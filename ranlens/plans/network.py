@@ -73,7 +73,7 @@ class Network:
 
     @cached_property
     def neighbour_signals(self) -> DataFrame:
-        return neighbours.neighbour_signals(neighbours.hearings(self.placed))
+        return neighbours.neighbour_signals(neighbours.line_hearings(self.placed))
 
     @cached_property
     def hearings(self) -> DataFrame:

@@ -113,10 +113,13 @@ def position_findings(placed: DataFrame, cells: DataFrame, tolerance_m: float =
         placed.select("ecgi", *measurements.POSITION)
         .distinct()
         .select("ecgi", F.posexplode(F.array(*measurements.POSITION)).alias("axis", "degrees"))
+        .groupBy("ecgi", "axis", "degrees")
+        .agg(F.count("*").alias("n"))
     )
     middles = (
-        sliced_running_totals(coordinates, ["ecgi", "axis"], ["degrees"], F.lit(1))
-        .selectExpr("*", "if(axis = 0, degrees, NULL) AS east", "if(axis = 1, degrees, NULL) AS north")
+        sliced_running_totals(coordinates, ["ecgi", "axis"], ["degrees"], F.col("n"))
+        .withColumn("east", F.expr("if(axis = 0, degrees, NULL)"))
+        .withColumn("north", F.expr("if(axis = 1, degrees, NULL)"))
         .groupBy("ecgi")
         .agg(
             F.max("total").alias("positions"),

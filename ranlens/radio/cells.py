@@ -1,4 +1,4 @@
-"""Profiles of single cells: signal distribution, reach and path loss."""
+"""Profiles of single cells: signal distribution, reach, direction and path loss."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import great_circle_m, squared_length
 from ranlens.functions.text import is_named
+from ranlens.operators.lookup import join_lookup
 from ranlens.operators.ordering import sliced_running_totals, value_at
 from ranlens.radio.measurements import POSITION
 from ranlens.radio.sites import as_targets
@@ -16,6 +17,9 @@ from ranlens.radio.sites import as_targets
 # The lower ends of the strength bands in dBm; the first and the last band are open-ended.
 BANDS = tuple(range(-140, -40, 5))
 
+# Below this focus a cell serves all around.
+_LEAST_FOCUS = 0.1
+
 
 def strength_histogram(reports: DataFrame) -> DataFrame:
     """Each named cell's reports in every band, empty ones included, with the cumulative share."""
@@ -39,12 +43,11 @@ def overshoot(reports: DataFrame, cells: DataFrame, far: int = 10) -> DataFrame:
 
     A cell overshoots when it has at least 20 reports and over a twentieth lie beyond ``far``.
     """
-    distance = F.sqrt(squared_length(F.expr("xIndex - target_x"), F.expr("yIndex - target_y")))
+    distance = F.sqrt(squared_length(F.col("dx"), F.col("dy")))
     distances = (
-        reports.groupBy("ecgi", "xIndex", "yIndex")
-        .agg(F.count("*").alias("n"))
-        .join(as_targets(cells, "ecgi"), "ecgi")
-        .select("ecgi", distance.alias("distance"), "n")
+        _served_offsets(reports, cells)
+        .groupBy("ecgi", distance.alias("distance"))
+        .agg(F.sum("n").alias("n"))
     )
     return (
         sliced_running_totals(distances, ["ecgi"], ["distance"], F.col("n"))
@@ -59,6 +62,31 @@ def overshoot(reports: DataFrame, cells: DataFrame, far: int = 10) -> DataFrame:
     )
 
 
+def azimuths(reports: DataFrame, cells: DataFrame, least_reports: int = 20) -> DataFrame:
+    """The direction in which each cell serves, which the inventory does not record.
+
+    ``azimuth`` is the circular mean of the bearings from the site's square to its reports'
+    squares, in degrees clockwise from grid north. ``focus`` is 1 if they all lie one way and near
+    0 if they lie all around, and then there is no azimuth. Reports from the site's own square
+    have no bearing and do not count.
+    """
+    east, north = (f"sum(n * {step} / hypot(dx, dy)) / sum(n)" for step in ("dx", "dy"))
+    bearing = "pmod(round(degrees(atan2(east, north)), 1), 360)"
+    return (
+        _served_offsets(reports, cells)
+        .where("dx != 0 OR dy != 0")
+        .groupBy("ecgi")
+        .agg(F.sum("n").alias("reports"), F.expr(f"{east} AS east"), F.expr(f"{north} AS north"))
+        .where(F.col("reports") >= least_reports)
+        .selectExpr(
+            "ecgi",
+            "reports",
+            f"if(hypot(east, north) >= {_LEAST_FOCUS}, {bearing}, NULL) AS azimuth",
+            "hypot(east, north) AS focus",
+        )
+    )
+
+
 def path_loss(placed: DataFrame, cells: DataFrame, least_samples: int = 20) -> DataFrame:
     """Per cell, the least-squares line of strength over the logarithm of distance in metres.
 
@@ -67,10 +95,10 @@ def path_loss(placed: DataFrame, cells: DataFrame, least_samples: int = 20) -> D
     """
     metres = great_circle_m(*POSITION, "longitude", "latitude")
     unexplained = "var_pop(y) - regr_slope(y, x) * covar_pop(y, x)"
+    samples = placed.select("ecgi", "reportid", *POSITION, F.col("LteScRSRP").alias("y")).distinct()
     return (
-        placed.select("ecgi", "reportid", *POSITION, F.col("LteScRSRP").alias("y"))
-        .distinct()
-        .join(cells.select("ecgi", "longitude", "latitude"), "ecgi")
+        join_lookup(samples, cells.select("ecgi", "longitude", "latitude"), ["ecgi"])
+        .where("longitude IS NOT NULL")
         .withColumn("x", F.log10(F.greatest(metres, F.lit(10.0))))
         .groupBy("ecgi")
         .agg(
@@ -83,3 +111,13 @@ def path_loss(placed: DataFrame, cells: DataFrame, least_samples: int = 20) -> D
         .where(f"samples >= {least_samples} AND span >= 0.1D")
         .drop("span")
     )
+
+
+def _served_offsets(reports: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per listed cell and square: its ``n`` reports there, ``dx`` and ``dy`` from its site."""
+    served = reports.groupBy("ecgi", "xIndex", "yIndex").agg(F.count("*").alias("n"))
+    return (
+        join_lookup(served, as_targets(cells, "ecgi"), ["ecgi"])
+        .where("target_x IS NOT NULL")
+        .selectExpr("ecgi", "n", "xIndex - target_x AS dx", "yIndex - target_y AS dy")
+    )

@@ -71,9 +71,8 @@ def confusions(heard: DataFrame, identified: DataFrame) -> DataFrame:
         .groupBy("ecgi", *NEIGHBOUR)
         .agg(F.sum("lines").alias("lines"))
     )
-    pairs = materialize(
-        heard_cells(coded, identified).withColumnsRenamed({"LteNcEarfcn": "earfcn", "LteNcPci": "pci"})
-    )
+    names = {"LteNcEarfcn": "earfcn", "LteNcPci": "pci"}
+    pairs = materialize(heard_cells(coded, identified).withColumnsRenamed(names))
     group = ["source_ecgi", *_CODE]
     ambiguous = (
         pairs.select(*group, "target_ecgi")

@@ -13,10 +13,12 @@ from ranlens.operators.ordering import running_totals, value_at
 from ranlens.operators.proximity import join_nearest
 from ranlens.radio import measurements
 from ranlens.radio.grid import SQUARE, Grid, with_bounds
-from ranlens.radio.reports import RIVAL_MARGIN, WEAK_RSRP
+from ranlens.radio.reports import REPORT, RIVAL_MARGIN, WEAK_RSRP
 from ranlens.radio.sites import as_targets
 from ranlens.workspace import materialize
 
+_LEAST_REPORTS = 3
+
 
 def signal_summary(placed: DataFrame, definition: DataFrame) -> DataFrame:
     """Per listed square: its bounds, mean serving strength over lines, lines and serving cells."""
@@ -31,7 +33,7 @@ def signal_summary(placed: DataFrame, definition: DataFrame) -> DataFrame:
 def square_levels(reports: DataFrame) -> DataFrame:
     """Per square: ``reports``, ``weak_reports``, ``mean_rsrp`` and whether it is ``weak``."""
     totals = reports.groupBy(*SQUARE).agg(*_level_totals(weight="1L"))
-    return totals.withColumn("weak", _is_weak())
+    return totals.withColumn("weak", _is_marked_by("weak_reports"))
 
 
 def square_coverage(reports: DataFrame) -> DataFrame:
@@ -49,7 +51,34 @@ def square_coverage(reports: DataFrame) -> DataFrame:
             value_at("rsrp", Fraction(1, 20)).alias("p05_rsrp"),
             value_at("rsrp", Fraction(1, 2)).alias("p50_rsrp"),
         )
-        .withColumn("weak", _is_weak())
+        .withColumn("weak", _is_marked_by("weak_reports"))
+    )
+
+
+def square_quality(placed: DataFrame, poor_rsrq: float = -12) -> DataFrame:
+    """Per square, whether bad service comes from too little signal or from interference.
+
+    A report is interfered when its signal is usable but its best quality is below ``poor_rsrq``.
+    The ``diagnosis`` is 'weak', which calls for more signal, else 'interfered', which calls for
+    less from other cells, on over three tenths of the reports. Otherwise it is 'good', or
+    'unknown' with fewer than three reports.
+    """
+    return (
+        placed.groupBy(*REPORT)
+        .agg(F.max("LteScRSRP").alias("rsrp"), F.max("LteScRSRQ").alias("rsrq"))
+        .groupBy(*SQUARE)
+        .agg(
+            *_level_totals(weight="1L"),
+            F.expr(f"count_if(rsrp >= {WEAK_RSRP} AND rsrq < {poor_rsrq}) AS interfered_reports"),
+            F.avg("rsrq").alias("mean_rsrq"),
+        )
+        .withColumn(
+            "diagnosis",
+            F.when(_is_marked_by("weak_reports"), "weak")
+            .when(_is_marked_by("interfered_reports"), "interfered")
+            .when(F.col("reports") >= _LEAST_REPORTS, "good")
+            .otherwise("unknown"),
+        )
     )
 
 
@@ -74,20 +103,28 @@ def pyramid(reports: DataFrame, zooms: int = 6) -> DataFrame:
 
 
 def day_changes(reports: DataFrame) -> DataFrame:
-    """Each square's day beside its previous measured day, with the serving cells lost and gained."""
+    """Each square's day beside its previous measured day, with the serving cells lost and gained.
+
+    Cells are counted by the day on which they last served the square before any window spans the
+    square, so its rows depend on the number of days, not of cells.
+    """
     square = Window.partitionBy("id").orderBy("folder_day")
     cell = Window.partitionBy("id", "ecgi").orderBy("folder_day")
+    earlier_days = Window.partitionBy("id").orderBy("day_number").rangeBetween(-1, -1)
     days = (
         reports.groupBy("id", measurements.folder_day("first_folder").alias("folder_day"), "ecgi")
-        .agg(F.count("*").alias("n"), F.sum("rsrp").alias("rsrp_sum"))
+        .agg(F.count("*").alias("n"), F.sum("rsrp").alias("total"))
+        .withColumn("last_served", F.lag("folder_day").over(cell))
+        .groupBy("id", "folder_day", "last_served")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("cells"))
         .withColumn("day_number", F.dense_rank().over(square))
-        .withColumn("stayed", F.lag("day_number").over(cell) == F.col("day_number") - 1)
+        .withColumn("stayed", F.col("last_served") == F.max("folder_day").over(earlier_days))
         .groupBy("id", "folder_day")
         .agg(
             F.sum("n").alias("reports"),
-            F.expr("sum(rsrp_sum) / sum(n) AS mean_rsrp"),
-            F.count("*").alias("cells"),
-            F.count_if("stayed").alias("stayed"),
+            F.expr("sum(total) / sum(n) AS mean_rsrp"),
+            F.sum("cells").alias("cells"),
+            F.expr("sum(if(stayed, cells, 0)) AS stayed"),
         )
     )
     before = F.lag(F.struct("folder_day", "reports", "mean_rsrp", "cells")).over(square)
@@ -131,7 +168,8 @@ def fill_gaps(levels: DataFrame, grid: Grid, reach: int = 2) -> DataFrame:
         grid.squares()
         .join(levels, "id", "left_anti")
         .join(surroundings(levels, "mean_rsrp", reach), ["xIndex", "yIndex"], "left")
-        .selectExpr(*SQUARE, "coalesce(donors, 0) AS donors", "weighted_sum / weight AS filled_rsrp")
+        .fillna(0, ["donors"])
+        .selectExpr(*SQUARE, "donors", "weighted_sum / weight AS filled_rsrp")
     )
 
 
@@ -176,7 +214,9 @@ def isolated_reports(lines: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def nearest_locations(reports: DataFrame, cells: DataFrame, grid: Grid, count: int = 3) -> DataFrame:
+def nearest_locations(
+    reports: DataFrame, cells: DataFrame, grid: Grid, count: int = 3
+) -> DataFrame:
     """Each measured square's nearest squares with a site, and the reports their cells carry."""
     cells = materialize(cells.selectExpr("ecgi", "id AS site_square", "xIndex", "yIndex"))
     served = materialize(reports.groupBy(*SQUARE, "ecgi").agg(F.count("*").alias("n")))
@@ -212,6 +252,6 @@ def _level_totals(weight: str) -> list[Column]:
     ]
 
 
-def _is_weak() -> Column:
-    """At least three reports, more than three tenths of them weak."""
-    return F.expr("reports >= 3 AND 10 * weak_reports > 3 * reports")
+def _is_marked_by(count: str) -> Column:
+    """Whether a square has enough reports to judge, and over three tenths of them are counted."""
+    return F.expr(f"reports >= {_LEAST_REPORTS} AND 10 * {count} > 3 * reports")

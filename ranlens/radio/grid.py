@@ -5,6 +5,8 @@ A *square* is a cell of the map grid; the word *cell* is kept for radio cells.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,20 @@ from ranlens.functions.text import number
 from ranlens.operators import intervals
 from ranlens.operators.evaluation import with_columns_once
 from ranlens.operators.ordering import running_totals, sliced_running_totals
-from ranlens.workspace import materialize_measuring
+from ranlens.workspace import materialize
 
 AXES = ("longitude", "latitude")
 SQUARE = ("id", "xIndex", "yIndex")
 
-# Up to this many intervals (a grid of 100 m squares, 10,000 km a side) the axes are numbered by one
+# Up to this many intervals (a grid of 100 m squares, 1,000 km a side) the axes are numbered by one
 # task and broadcast. Beyond it they are numbered in slices and joined through a shuffle.
-SMALL_AXES = 200_000
+SMALL_AXES = 20_000
 
 # Which of two adjoining intervals owns their shared edge: the one with the lower rank.
 EDGE_RULES = {"deepest": "-depth", "low": "idx", "high": "-idx"}
 
+_SHAPE = ["axis", "size", "bucket_width"]
+
 # Halve the index range until its middle is idx; 31 halvings exhaust any int range.
 _DEPTH = """
     aggregate(
@@ -57,16 +61,22 @@ class Grid:
     ):
         self.definition = definition
         self.first_index = 0 if keep_margin else 1
-        self._rank = F.expr(EDGE_RULES[edge_rule])
 
         # One interval more than the bound is enough to learn that the axes are not small.
         spans = _distinct_intervals(definition)
-        numbering = (["axis"], ["low", "high"], F.lit(1))
-        self._index(running_totals(spans.limit(small_axes + 1), *numbering))
-        if self.width + self.height <= small_axes:
-            self.pieces = F.broadcast(self.pieces)
+        self._axes = _numbered_axes(spans.limit(small_axes + 1), running_totals)
+        pieces = _pieces(self._axes, edge_rule).toArrow()
+        shapes = pieces.group_by(_SHAPE).aggregate([]).to_pylist()
+        if sum(shape["size"] for shape in shapes) <= small_axes:
+            pieces = F.broadcast(definition.sparkSession.createDataFrame(pieces))
         else:
-            self._index(sliced_running_totals(spans, *numbering))
+            self._axes = _numbered_axes(spans, sliced_running_totals)
+            pieces = materialize(_pieces(self._axes, edge_rule))
+            shapes = pieces.select(_SHAPE).distinct().collect()
+
+        self.pieces = pieces.select(*intervals.PIECE)
+        self.width, self.height = _per_axis(shapes, "size", otherwise=0)
+        self.bucket_widths = _per_axis(shapes, "bucket_width", otherwise=1.0)
 
     @property
     def side(self) -> int:
@@ -75,7 +85,7 @@ class Grid:
 
     @property
     def axes(self) -> DataFrame:
-        """``axis``, ``idx``, ``low``, ``high`` and the ``depth`` at which halving reaches ``idx``."""
+        """``axis``, ``idx``, ``low``, ``high`` and the ``depth`` at which halving gets there."""
         return self._axes.withColumn("axis", F.get(F.lit(list(AXES)), F.col("axis")))
 
     def locate(self, rows: DataFrame, longitude: str, latitude: str) -> DataFrame:
@@ -101,23 +111,10 @@ class Grid:
             .where(self._is_inside())
         )
 
-    def _index(self, counted: DataFrame) -> None:
-        """Store the lookup pieces of the numbered intervals and note the size of each axis."""
-        numbered = counted.withColumn("idx", F.expr("CAST(running - 1 AS INT)"))
-        self._axes = numbered.selectExpr("axis", "idx", "low", "high", f"{_DEPTH} AS depth")
-        pieces, measured = materialize_measuring(
-            intervals.disjoint_pieces(self._axes.withColumn("rank", self._rank)),
-            sizes=_per_axis("size", otherwise=0),
-            bucket_widths=_per_axis("bucket_width", otherwise=1),
-        )
-        self.pieces = pieces.drop("size", "bucket_width")
-        self.width, self.height = measured["sizes"]
-        self.bucket_widths = measured["bucket_widths"]
-
     def _indexed(self, rows: DataFrame, longitude: str, latitude: str) -> DataFrame:
-        for axis, (value, index) in enumerate([(longitude, "xIndex"), (latitude, "yIndex")]):
-            rows = intervals.look_up(rows, value, self.pieces, axis, self.bucket_widths[axis], index)
-        return rows
+        east, north = self.bucket_widths
+        rows = intervals.look_up(rows, longitude, self.pieces, 0, east, "xIndex")
+        return intervals.look_up(rows, latitude, self.pieces, 1, north, "yIndex")
 
     def _is_inside(self) -> Column:
         return F.expr(f"xIndex >= {self.first_index} AND yIndex >= {self.first_index}")
@@ -146,7 +143,17 @@ def _distinct_intervals(definition: DataFrame) -> DataFrame:
     return numbers.where("low < high").distinct()
 
 
-def _per_axis(column: str, otherwise: int) -> Column:
-    """Aggregate: an array with each axis's value of a column that is constant along an axis."""
-    values = (f"coalesce(max(if(axis = {axis}, {column}, NULL)), {otherwise})" for axis in (0, 1))
-    return F.expr(f"array({', '.join(values)})")
+def _numbered_axes(spans: DataFrame, count_along: Callable[..., DataFrame]) -> DataFrame:
+    counted = count_along(spans, ["axis"], ["low", "high"], F.lit(1))
+    numbered = counted.selectExpr("*", "CAST(running - 1 AS INT) AS idx")
+    return numbered.selectExpr("axis", "idx", "low", "high", f"{_DEPTH} AS depth")
+
+
+def _pieces(axes: DataFrame, edge_rule: str) -> DataFrame:
+    return intervals.disjoint_pieces(axes.selectExpr("*", f"{EDGE_RULES[edge_rule]} AS rank"))
+
+
+def _per_axis(shapes: list, column: str, otherwise: float) -> list:
+    """Each axis's value of a column; an axis without any interval has none of its own."""
+    values = {shape["axis"]: shape[column] for shape in shapes}
+    return [values.get(axis, otherwise) for axis in range(len(AXES))]

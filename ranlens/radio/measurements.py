@@ -94,7 +94,7 @@ def usable_lines(lines: DataFrame) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be read, with ``reason``, ``field_count`` and the first ``bad_field``."""
+    """The unreadable lines, with ``reason``, ``field_count`` and the first ``bad_field``."""
     origin = origin_columns(lines)
     malformed = parse_lines(lines).where(is_malformed())
     return malformed.select(*origin, fault().alias("fault")).select(*origin, "fault.*")

@@ -5,15 +5,16 @@ A handset reports a neighbour only by carrier and code, a pair that many cells s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.means import to_tenths
 from ranlens.functions.text import integer, is_named, short_integer
+from ranlens.operators.lookup import join_lookup
 from ranlens.operators.pagerank import pagerank
 from ranlens.operators.proximity import join_nearest, join_within
 from ranlens.radio.grid import SQUARE, Grid
-from ranlens.radio.reports import REPORT, WEAK_RSRP
+from ranlens.radio.reports import WEAK_RSRP
 from ranlens.radio.serving import serving_code
 from ranlens.radio.sites import as_targets
 
@@ -24,6 +25,18 @@ NEAREST_SITE = "最近小区匹配"
 NEIGHBOUR = ("id", "LteNcEarfcn", "LteNcPci")
 _SIGNAL = ("reportNum", "LteNcRSRP", "LteNcRSRQ")
 _CODE = ("earfcn", "pci")
+_HEARING = (*SQUARE, "ecgi", "LteScEarfcn", "LteScPci", "LteNcEarfcn", "LteNcPci")
+
+
+def line_hearings(placed: DataFrame) -> DataFrame:
+    """Each placed line as a hearing of its own."""
+    return placed.selectExpr(
+        *_HEARING,
+        "1L AS lines",
+        "bigint(LteNcRSRP > LteScRSRP) AS stronger_lines",
+        "LteNcRSRP AS rsrp_sum",
+        "LteNcRSRQ AS rsrq_sum",
+    )
 
 
 def hearings(placed: DataFrame) -> DataFrame:
@@ -32,13 +45,8 @@ def hearings(placed: DataFrame) -> DataFrame:
     This is all that neighbour analysis needs of the lines, and it grows with the area covered,
     not with traffic. Store it when it is used more than once, so that lines are parsed once.
     """
-    codes = ("LteScEarfcn", "LteScPci", "LteNcEarfcn", "LteNcPci")
-    return placed.groupBy(*SQUARE, "ecgi", *codes).agg(
-        F.count("*").alias("lines"),
-        F.expr("count_if(LteNcRSRP > LteScRSRP) AS stronger_lines"),
-        F.sum("LteNcRSRP").alias("rsrp_sum"),
-        F.sum("LteNcRSRQ").alias("rsrq_sum"),
-    )
+    sums = (F.sum(name).alias(name) for name in ("lines", "stronger_lines", "rsrp_sum", "rsrq_sum"))
+    return line_hearings(placed).groupBy(*_HEARING).agg(*sums)
 
 
 def neighbour_signals(heard: DataFrame) -> DataFrame:
@@ -56,24 +64,34 @@ def identify_neighbours(heard: DataFrame, sites: DataFrame, grid: Grid) -> DataF
     Every cell that serves the same square with that carrier and code gives a row. Failing any,
     the nearest listed site with that pair gives one, and failing that, ``ecgi`` is null.
     """
-    signals = neighbour_signals(heard)
-    servers = (
-        heard.groupBy("id", "ecgi")
-        .agg(F.min(serving_code()).alias("code"))
-        .selectExpr("id", "code.LteScEarfcn AS LteNcEarfcn", "code.LteScPci AS LteNcPci", "ecgi")
+    matched = neighbour_signals(heard).join(_servers(heard), list(NEIGHBOUR), "left")
+    nearest = _with_nearest_site(matched, sites, grid, wanted=F.col("server").isNull())
+    return nearest.selectExpr(
+        *NEIGHBOUR,
+        *_SIGNAL,
+        "coalesce(server, ecgi) AS ecgi",
+        f"nvl2(server, '{SAME_SQUARE}', '{NEAREST_SITE}') AS matchType",
     )
-    same_square = signals.join(servers, list(NEIGHBOUR))
-    nearest_site = join_nearest(
-        _with_integer_code(signals.join(servers, list(NEIGHBOUR), "left_anti")),
-        as_targets(sites, *_CODE, "ecgi"),
-        point_key=NEIGHBOUR,
-        tie_break=F.asc_nulls_last("ecgi"),
-        side=grid.side,
-        keys=_CODE,
-    )
-    columns = (*NEIGHBOUR, *_SIGNAL, "ecgi")
-    return same_square.select(*columns, F.lit(SAME_SQUARE).alias("matchType")).unionByName(
-        nearest_site.select(*columns, F.lit(NEAREST_SITE).alias("matchType"))
+
+
+def match_findings(heard: DataFrame, sites: DataFrame, grid: Grid, far: int = 20) -> DataFrame:
+    """Per neighbour carrier, how its rows of the neighbour table came about and how sound they are.
+
+    Where a serving cell of the square settles who a neighbour is, the nearest-site rule can be
+    put to the test: ``agreement`` is the share of those rows on which it names the same cell. Of
+    the rows that do rest on it, the ``far_site`` ones name a site over ``far`` squares away.
+    """
+    matched = neighbour_signals(heard).join(_servers(heard), list(NEIGHBOUR), "left")
+    return (
+        _with_nearest_site(matched, sites, grid, wanted=F.lit(True))
+        .groupBy(F.col("LteNcEarfcn").alias("earfcn"))
+        .agg(
+            F.count("server").alias("same_square"),
+            F.expr("count_if(server IS NULL AND distance2 IS NOT NULL) AS nearest_site"),
+            F.expr(f"count_if(server IS NULL AND distance2 > {far * far}) AS far_site"),
+            F.expr("count_if(server IS NULL AND distance2 IS NULL) AS unmatched"),
+            F.expr("try_divide(count_if(server = ecgi), count(server)) AS agreement"),
+        )
     )
 
 
@@ -155,12 +173,12 @@ def fallback_cover(placed: DataFrame, identified: DataFrame) -> DataFrame:
         .groupBy(*NEIGHBOUR)
         .agg(F.min("target_ecgi").alias("first_cell"), F.max("target_ecgi").alias("second_cell"))
     )
+    lines = placed.where(is_named("ecgi")).select(*NEIGHBOUR, "ecgi", "reportid", "LteNcRSRP")
     usable = f"LteNcRSRP >= {WEAK_RSRP} AND other IS NOT NULL"
     per_fallback = (
-        placed.where(is_named("ecgi"))
-        .join(first_two, list(NEIGHBOUR), "left")
-        .withColumn("other", F.expr("coalesce(nullif(first_cell, ecgi), nullif(second_cell, ecgi))"))
-        .groupBy(*REPORT)
+        join_lookup(lines, first_two, NEIGHBOUR)
+        .selectExpr("*", "coalesce(nullif(first_cell, ecgi), nullif(second_cell, ecgi)) AS other")
+        .groupBy("id", "ecgi", "reportid")
         .agg(F.expr(f"min(if({usable}, struct(-LteNcRSRP, other), NULL)).other AS fallback"))
         .groupBy("ecgi", "fallback")
         .agg(F.count("*").alias("n"))
@@ -173,11 +191,36 @@ def fallback_cover(placed: DataFrame, identified: DataFrame) -> DataFrame:
             F.expr("min(if(fallback IS NULL, NULL, struct(-n, fallback, n))) AS main"),
         )
         .selectExpr(
-            "* EXCEPT (main)", "main.fallback AS main_fallback", "coalesce(main.n, 0) AS main_reports"
+            "* EXCEPT (main)",
+            "main.fallback AS main_fallback",
+            "coalesce(main.n, 0) AS main_reports",
         )
     )
 
 
+def _servers(heard: DataFrame) -> DataFrame:
+    """Each square's serving cells, as ``server``, under the pair that they would be heard by."""
+    return (
+        heard.groupBy("id", F.col("ecgi").alias("server"))
+        .agg(F.min(serving_code()).alias("code"))
+        .selectExpr("id", "code.LteScEarfcn AS LteNcEarfcn", "code.LteScPci AS LteNcPci", "server")
+    )
+
+
+def _with_nearest_site(
+    matched: DataFrame, sites: DataFrame, grid: Grid, wanted: Column
+) -> DataFrame:
+    """Add the nearest matching site's ``ecgi`` and ``distance2`` to the ``wanted`` rows."""
+    return join_nearest(
+        _with_integer_code(matched).withColumn("pci", F.when(wanted, F.col("pci"))),
+        as_targets(sites, *_CODE, "ecgi"),
+        point_key=[*NEIGHBOUR, "server"],
+        tie_break=F.asc_nulls_last("ecgi"),
+        side=grid.side,
+        keys=_CODE,
+    )
+
+
 def _named_targets(identified: DataFrame) -> DataFrame:
     return identified.where(is_named("ecgi")).selectExpr(*NEIGHBOUR, "ecgi AS target_ecgi")
 

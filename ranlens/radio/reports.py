@@ -18,7 +18,7 @@ REPORT = (*SQUARE, "ecgi", "reportid")
 
 
 def report_levels(placed: DataFrame) -> DataFrame:
-    """One row per report with its strongest serving ``rsrp`` and the ``first_folder`` it came in."""
+    """One row per report with its strongest serving ``rsrp`` and its ``first_folder``."""
     return placed.groupBy(*REPORT).agg(
         F.max("LteScRSRP").alias("rsrp"), F.min("folder").alias("first_folder")
     )

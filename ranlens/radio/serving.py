@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ranlens.functions.means import to_tenths, weighted_mean
 from ranlens.functions.text import is_digits, is_named
 from ranlens.radio.grid import SQUARE, with_bounds
+from ranlens.workspace import materialize
 
 CELL_IN_SQUARE = (*SQUARE, "ecgi")
 TABLE_COLUMNS = ("id", "ecgi", "LteScEarfcn", "LteScPci", "reportNum", "LteScRSRP", "LteScRSRQ")
 
+_RANKED_CELL = ("id", "ecgi", "reportNum", "LteScRSRP")
+
 
 def serving_code() -> Column:
     """A line's serving carrier and code as one value, ordered by carrier first."""
@@ -48,7 +51,8 @@ def serving_cells(tallies: DataFrame) -> DataFrame:
 
     Every tally with a ``reportid`` counts as one report.
     """
-    totals = tallies.groupBy(*CELL_IN_SQUARE).agg(F.count("reportid").alias("reportNum"), *_totals())
+    reports = F.count("reportid").alias("reportNum")
+    totals = tallies.groupBy(*CELL_IN_SQUARE).agg(reports, *_totals())
     return totals.select(
         *CELL_IN_SQUARE,
         "code.*",
@@ -79,26 +83,34 @@ def carrier_means(cells: DataFrame, prefix: str) -> DataFrame:
 
 
 def dominant_cells(cells: DataFrame) -> DataFrame:
-    """The named cell with most reports in each square, its share, and the runner-up."""
-    square = Window.partitionBy("id").orderBy(F.desc("reportNum"), F.desc("LteScRSRP"), "ecgi")
+    """The named cell with most reports in each square, its share, and the runner-up.
 
-    def of_place(place: int, column: str) -> Column:
-        return F.expr(f"max(if(place = {place}, {column}, NULL))")
-
-    return (
-        cells.where(is_named("ecgi"))
-        .withColumn("place", F.row_number().over(square))
+    Each task passes on only its two best cells of a square, so a square that the whole network
+    reports from, such as that of a default position, is not gathered anywhere.
+    """
+    named = materialize(cells.where(is_named("ecgi")).select(*_RANKED_CELL))
+    square = Window.partitionBy("id").orderBy(F.desc("reportNum"), F.desc("LteScRSRP"), "ecgi")
+    cell = "struct(ecgi, reportNum, LteScRSRP)"
+    leaders = (
+        named.withColumn("place", F.row_number().over(square))
+        .where("place <= 2")
         .groupBy("id")
         .agg(
-            F.count("*").alias("cells"),
-            of_place(1, "ecgi").alias("ecgi"),
-            F.max("reportNum").alias("reports"),
-            of_place(1, "LteScRSRP").alias("rsrp"),
-            (F.max("reportNum") / F.sum("reportNum")).alias("report_share"),
-            of_place(2, "ecgi").alias("second_ecgi"),
-            of_place(2, "LteScRSRP").alias("second_rsrp"),
+            F.expr(f"max(if(place = 1, {cell}, NULL)) AS best"),
+            F.expr(f"max(if(place = 2, {cell}, NULL)) AS runner_up"),
         )
     )
+    totals = named.groupBy("id").agg(F.count("*").alias("cells"), F.sum("reportNum").alias("total"))
+    return leaders.join(totals, "id").selectExpr(
+        "id",
+        "cells",
+        "best.ecgi",
+        "best.reportNum AS reports",
+        "best.LteScRSRP AS rsrp",
+        "best.reportNum / total AS report_share",
+        "runner_up.ecgi AS second_ecgi",
+        "runner_up.LteScRSRP AS second_rsrp",
+    )
 
 
 def carrier_gaps(serving_means: DataFrame, neighbour_means: DataFrame) -> DataFrame:

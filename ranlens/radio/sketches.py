@@ -33,7 +33,8 @@ def strength_quantiles(usable: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def daily_carrier_sketches(placed: DataFrame, precision: int = 14) -> DataFrame:
     """Per serving carrier and day, its lines and sketches of its squares and of its reports."""
-    return placed.groupBy(F.col("LteScEarfcn").alias("earfcn"), folder_day().alias("folder_day")).agg(
+    carrier, day = F.col("LteScEarfcn").alias("earfcn"), folder_day().alias("folder_day")
+    return placed.groupBy(carrier, day).agg(
         F.count("*").alias("line_count"),
         _sketch(precision, "id").alias("squares"),
         _sketch(precision, "ecgi", "reportid").alias("reports"),
@@ -61,7 +62,8 @@ def carrier_reach(daily: DataFrame) -> DataFrame:
 
 def frequent_positions(usable: DataFrame, one_in: int = 1000) -> DataFrame:
     """The positions on more than one line in ``one_in``, with their estimated lines."""
-    return frequent_rows(usable.select(*POSITION), one_in).withColumnRenamed("estimate", "line_count")
+    frequent = frequent_rows(usable.select(*POSITION), one_in)
+    return frequent.withColumnRenamed("estimate", "line_count")
 
 
 def _sketch(precision: int, *columns: str) -> Column:

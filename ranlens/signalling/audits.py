@@ -1,11 +1,14 @@
-"""Checks of the event tables: load per salt, faulty rows and silent nodes."""
+"""Checks of the event tables: load per salt, faulty rows, write delays and silent nodes."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.clock import HOUR_MS
+from ranlens.operators.ordering import sliced_running_totals, value_at
 from ranlens.signalling.events import RESULTS, decode_rows, is_attributed, is_late
 from ranlens.workspace import materialize
 
@@ -44,9 +47,26 @@ def quality_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def write_lags(events: DataFrame) -> DataFrame:
+    """Per table and day, the whole seconds within which 50, 95, 99 and 100 percent were written.
+
+    This is how long a job must wait after an event's time to see that share of the events.
+    """
+    lag = F.expr("ceil((double(written_ms) - event_ms) / 1000) AS lag_s")
+    day = ["event_name", "local_date"]
+    histogram = events.groupBy(*day, lag).agg(F.count("*").alias("n"))
+    percentiles = (value_at("lag_s", Fraction(p, 100)).alias(f"p{p}_lag_s") for p in (50, 95, 99))
+    return (
+        sliced_running_totals(histogram, day, ["lag_s"], F.col("n"))
+        .groupBy(day)
+        .agg(F.sum("n").alias("event_count"), *percentiles, F.max("lag_s").alias("max_lag_s"))
+    )
+
+
 def feed_gaps(events: DataFrame) -> DataFrame:
     """The silent hours between the events of nodes that are active at least half of the time."""
-    active = materialize(events.where("mme_info IS NOT NULL").groupBy("mme_info", "hour_ms").count())
+    attributed = events.where("mme_info IS NOT NULL")
+    active = materialize(attributed.groupBy("mme_info", "hour_ms").count())
     network_hours = active.agg(F.count_distinct("hour_ms")).first()[0]
     node = Window.partitionBy("mme_info")
     return (

@@ -40,9 +40,10 @@ def merge_puts(rows: DataFrame, puts: DataFrame) -> DataFrame:
         return f"{_text(f'greatest(nvl2(old.{name}, {old}, NULL), put_{name})')} AS {name}"
 
     versions = ", ".join(f"put_{name}.version" for name in VALUES)
+    latest = f"greatest(written_ms, {versions}) AS latest"
     return (
         stored.join(_winning_writes(accepted), list(ROW), "full")
-        .selectExpr(*ROW, *map(merged, VALUES), "old", f"greatest(written_ms, {versions}) AS latest")
+        .selectExpr(*ROW, *map(merged, VALUES), "old", latest)
         .where(f"old IS NOT NULL OR {_HAS_VALUE}")
         .selectExpr(
             *ROW,

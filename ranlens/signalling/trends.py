@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.clock import HOUR_MS, MINUTE_MS, floor_time, local_date, local_hour
-from ranlens.signalling.events import is_attributed, is_success
+from ranlens.signalling.events import RESULTS, SUCCESS, is_attributed, is_success
 from ranlens.signalling.kpis import count_kpis
 
 _QUARTER_MS = 15 * MINUTE_MS
@@ -70,6 +70,33 @@ def worst_areas(events: DataFrame, places: int = 10, least_attempts: int = 20) -
     )
 
 
+def failure_causes(events: DataFrame) -> DataFrame:
+    """Per day, KPI, node and ``cause``, the share of attempts lost there and in the whole network.
+
+    A cause that stands out on one node points at that node; one that is high everywhere does not.
+    Results that are null or misspelled have the cause 'OTHER'.
+    """
+    day = ["local_date", "application"]
+    cause = F.when(F.col("result").isin(*RESULTS), F.col("result")).otherwise("OTHER")
+    classified = events.where(is_attributed()).withColumn("cause", cause)
+
+    def total(*keys: str) -> Column:
+        return F.sum("attempts").over(Window.partitionBy(*day, *keys))
+
+    return (
+        count_kpis(classified, ["local_date", "mme_info", "cause"])
+        .select(
+            *day,
+            "mme_info",
+            "cause",
+            F.col("attempts").alias("failures"),
+            (total("cause") / total()).alias("network_share"),
+            (F.col("attempts") / total("mme_info")).alias("node_share"),
+        )
+        .where(F.col("cause") != SUCCESS)
+    )
+
+
 def busy_hours(events: DataFrame) -> DataFrame:
     """Each core node's busiest sixty minutes within each day, starting on a quarter hour."""
     day = Window.partitionBy("mme_info", "local_date")
