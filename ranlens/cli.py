@@ -15,12 +15,17 @@ from ranlens.functions.clock import Period, epoch_ms
 from ranlens.jobs import kpi_table
 from ranlens.jobs.grid_tables import GridJob, TableNames
 from ranlens.plans import all_plans
+from ranlens.radio.grid import Grid
 from ranlens.session import open_session
-from ranlens.sources.database import Database
+from ranlens.sources.csv_files import read_grid_csv
 from ranlens.sources.dataset import Dataset
+from ranlens.sources.stores import open_store
+from ranlens.sources.text_files import stream_measurement_files
+from ranlens.streaming.measurements import ingest_lines
+from ranlens.streaming.runner import Runner, await_outputs
 
 _DATA_HELP = "folder of input tables"
-_URL_HELP = "JDBC address; the login comes from RANLENS_DB_USER and RANLENS_DB_PASSWORD"
+_STORE_HELP = "JDBC address (login from RANLENS_DB_USER and RANLENS_DB_PASSWORD), or a folder"
 _TIME_HELP = "ISO 8601, network time unless it has an offset"
 
 # How each optional parameter of a plan is given on the command line.
@@ -49,25 +54,30 @@ def _parser() -> argparse.ArgumentParser:
 
     hourly = _command(commands, "hourly-kpis", _hourly_kpis)
     hourly.add_argument("data_dir", help=_DATA_HELP)
-    hourly.add_argument("--url", required=True, help=_URL_HELP)
-    hourly.add_argument("--table", required=True, help="the database table to append to")
+    hourly.add_argument("--store", required=True, type=open_store, help=_STORE_HELP)
+    hourly.add_argument("--table", required=True, help="the table to append to")
     hourly.add_argument("--clock", type=datetime.fromisoformat, help=f"default now; {_TIME_HELP}")
     hourly.add_argument(
         "--keep-total-failures", action="store_true", help="keep groups without any success"
     )
 
     grid = _command(commands, "grid-tables", _grid_tables)
-    grid.add_argument("--measurements", required=True, help="folder of hour folders of text files")
+    _add_raw_inputs(grid)
     grid.add_argument("--days", required=True, nargs="+", metavar="yyyyMMdd")
-    grid.add_argument("--grid", required=True, help="CSV file of the grid definition")
-    grid.add_argument("--url", required=True, help=_URL_HELP)
+    grid.add_argument("--store", required=True, type=open_store, help=_STORE_HELP)
     grid.add_argument("--rejects", required=True, help="folder for unusable lines and sites")
     grid.add_argument("--site-table", default=GridJob.site_table, help="the inventory's table")
-    grid.add_argument("--site-url", help="JDBC address of the inventory, if it is another")
+    grid.add_argument("--site-store", type=open_store, help="the inventory's store, if another")
     grid.add_argument("--strict", **_PLAN_OPTIONS["strict"])
     for table in fields(TableNames):
         grid.add_argument(_flag(table.name), default=table.default, metavar="TABLE")
 
+    ingest = _command(commands, "ingest", _ingest)
+    _add_raw_inputs(ingest)
+    ingest.add_argument("--target", required=True, help="folder for lines, quarantine, checkpoint")
+    ingest.add_argument("--interval", **_PLAN_OPTIONS["interval"])
+    ingest.add_argument("--files-per-batch", type=int, help="default all that have landed")
+
     backfill = _command(commands, "backfill", _backfill)
     backfill.add_argument("data_dir", help=_DATA_HELP)
     backfill.add_argument("target", help="folder of the KPI table")
@@ -95,7 +105,7 @@ def _hourly_kpis(spark: SparkSession, arguments: argparse.Namespace) -> None:
     kpi_table.append_last_hour(
         Dataset(spark, arguments.data_dir).event_rows(),
         arguments.clock or datetime.now(timezone.utc),
-        Database.from_environment(arguments.url),
+        arguments.store,
         arguments.table,
         arguments.keep_total_failures,
     )
@@ -108,15 +118,23 @@ def _grid_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
         measurement_root=arguments.measurements,
         days=arguments.days,
         grid_csv=arguments.grid,
-        database=Database.from_environment(arguments.url),
+        store=arguments.store,
         rejects=arguments.rejects,
         tables=TableNames(**names),
         site_table=arguments.site_table,
-        site_database=Database.from_environment(arguments.site_url or arguments.url),
+        site_store=arguments.site_store,
         strict=arguments.strict,
     ).run(spark)
 
 
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Parse and place the measurement text files that have landed since the last run."""
+    lines = stream_measurement_files(spark, arguments.measurements, arguments.files_per_batch)
+    grid, target = Grid(read_grid_csv(spark, arguments.grid)), arguments.target
+    runner = Runner(f"{target}/checkpoint", arguments.interval)
+    await_outputs(*ingest_lines(lines, grid, f"{target}/lines", f"{target}/quarantine", runner))
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Compute past hours of KPIs into a Parquet table, replacing only those hours."""
     hours = Period(*map(epoch_ms, arguments.hours)) if arguments.hours else None
@@ -139,6 +157,11 @@ def _command(commands, name: str, run: Callable) -> argparse.ArgumentParser:
     return command
 
 
+def _add_raw_inputs(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--measurements", required=True, help="folder of hour folders of text")
+    command.add_argument("--grid", required=True, help="CSV file of the grid definition")
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 

@@ -13,7 +13,8 @@ from ranlens.jobs import intake
 from ranlens.radio import measurements, neighbours, serving
 from ranlens.radio.grid import SQUARE, Grid
 from ranlens.sources.csv_files import read_grid_csv
-from ranlens.sources.database import Database, IdRanges
+from ranlens.sources.database import IdRanges
+from ranlens.sources.stores import Store
 from ranlens.sources.text_files import read_measurement_files
 from ranlens.workspace import materialize
 
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableNames:
-    """The database tables that receive the five results, in the order they are written."""
+    """The tables that receive the five results, in the order they are written."""
 
     ncell_report: str = "ncell_report"
     scell_report: str = "scell_report"
@@ -35,19 +36,19 @@ class TableNames:
 class GridJob:
     """Where the job reads and writes. ``days`` are written ``yyyyMMdd``.
 
-    The inventory is read from ``database`` too, unless ``site_database`` names another. Unusable
-    lines and sites go to the folder ``rejects``; with ``strict``, a malformed line stops the job
-    before any table is touched.
+    The inventory is read from ``store`` too, unless ``site_store`` names another. Unusable lines
+    and sites go to the folder ``rejects``; with ``strict``, a malformed line stops the job before
+    any table is touched.
     """
 
     measurement_root: str
     days: Sequence[str]
     grid_csv: str
-    database: Database
+    store: Store
     rejects: str
     tables: TableNames = TableNames()
     site_table: str = "site_lte"
-    site_database: Database | None = None
+    site_store: Store | None = None
     site_ranges: IdRanges = IdRanges()
     strict: bool = False
 
@@ -60,12 +61,12 @@ class GridJob:
         intake.quarantine(malformed, f"{self.rejects}/lines", self.strict)
         results = coverage_tables(placed, sites, grid)
         for result, table in asdict(self.tables).items():
-            self.database.overwrite(results[result], table)
+            self.store.overwrite(results[result], table)
             log.info("Replaced %s", table)
 
     def _inventory(self, spark: SparkSession) -> DataFrame:
         """One consistent copy of the inventory, so the database is read only once."""
-        stored = (self.site_database or self.database).read(spark, self.site_table, self.site_ranges)
+        stored = (self.site_store or self.store).read(spark, self.site_table, self.site_ranges)
         typed = stored.selectExpr(
             "bigint(id) AS id",
             *(f"int({name}) AS {name}" for name in ("pci", "earfcn")),

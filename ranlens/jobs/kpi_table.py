@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ranlens.functions.clock import Period, last_closed_hour
 from ranlens.signalling import kpis
 from ranlens.signalling.events import decode_events, is_attributed, is_late
-from ranlens.sources.database import Database
+from ranlens.sources.stores import Store
 from ranlens.sources.tables import PartitionedTable
 from ranlens.workspace import materialize
 
@@ -18,13 +18,13 @@ from ranlens.workspace import materialize
 def append_last_hour(
     rows: DataFrame,
     clock: datetime,
-    database: Database,
+    store: Store,
     table: str,
     keep_total_failures: bool = False,
 ) -> None:
-    """Append the KPI rows of the last hour that is over at ``clock`` to a database table."""
+    """Append the KPI rows of the last hour that is over at ``clock`` to a table of the store."""
     counts = kpis.single_hour_counts(decode_events(rows, last_closed_hour(clock)))
-    database.append(kpis.table_rows(counts, keep_total_failures), table)
+    store.append(kpis.table_rows(counts, keep_total_failures), table)
 
 
 def backfill(rows: DataFrame, target: str, hours: Period | None = None) -> DataFrame:

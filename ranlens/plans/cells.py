@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
-from ranlens.radio import cells, codes, neighbours, regions, reports, sketches
+from ranlens.radio import cells, codes, history, neighbours, regions, reports, sketches
 
 
 def cell_rsrp_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,22 @@ def cell_overshoot(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.overshoot(network.reports, network.current_sites)
 
 
+def cell_azimuths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direction in which each cell really serves, to find turned antennas and crossed feeds."""
+    network = Network(spark, data_dir)
+    return cells.azimuths(network.reports, network.current_sites)
+
+
+def cell_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers and codes that each cell has used, and from when to when."""
+    return history.code_history(Network(spark, data_dir).usable)
+
+
+def cell_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a normally busy cell carried next to nothing: outages without an alarm."""
+    return history.silences(Network(spark, data_dir).usable)
+
+
 def cell_coverage_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's service area split into its main patch and the islands cut off from it."""
     return regions.service_patches(Network(spark, data_dir).serving_cells)
@@ -41,6 +57,12 @@ def ncell_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.sites_around(network.neighbour_signals, network.sites)
 
 
+def neighbour_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how the neighbours were identified and how often the nearest site is right."""
+    network = Network(spark, data_dir)
+    return neighbours.match_findings(network.hearings, network.sites, network.grid)
+
+
 def neighbour_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured neighbour list: which cell hears which, how often and how strongly."""
     return Network(spark, data_dir).relations

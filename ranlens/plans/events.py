@@ -29,7 +29,9 @@ def event_puts_merge(spark: SparkSession, data_dir: str, target: str | None = No
     return merged.drop("written_ms")
 
 
-def event_salted_rewrite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def event_salted_rewrite(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Rewrite the events under evenly spread salts, and return each one's old and new key."""
     rows = Dataset(spark, data_dir).event_rows()
     store = event_store.rewrite_salts(rows, target or new_folder(spark, "resalted"))
@@ -48,6 +50,11 @@ def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quality_counts(Dataset(spark, data_dir).event_rows())
 
 
+def event_write_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events take to reach the store, to choose how long jobs and streams must wait."""
+    return audits.write_lags(Network(spark, data_dir).events)
+
+
 def event_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a normally active core node delivered nothing."""
     return audits.feed_gaps(Network(spark, data_dir).events)

@@ -49,7 +49,7 @@ def frequent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid's ordered longitude and latitude intervals, with their precedence on shared edges."""
+    """The grid's longitude and latitude intervals in order, with their precedence on edges."""
     return Network(spark, data_dir).grid.axes
 
 

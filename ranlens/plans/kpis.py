@@ -11,21 +11,25 @@ from ranlens.jobs import kpi_table
 from ranlens.plans.network import Network
 from ranlens.signalling import kpis, trends
 from ranlens.sources.csv_files import export_csv
-from ranlens.sources.database import embedded_database
+from ranlens.sources.stores import trial_store
 from ranlens.workspace import materialize, new_folder
 
 # The moment at which the single-hour plans run unless they are given another.
 EXAMPLE_CLOCK = datetime(2018, 11, 5, 10, 5, tzinfo=LOCAL_ZONE)
 
 
-def hourly_kpi_job(spark: SparkSession, data_dir: str, clock: datetime = EXAMPLE_CLOCK) -> DataFrame:
-    """Run the hourly KPI job against an embedded database and return the table it filled."""
-    with embedded_database(spark) as database:
-        kpi_table.append_last_hour(Network(spark, data_dir).event_rows, clock, database, "kpis")
-        return materialize(database.read(spark, "kpis"))
+def hourly_kpi_job(
+    spark: SparkSession, data_dir: str, clock: datetime = EXAMPLE_CLOCK
+) -> DataFrame:
+    """Try the hourly KPI job out on an empty table and return what it appended."""
+    with trial_store(spark) as store:
+        kpi_table.append_last_hour(Network(spark, data_dir).event_rows, clock, store, "kpis")
+        return materialize(store.read(spark, "kpis"))
 
 
-def kpi_stored_hour(spark: SparkSession, data_dir: str, clock: datetime = EXAMPLE_CLOCK) -> DataFrame:
+def kpi_stored_hour(
+    spark: SparkSession, data_dir: str, clock: datetime = EXAMPLE_CLOCK
+) -> DataFrame:
     """The KPI rows of the last closed hour, going by the events' stored labels, not their keys."""
     labels = hour_labels(last_closed_hour(clock).start_ms)
     return kpis.table_rows(kpis.labelled_hour_counts(Network(spark, data_dir).event_rows, *labels))
@@ -37,7 +41,9 @@ def kpi_backfill(spark: SparkSession, data_dir: str, target: str | None = None)
     return kpi_table.backfill(rows, target or new_folder(spark, "kpis"))
 
 
-def kpi_late_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def kpi_late_restatement(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Publish the KPIs as the hourly runs saw them, then correct them for the late events."""
     rows, target = Network(spark, data_dir).event_rows, target or new_folder(spark, "kpis")
     kpi_table.publish_on_time(rows, target)
@@ -78,3 +84,8 @@ def kpi_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive badly failing hours joined into episodes, with the time of recovery."""
     return trends.outage_episodes(Network(spark, data_dir).hourly_counts)
+
+
+def kpi_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each core node's procedures failed each day, beside the same for the whole network."""
+    return trends.failure_causes(Network(spark, data_dir).events)

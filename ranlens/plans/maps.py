@@ -17,10 +17,15 @@ def grid_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, median and edge strength per square, each report counted once, and whether it is weak."""
+    """Mean, median and edge strength of the reports in each square, and whether it is weak."""
     return coverage.square_coverage(Network(spark, data_dir).reports)
 
 
+def grid_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each square diagnosed as good, short of signal, or well covered but interfered with."""
+    return coverage.square_quality(Network(spark, data_dir).placed)
+
+
 def grid_isolated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where reports heard no neighbour at all: places that hang on a single cell."""
     network = Network(spark, data_dir)

@@ -26,7 +26,8 @@ def report_position_model(
     )
     trains = positioning.is_training(f"{day:%Y%m%d}")
     model = overwrite_table(positioning.train(reports.where(trains)), f"{target}/model")
-    located = overwrite_table(positioning.predict(reports.where(~trains), model), f"{target}/located")
+    located = positioning.predict(reports.where(~trains), model)
+    located = overwrite_table(located, f"{target}/located")
     positioning.evaluate(located, model).report(spark, target)
     return located.selectExpr(
         "ecgi", "reportid", "true_longitude IS NOT NULL AS held_out", "longitude", "latitude"
@@ -42,10 +43,15 @@ def coverage_model(spark: SparkSession, data_dir: str, target: str | None = None
     return predicted
 
 
-def kpi_load_forecast(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY) -> DataFrame:
+def kpi_load_forecast(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date = EXAMPLE_DAY
+) -> DataFrame:
     """The hourly attempts of ``day`` per KPI and area, forecast from the four days before."""
-    rows = Network(spark, data_dir).event_rows
-    return forecast.forecast_day(rows, epoch_ms(datetime.combine(day, time()))).drop("flat")
+    rows, target = Network(spark, data_dir).event_rows, target or new_folder(spark, "forecast")
+    hours = forecast.forecast_day(rows, epoch_ms(datetime.combine(day, time())))
+    hours = overwrite_table(hours, f"{target}/hours")
+    forecast.evaluate(hours).report(spark, target)
+    return hours.drop("flat")
 
 
 def area_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

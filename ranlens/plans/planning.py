@@ -26,7 +26,7 @@ def pci_replan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracking_area_replan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells regrouped into contiguous areas of even paging load that cut little neighbour traffic."""
+    """Cells regrouped into contiguous areas of even paging load, cutting few neighbour links."""
     network = Network(spark, data_dir)
     loads = areas.cell_loads(network.events, network.hearings, network.current_sites)
     return areas.replan_areas(loads, network.relations)

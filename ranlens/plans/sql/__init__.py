@@ -28,12 +28,12 @@ def statement(name: str) -> str:
 
 def with_definitions(query: str) -> str:
     """A query preceded by all the definitions it uses."""
-    steps = ",\n".join(f"{name} AS (\n{definitions()[name]})" for name in _used_by(query))
+    steps = ",\n".join(f"{name} AS (\n{definitions()[name]})" for name in used_by(query))
     return f"WITH {steps}\nFROM (\n{query})" if steps else query
 
 
-def _used_by(query: str) -> list[str]:
+def used_by(query: str) -> list[str]:
     """The names a query depends on, each after those it depends on itself."""
     header = re.search(r"^-- uses: (.+)$", query, re.MULTILINE)
     direct = header.group(1).split(", ") if header else []
-    return list(dict.fromkeys(n for name in direct for n in [*_used_by(definitions()[name]), name]))
+    return list(dict.fromkeys(n for name in direct for n in [*used_by(definitions()[name]), name]))

@@ -1,7 +1,8 @@
-"""The streaming jobs, each run until it has consumed all files that have landed.
+"""The streaming jobs.
 
-Tables and checkpoint lie below ``target``. Given the same one again, a job takes up only the
-files that have landed since.
+Tables and checkpoint lie below ``target``; given the same one again, a job takes up only the files
+that have landed since. A job ends once it has consumed them, unless it is given an ``interval``
+at which to keep looking for more.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ from ranlens.streaming.runner import Runner, await_outputs
 from ranlens.workspace import materialize, new_folder
 
 
-def kpi_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def kpi_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the KPI table current, revising an hour whenever late events arrive."""
-    source, runner, target = _setting(spark, data_dir, target)
+    source, runner, target = _setting(spark, data_dir, target, interval)
     (table,) = await_outputs(kpis.keep_kpis_current(source.event_rows(), f"{target}/kpis", runner))
     return table
 
 
 def kpi_closed_hours_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Publish each hour's success rates exactly once, after a fixed wait for stragglers."""
-    source, runner, target = _setting(spark, data_dir, target)
+    source, runner, target = _setting(spark, data_dir, target, interval)
     outputs = kpis.publish_closed_hours(
         source.event_rows(), f"{target}/hours", f"{target}/rejects", runner
     )
@@ -36,27 +39,32 @@ def kpi_closed_hours_stream(
     return hours.drop("day")
 
 
-def event_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def event_dedup_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep only the first delivery of each event."""
-    source, runner, target = _setting(spark, data_dir, target)
-    (kept,) = await_outputs(events.drop_redeliveries(source.event_rows(), f"{target}/events", runner))
+    source, runner, target = _setting(spark, data_dir, target, interval)
+    output = events.drop_redeliveries(source.event_rows(), f"{target}/events", runner)
+    (kept,) = await_outputs(output)
     identity = ("event_name", "key_tail", "row_key", "event_ms", "written_ms")
     return kept.select(*identity, "mme_info", "tac", "result", TRIGGER)
 
 
-def failure_burst_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def failure_burst_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Detect bursts of failures per core node and area without waiting for the hour to end."""
-    source, runner, target = _setting(spark, data_dir, target)
+    source, runner, target = _setting(spark, data_dir, target, interval)
     output = events.keep_bursts_current(source.event_rows(), f"{target}/bursts", runner)
     (bursts,) = await_outputs(output)
     return bursts.drop("day")
 
 
 def measurement_ingest_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Store placed lines and quarantine malformed ones; return the signal map of each hour folder."""
-    source, runner, target = _setting(spark, data_dir, target)
+    """Store placed lines and quarantine malformed ones; return each hour folder's signal map."""
+    source, runner, target = _setting(spark, data_dir, target, interval)
     lines, grid = source.table("mro_lines"), Network(spark, data_dir).grid
     placed, _ = await_outputs(
         *measurements.ingest_lines(lines, grid, f"{target}/lines", f"{target}/quarantine", runner)
@@ -68,9 +76,11 @@ def measurement_ingest_stream(
     )
 
 
-def scell_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scell_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the serving-cell table current instead of rebuilding it from all lines."""
-    source, runner, target = _setting(spark, data_dir, target)
+    source, runner, target = _setting(spark, data_dir, target, interval)
     lines, grid = source.table("mro_lines"), Network(spark, data_dir).grid
     (cells,) = await_outputs(
         measurements.keep_serving_cells_current(lines, grid, f"{target}/cells", runner)
@@ -79,10 +89,10 @@ def scell_stream(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def unknown_neighbour_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Watch for neighbours that no listed site explains: new, misconfigured or foreign cells."""
-    source, runner, target = _setting(spark, data_dir, target)
+    source, runner, target = _setting(spark, data_dir, target, interval)
     lines, network = source.table("mro_lines"), Network(spark, data_dir)
     (findings,) = await_outputs(
         measurements.watch_unknown_neighbours(
@@ -93,7 +103,9 @@ def unknown_neighbour_stream(
 
 
 def _setting(
-    spark: SparkSession, data_dir: str, target: str | None
+    spark: SparkSession, data_dir: str, target: str | None, interval: str | None
 ) -> tuple[StreamedDataset, Runner, str]:
+    if interval and not target:
+        raise ValueError("A job that keeps running needs a target that outlasts it.")
     target = target or new_folder(spark, "stream")
-    return StreamedDataset(spark, data_dir), Runner(f"{target}/checkpoint"), target
+    return StreamedDataset(spark, data_dir), Runner(f"{target}/checkpoint", interval), target

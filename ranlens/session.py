@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Spark sessions with the settings that suit this library. Any other session works as well."""
 
 from __future__ import annotations
 
@@ -12,15 +12,35 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Measurement lines compress tenfold, so even half a megabyte of them is worth a task.
     "spark.sql.files.openCostInBytes": "512k",
+    # The passes of an iteration share generated code, but only while it stays in this cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # On one machine a task is cheap, so small shuffles are still worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A class loader per streaming query would have all generated code compiled again for each.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session; master, memory, cores and shuffle sizing are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def open_session(
-    name: str, master: str | None = None, settings: Mapping[str, str] | None = None
+def open_local_session(
+    name: str, cores: int, memory: str, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session; memory, cores and shuffle sizing are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session that runs on this machine alone."""
+    size = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return open_session(name, {**_LOCAL_SETTINGS, **size, **(settings or {})})
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranlens.session import is_local
+from ranlens.workspace import materialize_measuring
+
+log = logging.getLogger(__name__)
 
 BATCH_SIZE = 1000
 
+_WRITE_ATTEMPTS = 3
+_LOGIN_VARIABLES = {"user": "RANLENS_DB_USER", "password": "RANLENS_DB_PASSWORD"}
 _DATABASE_DROPPED = "08006"
 
 
+class InexactWrite(RuntimeError):
+    """A table kept ending up with another number of rows than were written to it."""
+
+
 @dataclass(frozen=True)
 class IdRanges:
     """Equal ranges of a numeric column, read in parallel. The first and last are open-ended."""
@@ -32,8 +43,8 @@ class IdRanges:
 class Database:
     """A JDBC address with its connection properties.
 
-    ``connections`` limits how many tasks write at once, however wide the job is. Each task writes
-    in one transaction, so a task that fails leaves no rows behind.
+    At most ``connections`` tasks write at once. Rows are computed by the whole cluster first, so
+    that limit does not narrow the computation and no transaction stays open during it.
     """
 
     url: str
@@ -43,8 +54,8 @@ class Database:
     @classmethod
     def from_environment(cls, url: str) -> Database:
         """Log in with ``RANLENS_DB_USER`` and ``RANLENS_DB_PASSWORD``, where they are set."""
-        names = {"user": "RANLENS_DB_USER", "password": "RANLENS_DB_PASSWORD"}
-        return cls(url, {key: os.environ[name] for key, name in names.items() if name in os.environ})
+        login = {key: os.getenv(name) for key, name in _LOGIN_VARIABLES.items()}
+        return cls(url, {key: value for key, value in login.items() if value is not None})
 
     def read(self, spark: SparkSession, table: str, ranges: IdRanges | None = None) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(table), fetchsize=BATCH_SIZE)
@@ -57,25 +68,72 @@ class Database:
             )
         return reader.load()
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it if need be."""
-        self._write(rows, table, "append")
-
     def overwrite(self, rows: DataFrame, table: str) -> None:
-        """Replace a table, columns included."""
-        self._write(rows, table, "overwrite")
+        """Replace a table, columns included.
+
+        A task writes in one transaction, so one that fails leaves nothing behind. One whose
+        executor is lost just after the commit is run again, though, and doubles its rows. The
+        table is therefore counted afterwards, and written anew if the count is off.
+        """
+        rows, measured = materialize_measuring(rows, size=F.count("*"))
+        for _ in range(_WRITE_ATTEMPTS):
+            self.write(rows, table, "overwrite")
+            stored = self._count(rows.sparkSession, table)
+            if stored == measured["size"]:
+                return
+            log.warning("%s holds %d rows instead of %d", table, stored, measured["size"])
+        raise InexactWrite(f"{table} is still wrong after {_WRITE_ATTEMPTS} attempts")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table, creating it if need be: either all of them once, or none.
+
+        They are loaded into a staging table beside it and moved over by a single statement.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        self.write(rows.limit(0), table, "append")
+        spelling = {name.lower(): name for name in self.read(spark, table).columns}
+        rows = rows.toDF(*(spelling[name.lower()] for name in rows.columns))
+        self.write(rows.limit(0), staging, "errorifexists")
+        try:
+            self.overwrite(rows, staging)
+            with self._connect(spark) as connection:
+                quote = connection.getMetaData().getIdentifierQuoteString()
+                names = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
+                move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+                connection.createStatement().execute(move)
+        finally:
+            self.execute(spark, f"DROP TABLE {staging}")
+
+    def write(self, rows: DataFrame, table: str, mode: str) -> None:
+        """Spark's plain batched write, in which a retried task may repeat its rows."""
         writer = rows.write.format("jdbc").mode(mode).options(**self._options(table))
         writer.options(batchsize=BATCH_SIZE, numPartitions=self.connections).save()
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement in the database's own dialect."""
+        with self._connect(spark) as connection:
+            connection.createStatement().execute(statement)
+
+    def _count(self, spark: SparkSession, table: str) -> int:
+        with self._connect(spark) as connection:
+            answer = connection.createStatement().executeQuery(f"SELECT count(*) FROM {table}")
+            answer.next()
+            return answer.getLong(1)
+
+    def _connect(self, spark: SparkSession) -> closing:
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
     def _options(self, table: str) -> dict[str, str]:
         return {**self.properties, "url": self.url, "dbtable": table}
 
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """An empty in-memory Derby database for a dry run, dropped on leaving the block.
+    """An empty in-memory Derby database, dropped on leaving the block.
 
     It lives inside this process, where the executors of a cluster cannot see it.
     """

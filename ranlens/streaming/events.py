@@ -30,15 +30,16 @@ def drop_redeliveries(rows: DataFrame, target: str, runner: Runner) -> Output:
         stamps = {"local_date": local_date("event_ms"), "batch": F.lit(number).cast("bigint")}
         return first_deliveries(decode_events(batch)).withColumns(stamps)
 
-    kept = PartitionedTable(rows.sparkSession, target, firsts(rows, 0).schema, ("local_date", "batch"))
+    schema = firsts(rows, 0).schema
+    kept = PartitionedTable(rows.sparkSession, target, schema, ("local_date", "batch"))
 
     def store(batch: DataFrame, number: int) -> None:
         kept.recover()
         arrived = firsts(batch, number)
         if not kept.is_empty():
             arrived = materialize(arrived)
-            stored = kept.read_beside(arrived, "local_date").select(
-                *_EVENT, F.struct("written_ms", "row_key").alias("held"), F.col("batch").alias("home")
+            stored = kept.read_beside(arrived, "local_date").selectExpr(
+                *_EVENT, "struct(written_ms, row_key) AS held", "batch AS home"
             )
             arrived = (
                 arrived.join(stored, _EVENT, "left")
@@ -82,7 +83,8 @@ def keep_bursts_current(rows: DataFrame, target: str, runner: Runner) -> Output:
         if known.where(F.col("batch") == number).isEmpty():
             joined = bursts.join_spans(fresh.unionByName(known.select(fresh.columns)))
             runs.replace_where(within_reach, stamped(joined, number))
-        published.replace_where(within_reach, _dated(bursts.bursts(runs.read().where(within_reach))))
+        current = bursts.bursts(runs.read().where(within_reach))
+        published.replace_where(within_reach, _dated(current))
 
     return Output(runner.each_batch("bursts", rows, merge), published.read)
 

@@ -43,8 +43,8 @@ class Runner:
     def append(self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str]) -> Output:
         """Append the rows to a Parquet table whose commit log shows each exactly once."""
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-        spark = rows.sparkSession
-        return Output(self._start(name, spark, writer), lambda: read_table(spark, path, rows.schema))
+        query = self._start(name, rows.sparkSession, writer)
+        return Output(query, lambda: read_table(rows.sparkSession, path, rows.schema))
 
     def upsert(
         self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str]
@@ -57,7 +57,7 @@ class Runner:
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each batch and its number to ``handle``, which must bear seeing the last one again."""
+        """Hand each batch and its number to ``handle``, which may see the last one again."""
         writer = rows.writeStream.outputMode("update").foreachBatch(handle)
         return self._start(name, rows.sparkSession, writer)
 

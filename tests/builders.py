@@ -61,8 +61,8 @@ def event(time_ms: int = NINE_O_CLOCK, serial: object = 0, salt: int = 1, **valu
 
 
 def site(site_id: int, ecgi: str | None, x: object, y: object, **values) -> dict:
-    position = {"longitude": str(x), "latitude": str(y)}
-    return {"id": site_id, "ecgi": ecgi, "pci": 2, "earfcn": 38400, "tac": "10", **position, **values}
+    usual = {"pci": 2, "earfcn": 38400, "tac": "10"}
+    return {"id": site_id, "ecgi": ecgi, "longitude": str(x), "latitude": str(y), **usual, **values}
 
 
 def grid(width: int, height: int, step: float = 1, west: float = 0, south: float = 0) -> list[dict]:
@@ -184,8 +184,10 @@ def _lines(rng: random.Random, cells: list[dict]) -> list[dict]:
     for row in rng.sample(rows, 300):
         text = row["line"]
         mangled = [text[: rng.randrange(len(text))], "", text + "|more" * 50, f'"{text}']
-        again = {"folder": rng.choice(rows)["folder"], "line": _now_and_then(rng, 0.3, text, mangled)}
-        rows.append({**row, **again})
+        folder = rng.choice(rows)["folder"]
+        rows.append({**row, "folder": folder, "line": _now_and_then(rng, 0.3, text, mangled)})
+    for folder in ("2018110200", "2018110400", "2018113100", "201811"):
+        rows += [line(folder, ecgi="falls-silent", reportid=number) for number in range(40)]
     return rows
 
 
@@ -220,7 +222,8 @@ def _events(rng: random.Random) -> list[dict]:
 
 
 def _odd_keys(key: str) -> list[str]:
-    return [key.upper(), f" {key}", key[:20], key[:21], f"{key[:21]}9é", f"{key[:15]}x{key[16:]}", ""]
+    broken_time = f"{key[:15]}x{key[16:]}"
+    return [key.upper(), f" {key}", key[:20], key[:21], f"{key[:21]}9é", broken_time, ""]
 
 
 def _puts(rng: random.Random, events: dict[str, list[dict]]) -> list[dict]:

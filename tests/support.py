@@ -4,30 +4,31 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 
-from ranlens.plans.sql import with_definitions
-from ranlens.session import open_session
+from ranlens.plans.sql import definitions, used_by
+from ranlens.session import open_local_session
 from ranlens.sources.dataset import SCHEMAS
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+_ARROW_NAMES = {"bigint": "int64", "int": "int32"}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed at this point."""
 
 
 def start_session() -> SparkSession:
     """A local session in a time zone far from the network's, on which no result may depend."""
-    settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    spark = open_session("ranlens-tests", "local[*]", settings)
+    values = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "4"}
+    spark = open_local_session("ranlens-tests", os.cpu_count(), "6g", values)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -36,14 +37,47 @@ def sample_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings of the session for the length of a block; ``None`` unsets one."""
+
+    def apply(changes: Mapping[str, str | None]) -> None:
+        for name, value in changes.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)
+
+
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Tuples as a frame that Spark can read without starting Python workers."""
+    schema = _arrow_schema(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
+    """Rows of an input table with that table's column types."""
+    return pa.Table.from_pylist(list(rows), _arrow_schema(SCHEMAS[table]))
+
+
+def frame(spark: SparkSession, table: str, rows: Sequence[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
 def land(folder: Path, table: str, rows: Sequence[Mapping]) -> None:
     """Add one more Parquet file with these rows to an input table."""
-    columns = (column.split() for column in SCHEMAS[table].split(", "))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     home = folder / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     number = len(list(home.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), home / f"part-{number}.parquet")
+    pq.write_table(arrow_table(table, rows), home / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
@@ -53,6 +87,20 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def deliver(root: Path, lines: Sequence[Mapping]) -> str:
+    """Add each line as a text file of its own to its hour folder."""
+    for row in lines:
+        folder = root / row["folder"]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{len(list(folder.iterdir()))}.txt").write_text(row["line"] + "\n")
+    return str(root)
+
+
+def write_grid_csv(folder: Path, rows: Sequence[Mapping]) -> str:
+    csv.write_csv(arrow_table("grid_info", rows), folder / "grid.csv")
+    return str(folder / "grid.csv")
+
+
 class Sql:
     """DuckDB over a folder of input tables, with the library's SQL definitions at hand."""
 
@@ -64,8 +112,10 @@ class Sql:
             self.connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
 
     def table(self, query: str, uses: str | None = None) -> pa.Table:
-        text = with_definitions(f"-- uses: {uses}\n{query}\n") if uses else query
-        return pa.table(self.connection.sql(text))
+        """Run a query that may read the definition it ``uses`` and all that this builds on."""
+        for name in used_by(f"-- uses: {uses}") if uses else ():
+            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS\n{definitions()[name]}")
+        return pa.table(self.connection.sql(query))
 
     def rows(self, query: str, uses: str | None = None) -> list[tuple]:
         return rows_of(self.table(query, uses))
@@ -95,6 +145,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow_schema(columns: str) -> pa.Schema:
+    fields = (column.split() for column in columns.split(", "))
+    return pa.schema([(name, _ARROW_NAMES.get(kind, kind)) for name, kind in fields])
+
+
 def _plain(value):
     if isinstance(value, Mapping):
         value = list(value.values())
