@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ranlens.plans import all_plans
+from ranlens.sources.database import embedded_database
 from tests import builders
 from tests.support import Sql, sample_folder, start_session, write_tables
 
@@ -28,6 +29,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as empty:
+        yield empty
+
+
 @pytest.fixture(scope="session")
 def messy_rows():
     return builders.messy_tables()

@@ -1,4 +1,4 @@
-"""Plans without one fixed answer, or beyond SQL, against brute force and the bounds they promise."""
+"""Plans without one fixed answer, or beyond SQL, against brute force and their promised bounds."""
 
 import math
 import statistics
@@ -21,7 +21,8 @@ def of_plan(name):
 def replay(writes):
     """The text columns that (table, key, column, version, bytes) writes leave behind, per row."""
     rows = defaultdict(dict)
-    for table, key, column, _, value in sorted(writes, key=lambda w: (w[3], w[4] is None, w[4] or b"")):
+    in_order = sorted(writes, key=lambda write: (write[3], write[4] is None, write[4] or b""))
+    for table, key, column, _, value in in_order:
         rows[table, key][column] = None if value is None else value.decode(errors="replace")
     return {row: tuple(map(columns.get, VALUES)) for row, columns in rows.items()}
 
@@ -46,7 +47,8 @@ def test_decoded_puts_equal_a_replay_of_the_log(tables, result):
 
 @of_plan("event_puts_merge")
 def test_merged_tables_equal_a_replay_of_stored_values_and_log(tables, result):
-    stored = {(r["event_name"], r["row_key"]): r for r in tables.sql.defined("event_rows").to_pylist()}
+    rows = tables.sql.defined("event_rows").to_pylist()
+    stored = {(row["event_name"], row["row_key"]): row for row in rows}
     writes = [
         (*key, column, row["written_ms"], row[column].encode())
         for key, row in stored.items()
@@ -55,7 +57,8 @@ def test_merged_tables_equal_a_replay_of_stored_values_and_log(tables, result):
     ] + [
         put
         for put in logged_puts(tables)
-        if put[0] in map(str.upper, EVENT_TABLES) and (put[2] != TRIGGER or put[0] == SERVICE_REQUEST)
+        if put[0] in map(str.upper, EVENT_TABLES)
+        and (put[2] != TRIGGER or put[0] == SERVICE_REQUEST)
     ]
     merged = {**dict.fromkeys(stored, (None,) * len(VALUES)), **replay(writes)}
 
@@ -133,7 +136,8 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(tables, result)
 
 @of_plan("frequent_positions")
 def test_frequent_positions_are_all_found_and_rare_ones_are_not(tables, result):
-    lines = tables.sql.rows("SELECT UELongitude, UELatitude FROM measurement_parse", "measurement_parse")
+    query = "SELECT UELongitude, UELatitude FROM measurement_parse"
+    lines = tables.sql.rows(query, "measurement_parse")
     exact, found = Counter(lines), {(east, north): n for east, north, n in rows_of(result)}
 
     assert len(found) == result.num_rows
@@ -232,7 +236,8 @@ def test_predicted_coverage_beats_the_mean_on_held_out_squares(tables, result):
 def test_forecast_beats_the_flat_mean(tables, result):
     attempts = tables.sql.rows(
         """SELECT application, tac,
-                  (hour_ms - epoch_ms(TIMESTAMP '2018-11-05 16:00:00')) // 3600000, sum(attempts)::INT
+                  (hour_ms - epoch_ms(TIMESTAMP '2018-11-05 16:00:00')) // 3600000,
+                  sum(attempts)::INT
            FROM kpi_success_rates GROUP BY ALL""",
         "kpi_success_rates",
     )
