@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ranlens.radio import serving
 from ranlens.radio.grid import Grid
-from ranlens.radio.measurements import placed_lines
+from ranlens.radio.measurements import folder_day, placed_lines
 from ranlens.sources.filesystem import Location
-from ranlens.sources.tables import overwrite_table
+from ranlens.sources.tables import PartitionedTable, overwrite_table
 
 _DAY_FORMAT = "%Y%m%d"
 
@@ -35,19 +39,25 @@ class RollingTable:
         """Publish and return the table of the window that ends with ``end_day`` (``yyyyMMdd``)."""
         end = datetime.strptime(end_day, _DAY_FORMAT)
         window = [(end - timedelta(days=age)).strftime(_DAY_FORMAT) for age in range(self.days)]
-        for day in window:
-            if not self._marker(day).exists():
-                self.tally(day)
-        tallies = self.lines.sparkSession.read.parquet(*(f"{self.store}/{day}" for day in window))
+        self.tally([day for day in window if not self._marker(day).exists()])
+        tallies = self._tallies().read().where(F.col("day").isin(window))
         cells = serving.serving_cells(serving.merge_tallies(tallies))
         return overwrite_table(cells.select(*serving.TABLE_COLUMNS), self.target)
 
-    def tally(self, day: str) -> None:
-        """Parse one day's lines, for the first time or again after more files have landed."""
-        placed = placed_lines(self.lines.where(F.col("folder").startswith(day)), self.grid)
-        overwrite_table(serving.report_tallies(placed), f"{self.store}/{day}")
-        self._marker(day).write_text("")
+    def tally(self, days: Sequence[str]) -> None:
+        """Parse these days' lines, for the first time or again after more files have landed."""
+        if not days:
+            return
+        wanted = reduce(or_, (F.col("folder").startswith(day) for day in days))
+        placed = placed_lines(self.lines.where(wanted), self.grid).withColumn("day", folder_day())
+        self._tallies().replace_partitions(serving.report_tallies(placed, "day"))
+        for day in days:
+            self._marker(day).write_text("")
+
+    def _tallies(self) -> PartitionedTable:
+        schema = StructType.fromDDL(f"{serving.TALLY_SCHEMA}, day string")
+        return PartitionedTable(self.lines.sparkSession, self.store, schema, ("day",))
 
     def _marker(self, day: str) -> Location:
         """Written last, so a day whose tallying was stopped is tallied again."""
-        return Location(self.lines.sparkSession, f"{self.store}/{day}/_COMPLETE")
+        return Location(self.lines.sparkSession, f"{self.store}/_complete/{day}")

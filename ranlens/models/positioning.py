@@ -79,7 +79,7 @@ def train(reports: DataFrame) -> DataFrame:
 
 
 def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
-    """Give each report of a known cell a ``longitude`` and ``latitude``, from its clues alone."""
+    """Give each stored report of a known cell a ``longitude`` and ``latitude`` from its clues."""
     cells = model.where(F.col("clue") == _ANYWHERE).selectExpr("ecgi", "scatter AS cell_scatter")
     pooled = f"reports * scatter + {_PRIOR_REPORTS} * cell_scatter"
     scatter = f"({pooled}) / (reports + {_PRIOR_REPORTS} - 1)"
@@ -89,7 +89,7 @@ def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
     report = [name for name in reports.columns if name != "clues"]
     clues = reports.select(*report, F.explode("clues").alias("clue"))
     return (
-        join_lookup(clues, places, ["ecgi", "clue"])
+        join_lookup(clues, places, ["ecgi", "clue"], stored=True)
         .where("weight IS NOT NULL")
         .groupBy(report)
         .agg(*(F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in _COORDINATES))

@@ -34,7 +34,7 @@ def predict_coverage(levels: DataFrame, sites: DataFrame, grid: Grid) -> DataFra
     """Every square with its ``square_kind``, its measured strength and its ``predicted_rsrp``."""
     locations = as_targets(sites, "id AS site_square").distinct()
     nearest = join_nearest(
-        grid.squares(), locations, point_key=["id"], tie_break=F.col("site_square"), side=grid.side
+        grid.squares(), locations, tie_break=F.col("site_square"), side=grid.side
     )
     squares = nearest.join(levels.select("id", "mean_rsrp"), "id", "left").selectExpr(
         *SQUARE,

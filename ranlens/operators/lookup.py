@@ -12,33 +12,33 @@ from ranlens.workspace import materialize, materialize_measuring
 # The most rows of a narrow table that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 200_000
 
+# A key is hot when it is on more than one row in this many, so fewer keys than that can be.
+HOT_ONE_IN = 10_000
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    stored: bool = False,
+    broadcast_rows: int = BROADCAST_ROWS,
+    hot_one_in: int = HOT_ONE_IN,
 ) -> DataFrame:
     """Left join ``rows`` to ``lookup``, in which no two rows have the same ``keys``.
 
-    A lookup of at most ``broadcast_rows`` is broadcast. Of a larger one only the hot keys are:
-    those on more than one row in ``broadcast_rows``, of which there cannot be more than that.
-    Their rows, already answered, cross the shuffle for the other keys under a scattered salt.
+    A lookup of at most ``broadcast_rows`` is broadcast. Of a larger one only the hot keys are, so
+    their rows stay where they lie and just the others are shuffled. That reads the rows several
+    times; they are written out first unless they are ``stored`` already.
     """
     keys = list(keys)
     lookup, measured = materialize_measuring(lookup, size=F.count("*"))
     if measured["size"] <= broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, "left")
 
-    rows = materialize(rows)
-    values = F.struct(*(name for name in lookup.columns if name not in keys))
-    hot_keys = rows.groupBy(keys).count().where(F.col("count") > rows.count() / broadcast_rows)
-    hot = lookup.join(hot_keys, keys, "left_semi").select(*keys, values.alias("hot"))
-    cold = lookup.select(*keys, F.xxhash64(*keys).alias("salt"), values.alias("cold"))
-    # A row's place in its stored file tells copies apart and is the same when a task is retried.
-    scattered = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    return (
-        rows.withColumn("salt", scattered)
-        .join(F.broadcast(hot), keys, "left")
-        .withColumn("salt", F.nvl2("hot", "salt", F.xxhash64(*keys)))
-        .join(cold, [*keys, "salt"], "left")
-        .withColumn("found", F.coalesce("hot", "cold"))
-        .selectExpr("* EXCEPT (salt, hot, cold, found)", "found.*")
-    )
+    rows = rows if stored else materialize(rows)
+    frequent = rows.groupBy(keys).count().where(F.col("count") > rows.count() / hot_one_in)
+    hot_keys = F.broadcast(materialize(frequent.select(keys)))
+    hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
+    hot = rows.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, "left")
+    return hot.unionByName(rows.join(hot_keys, keys, "left_anti").join(lookup, keys, "left"))

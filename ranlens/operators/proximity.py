@@ -50,7 +50,6 @@ def join_nearest(
     points: DataFrame,
     targets: DataFrame,
     *,
-    point_key: Sequence[str],
     tie_break: Column,
     side: int,
     keys: Sequence[str] = (),
@@ -60,31 +59,45 @@ def join_nearest(
     """Join each point to its ``count`` nearest targets, however far away they are.
 
     Adds ``distance2`` (dx² + dy²) and ``place``, from 1. A point without any target is kept, with
-    nulls. ``point_key`` identifies a point, ``tie_break`` orders equally near targets, and all
-    indexes are below ``side``.
+    nulls. Of equally near targets the least ``tie_break`` wins. All indexes are below ``side``.
 
     When the targets are few enough to broadcast and no key has more than ``few_targets``, a point
     is simply compared with each of its key. Otherwise the search descends a tree of tiles, for a
     block of 8 by 8 squares at a time, and leaves out every tile that cannot hold a winner; a key
-    that occurs all over the map is then split by block. Either way the result is exact.
+    that occurs all over the map is then split by block. Either way the result is exact, and each
+    point picks from one short list of candidates, so no pair of point and target becomes a row.
     """
+    values = [name for name in targets.columns if name not in (*keys, *_TARGET)]
+    entry = F.struct(tie_break.alias("tie_break"), *_TARGET, *values)
+    listed = F.sort_array(F.collect_list(entry)).alias("candidates")
     shifts, size = _tile_shifts(targets, keys, side, few_targets)
     if len(shifts) == 1 and size <= BROADCAST_ROWS:
         on = [*keys, *_TILE]
         points = points.withColumns(_tiles(_TILE, "xIndex", "yIndex", shifts[0]))
-        candidates = F.broadcast(targets.withColumns(_tiles(_TILE, *_TARGET, shifts[0])))
+        tiled = targets.withColumns(_tiles(_TILE, *_TARGET, shifts[0]))
+        candidates = F.broadcast(tiled.groupBy(on).agg(listed))
     else:
         on = [*keys, *_BLOCK]
         points = materialize(points).withColumns(_tiles(_BLOCK, "xIndex", "yIndex", _BLOCK_BITS))
-        contenders = _first(targets, [*keys, *_TARGET], [tie_break], count)
-        contenders = materialize(contenders.drop("place"))
-        candidates = _descend(points.select(on).distinct(), contenders, keys, shifts, count)
-    distance2 = squared_length(F.expr("xIndex - target_x"), F.expr("yIndex - target_y"))
-    pairs = points.join(candidates, on, "left").withColumn("distance2", distance2)
-    # Naming every column that the points may be partitioned by lets the ranking skip its shuffle.
-    point = [*on, *point_key, "xIndex", "yIndex"]
-    nearest = _first(pairs, point, [F.col("distance2"), tie_break], count)
-    return nearest.drop(*_TILE, *_BLOCK, *_TARGET)
+        contenders = materialize(_best_of_each_square(targets, keys, tie_break, count))
+        nearby = _descend(points.select(on).distinct(), contenders, keys, shifts, count)
+        candidates = nearby.groupBy(on).agg(listed)
+
+    def ranked(target: Column, choice: Column) -> Column:
+        dx, dy = F.col("xIndex") - target["target_x"], F.col("yIndex") - target["target_y"]
+        return F.struct(squared_length(dx, dy).alias("distance2"), choice.alias("choice"))
+
+    nearest = F.slice(F.sort_array(F.transform("candidates", ranked)), 1, count)
+    return (
+        points.join(candidates, on, "left")
+        .select("*", F.posexplode_outer(nearest).alias("place", "near"))
+        .selectExpr(
+            *(name for name in points.columns if name not in (*_TILE, *_BLOCK)),
+            *(f"candidates[near.choice].{name} AS {name}" for name in values),
+            "near.distance2",
+            "coalesce(place, 0) + 1 AS place",
+        )
+    )
 
 
 def _tile_shifts(
@@ -144,9 +157,12 @@ def _contending(boxes: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     )
 
 
-def _first(rows: DataFrame, group: Sequence[str], order: list[Column], count: int) -> DataFrame:
-    window = Window.partitionBy(*dict.fromkeys(group)).orderBy(*order)
-    return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
+def _best_of_each_square(
+    targets: DataFrame, keys: Sequence[str], tie_break: Column, count: int
+) -> DataFrame:
+    """Targets in one square are equally near to any point, so only the first few can ever win."""
+    rank = F.row_number().over(Window.partitionBy(*keys, *_TARGET).orderBy(tie_break))
+    return targets.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
 def _tiles(names: Sequence[str], x: str, y: str, bits: int | str) -> dict[str, Column]:

@@ -1,0 +1,23 @@
+"""Dropping repeated rows from a stream."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, when it is first seen.
+
+    On a stream ``dropDuplicates`` shuffles every row, so all copies of one would meet in a single
+    task. Removing the repeats within each Arrow batch first is the map-side combine that it lacks.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()

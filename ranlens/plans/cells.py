@@ -76,12 +76,14 @@ def cell_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_fallback_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each cell's traffic other cells could take if it were switched off."""
     network = Network(spark, data_dir)
-    return neighbours.fallback_cover(network.placed, network.identified_neighbours)
+    heard = neighbours.line_hearings(network.stored_lines)
+    identified = neighbours.identify_neighbours(heard, network.sites, network.grid)
+    return neighbours.fallback_cover(network.stored_lines, identified)
 
 
 def pci_mod3_interference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong same-carrier neighbours whose pilot signals clash with those of the serving cell."""
-    return codes.mod3_interference(reports.fold_reports(Network(spark, data_dir).placed))
+    return codes.mod3_interference(reports.fold_rivals(Network(spark, data_dir).placed))
 
 
 def pci_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
-from ranlens.radio import coverage, regions, reports, serving, sketches
+from ranlens.radio import coverage, neighbours, regions, reports, serving, sketches
 from ranlens.sources.tables import overwrite_table
 from ranlens.workspace import new_folder
 
@@ -56,10 +56,11 @@ def grid_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_carrier_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squares where handsets sit on one carrier although another is heard more strongly."""
-    network = Network(spark, data_dir)
+    lines = Network(spark, data_dir).stored_lines
+    cells = serving.serving_cells(serving.report_tallies(lines))
+    signals = neighbours.neighbour_signals(neighbours.line_hearings(lines))
     return serving.carrier_gaps(
-        serving.carrier_means(network.serving_cells, "LteSc"),
-        serving.carrier_means(network.neighbour_signals, "LteNc"),
+        serving.carrier_means(cells, "LteSc"), serving.carrier_means(signals, "LteNc")
     )
 
 
@@ -71,7 +72,7 @@ def grid_nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_overlap_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a usable signal competes with three or more nearly as strong cells on its carrier."""
-    return coverage.overlap(reports.fold_reports(Network(spark, data_dir).placed))
+    return coverage.overlap(reports.fold_rivals(Network(spark, data_dir).placed))
 
 
 def grid_reports_approx(spark: SparkSession, data_dir: str) -> DataFrame:

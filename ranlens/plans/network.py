@@ -59,6 +59,11 @@ class Network:
     def placed(self) -> DataFrame:
         return measurements.placed_lines(self.lines, self.grid)
 
+    @cached_property
+    def stored_lines(self) -> DataFrame:
+        """The placed lines as a typed table, for plans that would otherwise parse them twice."""
+        return materialize(self.placed.drop("enb_id", "folder", *measurements.POSITION))
+
     @cached_property
     def reports(self) -> DataFrame:
         return reports.report_levels(self.placed)

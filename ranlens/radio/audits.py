@@ -34,7 +34,7 @@ def line_yield(lines: DataFrame, grid: Grid) -> DataFrame:
         )
     )
     firsts = (
-        lines.groupBy("enb_id", F.unhex(F.sha2("line", 256)))
+        lines.groupBy(F.unhex(F.sha2("line", 256)), "enb_id")
         .agg(F.min("folder_day").alias("folder_day"))
         .groupBy("enb_id", "folder_day")
         .agg(F.count("*").alias("firsts"))

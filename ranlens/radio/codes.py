@@ -11,7 +11,6 @@ from ranlens.operators.pairs import pairs_within
 from ranlens.operators.proximity import join_nearest
 from ranlens.radio.grid import Grid
 from ranlens.radio.neighbours import NEIGHBOUR, heard_cells
-from ranlens.radio.reports import RIVAL_MARGIN
 from ranlens.radio.sites import as_targets
 from ranlens.workspace import materialize
 
@@ -21,16 +20,11 @@ CODES = 504
 _CODE = ["earfcn", "pci"]
 
 
-def mod3_interference(folded: DataFrame) -> DataFrame:
-    """Per cell, the strong neighbours on its carrier whose code equals its own modulo 3."""
-    clashes = (
-        (F.col("n.rsrp") >= F.col("rsrp") - RIVAL_MARGIN)
-        & (short_integer("n.earfcn") == short_integer("earfcn"))
-        & (short_integer("n.pci") % 3 == short_integer("pci") % 3)
-    )
-    reports = materialize(
-        folded.where(is_named("ecgi")).drop("xIndex", "yIndex", "first_folder")
-    )
+def mod3_interference(rivalled: DataFrame) -> DataFrame:
+    """Per cell, the rivals on its carrier whose code equals its own modulo 3."""
+    same_carrier = short_integer("n.earfcn") == short_integer("earfcn")
+    clashes = same_carrier & (short_integer("n.pci") % 3 == short_integer("pci") % 3)
+    reports = materialize(rivalled.where(is_named("ecgi")).drop("xIndex", "yIndex", "first_folder"))
     per_clash = (
         reports.withColumn("n", F.explode("neighbours"))
         .where(clashes)
@@ -96,7 +90,6 @@ def reuse_distances(cells: DataFrame, grid: Grid) -> DataFrame:
     two_nearest = join_nearest(
         cells,
         as_targets(cells, *_CODE, "ecgi AS other"),
-        point_key=["ecgi"],
         tie_break=F.col("other"),
         side=grid.side,
         keys=_CODE,

@@ -13,7 +13,7 @@ from ranlens.operators.ordering import running_totals, value_at
 from ranlens.operators.proximity import join_nearest
 from ranlens.radio import measurements
 from ranlens.radio.grid import SQUARE, Grid, with_bounds
-from ranlens.radio.reports import REPORT, RIVAL_MARGIN, WEAK_RSRP
+from ranlens.radio.reports import REPORT, WEAK_RSRP
 from ranlens.radio.sites import as_targets
 from ranlens.workspace import materialize
 
@@ -173,12 +173,11 @@ def fill_gaps(levels: DataFrame, grid: Grid, reach: int = 2) -> DataFrame:
     )
 
 
-def overlap(folded: DataFrame, least_rivals: int = 3) -> DataFrame:
+def overlap(rivalled: DataFrame, least_rivals: int = 3) -> DataFrame:
     """Per square, how often a usable signal competes with several cells on its own carrier."""
-    competes = f"n.earfcn = earfcn AND n.rsrp >= rsrp - {RIVAL_MARGIN}"
     return (
-        folded.where((F.col("rsrp") >= WEAK_RSRP) & is_digits("earfcn"))
-        .selectExpr("id", f"size(filter(neighbours, n -> {competes})) AS rivals")
+        rivalled.where((F.col("rsrp") >= WEAK_RSRP) & is_digits("earfcn"))
+        .selectExpr("id", "size(filter(neighbours, n -> n.earfcn = earfcn)) AS rivals")
         .groupBy("id")
         .agg(
             F.count("*").alias("reports"),
@@ -224,7 +223,6 @@ def nearest_locations(
     nearest = join_nearest(
         served.select(*SQUARE).distinct(),
         as_targets(locations, "site_square", "cells"),
-        point_key=["id"],
         tie_break=F.col("site_square"),
         side=grid.side,
         count=count,

@@ -163,7 +163,7 @@ def fallback_cover(placed: DataFrame, identified: DataFrame) -> DataFrame:
 
     A report falls back on the strongest usable neighbour that is another cell. Of the cells one
     neighbour stands for only the first, or the second if the first is the serving cell, can win,
-    so the join adds no rows.
+    so the join adds no rows. The lines may be read more than once and should be stored.
     """
     by_name = Window.partitionBy(*NEIGHBOUR).orderBy("target_ecgi")
     first_two = (
@@ -176,7 +176,7 @@ def fallback_cover(placed: DataFrame, identified: DataFrame) -> DataFrame:
     lines = placed.where(is_named("ecgi")).select(*NEIGHBOUR, "ecgi", "reportid", "LteNcRSRP")
     usable = f"LteNcRSRP >= {WEAK_RSRP} AND other IS NOT NULL"
     per_fallback = (
-        join_lookup(lines, first_two, NEIGHBOUR)
+        join_lookup(lines, first_two, NEIGHBOUR, stored=True)
         .selectExpr("*", "coalesce(nullif(first_cell, ecgi), nullif(second_cell, ecgi)) AS other")
         .groupBy("id", "ecgi", "reportid")
         .agg(F.expr(f"min(if({usable}, struct(-LteNcRSRP, other), NULL)).other AS fallback"))
@@ -214,8 +214,7 @@ def _with_nearest_site(
     return join_nearest(
         _with_integer_code(matched).withColumn("pci", F.when(wanted, F.col("pci"))),
         as_targets(sites, *_CODE, "ecgi"),
-        point_key=[*NEIGHBOUR, "server"],
-        tie_break=F.asc_nulls_last("ecgi"),
+        tie_break=F.expr("struct(ecgi IS NULL AS unnamed, ecgi)"),
         side=grid.side,
         keys=_CODE,
     )

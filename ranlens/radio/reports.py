@@ -58,3 +58,16 @@ def fold_reports(placed: DataFrame) -> DataFrame:
             "neighbours",
         )
     )
+
+
+def fold_rivals(placed: DataFrame) -> DataFrame:
+    """Like :func:`fold_reports`, listing only the neighbours that compete with the serving cell.
+
+    A neighbour that trails the serving signal of its own line also trails that of its report. It
+    is blanked first, so most lines of a report merge before they are shuffled.
+    """
+    may_compete = F.expr(f"LteNcRSRP >= LteScRSRP - {RIVAL_MARGIN}")
+    heard = ("LteNcEarfcn", "LteNcPci", "LteNcRSRP")
+    folded = fold_reports(placed.withColumns({c: F.when(may_compete, F.col(c)) for c in heard}))
+    rivals = f"filter(neighbours, n -> n.rsrp >= rsrp - {RIVAL_MARGIN})"
+    return folded.withColumn("neighbours", F.expr(rivals))

@@ -13,6 +13,12 @@ from ranlens.workspace import materialize
 CELL_IN_SQUARE = (*SQUARE, "ecgi")
 TABLE_COLUMNS = ("id", "ecgi", "LteScEarfcn", "LteScPci", "reportNum", "LteScRSRP", "LteScRSRQ")
 
+TALLY_SCHEMA = (
+    "id bigint, xIndex int, yIndex int, ecgi string, reportid string, "
+    "code struct<LteScEarfcn string, LteScPci string>, lines bigint, rsrp_sum double, "
+    "rsrq_sum double"
+)
+
 _RANKED_CELL = ("id", "ecgi", "reportNum", "LteScRSRP")
 
 
@@ -21,19 +27,20 @@ def serving_code() -> Column:
     return F.struct("LteScEarfcn", "LteScPci")
 
 
-def report_tallies(placed: DataFrame) -> DataFrame:
-    """One row per report: its smallest ``code``, its ``lines`` and their signal sums.
+def report_tallies(placed: DataFrame, *keys: str) -> DataFrame:
+    """One row per report and further ``keys``: its smallest ``code``, ``lines`` and signal sums.
 
     Grouping by report first spreads a busy square or cell over the whole cluster.
     """
-    return merge_tallies(line_tallies(placed))
+    return merge_tallies(line_tallies(placed, *keys), *keys)
 
 
-def line_tallies(placed: DataFrame) -> DataFrame:
+def line_tallies(placed: DataFrame, *keys: str) -> DataFrame:
     """Each placed line as a tally of its own."""
     return placed.withColumn("code", serving_code()).selectExpr(
         *CELL_IN_SQUARE,
         "reportid",
+        *keys,
         "code",
         "1L AS lines",
         "LteScRSRP AS rsrp_sum",
@@ -41,9 +48,9 @@ def line_tallies(placed: DataFrame) -> DataFrame:
     )
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
+def merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     """Combine tallies of the same report, such as those of several days."""
-    return tallies.groupBy(*CELL_IN_SQUARE, "reportid").agg(*_totals())
+    return tallies.groupBy(*CELL_IN_SQUARE, "reportid", *keys).agg(*_totals())
 
 
 def serving_cells(tallies: DataFrame) -> DataFrame:

@@ -52,9 +52,10 @@ def is_late() -> Column:
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per event, however often and under whichever salts it came: the first written."""
-    columns = ("written_ms", "row_key", "event_ms", "mme_info", "tac", "result", TRIGGER)
-    first = events.groupBy("event_name", "key_tail").agg(F.min(F.struct(*columns)).alias("first"))
-    return first.select("event_name", "key_tail", "first.*")
+    # The time adds nothing to the key, but leading with it settles most comparisons of the sort.
+    key = ("event_ms", "event_name", "key_tail")
+    delivery = F.struct("written_ms", "row_key", "mme_info", "tac", "result", TRIGGER)
+    return events.groupBy(*key).agg(F.min(delivery).alias("first")).select(*key, "first.*")
 
 
 def resalt(events: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def merge_puts(rows: DataFrame, puts: DataFrame) -> DataFrame:
 
     def merged(name: str) -> str:
         old = _write("written_ms", f"CAST(old.{name} AS BINARY)")
-        return f"{_text(f'greatest(nvl2(old.{name}, {old}, NULL), put_{name})')} AS {name}"
+        wins = f"put_{name} IS NOT NULL AND (old.{name} IS NULL OR put_{name} > {old})"
+        return f"if({wins}, {_text(f'put_{name}')}, old.{name}) AS {name}"
 
     versions = ", ".join(f"put_{name}.version" for name in VALUES)
     latest = f"greatest(written_ms, {versions}) AS latest"

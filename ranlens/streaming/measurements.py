@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranlens.operators.repeats import first_sightings
 from ranlens.radio import measurements, serving
 from ranlens.radio.grid import Grid
 from ranlens.radio.neighbours import unexplained_neighbours
@@ -33,9 +34,7 @@ def keep_serving_cells_current(
     """
     tallies = serving.line_tallies(measurements.placed_lines(lines, grid))
     signals = tallies.withColumn("reportid", F.lit(None).cast("string"))
-    sightings = tallies.select(*serving.CELL_IN_SQUARE, "reportid").dropDuplicates(
-        ["id", "ecgi", "reportid"]
-    )
+    sightings = first_sightings(tallies.select(*serving.CELL_IN_SQUARE, "reportid"))
     cells = serving.serving_cells(signals.unionByName(sightings, allowMissingColumns=True))
     striped = cells.selectExpr(*serving.TABLE_COLUMNS, f"id DIV {squares_per_stripe} AS stripe")
     return runner.upsert("cells", striped, target, ["stripe"], ["id", "ecgi"])

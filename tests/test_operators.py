@@ -58,19 +58,20 @@ def test_a_lookup_equals_a_left_join(spark, rng, broadcast_rows):
     rows = [(rng.choice([0, 0, None, rng.randrange(60)]), n % 3) for n in range(600)]
     names = {key: None if key % 7 == 1 else f"name {key}" for key in range(40)}
     lookup = table_of(spark, names.items(), "key int, name string")
+    limits = {"broadcast_rows": broadcast_rows, "hot_one_in": 10}
 
-    joined = join_lookup(table_of(spark, rows, "key int, n int"), lookup, ["key"], broadcast_rows)
+    joined = join_lookup(table_of(spark, rows, "key int, n int"), lookup, ["key"], **limits)
 
     assert joined.columns == ["key", "n", "name"]
     assert_same_rows(joined, [(key, n, names.get(key)) for key, n in rows])
 
 
-def test_a_shuffled_lookup_spreads_the_copies_of_a_hot_key_over_all_tasks(spark):
-    rows = spark.range(8000).selectExpr("if(id % 2 = 0, 0, id) AS key")
+def test_a_large_lookup_does_not_gather_the_copies_of_a_hot_key(spark):
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key")
     lookup = spark.range(8000).selectExpr("id AS key", "-id AS value")
 
     with settings(spark, SHUFFLED_JOINS):
-        joined = join_lookup(rows, lookup, ["key"], broadcast_rows=10)
+        joined = join_lookup(rows, lookup, ["key"], stored=True, broadcast_rows=10, hot_one_in=10)
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
 
     assert max(size for _, size in per_task) < 1.2 * 8000 / 8
@@ -87,7 +88,6 @@ def test_nearest_targets_equal_a_full_search(scattered, count, few_targets):
 
     nearest = join_nearest(
         *frames,
-        point_key=["point"],
         tie_break=F.col("target"),
         side=70,
         keys=["key"],
