@@ -16,7 +16,7 @@ from ranlens.sources.csv_files import read_grid_csv
 from ranlens.sources.database import IdRanges
 from ranlens.sources.stores import Store
 from ranlens.sources.text_files import read_measurement_files
-from ranlens.workspace import materialize
+from ranlens.workspace import materialize, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ class GridJob:
     site_ranges: IdRanges = IdRanges()
     strict: bool = False
 
+    @temporary_steps()
     def run(self, spark: SparkSession) -> None:
         """Replace all five tables. Each is rewritten whole, so a rerun repairs a stopped run."""
         grid = Grid(read_grid_csv(spark, self.grid_csv))

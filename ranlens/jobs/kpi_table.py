@@ -69,11 +69,12 @@ def restate_late(rows: DataFrame, target: str, hours: Period | None = None) -> D
         )
         .where("late")
     )
-    fresh = kpis.table_rows(kpis.with_hour_labels(touched))
+    fresh = materialize(kpis.table_rows(kpis.with_hour_labels(touched)))
     unpublished = fresh.selectExpr("*", "bigint(NULL) AS firstTotal", "bigint(NULL) AS firstSucc")
     table = _restated_table(_with_history(unpublished), target)
     table.recover()
-    first_counts = table.read().select(*kpis.TABLE_KEY, "firstTotal", "firstSucc")
+    published = table.read_beside(fresh, "date_id")
+    first_counts = published.select(*kpis.TABLE_KEY, "firstTotal", "firstSucc")
     changes = _with_history(fresh.join(first_counts, list(kpis.TABLE_KEY), "left"))
     table.upsert(changes, kpis.TABLE_KEY)
     return table.read()

@@ -24,7 +24,7 @@ _BAND_DB = 6
 _COORDINATES = ("longitude", "latitude")
 
 # The clue that every report gives; its place is the middle of the cell.
-_ANYWHERE = "cell"
+_ANYWHERE = 0
 
 # A clue's scatter starts from that of the whole cell, which counts as this many reports.
 _PRIOR_REPORTS = 1
@@ -42,7 +42,7 @@ def fingerprints(lines: DataFrame, grid: Grid) -> DataFrame:
         & is_named("reportid")
     )
     placed = measurements.is_usable() & F.col("id").isNotNull()
-    heard = F.expr("struct(concat_ws('|', LteNcEarfcn, LteNcPci) AS code, margin)")
+    heard = F.expr("struct(xxhash64(LteNcEarfcn, LteNcPci) AS code, margin)")
     return (
         grid.locate(parsed, *measurements.POSITION)
         .withColumn("margin", F.floor(F.expr("LteNcRSRP - LteScRSRP") / _BAND_DB))
@@ -111,15 +111,16 @@ def evaluate(predicted: DataFrame, model: DataFrame) -> Evaluation:
 
 
 def _clues() -> Column:
+    """Clues are only ever compared, so each travels as a 64-bit hash of what it says."""
     per_neighbour = """array(
-        concat_ws('|', 'heard', h.code),
-        concat_ws('|', 'margin', h.code, h.margin),
-        concat_ws('|', 'heard at', h.code, level),
-        concat_ws('|', 'margin at', h.code, h.margin, level)
+        xxhash64('heard', h.code),
+        xxhash64('margin', h.code, h.margin),
+        xxhash64('heard at', h.code, level),
+        xxhash64('margin at', h.code, h.margin, level)
     )"""
     return F.expr(
         f"""array_union(
-            array('{_ANYWHERE}', concat_ws('|', 'level', level)),
+            array({_ANYWHERE}, xxhash64('level', level)),
             flatten(transform(heard, h -> {per_neighbour}))
         )"""
     )

@@ -49,17 +49,23 @@ def merge_linked(rows: DataFrame, label: str, links: DataFrame, keys: Sequence[s
 
     Every label attaches itself to its smallest neighbour, the resulting trees shrink to their
     roots, and the links that remain between roots go into the next pass. Two passes at least halve
-    the labels of a component, and no step gathers a component in one place.
+    the labels of a component. The rows are joined once, on the labels they came with, so no step
+    gathers a component in one place.
     """
+    passes = []
     while True:
         links, progress = materialize_measuring(links.where("a != b").distinct(), left=F.count("*"))
         if not progress["left"]:
-            return rows
+            break
         ends = links.selectExpr(*keys, "explode(array(a, b)) AS node", "least(a, b) AS parent")
         parents = ends.groupBy(*keys, "node").agg(F.min("parent").alias("parent"))
         roots = follow_pointers(parents, keys)
-        rows = _relabel(rows, label, roots, keys)
+        passes.append(roots)
         links = _relabel(_relabel(links, "a", roots, keys), "b", roots, keys)
+    if not passes:
+        return rows
+    final_roots = reduce(lambda so_far, later: _relabel(so_far, "root", later, keys), passes)
+    return _relabel(rows, label, final_roots, keys)
 
 
 def label_patches(
@@ -107,6 +113,6 @@ def _border_links(filled: DataFrame, keys: Sequence[str], tile_side: int) -> Dat
 
 
 def _relabel(rows: DataFrame, label: str, roots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lookup = roots.selectExpr(*keys, f"node AS {label}", "root")
+    lookup = roots.selectExpr(*keys, f"node AS {label}", "root AS replacement")
     joined = rows.join(lookup, [*keys, label], "left")
-    return joined.withColumn(label, F.coalesce("root", label)).select(rows.columns)
+    return joined.withColumn(label, F.coalesce("replacement", label)).select(rows.columns)

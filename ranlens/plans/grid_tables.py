@@ -52,8 +52,8 @@ def grid_summary_csv_export(
     spark: SparkSession, data_dir: str, target: str | None = None, preview_rows: int = 100
 ) -> DataFrame:
     """Deliver the whole grid table as one CSV file in id order, and return its first rows."""
-    rows = _square_totals(spark, data_dir)
-    exported = export_csv(rows, target or new_folder(spark, "grid-export"), order_by=["id"])
+    rows, target = _square_totals(spark, data_dir), target or new_folder(spark, "grid-export")
+    exported = export_csv(rows, f"{target}/grid_summary.csv", order_by=["id"])
     # An exported file is read by one task from its start, so these ids count its rows from 0.
     numbered = exported.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*")
     return numbered.limit(preview_rows)

@@ -53,7 +53,8 @@ def kpi_late_restatement(
 def kpi_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Deliver the KPI rows of all hours as one CSV file, and return what the file holds."""
     rows = kpis.table_rows(kpis.with_hour_labels(Network(spark, data_dir).hourly_counts))
-    return export_csv(rows, target or new_folder(spark, "kpi-export"))
+    target = target or new_folder(spark, "kpi-export")
+    return export_csv(rows, f"{target}/kpis.csv")
 
 
 def kpi_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:

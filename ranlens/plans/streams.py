@@ -99,7 +99,7 @@ def unknown_neighbour_stream(
             lines, network.grid, materialize(network.sites), f"{target}/findings", runner
         )
     )
-    return findings.drop("bucket")
+    return findings.drop("batch", "bucket")
 
 
 def _setting(

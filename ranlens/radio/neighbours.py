@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.means import to_tenths
 from ranlens.functions.text import integer, is_named, short_integer
+from ranlens.operators.evaluation import with_columns_once
 from ranlens.operators.lookup import join_lookup
 from ranlens.operators.pagerank import pagerank
 from ranlens.operators.proximity import join_nearest, join_within
@@ -103,23 +104,27 @@ def sites_around(signals: DataFrame, sites: DataFrame, reach: int = 2) -> DataFr
 
 
 def unexplained_neighbours(placed: DataFrame, sites: DataFrame, reach: int = 20) -> DataFrame:
-    """Per serving cell, the pairs it hears where no site within ``reach`` squares lists them.
-
-    The lines may be a stream.
-    """
-    coded = placed.withColumns(
-        {"earfcn": short_integer("LteNcEarfcn"), "pci": short_integer("LteNcPci")}
+    """Per serving cell, the pairs it hears where no site within ``reach`` squares lists them."""
+    counted = placed.groupBy("ecgi", "xIndex", "yIndex", "LteNcEarfcn", "LteNcPci", "folder").agg(
+        F.count("*").alias("line_count"), F.max("LteNcRSRP").alias("max_rsrp")
+    )
+    coded = with_columns_once(
+        counted, earfcn=short_integer("LteNcEarfcn"), pci=short_integer("LteNcPci")
     ).where("earfcn IS NOT NULL AND pci IS NOT NULL")
     targets = as_targets(sites, *_CODE).distinct()
-    return (
-        join_within(coded, targets, _CODE, reach, "left_anti")
-        .groupBy("ecgi", *_CODE)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.max("LteNcRSRP").alias("max_rsrp"),
-            F.min("folder").alias("first_folder"),
-            F.max("folder").alias("last_folder"),
-        )
+    unexplained = join_within(coded, targets, _CODE, reach, "left_anti")
+    return merge_unexplained(
+        unexplained.selectExpr("*", "folder AS first_folder", "folder AS last_folder")
+    )
+
+
+def merge_unexplained(findings: DataFrame) -> DataFrame:
+    """Combine findings about the same serving cell and pair, such as old and new ones."""
+    return findings.groupBy("ecgi", *_CODE).agg(
+        F.sum("line_count").alias("line_count"),
+        F.max("max_rsrp").alias("max_rsrp"),
+        F.min("first_folder").alias("first_folder"),
+        F.max("last_folder").alias("last_folder"),
     )
 
 

@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ranlens.sources.filesystem import Location
+from ranlens.workspace import new_folder, temporary_steps
+
 GRID_COLUMNS = ("id", "longitude_min", "longitude_max", "latitude_min", "latitude_max")
 
 _DIALECT = {
@@ -19,25 +22,30 @@ _DIALECT = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str, order_by: Sequence[str] = ()) -> DataFrame:
-    """Replace ``folder`` by one holding a single CSV file of ``rows``; return that file's rows.
+def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the file at ``path`` by a CSV file of ``rows``, and return that file's rows.
 
-    A null is an empty field and an empty text is ``""``. The rows are computed by the whole
-    cluster; only the last step, which streams them into the one file, is a single task.
+    A null is an empty field and an empty text is ``""``. The whole cluster sorts and formats the
+    rows. A single file has a single writer, though, so this process then streams the finished
+    parts into it as bytes.
     """
-    single = rows.repartition(1)
-    if order_by:
-        single = single.sortWithinPartitions(*order_by)
-    single.write.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(folder)
-    return read_export(rows.sparkSession, folder, rows.schema)
+    spark = rows.sparkSession
+    parts = {"header": rows.limit(0), "body": rows.orderBy(*order_by) if order_by else rows}
+    with temporary_steps():
+        folder = new_folder(spark, "export")
+        for name, part in parts.items():
+            writer = part.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=0)
+            writer.csv(f"{folder}/{name}", header=name == "header", compression="none")
+        Location(spark, path).write_joined([Location(spark, f"{folder}/{n}/part-*") for n in parts])
+    return read_export(spark, path, rows.schema)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of an exported file, in the order of the file."""
     # Unless some other text stands for null, the reader turns "" into null as well.
     no_such_text = uuid.uuid4().hex
     reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, nullValue=no_such_text)
-    return reader.schema(schema).csv(folder, mode="FAILFAST")
+    return reader.schema(schema).csv(path, mode="FAILFAST")
 
 
 def read_grid_csv(spark: SparkSession, path: str) -> DataFrame:

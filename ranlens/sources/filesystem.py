@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,23 +23,37 @@ class Location:
         """Whether the path, read as a glob pattern, matches anything."""
         return bool(self._files.globStatus(self._path))
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder here and have it removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder here that goes when the application ends or the result is called."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._files.create(self._path)
-        try:
+        with closing(self._files.create(self._path)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+
+    def write_joined(self, patterns: Sequence[Location]) -> None:
+        """Make this file the bytes of all files that the patterns match, each in order of name."""
+        with closing(self._files.create(self._path)) as stream:
+            for pattern in patterns:
+                paths = (status.getPath() for status in pattern._files.globStatus(pattern._path))
+                for path in sorted(paths, key=lambda path: _by_number(path.getName())):
+                    with closing(pattern._files.open(path)) as part:
+                        part.transferTo(stream)
+
+
+def _by_number(name: str) -> tuple[int, str]:
+    """Of names that differ only in a number, the longer has the greater one."""
+    return len(name), name

@@ -12,13 +12,13 @@ from ranlens.streaming.runner import Output, Runner
 
 
 def keep_kpis_current(rows: DataFrame, target: str, runner: Runner) -> Output:
-    """Upsert each KPI row whenever its counts change.
+    """Upsert each KPI row whenever its counts change, rewriting only the hours concerned.
 
     No event is too late, so there is no watermark. The state is one row of counters per hour,
     node and area: it grows with the published table, not with the events.
     """
     table_rows = kpis.table_rows(kpis.with_hour_labels(kpis.hourly_counts(decode_events(rows))))
-    return runner.upsert("kpis", table_rows, target, ["date_id"], kpis.TABLE_KEY)
+    return runner.upsert("kpis", table_rows, target, ["date_id", "hour_id"], kpis.TABLE_KEY)
 
 
 def publish_closed_hours(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.operators.repeats import first_sightings
-from ranlens.radio import measurements, serving
+from ranlens.radio import measurements, neighbours, serving
 from ranlens.radio.grid import Grid
-from ranlens.radio.neighbours import unexplained_neighbours
+from ranlens.sources.tables import PartitionedTable
 from ranlens.streaming.runner import Output, Runner
+from ranlens.workspace import materialize
 
 
 def ingest_lines(
@@ -43,7 +44,31 @@ def keep_serving_cells_current(
 def watch_unknown_neighbours(
     lines: DataFrame, grid: Grid, sites: DataFrame, target: str, runner: Runner, buckets: int = 8
 ) -> Output:
-    """Upsert the neighbours that no listed site nearby explains, in ``buckets`` by serving cell."""
-    findings = unexplained_neighbours(measurements.placed_lines(lines, grid), sites)
-    bucketed = findings.withColumn("bucket", F.pmod(F.xxhash64("ecgi"), F.lit(buckets)))
-    return runner.upsert("findings", bucketed, target, ["bucket"], ["ecgi", "earfcn", "pci"])
+    """Upsert the neighbours that no listed site nearby explains, in ``buckets`` by serving cell.
+
+    The target is the only state: a batch's findings are added to the stored ones. Each row names
+    the last batch that went into it, so a replayed batch is not added twice.
+    """
+    key = ["ecgi", "earfcn", "pci"]
+
+    def findings_of(batch: DataFrame) -> DataFrame:
+        return neighbours.unexplained_neighbours(measurements.placed_lines(batch, grid), sites)
+
+    def stamped(findings: DataFrame, number: int) -> DataFrame:
+        bucket = f"pmod(xxhash64(ecgi), {buckets}) AS bucket"
+        return findings.selectExpr("*", f"{number}L AS batch", bucket)
+
+    schema = stamped(findings_of(lines), 0).schema
+    table = PartitionedTable(lines.sparkSession, target, schema, ("bucket",))
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.recover()
+        totals = findings_of(batch)
+        if not table.is_empty():
+            stored = table.read()
+            fresh = materialize(totals.join(stored.where(f"batch = {number}"), key, "left_anti"))
+            earlier = stored.join(fresh, key, "left_semi").select(fresh.columns)
+            totals = neighbours.merge_unexplained(fresh.unionByName(earlier))
+        table.upsert(stamped(totals, number), key)
+
+    return Output(runner.each_batch("findings", lines, add), table.read)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ranlens.sources.tables import PartitionedTable, read_table
+from ranlens.workspace import temporary_steps
 
 # State that grows with the data must not live on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -58,7 +59,7 @@ class Runner:
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch and its number to ``handle``, which may see the last one again."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        writer = rows.writeStream.outputMode("update").foreachBatch(temporary_steps()(handle))
         return self._start(name, rows.sparkSession, writer)
 
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

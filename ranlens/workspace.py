@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ranlens.session import is_local
 from ranlens.sources.filesystem import Location
 
+_block: ContextVar[ExitStack | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may do without a setting."""
@@ -30,12 +35,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty shared folder that lasts until the application ends."""
+    """Create an empty shared folder that lasts until the application ends, at the longest."""
     folder = f"{shared_folder(spark)}/ranlens-{label}-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
+    remove = Location(spark, folder).create_temporary_folder()
+    if block := _block.get():
+        block.callback(remove)
     return folder
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the folders that this thread creates within the block when the block ends.
+
+    Work that is repeated for as long as an application lives would otherwise pile them up.
+    """
+    with ExitStack() as block:
+        block.callback(_block.reset, _block.set(block))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession

@@ -9,6 +9,7 @@ from ranlens import workspace
 from ranlens.sources import stores
 from ranlens.sources.csv_files import export_csv, read_grid_csv
 from ranlens.sources.database import Database, IdRanges, InexactWrite
+from ranlens.sources.filesystem import Location
 from ranlens.sources.tables import PartitionedTable
 from ranlens.sources.text_files import read_measurement_files
 from tests.support import Stopped, assert_same_rows, deliver, rows_of, settings, table_of
@@ -39,15 +40,30 @@ def repeat_writes(monkeypatch, times):
 
 def test_an_export_is_one_ordered_file_that_reads_back_exactly(spark, tmp_path):
     rows = table_of(spark, enumerate(AWKWARD), "n int, text string").repartition(3)
-    export_csv(numbers(spark, 1), str(tmp_path))
+    file = tmp_path / "export.csv"
+    assert export_csv(numbers(spark), str(file)).isEmpty()
+    assert file.read_text() == "id\n"
 
-    read_back = export_csv(rows, str(tmp_path), order_by=["n"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        read_back = export_csv(rows, str(file), order_by=["n"])
 
-    (file,) = tmp_path.glob("*.csv")
+    assert list(tmp_path.glob("[!.]*")) == [file]
     assert file.read_text(encoding="utf-8").startswith('n,text\n0,\n1,""\n')
     assert list(map(tuple, read_back.collect())) == list(enumerate(AWKWARD))
 
 
+def test_only_the_steps_made_within_a_block_are_removed_with_it(spark):
+    def new_folder():
+        return Location(spark, workspace.new_folder(spark, "test"))
+
+    before = new_folder()
+    with pytest.raises(Stopped), workspace.temporary_steps():
+        within = new_folder()
+        raise Stopped
+
+    assert [folder.exists() for folder in (before, within, new_folder())] == [True, False, True]
+
+
 def test_grid_columns_are_found_by_their_header(spark, tmp_path):
     file = tmp_path / "grid.csv"
     file.write_text("latitudeMin,latitudeMax,name,ID,longitude_min,longitudeMax\n3,4,x,01,1.0,2\n")
