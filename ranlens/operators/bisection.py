@@ -2,61 +2,61 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ranlens.functions.geometry import each_offset
+from ranlens.operators.lookup import BROADCAST_ROWS
 from ranlens.workspace import materialize_measuring
 
+# A cut is a straight line at right angles to one of these directions.
+DIRECTIONS = ((1, 0), (2, 1), (1, 1), (1, 2), (0, 1), (1, -2), (1, -1), (2, -1))
+
+_DIRECTION = ("part", "parts", "dx", "dy")
+
 
 def split_map(places: DataFrame, links: DataFrame, parts: int, slack: float = 0.1) -> DataFrame:
-    """Divide places (``xIndex``, ``yIndex``, ``load``) into at most ``parts`` rectangles.
+    """Divide places (``xIndex``, ``yIndex``, ``load``) into at most ``parts`` convex regions.
 
-    A link has a ``weight`` and the places ``a`` and ``b``, structs of both indexes. Each rectangle
-    is cut along the grid line that the least link weight crosses, among the lines that overload
-    neither side by more than ``slack``, or else along the most even one. All rectangles are cut
-    in the same pass, so about log2(parts) passes do. Returns each place with its ``part``.
+    A link has a ``weight`` and the places ``a`` and ``b``, structs of both indexes. Each region is
+    cut along the straight line that the least link weight crosses, among the lines that overload
+    neither side by more than ``slack``, or else along the most even one. All regions are cut in
+    the same pass, so about log2(parts) passes do. Returns each place with its ``part``.
     """
-    boxes = places.selectExpr(
-        *(f"{axis}Index AS {end}_{axis}" for axis in "xy" for end in ("least", "greatest")),
-        "double(load) AS load",
-        "0L AS weight",
-        "true AS is_place",
-    ).unionByName(
+    # A place travels as a link to itself, the only kind that carries load.
+    ends = ("struct(xIndex, yIndex) AS a", "struct(xIndex, yIndex) AS b")
+    items = places.selectExpr(*ends, "double(load) AS load", "0L AS weight").unionByName(
         links.where("a != b")
-        .groupBy(
-            *(
-                F.expr(f"{end}(a.{axis}Index, b.{axis}Index) AS {end}_{axis}")
-                for axis in "xy"
-                for end in ("least", "greatest")
-            )
-        )
-        .agg(F.sum("weight").alias("weight"))
-        .selectExpr("*", "0D AS load", "false AS is_place")
+        .groupBy("a", "b")
+        .agg(F.lit(0.0).alias("load"), F.sum("weight").alias("weight"))
     )
-    boxes = boxes.selectExpr("*", "0 AS part", f"{parts} AS parts")
-    while True:
-        boxes, progress = materialize_measuring(boxes, open=F.count_if(F.col("parts") > 1))
+    items = items.selectExpr("*", "0 AS part", f"{parts} AS parts")
+    for depth in count():
+        items, progress = materialize_measuring(items, open=F.count_if(F.col("parts") > 1))
         if not progress["open"]:
-            return boxes.selectExpr("least_x AS xIndex", "least_y AS yIndex", "part")
-        boxes = _cut(boxes, _best_cuts(boxes.where("parts > 1"), slack))
+            return items.select("a.*", "part")
+        cuts = _best_cuts(items.where("parts > 1"), slack)
+        # There are few cuts exactly while the regions are large, so none is ever shuffled whole.
+        items = _cut(items, F.broadcast(cuts) if 2**depth <= BROADCAST_ROWS else cuts)
 
 
-def _best_cuts(boxes: DataFrame, slack: float) -> DataFrame:
-    """Per rectangle, the ``axis`` and ``line`` to cut after and the parts of the ``lower`` side.
+def _best_cuts(items: DataFrame, slack: float) -> DataFrame:
+    """Per region, the direction and ``line`` to cut after, and the parts of the ``lower`` side.
 
     A link adds its weight at its lower end and takes it back at its upper end, so a running sum
-    along an axis, which has one row per grid line at most, is the weight that crosses each line.
+    along a direction, which has one row per line at most, is the weight that crosses each line.
     """
-    ends = ", ".join(
-        f"'{axis}', least_{axis}, load, weight, '{axis}', greatest_{axis}, 0D, -weight"
-        for axis in "xy"
-    )
-    along = Window.partitionBy("part", "axis")
+    both = f"{_line('a')}, {_line('b')}"
+    ends = f"stack(2, least({both}), load, weight, greatest({both}), 0D, -weight)"
+    along = Window.partitionBy(*_DIRECTION)
     share = "coalesce(try_divide(below, total), 0.5D)"
     overload = f"greatest({share} / lower, (1 - {share}) / (parts - lower)) * parts - 1"
     return (
-        boxes.selectExpr("part", "parts", f"stack(4, {ends}) AS (axis, line, load, weight)")
-        .groupBy("part", "parts", "axis", "line")
+        items.select("*", each_offset(DIRECTIONS))
+        .selectExpr(*_DIRECTION, f"{ends} AS (line, load, weight)")
+        .groupBy(*_DIRECTION, "line")
         .agg(F.sum("load").alias("load"), F.sum("weight").alias("weight"))
         .withColumns(
             {
@@ -70,20 +70,28 @@ def _best_cuts(boxes: DataFrame, slack: float) -> DataFrame:
         .selectExpr("*", f"int(if({share} < 0.5, floor(parts / 2), ceil(parts / 2))) AS lower")
         .selectExpr("*", f"round(greatest({overload}, {slack!r}D), 6) AS overload")
         .groupBy("part")
-        .agg(F.expr("min(struct(overload, crossing, axis, line, lower)) AS cut"))
+        .agg(F.expr("min(struct(overload, crossing, dx, dy, line, lower)) AS cut"))
     )
 
 
-def _cut(boxes: DataFrame, cuts: DataFrame) -> DataFrame:
+def _cut(items: DataFrame, cuts: DataFrame) -> DataFrame:
     """Move everything to its side of the cut; drop the links that no later cut needs."""
-    upper = "if(cut.axis = 'x', least_x, least_y) > cut.line"
-    lower = "if(cut.axis = 'x', greatest_x, greatest_y) <= cut.line"
+    both = f"{_line('a')}, {_line('b')}"
+    above, below = f"least({both}) > line", f"greatest({both}) <= line"
     return (
-        boxes.join(cuts, "part", "left")
+        items.join(cuts.select("part", "cut.*"), "part", "left")
         .selectExpr(
-            "* EXCEPT (part, parts, cut)",
-            f"if({upper}, part + cut.lower, part) AS part",
-            f"if({upper}, parts - cut.lower, if({lower}, cut.lower, 1)) AS parts",
+            "a",
+            "b",
+            "load",
+            "weight",
+            f"if({above}, part + lower, part) AS part",
+            f"if({above}, parts - lower, if({below}, lower, 1)) AS parts",
         )
-        .where("is_place OR parts > 1")
+        .where("a = b OR parts > 1")
     )
+
+
+def _line(place: str) -> str:
+    """SQL text for how far a place lies in the direction (``dx``, ``dy``)."""
+    return f"bigint(dx) * {place}.xIndex + bigint(dy) * {place}.yIndex"

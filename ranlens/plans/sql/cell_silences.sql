@@ -6,7 +6,7 @@ WITH active AS (
     FROM measurement_parse
     WHERE ecgi NOT IN ('', 'NIL') AND regexp_matches(folder, '^[0-9]{8}') AND day IS NOT NULL
     GROUP BY ecgi, day
-    QUALIFY usual_lines >= 30 AND 5 * count(*) >= usual_lines
+    QUALIFY usual_lines >= 60 AND 5 * count(*) >= usual_lines
 ), full_days AS (
     SELECT day FROM active GROUP BY day QUALIFY 2 * count(*) >= max(count(*)) OVER ()
 )

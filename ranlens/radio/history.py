@@ -45,12 +45,12 @@ def code_history(usable: DataFrame) -> DataFrame:
     )
 
 
-def silences(usable: DataFrame, least_lines: int = 30) -> DataFrame:
+def silences(usable: DataFrame, least_lines: int = 60) -> DataFrame:
     """The runs of days on which a normally busy cell delivered next to nothing.
 
-    A cell's ``usual_lines`` are the median over its days with any, and at least ``least_lines``.
-    A silence is ``ongoing`` if it lasts to the end of the data, which is the last day on which at
-    least half as many cells were active as on the fullest day.
+    A cell's ``usual_lines`` are the median over its days with any, and at least ``least_lines``;
+    thinner cells fall quiet by chance. A silence is ``ongoing`` if it lasts to the end of the
+    data, the last day on which at least half as many cells were active as on the fullest.
     """
     cell = Window.partitionBy("ecgi")
     counted = usable.groupBy("ecgi", folder_day().alias("folder_day")).count()

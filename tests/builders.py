@@ -187,7 +187,7 @@ def _lines(rng: random.Random, cells: list[dict]) -> list[dict]:
         folder = rng.choice(rows)["folder"]
         rows.append({**row, "folder": folder, "line": _now_and_then(rng, 0.3, text, mangled)})
     for folder in ("2018110200", "2018110400", "2018113100", "201811"):
-        rows += [line(folder, ecgi="falls-silent", reportid=number) for number in range(40)]
+        rows += [line(folder, ecgi="falls-silent", reportid=number) for number in range(60)]
     return rows
 
 
@@ -228,6 +228,7 @@ def _odd_keys(key: str) -> list[str]:
 
 def _puts(rng: random.Random, events: dict[str, list[dict]]) -> list[dict]:
     values = [None, b"", b"SUCCESS", b"MME1", b"\x7f", b"\xff", b"a\xe5\xa4", "备用".encode()]
+    values += [b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\xe0\x80a", b"\xf0\x9f\x98a"]
     rows = []
     for serial in range(500):
         table = rng.choice(EVENT_TABLES)

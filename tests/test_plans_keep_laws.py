@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ranlens.operators.bisection import DIRECTIONS
 from ranlens.radio.codes import CODES
 from ranlens.signalling.events import SERVICE_REQUEST, TRIGGER, VALUES
 from ranlens.sources.dataset import EVENT_TABLES
@@ -167,17 +168,20 @@ def test_replanned_codes_have_no_conflict_and_no_needless_change(tables, result)
 
 
 @of_plan("tracking_area_replan")
-def test_replanned_areas_are_disjoint_rectangles_of_more_even_load(tables, result):
+def test_replanned_areas_lie_apart_and_have_more_even_load(tables, result):
     current = "SELECT ecgi, tac, xIndex, yIndex FROM site_positions WHERE is_current"
     listed = result.select(["ecgi", "old_tac", "xIndex", "yIndex"])
     assert_same_rows(listed, tables.sql.rows(current, "site_positions"))
 
     cells = result.to_pandas()
     assert cells["new_area"].nunique() <= cells["old_tac"].nunique()
-    for number, area in cells.groupby("new_area"):
-        inside = cells["xIndex"].between(area["xIndex"].min(), area["xIndex"].max())
-        inside &= cells["yIndex"].between(area["yIndex"].min(), area["yIndex"].max())
-        assert set(cells[inside]["new_area"]) == {number}
+    spans = [
+        (along.min(axis=0), along.max(axis=0))
+        for _, area in cells.groupby("new_area")
+        for along in [area[["xIndex", "yIndex"]].to_numpy() @ np.transpose(DIRECTIONS)]
+    ]
+    for (low, high), (other_low, other_high) in combinations(spans, 2):
+        assert any(high < other_low) or any(other_high < low)
     old, new = (cells.groupby(by)["paging_load"].sum() for by in ("old_tac", "new_area"))
     assert (new**2).sum() <= (old**2).sum()
 
