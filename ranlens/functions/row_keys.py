@@ -10,11 +10,11 @@ from ranlens.functions.clock import Period
 # The store's key prefix, its number of salts, and the form of a key that belongs to an event.
 PREFIX = "hbase"
 SALTS = 24
-_EVENT_KEY = rf"\A{PREFIX}(?:0[1-9]|1[0-9]|2[0-4])-[0-9]{{13}}"
+_EVENT_KEY = rf"\A{PREFIX}[0-9]{{2}}-[0-9]{{13}}"
 
 
 def is_event(key: str) -> Column:
-    return F.col(key).rlike(_EVENT_KEY)
+    return F.col(key).rlike(_EVENT_KEY) & F.substring(key, 6, 2).between("01", f"{SALTS:02d}")
 
 
 def salt(key: str) -> Column:

@@ -1,0 +1,21 @@
+"""Submitting the independent steps of a job together, so the tail of one leaves no core idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run the steps at once and return their results; if any fails, raise once all have ended.
+
+    The steps keep the caller's job group and its block of temporary steps.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+    return [step.result() for step in running]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.functions import row_keys
 from ranlens.functions.clock import Period
-from ranlens.signalling.events import TRIGGER, decode_events, resalt
+from ranlens.jobs.concurrency import side_by_side
+from ranlens.signalling.events import TRIGGER, decode_events, resalt, with_date_as_text
 from ranlens.signalling.puts import merge_puts
 from ranlens.sources.tables import overwrite_table
 
@@ -29,11 +30,16 @@ ARCHIVE_COLUMNS = (
 def archive(rows: DataFrame, target: str, strays: str) -> DataFrame:
     """Replace the typed archive and return it; rows that are no events go to ``strays``.
 
-    Nothing is shuffled: the tables are in key order, so each task meets only a few days.
+    No event is shuffled: the tables are in key order, so each task meets only a few days.
     """
-    overwrite_table(rows.where(~row_keys.is_event("row_key")).hint("rebalance"), strays)
     events = decode_events(rows).select(*ARCHIVE_COLUMNS)
-    return overwrite_table(events, target, ["event_name", "local_date"])
+    others = rows.where(~row_keys.is_event("row_key")).hint("rebalance")
+    stored, _ = side_by_side(
+        rows.sparkSession,
+        lambda: overwrite_table(events, target, ["event_name", "local_date"]),
+        lambda: overwrite_table(others, strays),
+    )
+    return with_date_as_text(stored)
 
 
 def apply_puts(rows: DataFrame, puts: DataFrame, target: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranlens.jobs import intake
+from ranlens.jobs.concurrency import side_by_side
 from ranlens.radio import measurements, neighbours, serving
 from ranlens.radio.grid import SQUARE, Grid
 from ranlens.sources.csv_files import read_grid_csv
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableNames:
-    """The tables that receive the five results, in the order they are written."""
+    """The tables that receive the five results."""
 
     ncell_report: str = "ncell_report"
     scell_report: str = "scell_report"
@@ -56,37 +58,46 @@ class GridJob:
     def run(self, spark: SparkSession) -> None:
         """Replace all five tables. Each is rewritten whole, so a rerun repairs a stopped run."""
         grid = Grid(read_grid_csv(spark, self.grid_csv))
-        sites = intake.load_sites(self._inventory(spark), grid, f"{self.rejects}/sites")
-        lines = read_measurement_files(spark, self.measurement_root, self.days)
-        placed, malformed = _sort_lines(lines, grid)
+        sites, (placed, malformed) = side_by_side(
+            spark, partial(self._sites, spark, grid), partial(self._lines, spark, grid)
+        )
         intake.quarantine(malformed, f"{self.rejects}/lines", self.strict)
-        results = coverage_tables(placed, sites, grid)
-        for result, table in asdict(self.tables).items():
-            self.store.overwrite(results[result], table)
-            log.info("Replaced %s", table)
+        results, names = coverage_tables(placed, sites, grid), asdict(self.tables)
+        side_by_side(spark, *(partial(self._publish, results[key], names[key]) for key in names))
 
-    def _inventory(self, spark: SparkSession) -> DataFrame:
-        """One consistent copy of the inventory, so the database is read only once."""
+    def _sites(self, spark: SparkSession, grid: Grid) -> DataFrame:
+        """The placed sites, from one consistent copy of the inventory."""
         stored = (self.site_store or self.store).read(spark, self.site_table, self.site_ranges)
         typed = stored.selectExpr(
             "bigint(id) AS id",
-            *(f"int({name}) AS {name}" for name in ("pci", "earfcn")),
+            *(f"try_cast({name} AS INT) AS {name}" for name in ("pci", "earfcn")),
             *(f"string({name}) AS {name}" for name in ("ecgi", "longitude", "latitude")),
             "string(NULL) AS tac",
         )
-        return materialize(typed.hint("rebalance"))
+        inventory = materialize(typed.hint("rebalance"))
+        return materialize(intake.load_sites(inventory, grid, f"{self.rejects}/sites"))
+
+    def _lines(self, spark: SparkSession, grid: Grid) -> tuple[DataFrame, DataFrame]:
+        return _sort_lines(read_measurement_files(spark, self.measurement_root, self.days), grid)
+
+    def _publish(self, rows: DataFrame, table: str) -> None:
+        self.store.overwrite(rows, table)
+        log.info("Replaced %s", table)
 
 
 def coverage_tables(placed: DataFrame, sites: DataFrame, grid: Grid) -> dict[str, DataFrame]:
     """The five tables by name. The lines are aggregated twice; all else starts from those two."""
-    cells = materialize(serving.serving_cells(serving.report_tallies(placed)))
-    heard = materialize(neighbours.hearings(placed))
+    cells, signals = side_by_side(
+        placed.sparkSession,
+        lambda: materialize(serving.serving_cells(serving.report_tallies(placed))),
+        lambda: materialize(neighbours.neighbour_signals(neighbours.line_hearings(placed))),
+    )
     return {
-        "ncell_report": neighbours.identify_neighbours(heard, sites, grid),
+        "ncell_report": neighbours.identify_neighbours(signals, cells, sites, grid),
         "scell_report": cells.select(*serving.TABLE_COLUMNS),
         "grid_summary": serving.square_totals(cells, grid.definition),
         "scell_avg": serving.carrier_means(cells, "LteSc"),
-        "ncell_avg": serving.carrier_means(neighbours.neighbour_signals(heard), "LteNc"),
+        "ncell_avg": serving.carrier_means(signals, "LteNc"),
     }
 
 

@@ -76,9 +76,10 @@ def cell_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_fallback_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each cell's traffic other cells could take if it were switched off."""
     network = Network(spark, data_dir)
-    heard = neighbours.line_hearings(network.stored_lines)
-    identified = neighbours.identify_neighbours(heard, network.sites, network.grid)
-    return neighbours.fallback_cover(network.stored_lines, identified)
+    lines = network.stored_lines
+    signals = neighbours.neighbour_signals(neighbours.line_hearings(lines))
+    identified = neighbours.identify_neighbours(signals, lines, network.sites, network.grid)
+    return neighbours.fallback_cover(lines, identified)
 
 
 def pci_mod3_interference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ class Network:
 
     @cached_property
     def identified_neighbours(self) -> DataFrame:
-        return neighbours.identify_neighbours(self.hearings, self.sites, self.grid)
+        signals = neighbours.neighbour_signals(self.hearings)
+        return neighbours.identify_neighbours(signals, self.hearings, self.sites, self.grid)
 
     @cached_property
     def relations(self) -> DataFrame:

@@ -59,13 +59,16 @@ def neighbour_signals(heard: DataFrame) -> DataFrame:
     )
 
 
-def identify_neighbours(heard: DataFrame, sites: DataFrame, grid: Grid) -> DataFrame:
+def identify_neighbours(
+    signals: DataFrame, serving: DataFrame, sites: DataFrame, grid: Grid
+) -> DataFrame:
     """The neighbour table: each neighbour's signal with the ``ecgi`` it stands for.
 
     Every cell that serves the same square with that carrier and code gives a row. Failing any,
-    the nearest listed site with that pair gives one, and failing that, ``ecgi`` is null.
+    the nearest listed site with that pair gives one, and failing that, ``ecgi`` is null. Any rows
+    with a square, a serving cell and its pair will do for ``serving``: lines, hearings or cells.
     """
-    matched = neighbour_signals(heard).join(_servers(heard), list(NEIGHBOUR), "left")
+    matched = _with_servers(signals, serving)
     nearest = _with_nearest_site(matched, sites, grid, wanted=F.col("server").isNull())
     return nearest.selectExpr(
         *NEIGHBOUR,
@@ -82,7 +85,7 @@ def match_findings(heard: DataFrame, sites: DataFrame, grid: Grid, far: int = 20
     put to the test: ``agreement`` is the share of those rows on which it names the same cell. Of
     the rows that do rest on it, the ``far_site`` ones name a site over ``far`` squares away.
     """
-    matched = neighbour_signals(heard).join(_servers(heard), list(NEIGHBOUR), "left")
+    matched = _with_servers(neighbour_signals(heard), heard)
     return (
         _with_nearest_site(matched, sites, grid, wanted=F.lit(True))
         .groupBy(F.col("LteNcEarfcn").alias("earfcn"))
@@ -203,13 +206,14 @@ def fallback_cover(placed: DataFrame, identified: DataFrame) -> DataFrame:
     )
 
 
-def _servers(heard: DataFrame) -> DataFrame:
-    """Each square's serving cells, as ``server``, under the pair that they would be heard by."""
-    return (
-        heard.groupBy("id", F.col("ecgi").alias("server"))
+def _with_servers(signals: DataFrame, serving: DataFrame) -> DataFrame:
+    """Each neighbour with every ``server`` of its square that has its pair, or with null."""
+    servers = (
+        serving.groupBy("id", F.col("ecgi").alias("server"))
         .agg(F.min(serving_code()).alias("code"))
         .selectExpr("id", "code.LteScEarfcn AS LteNcEarfcn", "code.LteScPci AS LteNcPci", "server")
     )
+    return signals.join(servers, list(NEIGHBOUR), "left")
 
 
 def _with_nearest_site(

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.clock import HOUR_MS
 from ranlens.operators.ordering import sliced_running_totals, value_at
-from ranlens.signalling.events import RESULTS, decode_rows, is_attributed, is_late
+from ranlens.signalling.events import (
+    RESULTS,
+    decode_rows,
+    is_attributed,
+    is_late,
+    with_date_as_text,
+)
 from ranlens.workspace import materialize
 
 
@@ -32,7 +38,7 @@ def salt_counts(rows: DataFrame) -> DataFrame:
 
 def quality_counts(rows: DataFrame) -> DataFrame:
     """Per table and day, the rows with each fault that makes KPI rows vanish, double or shift."""
-    right_labels = "date_id <=> local_date AND hour_id <=> CAST(local_hour AS STRING)"
+    right_labels = "date_id <=> string(local_date) AND hour_id <=> string(local_hour)"
     return (
         decode_rows(rows)
         .groupBy("event_name", "local_date")
@@ -44,6 +50,7 @@ def quality_counts(rows: DataFrame) -> DataFrame:
             F.count_if(is_late()).alias("late_rows"),
             F.expr("count(key_tail) - count(DISTINCT key_tail) AS redelivered"),
         )
+        .transform(with_date_as_text)
     )
 
 
@@ -60,6 +67,7 @@ def write_lags(events: DataFrame) -> DataFrame:
         sliced_running_totals(histogram, day, ["lag_s"], F.col("n"))
         .groupBy(day)
         .agg(F.sum("n").alias("event_count"), *percentiles, F.max("lag_s").alias("max_lag_s"))
+        .transform(with_date_as_text)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.functions import row_keys
-from ranlens.functions.clock import HOUR_MS, Period, floor_time, local_date, local_hour
+from ranlens.functions.clock import HOUR_MS, Period, floor_time, local_day, local_hour
 from ranlens.functions.text import tracking_area
 
 # The results that a procedure can end with.
@@ -35,6 +35,11 @@ def decode_events(rows: DataFrame, period: Period | None = None) -> DataFrame:
     return _with_times(rows.where(row_keys.is_event("row_key")).withColumns(_key_parts()))
 
 
+def with_date_as_text(rows: DataFrame) -> DataFrame:
+    """Spell ``local_date`` as it is published, ``yyyy-MM-dd``."""
+    return rows.withColumn("local_date", F.col("local_date").cast("string"))
+
+
 def is_success() -> Column:
     """Whether the result is exactly the success text; never null."""
     return F.col("result").eqNullSafe(SUCCESS)
@@ -89,10 +94,11 @@ def _key_parts() -> dict[str, Column]:
 
 
 def _with_times(rows: DataFrame) -> DataFrame:
+    """``local_date`` is a date: spelling one out costs more than decoding the rest of an event."""
     return rows.withColumns(
         {
             "hour_ms": floor_time("event_ms", HOUR_MS),
-            "local_date": local_date("event_ms"),
+            "local_date": local_day("event_ms"),
             "local_hour": local_hour("event_ms"),
             "tac": tracking_area("tai"),
         }

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.clock import HOUR_MS, MINUTE_MS, floor_time, local_date, local_hour
-from ranlens.signalling.events import RESULTS, SUCCESS, is_attributed, is_success
+from ranlens.signalling.events import RESULTS, SUCCESS, is_attributed, is_success, with_date_as_text
 from ranlens.signalling.kpis import count_kpis
 
 _QUARTER_MS = 15 * MINUTE_MS
@@ -56,7 +56,7 @@ def worst_areas(events: DataFrame, places: int = 10, least_attempts: int = 20) -
         .withColumn("success_rate", F.expr("successes / attempts"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .withColumn("streak", F.date_sub(F.to_date("local_date"), F.row_number().over(listings)))
+        .withColumn("streak", F.date_sub("local_date", F.row_number().over(listings)))
         .select(
             "local_date",
             "application",
@@ -67,6 +67,7 @@ def worst_areas(events: DataFrame, places: int = 10, least_attempts: int = 20) -
             "success_rate",
             F.row_number().over(streak).alias("days_listed"),
         )
+        .transform(with_date_as_text)
     )
 
 
@@ -94,6 +95,7 @@ def failure_causes(events: DataFrame) -> DataFrame:
             (F.col("attempts") / total("mme_info")).alias("node_share"),
         )
         .where(F.col("cause") != SUCCESS)
+        .transform(with_date_as_text)
     )
 
 

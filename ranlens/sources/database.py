@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,14 @@ class IdRanges:
 class Database:
     """A JDBC address with its connection properties.
 
-    At most ``connections`` tasks write at once. Rows are computed by the whole cluster first, so
-    that limit does not narrow the computation and no transaction stays open during it.
+    One table is loaded at a time, by at most ``connections`` tasks. Its rows are computed first,
+    so that limit does not narrow the computation and no transaction stays open during it.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    _writing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def from_environment(cls, url: str) -> Database:
@@ -77,8 +79,9 @@ class Database:
         """
         rows, measured = materialize_measuring(rows, size=F.count("*"))
         for _ in range(_WRITE_ATTEMPTS):
-            self.write(rows, table, "overwrite")
-            stored = self._count(rows.sparkSession, table)
+            with self._writing:
+                self.write(rows, table, "overwrite")
+                stored = self._count(rows.sparkSession, table)
             if stored == measured["size"]:
                 return
             log.warning("%s holds %d rows instead of %d", table, stored, measured["size"])

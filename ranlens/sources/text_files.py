@@ -5,6 +5,7 @@ Hour folders may also be named as Spark and Hive write them, ``folder=<yyyyMMddH
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from ranlens.sources.dataset import ANY_FILE_AGE
 from ranlens.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 _PREFIX = "folder="
 
 
@@ -26,8 +29,13 @@ def read_measurement_files(spark: SparkSession, root: str, days: Sequence[str])
     for day in days:
         if not re.fullmatch("[0-9]{8}", day):
             raise ValueError(f"{day!r} is not a day in the form yyyyMMdd")
-    patterns = [f"{root}/{{{day},{_PREFIX}{day}}}*" for day in sorted(set(days))]
-    delivered = [pattern for pattern in patterns if Location(spark, pattern).has_matches()]
+    delivered = []
+    for day in sorted(set(days)):
+        pattern = f"{root}/{{{day},{_PREFIX}{day}}}*"
+        if Location(spark, pattern).has_matches():
+            delivered.append(pattern)
+        else:
+            log.warning("No measurements of %s in %s", day, root)
     return _with_origin(spark.read.text(delivered))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.functions.clock import local_date
+from ranlens.functions.clock import local_day
 from ranlens.signalling import bursts
 from ranlens.signalling.events import decode_events, first_deliveries
 from ranlens.sources.tables import PartitionedTable
@@ -27,7 +27,7 @@ def drop_redeliveries(rows: DataFrame, target: str, runner: Runner) -> Output:
     """
 
     def firsts(batch: DataFrame, number: int) -> DataFrame:
-        stamps = {"local_date": local_date("event_ms"), "batch": F.lit(number).cast("bigint")}
+        stamps = {"local_date": local_day("event_ms"), "batch": F.lit(number).cast("bigint")}
         return first_deliveries(decode_events(batch)).withColumns(stamps)
 
     schema = firsts(rows, 0).schema
@@ -90,4 +90,4 @@ def keep_bursts_current(rows: DataFrame, target: str, runner: Runner) -> Output:
 
 
 def _dated(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("day", local_date("start_ms"))
+    return spans.withColumn("day", local_day("start_ms"))

@@ -171,13 +171,13 @@ class TestGridJob:
         overwrite = Database.overwrite
         job.store.overwrite(spark.range(3), job.tables.ncell_avg)
 
-        def stop_at_the_second_table(self, rows, table):
+        def stop_at_one_table(self, rows, table):
             if table == job.tables.scell_report:
                 raise Stopped
             overwrite(self, rows, table)
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(Database, "overwrite", stop_at_the_second_table)
+            patch.setattr(Database, "overwrite", stop_at_one_table)
             job.run(spark)
         job.run(spark)
 
