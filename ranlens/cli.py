@@ -15,7 +15,7 @@ from ranlens.functions.clock import Period, epoch_ms
 from ranlens.jobs import kpi_table
 from ranlens.jobs.grid_tables import GridJob, TableNames
 from ranlens.plans import all_plans
-from ranlens.radio.grid import Grid
+from ranlens.radio.grid import EDGE_RULES, Grid
 from ranlens.session import open_session
 from ranlens.sources.csv_files import read_grid_csv
 from ranlens.sources.dataset import Dataset
@@ -124,13 +124,16 @@ def _grid_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
         site_table=arguments.site_table,
         site_store=arguments.site_store,
         strict=arguments.strict,
+        keep_margin=arguments.keep_margin,
+        edge_rule=arguments.edge_rule,
     ).run(spark)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Parse and place the measurement text files that have landed since the last run."""
     lines = stream_measurement_files(spark, arguments.measurements, arguments.files_per_batch)
-    grid, target = Grid(read_grid_csv(spark, arguments.grid)), arguments.target
+    grid = Grid(read_grid_csv(spark, arguments.grid), arguments.keep_margin, arguments.edge_rule)
+    target = arguments.target
     runner = Runner(f"{target}/checkpoint", arguments.interval)
     await_outputs(*ingest_lines(lines, grid, f"{target}/lines", f"{target}/quarantine", runner))
 
@@ -160,6 +163,15 @@ def _command(commands, name: str, run: Callable) -> argparse.ArgumentParser:
 def _add_raw_inputs(command: argparse.ArgumentParser) -> None:
     command.add_argument("--measurements", required=True, help="folder of hour folders of text")
     command.add_argument("--grid", required=True, help="CSV file of the grid definition")
+    command.add_argument(
+        "--keep-margin", action="store_true", help="use the grid's first column and row too"
+    )
+    command.add_argument(
+        "--edge-rule",
+        choices=EDGE_RULES,
+        default=GridJob.edge_rule,
+        help="which of two squares owns their shared edge",
+    )
 
 
 def _summary(function: Callable) -> str:

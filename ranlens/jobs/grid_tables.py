@@ -18,7 +18,7 @@ from ranlens.sources.csv_files import read_grid_csv
 from ranlens.sources.database import IdRanges
 from ranlens.sources.stores import Store
 from ranlens.sources.text_files import read_measurement_files
-from ranlens.workspace import materialize, temporary_steps
+from ranlens.workspace import materialize, materialize_measuring, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class GridJob:
 
     The inventory is read from ``store`` too, unless ``site_store`` names another. Unusable lines
     and sites go to the folder ``rejects``; with ``strict``, a malformed line stops the job before
-    any table is touched.
+    any table is touched. ``keep_margin`` and ``edge_rule`` are those of :class:`Grid`.
     """
 
     measurement_root: str
@@ -53,11 +53,13 @@ class GridJob:
     site_store: Store | None = None
     site_ranges: IdRanges = IdRanges()
     strict: bool = False
+    keep_margin: bool = False
+    edge_rule: str = "deepest"
 
     @temporary_steps()
     def run(self, spark: SparkSession) -> None:
         """Replace all five tables. Each is rewritten whole, so a rerun repairs a stopped run."""
-        grid = Grid(read_grid_csv(spark, self.grid_csv))
+        grid = Grid(read_grid_csv(spark, self.grid_csv), self.keep_margin, self.edge_rule)
         sites, (placed, malformed) = side_by_side(
             spark, partial(self._sites, spark, grid), partial(self._lines, spark, grid)
         )
@@ -105,11 +107,14 @@ def _sort_lines(lines: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
     """The placed and the malformed lines, from a single pass over the raw text."""
     origin = measurements.origin_columns(lines)
     signals = [name for name in measurements.FIELDS if name not in measurements.POSITION]
-    judged = materialize(
+    judged, counts = materialize_measuring(
         grid.locate(measurements.parse_lines(lines), *measurements.POSITION)
         .where(measurements.is_malformed() | (measurements.is_usable() & F.col("id").isNotNull()))
-        .select(*origin, *signals, *SQUARE, measurements.fault().alias("fault"))
+        .select(*origin, *signals, *SQUARE, measurements.fault().alias("fault")),
+        placed=F.count_if(F.col("fault").isNull()),
+        malformed=F.count("fault"),
     )
+    log.info("%(placed)d lines placed, %(malformed)d malformed", counts)
     return (
         judged.where("fault.reason IS NULL").drop("fault"),
         judged.where("fault.reason IS NOT NULL").select(*origin, "fault.*"),

@@ -11,7 +11,7 @@ from tests.builders import NINE_O_CLOCK, event, line, site
 from tests.support import deliver, rows_of, write_grid_csv, write_tables
 
 GRID = builders.grid(width=4, height=3)
-LINES = [line(), line(LteScRSRP="loud")]
+LINES = [line(), line(LteScRSRP="loud"), line(reportid="in the margin", UELongitude=0.5)]
 
 
 @pytest.fixture
@@ -46,11 +46,12 @@ def test_hourly_kpis_reach_the_database(spark, data, database):
 def test_grid_tables_reach_a_folder_under_the_given_names(spark, data, raw_inputs, tmp_path):
     run(
         f"grid-tables {raw_inputs} --days 20181105 --store {tmp_path}/out --site-store {data} "
-        f"--rejects {tmp_path}/rejects --ncell-report heard"
+        f"--rejects {tmp_path}/rejects --ncell-report heard --keep-margin"
     )
 
     assert len(list((tmp_path / "out").iterdir())) == 5
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/heard.parquet").select("ecgi")) == [("2-1",)]
+    heard = spark.read.parquet(f"{tmp_path}/out/heard.parquet")
+    assert rows_of(heard.select("id", "ecgi")) == [(5, "2-1"), (6, "2-1")]
 
 
 def test_ingest_takes_up_a_file_that_lands_in_an_old_folder(spark, raw_inputs, tmp_path):
