@@ -69,13 +69,12 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, each replacing the stored row with the same partition and key."""
         self.recover()
-        if self.is_empty():
-            self._write(rows)
-            return
-        rows = self._staged(rows)
-        identity = list(dict.fromkeys([*self.partition_by, *key]))
-        kept = self.read_beside(rows, *self.partition_by).join(rows, identity, "left_anti")
-        self._commit(rows.unionByName(kept))
+        if not self.is_empty():
+            rows = self._staged(rows)
+            identity = list(dict.fromkeys([*self.partition_by, *key]))
+            kept = self.read_beside(rows, *self.partition_by).join(rows, identity, "left_anti")
+            rows = kept.unionByName(rows)
+        self._commit(rows)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Take out the stored rows that meet ``condition`` and add ``rows``, all or nothing."""

@@ -35,18 +35,19 @@ def drop_redeliveries(rows: DataFrame, target: str, runner: Runner) -> Output:
 
     def store(batch: DataFrame, number: int) -> None:
         kept.recover()
-        arrived = firsts(batch, number)
-        if not kept.is_empty():
-            arrived = materialize(arrived)
-            stored = kept.read_beside(arrived, "local_date").selectExpr(
-                *_EVENT, "struct(written_ms, row_key) AS held", "batch AS home"
-            )
-            arrived = (
-                arrived.join(stored, _EVENT, "left")
-                .where("held IS NULL OR struct(written_ms, row_key) < held")
-                .withColumn("batch", F.coalesce("home", "batch"))
-            )
-        kept.upsert(arrived, _EVENT)
+        if kept.is_empty():
+            kept.replace_partitions(firsts(batch, number))
+            return
+        arrived = materialize(firsts(batch, number))
+        stored = kept.read_beside(arrived, "local_date").selectExpr(
+            *_EVENT, "struct(written_ms, row_key) AS held", "batch AS home"
+        )
+        changes = (
+            arrived.join(stored, _EVENT, "left")
+            .where("held IS NULL OR struct(written_ms, row_key) < held")
+            .withColumn("batch", F.coalesce("home", "batch"))
+        )
+        kept.upsert(changes, _EVENT)
 
     return Output(runner.each_batch("events", rows, store), kept.read)
 

@@ -65,6 +65,14 @@ def test_batches_stops_and_replays_do_not_change_the_result(runs, sql, name):
     assert_same_rows(result, sql.defined(name))
 
 
+def test_a_stream_leaves_one_file_per_hour_not_one_per_task(runs):
+    _, target = runs["kpi_stream"].result()
+
+    hours = target.glob("kpis/date_id=*/hour_id=*")
+
+    assert {len(list(hour.glob("*.parquet"))) for hour in hours} == {1}
+
+
 def test_ingestion_stores_every_placed_and_every_malformed_line_once(spark, runs, sql):
     _, target = runs["measurement_ingest_stream"].result()
 
