@@ -31,8 +31,8 @@ def join_within(
     """Join each point to the targets at most ``reach`` squares away along both axes.
 
     A target is copied to the four tiles at most that its box touches, so a key shared by targets
-    all over the map is split by place. The points may be a stream. The result has the columns of
-    the points and, unless ``how`` only filters, the other columns of the targets.
+    all over the map is split by place. The result has the columns of the points and, unless
+    ``how`` only filters, the other columns of the targets.
     """
     side = 2 * reach + 1
     conditions = [f"{key} = target_{key}" for key in keys]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
-from ranlens.radio import cells, codes, history, neighbours, regions, reports, sketches
+from ranlens.radio import cells, codes, history, neighbours, regions, relations, reports, sketches
 
 
 def cell_rsrp_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def neighbour_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells scored by how central they are in the neighbour list, to decide which to tune first."""
-    return neighbours.influence(Network(spark, data_dir).relations)
+    return relations.influence(Network(spark, data_dir).relations)
 
 
 def cell_fallback_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def cell_fallback_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = network.stored_lines
     signals = neighbours.neighbour_signals(neighbours.line_hearings(lines))
     identified = neighbours.identify_neighbours(signals, lines, network.sites, network.grid)
-    return neighbours.fallback_cover(lines, identified)
+    return relations.fallback_cover(lines, identified)
 
 
 def pci_mod3_interference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranlens.radio import coverage, measurements, neighbours, reports, serving, sites
+from ranlens.radio import coverage, measurements, neighbours, relations, reports, serving, sites
 from ranlens.radio.grid import Grid
 from ranlens.signalling import events, kpis
 from ranlens.sources.dataset import Dataset
@@ -92,4 +92,4 @@ class Network:
 
     @cached_property
     def relations(self) -> DataFrame:
-        return neighbours.relations(self.hearings, self.identified_neighbours)
+        return relations.neighbour_list(self.hearings, self.identified_neighbours)

@@ -10,7 +10,8 @@ from ranlens.operators.colouring import recolour
 from ranlens.operators.pairs import pairs_within
 from ranlens.operators.proximity import join_nearest
 from ranlens.radio.grid import Grid
-from ranlens.radio.neighbours import NEIGHBOUR, heard_cells
+from ranlens.radio.neighbours import NEIGHBOUR
+from ranlens.radio.relations import heard_cells
 from ranlens.radio.sites import as_targets
 from ranlens.workspace import materialize
 

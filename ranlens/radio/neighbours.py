@@ -5,17 +5,14 @@ A handset reports a neighbour only by carrier and code, a pair that many cells s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.functions.means import to_tenths
-from ranlens.functions.text import integer, is_named, short_integer
+from ranlens.functions.text import integer, short_integer
 from ranlens.operators.evaluation import with_columns_once
-from ranlens.operators.lookup import join_lookup
-from ranlens.operators.pagerank import pagerank
 from ranlens.operators.proximity import join_nearest, join_within
 from ranlens.radio.grid import SQUARE, Grid
-from ranlens.radio.reports import WEAK_RSRP
 from ranlens.radio.serving import serving_code
 from ranlens.radio.sites import as_targets
 
@@ -131,81 +128,6 @@ def merge_unexplained(findings: DataFrame) -> DataFrame:
     )
 
 
-def heard_cells(heard: DataFrame, identified: DataFrame) -> DataFrame:
-    """Hearings paired with the cells they stand for, as ``source_ecgi`` and ``target_ecgi``."""
-    return (
-        heard.where(is_named("ecgi"))
-        .withColumnRenamed("ecgi", "source_ecgi")
-        .join(_named_targets(identified), list(NEIGHBOUR))
-        .where("source_ecgi != target_ecgi")
-    )
-
-
-def relations(heard: DataFrame, identified: DataFrame) -> DataFrame:
-    """The measured neighbour list: which cell hears which, how much, and whether it is mutual."""
-    ends = ("source_ecgi", "target_ecgi")
-    both_directions = Window.partitionBy(F.least(*ends), F.greatest(*ends))
-    return (
-        heard_cells(heard, identified)
-        .groupBy(*ends)
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.count_distinct("id").alias("squares"),
-            F.sum("stronger_lines").alias("stronger_lines"),
-            F.expr("sum(rsrp_sum) / sum(lines) AS mean_rsrp"),
-        )
-        .withColumn("mutual", F.count("*").over(both_directions) == 2)
-    )
-
-
-def influence(relation_rows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each cell's PageRank in the neighbour list, weighted by lines, and how many cells hear it."""
-    edges = relation_rows.selectExpr(
-        "source_ecgi AS source", "target_ecgi AS target", "line_count AS weight"
-    )
-    return pagerank(edges, iterations, damping).toDF("ecgi", "score", "heard_by")
-
-
-def fallback_cover(placed: DataFrame, identified: DataFrame) -> DataFrame:
-    """Per cell, the reports no other cell could take over, and the cell that would take most.
-
-    A report falls back on the strongest usable neighbour that is another cell. Of the cells one
-    neighbour stands for only the first, or the second if the first is the serving cell, can win,
-    so the join adds no rows. The lines may be read more than once and should be stored.
-    """
-    by_name = Window.partitionBy(*NEIGHBOUR).orderBy("target_ecgi")
-    first_two = (
-        _named_targets(identified)
-        .withColumn("place", F.row_number().over(by_name))
-        .where("place <= 2")
-        .groupBy(*NEIGHBOUR)
-        .agg(F.min("target_ecgi").alias("first_cell"), F.max("target_ecgi").alias("second_cell"))
-    )
-    lines = placed.where(is_named("ecgi")).select(*NEIGHBOUR, "ecgi", "reportid", "LteNcRSRP")
-    usable = f"LteNcRSRP >= {WEAK_RSRP} AND other IS NOT NULL"
-    per_fallback = (
-        join_lookup(lines, first_two, NEIGHBOUR, stored=True)
-        .selectExpr("*", "coalesce(nullif(first_cell, ecgi), nullif(second_cell, ecgi)) AS other")
-        .groupBy("id", "ecgi", "reportid")
-        .agg(F.expr(f"min(if({usable}, struct(-LteNcRSRP, other), NULL)).other AS fallback"))
-        .groupBy("ecgi", "fallback")
-        .agg(F.count("*").alias("n"))
-    )
-    return (
-        per_fallback.groupBy("ecgi")
-        .agg(
-            F.sum("n").alias("reports"),
-            F.expr("sum(if(fallback IS NULL, n, 0)) AS stranded"),
-            F.expr("min(if(fallback IS NULL, NULL, struct(-n, fallback, n))) AS main"),
-        )
-        .selectExpr(
-            "* EXCEPT (main)",
-            "main.fallback AS main_fallback",
-            "coalesce(main.n, 0) AS main_reports",
-        )
-    )
-
-
 def _with_servers(signals: DataFrame, serving: DataFrame) -> DataFrame:
     """Each neighbour with every ``server`` of its square that has its pair, or with null."""
     servers = (
@@ -229,9 +151,5 @@ def _with_nearest_site(
     )
 
 
-def _named_targets(identified: DataFrame) -> DataFrame:
-    return identified.where(is_named("ecgi")).selectExpr(*NEIGHBOUR, "ecgi AS target_ecgi")
-
-
 def _with_integer_code(signals: DataFrame) -> DataFrame:
     return signals.withColumns({"earfcn": integer("LteNcEarfcn"), "pci": integer("LteNcPci")})

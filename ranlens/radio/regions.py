@@ -81,4 +81,6 @@ def choose_new_sites(levels: DataFrame, picks: int = 10, radius: int = 3) -> Dat
         squares.join(F.broadcast(chosen.withColumnRenamed("candidate", "id")), "id")
         .withColumnRenamed("items", "squares")
         .select("pick", *SQUARE, "gain", "squares")
+        .orderBy("pick")
+        .limit(picks)
     )
