@@ -30,7 +30,7 @@ _TIME_HELP = "ISO 8601, network time unless it has an offset"
 
 # How each optional parameter of a plan is given on the command line.
 _PLAN_OPTIONS = {
-    "target": {"help": "folder for the tables that the analysis publishes"},
+    "target": {"help": "where the analysis publishes, in a folder of its own name"},
     "clock": {"type": datetime.fromisoformat, "help": f"the time of the run: {_TIME_HELP}"},
     "day": {"type": date.fromisoformat, "help": "the first day that is not learned from"},
     "end_days": {"nargs": "+", "metavar": "yyyyMMdd", "help": "the days to refresh for, in turn"},

@@ -15,7 +15,8 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
 
     The steps keep the caller's job group and its block of temporary steps.
     """
-    inheriting = inheritable_thread_target(spark)
+    # Wrapped one by one, because steps that shared a wrapper would share mutable properties.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

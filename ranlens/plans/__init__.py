@@ -1,8 +1,8 @@
 """Ready-made analyses.
 
 Each plan is a function of a session and a folder of input tables that returns a DataFrame. Plans
-that publish something also take a ``target`` folder; without one they write to a temporary folder
-below ``spark.checkpoint.dir``. The ``sql`` folder states the same results in plain SQL.
+that publish something write to ``<target>/<name of the plan>``, or without a ``target`` to a
+temporary folder below ``spark.checkpoint.dir``. The ``sql`` folder states the results in plain SQL.
 """
 
 from __future__ import annotations

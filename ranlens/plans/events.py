@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.jobs import event_store
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.signalling import audits, puts
 from ranlens.sources.dataset import Dataset
-from ranlens.workspace import new_folder
 
 
 def event_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Unload the four event tables into one typed archive, divided by table and day."""
-    rows, target = Dataset(spark, data_dir).event_rows(), target or new_folder(spark, "archive")
+    rows = Dataset(spark, data_dir).event_rows()
+    target = own_folder(spark, target, "event_archive")
     return event_store.archive(rows, f"{target}/events", f"{target}/strays")
 
 
@@ -24,7 +25,8 @@ def event_puts_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_puts_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the event tables with all pending writes and deletes applied, newest winning."""
-    dataset, target = Dataset(spark, data_dir), target or new_folder(spark, "merged")
+    dataset = Dataset(spark, data_dir)
+    target = own_folder(spark, target, "event_puts_merge")
     merged = event_store.apply_puts(dataset.event_rows(), dataset.table("event_puts"), target)
     return merged.drop("written_ms")
 
@@ -34,7 +36,7 @@ def event_salted_rewrite(
 ) -> DataFrame:
     """Rewrite the events under evenly spread salts, and return each one's old and new key."""
     rows = Dataset(spark, data_dir).event_rows()
-    store = event_store.rewrite_salts(rows, target or new_folder(spark, "resalted"))
+    store = event_store.rewrite_salts(rows, own_folder(spark, target, "event_salted_rewrite"))
     return store.select(
         "event_name", "key_tail", "event_ms", "deliveries", "old_key", "salt", "new_key"
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ranlens.jobs.rolling import RollingTable
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.radio import serving
 from ranlens.sources.csv_files import export_csv
 from ranlens.sources.tables import overwrite_table
-from ranlens.workspace import materialize, new_folder
+from ranlens.workspace import materialize
 
 # The days that the rolling table moves through unless it is given others.
 EXAMPLE_END_DAYS = ("20181104", "20181105", "20181106")
@@ -22,37 +23,39 @@ EXAMPLE_END_DAYS = ("20181104", "20181105", "20181106")
 def scell_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The serving-cell table: reports and mean signal of each cell in each square."""
     rows = Network(spark, data_dir).serving_cells.select(*serving.TABLE_COLUMNS)
-    return overwrite_table(rows, target or new_folder(spark, "serving-cells"))
+    return overwrite_table(rows, own_folder(spark, target, "scell_report"))
 
 
 def ncell_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The neighbour table: each neighbour's signal in each square, and which cell it is."""
     rows = Network(spark, data_dir).identified_neighbours
-    return overwrite_table(rows, target or new_folder(spark, "neighbours"))
+    return overwrite_table(rows, own_folder(spark, target, "ncell_report"))
 
 
 def grid_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The grid table: each measured square with its bounds, reports and serving cells."""
-    return overwrite_table(_square_totals(spark, data_dir), target or new_folder(spark, "squares"))
+    rows = _square_totals(spark, data_dir)
+    return overwrite_table(rows, own_folder(spark, target, "grid_summary"))
 
 
 def scell_avg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The serving-carrier table: report-weighted mean signal per square and carrier."""
     rows = serving.carrier_means(Network(spark, data_dir).serving_cells, "LteSc")
-    return overwrite_table(rows, target or new_folder(spark, "serving-carriers"))
+    return overwrite_table(rows, own_folder(spark, target, "scell_avg"))
 
 
 def ncell_avg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The neighbour-carrier table: line-weighted mean neighbour signal per square and carrier."""
     rows = serving.carrier_means(Network(spark, data_dir).neighbour_signals, "LteNc")
-    return overwrite_table(rows, target or new_folder(spark, "neighbour-carriers"))
+    return overwrite_table(rows, own_folder(spark, target, "ncell_avg"))
 
 
 def grid_summary_csv_export(
     spark: SparkSession, data_dir: str, target: str | None = None, preview_rows: int = 100
 ) -> DataFrame:
     """Deliver the whole grid table as one CSV file in id order, and return its first rows."""
-    rows, target = _square_totals(spark, data_dir), target or new_folder(spark, "grid-export")
+    rows = _square_totals(spark, data_dir)
+    target = own_folder(spark, target, "grid_summary_csv_export")
     exported = export_csv(rows, f"{target}/grid_summary.csv", order_by=["id"])
     # An exported file is read by one task from its start, so these ids count its rows from 0.
     numbered = exported.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*")
@@ -66,7 +69,8 @@ def grid_rolling_refresh(
     end_days: Sequence[str] = EXAMPLE_END_DAYS,
 ) -> DataFrame:
     """Move the three-day serving-cell table on day by day; return every version it published."""
-    network, target = Network(spark, data_dir), target or new_folder(spark, "rolling")
+    network = Network(spark, data_dir)
+    target = own_folder(spark, target, "grid_rolling_refresh")
     table = RollingTable(network.lines, network.grid, f"{target}/days", f"{target}/cells")
     versions = [
         materialize(table.refresh(day).select(F.lit(day).alias("end_day"), "*")) for day in end_days

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ranlens.jobs import intake
 from ranlens.jobs.sql_surface import run_sql
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.radio import audits, measurements, reports, sites, sketches
 from ranlens.sources.dataset import Dataset
-from ranlens.workspace import new_folder
 
 SITES_PER_SQUARE = """
     SELECT square.id, square.xIndex, square.yIndex,
@@ -29,7 +29,7 @@ def measurement_quarantine(
 ) -> DataFrame:
     """Set every malformed line aside with its reason; in ``strict`` mode, fail if there is one."""
     malformed = measurements.malformed_lines(Network(spark, data_dir).lines)
-    return intake.quarantine(malformed, target or new_folder(spark, "quarantine"), strict)
+    return intake.quarantine(malformed, own_folder(spark, target, "measurement_quarantine"), strict)
 
 
 def measurement_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def grid_lookup_sql(
 
 def site_positions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The inventory placed on the grid; the rows that cannot be are set aside in ``target``."""
-    network, target = Network(spark, data_dir), target or new_folder(spark, "site-rejects")
+    network = Network(spark, data_dir)
+    target = own_folder(spark, target, "site_positions")
     return sites.flag_current(intake.load_sites(network.inventory, network.grid, target))
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ranlens.functions.clock import LOCAL_ZONE, hour_labels, last_closed_hour
 from ranlens.jobs import kpi_table
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.signalling import kpis, trends
 from ranlens.sources.csv_files import export_csv
 from ranlens.sources.stores import trial_store
-from ranlens.workspace import materialize, new_folder
+from ranlens.workspace import materialize
 
 # The moment at which the single-hour plans run unless they are given another.
 EXAMPLE_CLOCK = datetime(2018, 11, 5, 10, 5, tzinfo=LOCAL_ZONE)
@@ -38,14 +39,15 @@ def kpi_stored_hour(
 def kpi_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill the KPI table for every hour that has events, and return it."""
     rows = Network(spark, data_dir).event_rows
-    return kpi_table.backfill(rows, target or new_folder(spark, "kpis"))
+    return kpi_table.backfill(rows, own_folder(spark, target, "kpi_backfill"))
 
 
 def kpi_late_restatement(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish the KPIs as the hourly runs saw them, then correct them for the late events."""
-    rows, target = Network(spark, data_dir).event_rows, target or new_folder(spark, "kpis")
+    rows = Network(spark, data_dir).event_rows
+    target = own_folder(spark, target, "kpi_late_restatement")
     kpi_table.publish_on_time(rows, target)
     return kpi_table.restate_late(rows, target)
 
@@ -53,7 +55,7 @@ def kpi_late_restatement(
 def kpi_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Deliver the KPI rows of all hours as one CSV file, and return what the file holds."""
     rows = kpis.table_rows(kpis.with_hour_labels(Network(spark, data_dir).hourly_counts))
-    target = target or new_folder(spark, "kpi-export")
+    target = own_folder(spark, target, "kpi_csv_export")
     return export_csv(rows, f"{target}/kpis.csv")
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.radio import coverage, neighbours, regions, reports, serving, sketches
-from ranlens.sources.tables import overwrite_table
-from ranlens.workspace import new_folder
+from ranlens.sources.tables import PartitionedTable, overwrite_table
 
 
 def grid_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def grid_dominant_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_pyramid(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the coverage map as six zoom levels of tiles for a map viewer."""
     tiles = coverage.pyramid(Network(spark, data_dir).reports)
-    return overwrite_table(tiles, target or new_folder(spark, "tiles"), ["zoom"])
+    return overwrite_table(tiles, own_folder(spark, target, "grid_pyramid"), ["zoom"])
 
 
 def grid_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,17 @@ def grid_reports_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_reach_sketches(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store small daily summaries per carrier, and estimate its squares and reports from them."""
+    """Store small daily summaries per carrier, and estimate its squares and reports from them.
+
+    Only the days that have lines are replaced, so a summary outlives the lines it was made from.
+    """
     daily = sketches.daily_carrier_sketches(Network(spark, data_dir).placed)
-    return sketches.carrier_reach(overwrite_table(daily, target or new_folder(spark, "sketches")))
+    # The prefix keeps an empty day, which a partition's name cannot hold, from turning null.
+    daily = daily.selectExpr("*", "concat('d', folder_day) AS day")
+    target = own_folder(spark, target, "carrier_reach_sketches")
+    summaries = PartitionedTable(spark, target, daily.schema, ("day",))
+    summaries.replace_partitions(daily)
+    return sketches.carrier_reach(summaries.read())
 
 
 def weak_coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ranlens.functions.clock import epoch_ms
 from ranlens.models import failure_factors, forecast, positioning, profiles, propagation
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.sources.tables import overwrite_table
-from ranlens.workspace import new_folder
 
 # The first day that the models may not learn from, unless they are given another.
 EXAMPLE_DAY = date(2018, 11, 6)
@@ -20,7 +20,8 @@ def report_position_model(
     spark: SparkSession, data_dir: str, target: str | None = None, day: date = EXAMPLE_DAY
 ) -> DataFrame:
     """Learn from the located reports before ``day`` where all other reports come from."""
-    network, target = Network(spark, data_dir), target or new_folder(spark, "positioning")
+    network = Network(spark, data_dir)
+    target = own_folder(spark, target, "report_position_model")
     reports = overwrite_table(
         positioning.fingerprints(network.lines, network.grid), f"{target}/fingerprints"
     )
@@ -36,7 +37,8 @@ def report_position_model(
 
 def coverage_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Signal strength predicted for every square, also far from any report."""
-    network, target = Network(spark, data_dir), target or new_folder(spark, "coverage-model")
+    network = Network(spark, data_dir)
+    target = own_folder(spark, target, "coverage_model")
     predicted = propagation.predict_coverage(network.square_levels, network.sites, network.grid)
     predicted = overwrite_table(predicted, f"{target}/squares")
     propagation.evaluate(predicted).report(spark, target)
@@ -47,7 +49,8 @@ def kpi_load_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None, day: date = EXAMPLE_DAY
 ) -> DataFrame:
     """The hourly attempts of ``day`` per KPI and area, forecast from the four days before."""
-    rows, target = Network(spark, data_dir).event_rows, target or new_folder(spark, "forecast")
+    rows = Network(spark, data_dir).event_rows
+    target = own_folder(spark, target, "kpi_load_forecast")
     hours = forecast.forecast_day(rows, epoch_ms(datetime.combine(day, time())))
     hours = overwrite_table(hours, f"{target}/hours")
     forecast.evaluate(hours).report(spark, target)

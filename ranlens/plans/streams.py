@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranlens.plans.network import Network
+from ranlens.plans.targets import own_folder
 from ranlens.signalling.events import TRIGGER
 from ranlens.sources.dataset import StreamedDataset
 from ranlens.streaming import events, kpis, measurements
 from ranlens.streaming.runner import Runner, await_outputs
-from ranlens.workspace import materialize, new_folder
+from ranlens.workspace import materialize
 
 
 def kpi_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the KPI table current, revising an hour whenever late events arrive."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "kpi_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     (table,) = await_outputs(kpis.keep_kpis_current(source.event_rows(), f"{target}/kpis", runner))
     return table
 
@@ -31,7 +33,8 @@ def kpi_closed_hours_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Publish each hour's success rates exactly once, after a fixed wait for stragglers."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "kpi_closed_hours_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     outputs = kpis.publish_closed_hours(
         source.event_rows(), f"{target}/hours", f"{target}/rejects", runner
     )
@@ -43,7 +46,8 @@ def event_dedup_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep only the first delivery of each event."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "event_dedup_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     output = events.drop_redeliveries(source.event_rows(), f"{target}/events", runner)
     (kept,) = await_outputs(output)
     identity = ("event_name", "key_tail", "row_key", "event_ms", "written_ms")
@@ -54,7 +58,8 @@ def failure_burst_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Detect bursts of failures per core node and area without waiting for the hour to end."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "failure_burst_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     output = events.keep_bursts_current(source.event_rows(), f"{target}/bursts", runner)
     (bursts,) = await_outputs(output)
     return bursts.drop("day")
@@ -64,7 +69,8 @@ def measurement_ingest_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Store placed lines and quarantine malformed ones; return each hour folder's signal map."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "measurement_ingest_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     lines, grid = source.table("mro_lines"), Network(spark, data_dir).grid
     placed, _ = await_outputs(
         *measurements.ingest_lines(lines, grid, f"{target}/lines", f"{target}/quarantine", runner)
@@ -80,7 +86,8 @@ def scell_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the serving-cell table current instead of rebuilding it from all lines."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "scell_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     lines, grid = source.table("mro_lines"), Network(spark, data_dir).grid
     (cells,) = await_outputs(
         measurements.keep_serving_cells_current(lines, grid, f"{target}/cells", runner)
@@ -92,7 +99,8 @@ def unknown_neighbour_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Watch for neighbours that no listed site explains: new, misconfigured or foreign cells."""
-    source, runner, target = _setting(spark, data_dir, target, interval)
+    target, runner = _setting(spark, target, "unknown_neighbour_stream", interval)
+    source = StreamedDataset(spark, data_dir)
     lines, network = source.table("mro_lines"), Network(spark, data_dir)
     (findings,) = await_outputs(
         measurements.watch_unknown_neighbours(
@@ -103,9 +111,9 @@ def unknown_neighbour_stream(
 
 
 def _setting(
-    spark: SparkSession, data_dir: str, target: str | None, interval: str | None
-) -> tuple[StreamedDataset, Runner, str]:
+    spark: SparkSession, target: str | None, name: str, interval: str | None
+) -> tuple[str, Runner]:
     if interval and not target:
         raise ValueError("A job that keeps running needs a target that outlasts it.")
-    target = target or new_folder(spark, "stream")
-    return StreamedDataset(spark, data_dir), Runner(f"{target}/checkpoint", interval), target
+    folder = own_folder(spark, target, name)
+    return folder, Runner(f"{folder}/checkpoint", interval)

@@ -73,11 +73,12 @@ def frame(spark: SparkSession, table: str, rows: Sequence[Mapping]) -> DataFrame
 
 
 def land(folder: Path, table: str, rows: Sequence[Mapping]) -> None:
-    """Add one more Parquet file with these rows to an input table."""
+    """Add one more Parquet file to an input table; a running stream never sees half of it."""
     home = folder / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     number = len(list(home.iterdir()))
-    pq.write_table(arrow_table(table, rows), home / f"part-{number}.parquet")
+    pq.write_table(arrow_table(table, rows), home / "_landing")
+    (home / "_landing").rename(home / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:

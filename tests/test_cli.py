@@ -80,6 +80,14 @@ def test_an_analysis_takes_its_own_options(spark, data, tmp_path):
         run(f"run measurement_quarantine {data} --strict")
 
 
+def test_an_analysis_replaces_nothing_else_in_its_target(spark, data, tmp_path):
+    before = set((tmp_path / "data").iterdir())
+
+    run(f"run measurement_quarantine {data} --target {data}")
+
+    assert set((tmp_path / "data").iterdir()) == {*before, tmp_path / "data/measurement_quarantine"}
+
+
 def test_help_lists_every_analysis(capsys):
     with pytest.raises(SystemExit):
         run("run --help")

@@ -5,6 +5,7 @@ The malformed lines are made up for the tests.
 
 from dataclasses import asdict, replace
 from datetime import datetime
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,15 +13,25 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.clock import HOUR_MS, Period
 from ranlens.jobs import event_store, kpi_table
+from ranlens.jobs.concurrency import side_by_side
 from ranlens.jobs.grid_tables import GridJob, TableNames
 from ranlens.jobs.intake import MalformedLines
 from ranlens.jobs.rolling import RollingTable
+from ranlens.plans.maps import carrier_reach_sketches
 from ranlens.radio.grid import Grid
 from ranlens.sources.database import Database, IdRanges
 from ranlens.sources.dataset import Dataset
 from tests import builders
 from tests.builders import NINE_O_CLOCK, event, line, site
-from tests.support import Stopped, assert_same_rows, deliver, frame, rows_of, write_grid_csv
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    deliver,
+    frame,
+    rows_of,
+    write_grid_csv,
+    write_tables,
+)
 
 TEN_O_CLOCK = NINE_O_CLOCK + HOUR_MS
 CLOCK = datetime(2018, 11, 5, 10, 5)
@@ -208,3 +219,35 @@ def test_a_rolling_table_parses_each_day_once_and_forgets_expired_days(spark, tm
     for _ in range(2):
         cells = replace(table, lines=only_the_new_day).refresh("20181103")
         assert rows_of(cells.select("ecgi", "reportNum", "LteScRSRP")) == [("1-1", 1, -90.5)]
+
+
+def test_daily_summaries_outlive_their_lines(spark, tmp_path):
+    for day, reports in {"20181101": range(3), "20181102": range(2, 5)}.items():
+        lines = [line(f"{day}00", reportid=report) for report in reports]
+        data = write_tables(tmp_path / day, {"mro_lines": lines, "grid_info": builders.grid(4, 3)})
+        reach = carrier_reach_sketches(spark, data, str(tmp_path))
+
+    totals = reach.select("folder_day", "day_reports", "total_reports")
+    assert rows_of(totals) == [("20181101", 3, 3), ("20181102", 3, 5)]
+
+
+def test_steps_run_side_by_side_each_inherit_the_job_group_and_pass_on_a_failure(spark):
+    context, changed, finished = spark.sparkContext, Event(), []
+
+    def fail():
+        context.setLocalProperty("spark.jobGroup.id", "its own")
+        changed.set()
+        raise Stopped
+
+    def note_group():
+        assert changed.wait(60)
+        finished.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(Stopped):
+            side_by_side(spark, fail, note_group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert finished == ["nightly"]

@@ -7,7 +7,9 @@ import pytest
 
 from ranlens.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from ranlens.plans import all_plans, streams
-from ranlens.sources.dataset import EVENT_TABLES
+from ranlens.sources.dataset import EVENT_TABLES, StreamedDataset
+from ranlens.streaming.kpis import publish_closed_hours
+from ranlens.streaming.runner import Runner
 from tests.builders import NINE_O_CLOCK, event
 from tests.support import Sql, assert_same_rows, land, write_tables
 
@@ -25,7 +27,7 @@ def forget_last_commit(target):
 
 def run_in_batches(spark, name, tables, folder):
     """Only the stream that closes hours may count on rows arriving in the order of writing."""
-    data, target, rng = folder / "data", folder / "target", random.Random(name)
+    data, target, rng = folder / "data", folder / name, random.Random(name)
     write_tables(data, {table: tables[table] for table in ("grid_info", "site_lte")})
     feeds = (*EVENT_TABLES, "mro_lines")
     arrivals = [(table, row) for table in feeds for row in tables[table]]
@@ -40,7 +42,7 @@ def run_in_batches(spark, name, tables, folder):
             land(data, table, [row for source, row in arrived if source == table])
         if batch == BATCHES - 1:
             forget_last_commit(target)
-        result = STREAMS[name](spark, str(data), str(target))
+        result = STREAMS[name](spark, str(data), str(folder))
     return result.toArrow(), target
 
 
@@ -103,6 +105,26 @@ def test_a_late_failure_joins_two_bursts_across_midnight(spark, tmp_path):
     assert_same_rows(bursts, [(times[0], times[0], 5, 1), (times[1], times[2], 11, 2)])
 
 
+def test_a_running_stream_publishes_an_hour_once_and_then_forgets_it(spark, tmp_path):
+    closing_time = NINE_O_CLOCK + HOUR_MS + 20 * MINUTE_MS
+    data = write_tables(tmp_path, {"l_attach": [event(), event(closing_time - 1)]})
+    runner = Runner(f"{data}/checkpoint", interval="100 milliseconds")
+    rows = StreamedDataset(spark, data).event_rows()
+    hours, rejects = publish_closed_hours(rows, f"{data}/hours", f"{data}/rejects", runner)
+    try:
+        hours.query.processAllAvailable()
+        assert hours.read().isEmpty()
+
+        land(tmp_path, "l_attach", [event(closing_time)])
+        hours.query.processAllAvailable()
+
+        assert_same_rows(hours.read().select("hour_ms", "attempts"), [(NINE_O_CLOCK, 1)])
+        assert hours.query.lastProgress.stateOperators[0].numRowsTotal == 1
+    finally:
+        hours.query.stop()
+        rejects.query.stop()
+
+
 def test_a_stream_that_keeps_running_needs_a_target(spark, messy_folder):
     with pytest.raises(ValueError, match="target"):
         streams.kpi_stream(spark, messy_folder, interval="1 minute")
