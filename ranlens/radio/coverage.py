@@ -251,5 +251,5 @@ def _level_totals(weight: str) -> list[Column]:
 
 
 def _is_marked_by(count: str) -> Column:
-    """Whether a square has enough reports to judge, and over three tenths of them are counted."""
+    """Whether a square has enough reports, and over three tenths of them are counted."""
     return F.expr(f"reports >= {_LEAST_REPORTS} AND 10 * {count} > 3 * reports")
