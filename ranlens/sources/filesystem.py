@@ -41,8 +41,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def write_joined(self, patterns: Sequence[Location]) -> None:
         """Make this file the bytes of all files that the patterns match, each in order of name."""

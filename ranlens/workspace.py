@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,6 +43,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Like :func:`new_folder`, but outliving any block of :func:`temporary_steps`."""
+    return Context().run(new_folder, spark, label)
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove the folders that this thread creates within the block when the block ends.
