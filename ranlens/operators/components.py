@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ranlens.functions.geometry import each_offset
-from ranlens.workspace import materialize, materialize_measuring
+from ranlens.functions.geometry import Offset, each_offset
+from ranlens.workspace import Passes, materialize
 
 TILE_SIDE = 256
 
-# Each pair of touching squares, seen from one of the two.
-_FORWARD = ((1, 0), (-1, 1), (0, 1), (1, 1))
+# Each pair of squares that touch, seen from one of the two.
+_BY_SIDE = ((1, 0), (0, 1))
+_BY_CORNER = ((-1, 1), (1, 1))
 
 
 def follow_pointers(pointers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -31,8 +32,9 @@ def follow_pointers(pointers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "if(parent = node, 0, 1) AS steps",
         "parent = node AS arrived",
     )
+    passes = Passes()
     while True:
-        state, progress = materialize_measuring(state, under_way=F.count_if(~F.col("arrived")))
+        state, progress = passes.store(state, under_way=F.count_if(~F.col("arrived")))
         if not progress["under_way"]:
             return state.drop("arrived")
         ahead = state.selectExpr(*keys, "node AS root", "struct(root, steps, arrived) AS ahead")
@@ -53,9 +55,9 @@ def merge_linked(rows: DataFrame, label: str, links: DataFrame, keys: Sequence[s
     the labels of a component. The rows are joined once, on the labels they came with, so no step
     gathers a component in one place.
     """
-    passes = []
+    passes, remaining = [], Passes()
     while True:
-        links, progress = materialize_measuring(links.where("a != b").distinct(), left=F.count("*"))
+        links, progress = remaining.store(links.where("a != b").distinct(), left=F.count("*"))
         if not progress["left"]:
             break
         ends = links.selectExpr(*keys, "explode(array(a, b)) AS node", "least(a, b) AS parent")
@@ -70,14 +72,16 @@ def merge_linked(rows: DataFrame, label: str, links: DataFrame, keys: Sequence[s
 
 
 def label_patches(
-    squares: DataFrame, keys: Sequence[str] = (), tile_side: int = TILE_SIDE
+    squares: DataFrame, keys: Sequence[str] = (), tile_side: int = TILE_SIDE, corners: bool = True
 ) -> DataFrame:
     """Add ``patch_id``: the smallest ``id`` linked to a square by squares that touch.
 
-    Corners count as touching, and only squares with equal ``keys`` link up. Each tile of the map,
-    whose size bounds the work of a task, is flood-filled on its own; only the patches that meet at
-    a tile border are left to merge across tasks.
+    By default ``corners`` count as touching, and only squares with equal ``keys`` link up. Each
+    tile of the map, whose size bounds the work of a task, is flood-filled on its own; only the
+    patches that meet at a tile border are left to merge across tasks.
     """
+    forward = _BY_SIDE + _BY_CORNER if corners else _BY_SIDE
+    steps = [*forward, *((-dx, -dy) for dx, dy in forward)]
 
     def fill_tile(tile: pa.Table) -> pa.Table:
         ids = tile["id"].to_pylist()
@@ -88,25 +92,26 @@ def label_patches(
             while front:
                 unseen -= front
                 patch_of.update(dict.fromkeys(front, patch_id))
-                steps = (-1, 0, 1)
-                front = unseen & {(x + i, y + j) for x, y in front for i in steps for j in steps}
+                front = unseen & {(x + dx, y + dy) for x, y in front for dx, dy in steps}
         return tile.append_column("patch_id", pa.array([patch_of[p] for p in places], pa.int64()))
 
     fields = [StructField(field.name, field.dataType) for field in squares.schema]
     schema = StructType([*fields, StructField("patch_id", LongType())])
     tile = [F.expr(f"{axis}Index DIV {tile_side} AS tile_{axis}") for axis in "xy"]
     filled = materialize(squares.groupBy(*keys, *tile).applyInArrow(fill_tile, schema))
-    return merge_linked(filled, "patch_id", _border_links(filled, keys, tile_side), keys)
+    return merge_linked(filled, "patch_id", _border_links(filled, keys, tile_side, forward), keys)
 
 
-def _border_links(filled: DataFrame, keys: Sequence[str], tile_side: int) -> DataFrame:
+def _border_links(
+    filled: DataFrame, keys: Sequence[str], tile_side: int, forward: Sequence[Offset]
+) -> DataFrame:
     on_border = " OR ".join(f"{axis}Index % {tile_side} IN (0, {tile_side - 1})" for axis in "xy")
     crosses = " OR ".join(
         f"({axis}Index + d{axis}) DIV {tile_side} != {axis}Index DIV {tile_side}" for axis in "xy"
     )
     border = filled.where(on_border).select(*keys, "xIndex", "yIndex", "patch_id")
     across = (
-        border.select("*", each_offset(_FORWARD))
+        border.select("*", each_offset(forward))
         .where(crosses)
         .selectExpr(*keys, "xIndex + dx AS xIndex", "yIndex + dy AS yIndex", "patch_id AS a")
     )

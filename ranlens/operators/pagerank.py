@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.workspace import materialize, materialize_measuring
+from ranlens.workspace import Passes, materialize, materialize_measuring
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -32,12 +32,12 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .sortWithinPartitions("source")
         .persist()
     )
-    received, even = nodes.selectExpr("node", "0D AS received"), 1 / size
+    received, even, passes = nodes.selectExpr("node", "0D AS received"), 1 / size, Passes()
     try:
         for _ in range(iterations if graph["size"] else 0):
             passed = F.expr(f"sum(share * (coalesce(received, 0) + {even!r}D)) AS received")
             flows = shares.join(received.withColumnRenamed("node", "source"), "source", "left")
-            received, total = materialize_measuring(
+            received, total = passes.store(
                 flows.groupBy(F.col("target").alias("node")).agg(passed), passed=F.sum("received")
             )
             even = (1 - total["passed"]) / size

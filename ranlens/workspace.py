@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import Context, ContextVar
+from contextvars import Context, ContextVar, copy_context
+from functools import cache, wraps
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,8 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ranlens-"))
-    return context.getCheckpointDir()
+    return Path(_own_folder().name).as_uri()
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="ranlens-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -73,3 +80,33 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     named = [measure.alias(name) for name, measure in measures.items()]
     stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
+
+
+def keeping_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is stored and the steps that led to it are removed."""
+
+    @wraps(compute)
+    def stored(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with temporary_steps():
+            return outside.run(materialize, compute(*arguments, **options))
+
+    return stored
+
+
+class Passes:
+    """The state of an iteration, of which only the latest pass is kept."""
+
+    def __init__(self) -> None:
+        self._latest = ExitStack()
+        if block := _block.get():
+            block.callback(lambda: self._latest.close())
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measuring`, and remove the pass before."""
+        with self._latest, ExitStack() as latest:
+            context = copy_context()
+            context.run(_block.set, latest)
+            result = context.run(materialize_measuring, rows, **measures)
+            self._latest = latest.pop_all()
+        return result
