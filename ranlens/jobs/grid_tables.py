@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranlens.concurrency import side_by_side
 from ranlens.jobs import intake
-from ranlens.jobs.concurrency import side_by_side
 from ranlens.radio import measurements, neighbours, serving
 from ranlens.radio.grid import SQUARE, Grid
 from ranlens.sources.csv_files import read_grid_csv
@@ -58,34 +58,25 @@ class GridJob:
 
     @temporary_steps()
     def run(self, spark: SparkSession) -> None:
-        """Replace all five tables. Each is rewritten whole, so a rerun repairs a stopped run."""
+        """Replace all five tables. A database changes them at once, when all are loaded."""
         grid = Grid(read_grid_csv(spark, self.grid_csv), self.keep_margin, self.edge_rule)
         sites, (placed, malformed) = side_by_side(
             spark, partial(self._sites, spark, grid), partial(self._lines, spark, grid)
         )
         intake.quarantine(malformed, f"{self.rejects}/lines", self.strict)
         results, names = coverage_tables(placed, sites, grid), asdict(self.tables)
-        side_by_side(spark, *(partial(self._publish, results[key], names[key]) for key in names))
+        tables = {names[key]: results[key] for key in names}
+        self.store.overwrite_all(tables, stored=[self.tables.scell_report])
+        log.info("Replaced %s", ", ".join(tables))
 
     def _sites(self, spark: SparkSession, grid: Grid) -> DataFrame:
-        """The placed sites, from one consistent copy of the inventory."""
-        stored = (self.site_store or self.store).read(spark, self.site_table, self.site_ranges)
-        typed = stored.selectExpr(
-            "bigint(id) AS id",
-            *(f"try_cast({name} AS INT) AS {name}" for name in ("pci", "earfcn")),
-            *(f"string({name}) AS {name}" for name in ("ecgi", "longitude", "latitude")),
-            "string(NULL) AS tac",
-        )
-        inventory = materialize(typed.hint("rebalance"))
+        store = self.site_store or self.store
+        inventory = intake.read_inventory(spark, store, self.site_table, self.site_ranges)
         return materialize(intake.load_sites(inventory, grid, f"{self.rejects}/sites"))
 
     def _lines(self, spark: SparkSession, grid: Grid) -> tuple[DataFrame, DataFrame]:
         return _sort_lines(read_measurement_files(spark, self.measurement_root, self.days), grid)
 
-    def _publish(self, rows: DataFrame, table: str) -> None:
-        self.store.overwrite(rows, table)
-        log.info("Replaced %s", table)
-
 
 def coverage_tables(placed: DataFrame, sites: DataFrame, grid: Grid) -> dict[str, DataFrame]:
     """The five tables by name. The lines are aggregated twice; all else starts from those two."""

@@ -1,12 +1,15 @@
-"""Setting aside the input rows that the grid tables cannot use, each with its reason."""
+"""Taking in the radio inputs, and setting aside the rows that are of no use with their reason."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.radio.grid import Grid
 from ranlens.radio.sites import placed_sites, rejected_sites
+from ranlens.sources.database import IdRanges
+from ranlens.sources.stores import Store
 from ranlens.sources.tables import overwrite_table
+from ranlens.workspace import materialize
 
 
 class MalformedLines(ValueError):
@@ -24,6 +27,19 @@ def quarantine(malformed: DataFrame, folder: str, strict: bool = False) -> DataF
     return stored
 
 
+def read_inventory(spark: SparkSession, store: Store, table: str, ranges: IdRanges) -> DataFrame:
+    """One consistent copy of the site inventory, with the usual types; ``tac`` may be absent."""
+    stored = store.read(spark, table, ranges)
+    has_tac = "tac" in map(str.lower, stored.columns)
+    typed = stored.selectExpr(
+        "bigint(id) AS id",
+        *(f"try_cast({name} AS INT) AS {name}" for name in ("pci", "earfcn")),
+        *(f"string({name}) AS {name}" for name in ("ecgi", "longitude", "latitude")),
+        f"string({'tac' if has_tac else 'NULL'}) AS tac",
+    )
+    return materialize(typed.hint("rebalance"))
+
+
 def load_sites(inventory: DataFrame, grid: Grid, rejects: str) -> DataFrame:
     """Return the placed inventory rows; the others go to ``rejects``, a folder per reason."""
     overwrite_table(rejected_sites(inventory, grid), rejects, ["reason"])

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranlens.concurrency import side_by_side
 from ranlens.radio import coverage, measurements, neighbours, relations, reports, serving, sites
 from ranlens.radio.grid import Grid
 from ranlens.signalling import events, kpis
@@ -51,6 +52,10 @@ class Network:
     def current_sites(self) -> DataFrame:
         return sites.current_sites(self.sites)
 
+    @cached_property
+    def dated(self) -> DataFrame:
+        return measurements.dated_lines(self.lines)
+
     @cached_property
     def usable(self) -> DataFrame:
         return measurements.usable_lines(self.lines)
@@ -87,8 +92,12 @@ class Network:
 
     @cached_property
     def identified_neighbours(self) -> DataFrame:
-        signals = neighbours.neighbour_signals(self.hearings)
-        return neighbours.identify_neighbours(signals, self.hearings, self.sites, self.grid)
+        grid = self.grid
+        heard, stored_sites = side_by_side(
+            self.dataset.spark, lambda: self.hearings, lambda: materialize(self.sites)
+        )
+        signals = neighbours.neighbour_signals(heard)
+        return neighbours.identify_neighbours(signals, heard, stored_sites, grid)
 
     @cached_property
     def relations(self) -> DataFrame:

@@ -30,6 +30,7 @@ FIELDS = {
     "UELongitude": 34,
     "UELatitude": 35,
 }
+REPORT_TIME_FIELD = 1
 POSITION = ("UELongitude", "UELatitude")
 NUMBERS = ("LteScRSRP", "LteNcRSRP", "LteScRSRQ", "LteNcRSRQ", *POSITION)
 
@@ -93,6 +94,13 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(is_usable()).select(*origin_columns(lines), *FIELDS)
 
 
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """The typed fields of every line, with the ``yyyy-MM-dd`` it was ``reported`` on, or ''."""
+    time = F.get("fields", REPORT_TIME_FIELD)
+    reported = F.regexp_extract(time, "^[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).alias("reported")
+    return parse_lines(lines).select(*origin_columns(lines), *FIELDS, reported)
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The unreadable lines, with ``reason``, ``field_count`` and the first ``bad_field``."""
     origin = origin_columns(lines)

@@ -5,24 +5,30 @@ from __future__ import annotations
 import logging
 import os
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from threading import Lock
+from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranlens.concurrency import side_by_side
 from ranlens.session import is_local
+from ranlens.sources.tables import empty_table
 from ranlens.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
 BATCH_SIZE = 1000
 
+# The environment variables of a login are one of these followed by _USER and _PASSWORD.
+RESULTS_LOGIN = "RANLENS_DB"
+SITES_LOGIN = "RANLENS_SITE_DB"
+
 _WRITE_ATTEMPTS = 3
-_LOGIN_VARIABLES = {"user": "RANLENS_DB_USER", "password": "RANLENS_DB_PASSWORD"}
 _DATABASE_DROPPED = "08006"
 
 
@@ -44,20 +50,26 @@ class IdRanges:
 class Database:
     """A JDBC address with its connection properties.
 
-    One table is loaded at a time, by at most ``connections`` tasks. Its rows are computed first,
-    so that limit does not narrow the computation and no transaction stays open during it.
+    Tables that are replaced together share ``connections``. Their rows are computed first, so
+    that limit does not narrow the computation and no transaction stays open during it. Rows go to
+    a staging table first, so the login needs the right to create, rename and drop tables.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
-    _writing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
-    def from_environment(cls, url: str) -> Database:
-        """Log in with ``RANLENS_DB_USER`` and ``RANLENS_DB_PASSWORD``, where they are set."""
-        login = {key: os.getenv(name) for key, name in _LOGIN_VARIABLES.items()}
-        return cls(url, {key: value for key, value in login.items() if value is not None})
+    def from_environment(
+        cls, url: str, driver: str | None = None, login: str = RESULTS_LOGIN
+    ) -> Database:
+        """Log in with the variables ``<login>_USER`` and ``<login>_PASSWORD``, where they are set.
+
+        Java does not find a JDBC class in a jar given by ``--jars`` unless ``driver`` names it.
+        """
+        user, password = os.getenv(f"{login}_USER"), os.getenv(f"{login}_PASSWORD")
+        given = {"driver": driver, "user": user, "password": password}
+        return cls(url, {name: value for name, value in given.items() if value is not None})
 
     def read(self, spark: SparkSession, table: str, ranges: IdRanges | None = None) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(table), fetchsize=BATCH_SIZE)
@@ -71,51 +83,103 @@ class Database:
         return reader.load()
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
-        """Replace a table, columns included.
+        """Replace one table, as :meth:`overwrite_all` does."""
+        self.overwrite_all({table: rows})
 
-        A task writes in one transaction, so one that fails leaves nothing behind. One whose
-        executor is lost just after the commit is run again, though, and doubles its rows. The
-        table is therefore counted afterwards, and written anew if the count is off.
-        """
-        rows, measured = materialize_measuring(rows, size=F.count("*"))
-        for _ in range(_WRITE_ATTEMPTS):
-            with self._writing:
-                self.write(rows, table, "overwrite")
-                stored = self._count(rows.sparkSession, table)
-            if stored == measured["size"]:
-                return
-            log.warning("%s holds %d rows instead of %d", table, stored, measured["size"])
-        raise InexactWrite(f"{table} is still wrong after {_WRITE_ATTEMPTS} attempts")
+    def overwrite_all(self, tables: Mapping[str, DataFrame], stored: Collection[str] = ()) -> None:
+        """Replace tables, columns included. Until all new ones are whole, readers see the old.
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it if need be: either all of them once, or none.
-
-        They are loaded into a staging table beside it and moved over by a single statement.
+        The rows of those named in ``stored`` lie in files already and are loaded from there.
         """
-        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
-        self.write(rows.limit(0), table, "append")
-        spelling = {name.lower(): name for name in self.read(spark, table).columns}
-        rows = rows.toDF(*(spelling[name.lower()] for name in rows.columns))
-        self.write(rows.limit(0), staging, "errorifexists")
-        try:
-            self.overwrite(rows, staging)
-            with self._connect(spark) as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                names = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
-                move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-                connection.createStatement().execute(move)
-        finally:
-            self.execute(spark, f"DROP TABLE {staging}")
+        spark = next(iter(tables.values())).sparkSession
+        with self._staged(spark, tables, stored) as staging:
+            retired = {table: _beside(table) for table in tables if self._columns(spark, table)}
+            swap = self._renaming(retired | {staging[table]: table for table in tables})
+            self.execute(spark, *swap, *(f"DROP TABLE {old}" for old in retired.values()))
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table, creating it if need be: either all of them once, or none."""
+        spark = rows.sparkSession
+        with self._staged(spark, {table: rows}) as staging:
+            if existing := self._columns(spark, table):
+                staged = self._columns(spark, staging[table])
+                into, values = ", ".join(existing[n] for n in staged), ", ".join(staged.values())
+                move = f"INSERT INTO {table} ({into}) SELECT {values} FROM {staging[table]}"
+                self.execute(spark, move)
+            else:
+                self.execute(spark, *self._renaming({staging[table]: table}))
+
+    def write(self, rows: DataFrame, table: str, mode: str, connections: int = 1) -> None:
         """Spark's plain batched write, in which a retried task may repeat its rows."""
         writer = rows.write.format("jdbc").mode(mode).options(**self._options(table))
-        writer.options(batchsize=BATCH_SIZE, numPartitions=self.connections).save()
+        writer.options(batchsize=BATCH_SIZE, numPartitions=connections).save()
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run one statement in the database's own dialect."""
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in the database's own dialect, as one transaction."""
         with self._connect(spark) as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _staged(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], stored: Collection[str] = ()
+    ) -> Iterator[dict[str, str]]:
+        """For each table, a new one beside it that holds exactly its rows within the block.
+
+        A task writes in one transaction, so one that fails leaves nothing behind. One whose
+        executor is lost just after the commit is run again, though, and doubles its rows. Each
+        table is therefore counted afterwards, and loaded anew if the count is off.
+        """
+        staging = {table: _beside(table) for table in tables}
+        connections = max(1, self.connections // len(tables))
+
+        def load(table: str, rows: DataFrame) -> None:
+            if table in stored:
+                size = rows.count()
+            else:
+                rows, measured = materialize_measuring(rows, size=F.count("*"))
+                size = measured["size"]
+            for _ in range(_WRITE_ATTEMPTS):
+                self.write(rows, staging[table], "append", connections)
+                if (loaded := self._count(spark, staging[table])) == size:
+                    return
+                log.warning("%s holds %d rows instead of %d", staging[table], loaded, size)
+                self.execute(spark, f"DELETE FROM {staging[table]}")
+            raise InexactWrite(f"Loading {table} went wrong {_WRITE_ATTEMPTS} times")
+
+        try:
+            # Some databases deadlock if their catalogue changes during a load.
+            for table, rows in tables.items():
+                self.write(empty_table(spark, rows.schema), staging[table], "errorifexists")
+            side_by_side(spark, *(partial(load, *item) for item in tables.items()))
+            yield staging
+        finally:
+            left = [name for name in staging.values() if self._columns(spark, name)]
+            self.execute(spark, *(f"DROP TABLE {name}" for name in left))
+
+    def _renaming(self, names: Mapping[str, str]) -> list[str]:
+        """MySQL commits every change of its catalogue at once, but can rename several in one."""
+        product = self.url.split(":")[1]
+        if product in ("mysql", "mariadb"):
+            return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in names.items())]
+        own_verb = product in ("derby", "db2")
+        form = "RENAME TABLE {} TO {}" if own_verb else "ALTER TABLE {} RENAME TO {}"
+        return [form.format(old, new.rpartition(".")[2]) for old, new in names.items()]
+
+    def _columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """A table's quoted column names by their lower case; none if there is no such table."""
+        with self._connect(spark) as connection, suppress(Py4JJavaError):
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            answer = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            shape = answer.getMetaData()
+            names = (shape.getColumnName(place + 1) for place in range(shape.getColumnCount()))
+            return {name.lower(): f"{quote}{name}{quote}" for name in names}
+        return {}
 
     def _count(self, spark: SparkSession, table: str) -> int:
         with self._connect(spark) as connection:
@@ -123,17 +187,24 @@ class Database:
             answer.next()
             return answer.getLong(1)
 
-    def _connect(self, spark: SparkSession) -> closing:
-        java = spark.sparkContext._jvm.java
-        properties = java.util.Properties()
+    def _connect(self, spark: SparkSession) -> closing[JavaObject]:
+        jvm = spark.sparkContext._jvm
+        if jdbc_class := self.properties.get("driver"):
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
+        properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+            if name != "driver":
+                properties.setProperty(name, value)
+        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
     def _options(self, table: str) -> dict[str, str]:
         return {**self.properties, "url": self.url, "dbtable": table}
 
 
+def _beside(table: str) -> str:
+    return f"{table}_{uuid.uuid4().hex[:8]}"
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database, dropped on leaving the block.

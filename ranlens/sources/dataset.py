@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,6 +35,8 @@ SCHEMAS = {
     "site_lte": (
         "id bigint, ecgi string, pci int, earfcn int, longitude string, latitude string, tac string"
     ),
+    "cell_antennas": "antenna_id bigint, ecgi string, azimuth int",
+    "event_cells": "trace_id bigint, event_name string, row_key string, ecgi string",
 }
 
 # Left alone, a file stream ignores files that are dated a week before the newest one it has seen.
@@ -53,11 +56,9 @@ class Dataset:
     def has(self, name: str) -> bool:
         return Location(self.spark, f"{self.folder}/{name}.parquet").exists()
 
-    def event_rows(self) -> DataFrame:
+    def event_rows(self, names: Sequence[str] = EVENT_TABLES) -> DataFrame:
         """All rows of the event tables; ``event_name`` is the table's name in upper case."""
-        tables = (
-            self.table(name).withColumn("event_name", F.lit(name.upper())) for name in EVENT_TABLES
-        )
+        tables = (self.table(name).withColumn("event_name", F.lit(name.upper())) for name in names)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 

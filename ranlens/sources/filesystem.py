@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +15,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._gateway, self._hadoop = context._gateway, context._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,6 +26,10 @@ class Location:
         """Whether the path, read as a glob pattern, matches anything."""
         return bool(self._files.globStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The paths that this one, read as a glob pattern, matches."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or ()]
+
     def create_temporary_folder(self) -> Callable[[], None]:
         """Create a new folder here that goes when the application ends or the result is called."""
         if self.exists():
@@ -36,7 +43,10 @@ class Location:
 
         return remove
 
-    def read_text(self) -> str:
+    def read_text(self, otherwise: str) -> str:
+        """The content of this file, or ``otherwise`` if there is none."""
+        if not self.exists():
+            return otherwise
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -44,18 +54,39 @@ class Location:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
-        with closing(self._files.create(self._path)) as stream:
+        with self._replacement() as stream:
             stream.write(bytearray(content))
 
     def write_joined(self, patterns: Sequence[Location]) -> None:
         """Make this file the bytes of all files that the patterns match, each in order of name."""
-        with closing(self._files.create(self._path)) as stream:
+        with self._replacement() as stream:
             for pattern in patterns:
                 paths = (status.getPath() for status in pattern._files.globStatus(pattern._path))
                 for path in sorted(paths, key=lambda path: _by_number(path.getName())):
                     with closing(pattern._files.open(path)) as part:
                         part.transferTo(stream)
 
+    @contextmanager
+    def _replacement(self) -> Iterator[JavaObject]:
+        """A stream into a draft beside this file, which takes its name only once it is whole."""
+        if self._files.isDirectory(self._path):
+            raise IsADirectoryError(self._path.toString())
+        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        try:
+            with closing(self._files.create(draft)) as stream:
+                yield stream
+            if not self._files.rename(draft, self._path):
+                self._rename_over(draft)
+        finally:
+            self._files.delete(draft, False)
+
+    def _rename_over(self, draft: JavaObject) -> None:
+        """HDFS and object stores rename onto an existing file only when told to."""
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(draft, self._path, options)
+
 
 def _by_number(name: str) -> tuple[int, str]:
     """Of names that differ only in a number, the longer has the greater one."""

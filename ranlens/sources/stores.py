@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranlens.concurrency import side_by_side
 from ranlens.session import is_local
-from ranlens.sources.database import Database, IdRanges, embedded_database
+from ranlens.sources.database import RESULTS_LOGIN, Database, IdRanges, embedded_database
 from ranlens.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,11 @@ class TableFolder:
     def overwrite(self, rows: DataFrame, table: str) -> None:
         rows.write.mode("overwrite").parquet(self._path(table))
 
+    def overwrite_all(self, tables: Mapping[str, DataFrame], stored: Collection[str] = ()) -> None:
+        """Replace the tables side by side, each on its own; ``stored`` makes no difference."""
+        writes = (partial(self.overwrite, rows, table) for table, rows in tables.items())
+        side_by_side(next(iter(tables.values())).sparkSession, *writes)
+
     def append(self, rows: DataFrame, table: str) -> None:
         rows.write.mode("append").parquet(self._path(table))
 
@@ -39,10 +46,10 @@ class TableFolder:
 Store = Database | TableFolder
 
 
-def open_store(address: str) -> Store:
+def open_store(address: str, driver: str | None = None, login: str = RESULTS_LOGIN) -> Store:
     """The database at a ``jdbc:`` address, or else the folder of that name."""
     if address.startswith("jdbc:"):
-        return Database.from_environment(address)
+        return Database.from_environment(address, driver, login)
     return TableFolder(address)
 
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence, Set
+import re
+from collections.abc import Callable, Iterable, Sequence, Set
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranlens.sources.filesystem import Location
 
+# All files of one write share the identifier in their names.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole table at ``path`` and return it as stored."""
@@ -23,10 +27,16 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with the given columns and types; empty if it was never written."""
     if not Location(spark, path).exists():
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the planner knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable())
+    return spark.range(0).select(*nulls).limit(0)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table that one writer changes a few partitions at a time.
@@ -46,9 +56,26 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
 
-    def read_beside(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The stored rows that agree with some of ``rows`` on the given partition columns."""
-        return self.read().where(_folder(columns).isin(*_folders(rows, columns)))
+    def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        """The rows of the given folders; no other is even listed."""
+        paths = (f"{self.path}/{partition}" for partition in sorted(partitions))
+        if not (stored := [path for path in paths if Location(self.spark, path).exists()]):
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*stored).select(self.schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The folders that ``rows`` fall in: no more of them than a listing would show."""
+        levels = (F.expr(f"concat('{name}=', {name})") for name in self.partition_by)
+        folders = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *levels))
+        return {folder for (folder,) in folders.collect()}
+
+    def stored_partitions(self) -> dict[str, list[str]]:
+        """Every folder with its values of the partition columns, as text."""
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        paths = Location(self.spark, f"{self.path}/{pattern}").matches()
+        folders = (path.split("/")[-len(self.partition_by) :] for path in paths)
+        return {"/".join(levels): [level.split("=")[1] for level in levels] for levels in folders}
 
     def is_empty(self) -> bool:
         """Whether no partition has been written yet."""
@@ -63,33 +90,45 @@ class PartitionedTable:
         self.recover()
         emptied = set()
         if also_those_of is not None and not self.is_empty():
-            emptied = self._partitions(also_those_of) - self._partitions(rows)
+            emptied = self.partitions_of(also_those_of) - self.partitions_of(rows)
         self._write(rows, emptied)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files. A stop may leave some of them added."""
+        self._sized(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, each replacing the stored row with the same partition and key."""
         self.recover()
         if not self.is_empty():
             rows = self._staged(rows)
             identity = list(dict.fromkeys([*self.partition_by, *key]))
-            kept = self.read_beside(rows, *self.partition_by).join(rows, identity, "left_anti")
+            kept = self.read_partitions(self.partitions_of(rows)).join(rows, identity, "left_anti")
             rows = kept.unionByName(rows)
         self._commit(rows)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Take out the stored rows that meet ``condition`` and add ``rows``, all or nothing."""
+    def rewrite(self, partitions: Set[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some folders by what ``change`` makes of them, all or nothing.
+
+        The new rows may also fall in folders that do not exist yet.
+        """
         self.recover()
-        rows, stored = self._staged(rows), self.read()
-        touched = self._partitions(rows.unionByName(stored.where(condition)))
-        kept = stored.where(_folder(self.partition_by).isin(*touched) & ~condition.eqNullSafe(True))
-        self._commit(rows.unionByName(kept), touched)
+        self._commit(change(self.read_partitions(partitions)), partitions)
+
+    def compact(self, partitions: Iterable[str], most_writes: int) -> None:
+        """Merge the files of those of the folders that more than ``most_writes`` have added to."""
+
+        def writes(partition: str) -> int:
+            files = Location(self.spark, f"{self.path}/{partition}/part-*").matches()
+            return len(set(_WRITE_ID.findall(" ".join(files))))
+
+        if scattered := {partition for partition in partitions if writes(partition) > most_writes}:
+            self.rewrite(scattered, lambda rows: rows)
 
     def recover(self) -> None:
         """Finish the change in the journal, if there is an unfinished one."""
         pending = Location(self.spark, self._pending_path)
-        note = pending.read_text() if pending.exists() else ""
-        # A note without its line end was cut off, before the table was touched.
-        if note.endswith("\n"):
+        if note := pending.read_text(otherwise=""):
             content = read_table(self.spark, self._journal_path, self.schema)
             self._write(content, json.loads(note)["emptied"])
             pending.write_text("")
@@ -99,20 +138,20 @@ class PartitionedTable:
 
     def _commit(self, content: DataFrame, touched: Set[str] = frozenset()) -> None:
         content = overwrite_table(content, self._journal_path)
-        emptied = touched - self._partitions(content) if touched else ()
+        emptied = touched - self.partitions_of(content) if touched else ()
         note = json.dumps({"emptied": sorted(emptied)})
-        Location(self.spark, self._pending_path).write_text(note + "\n")
+        Location(self.spark, self._pending_path).write_text(note)
         self.recover()
 
     def _write(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
-        sized = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+        sized = self._sized(rows)
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         for partition in emptied:
             overwrite_table(sized.drop(*self.partition_by).limit(0), f"{self.path}/{partition}")
 
-    def _partitions(self, rows: DataFrame) -> set[str]:
-        return _folders(rows, self.partition_by)
+    def _sized(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).hint("rebalance", *self.partition_by)
 
     @property
     def _incoming_path(self) -> str:
@@ -125,12 +164,3 @@ class PartitionedTable:
     @property
     def _pending_path(self) -> str:
         return f"{self.path}/_journal/pending.json"
-
-
-def _folders(rows: DataFrame, columns: Sequence[str]) -> set[str]:
-    """The folders that ``rows`` fall in; there are no more of them than a listing would show."""
-    return {name for (name,) in rows.select(*columns).distinct().select(_folder(columns)).collect()}
-
-
-def _folder(columns: Sequence[str]) -> Column:
-    return F.concat_ws("/", *(F.expr(f"concat('{name}=', {name})") for name in columns))

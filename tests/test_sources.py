@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ranlens import workspace
 from ranlens.sources import stores
 from ranlens.sources.csv_files import export_csv, read_grid_csv
-from ranlens.sources.database import Database, IdRanges, InexactWrite
+from ranlens.sources.database import SITES_LOGIN, Database, IdRanges, InexactWrite
 from ranlens.sources.filesystem import Location
+from ranlens.sources.layers import LayeredTable
 from ranlens.sources.tables import PartitionedTable
 from ranlens.sources.text_files import read_measurement_files
 from tests.support import Stopped, assert_same_rows, deliver, rows_of, settings, table_of
@@ -27,12 +28,12 @@ def user_tables(spark, database):
 
 
 def repeat_writes(monkeypatch, times):
-    """Have the next overwrites store a row twice, as a task does that is retried after commit."""
+    """Have the next loads store a row twice, as a task does that is retried after commit."""
     write, repeats = Database.write, iter(range(times))
 
-    def write_and_repeat(self, rows, table, mode):
-        write(self, rows, table, mode)
-        if mode == "overwrite" and next(repeats, None) is not None:
+    def write_and_repeat(self, rows, table, mode, *connections):
+        write(self, rows, table, mode, *connections)
+        if mode == "append" and next(repeats, None) is not None:
             write(self, rows.limit(1), table, "append")
 
     monkeypatch.setattr(Database, "write", write_and_repeat)
@@ -52,6 +53,32 @@ def test_an_export_is_one_ordered_file_that_reads_back_exactly(spark, tmp_path):
     assert list(map(tuple, read_back.collect())) == list(enumerate(AWKWARD))
 
 
+def test_a_stop_in_mid_export_leaves_the_earlier_file_whole(spark, tmp_path):
+    file = tmp_path / "export.csv"
+    export_csv(numbers(spark, 1), str(file))
+
+    def one_part_and_a_stop():
+        yield Location(spark, __file__)
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        Location(spark, str(file)).write_joined(one_part_and_a_stop())
+
+    assert list(tmp_path.glob("[!.]*")) == [file]
+    assert file.read_text() == "id\n1\n"
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = workspace.Passes()
+    first, _ = passes.store(numbers(spark, 1), size=F.count("*"))
+    files = first.inputFiles()
+
+    second, _ = passes.store(first.selectExpr("id + 1 AS id"), size=F.count("*"))
+
+    assert rows_of(second) == [(2,)]
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 def test_only_the_steps_made_within_a_block_are_removed_with_it(spark):
     def new_folder():
         return Location(spark, workspace.new_folder(spark, "test"))
@@ -146,6 +173,79 @@ def test_the_login_comes_from_the_environment_and_is_never_shown(monkeypatch):
     assert "made-up" not in repr(database)
 
 
+def test_the_inventory_has_a_login_of_its_own_and_is_never_sent_the_other(monkeypatch):
+    monkeypatch.setenv("RANLENS_DB_PASSWORD", "made-up-password")
+    monkeypatch.setenv("RANLENS_SITE_DB_USER", "made-up-reader")
+
+    database = stores.open_store("jdbc:derby:memory:unused", "made.Up", SITES_LOGIN)
+
+    assert database.properties == {"driver": "made.Up", "user": "made-up-reader"}
+
+
+def test_the_jdbc_class_reaches_the_reader_the_writer_and_plain_statements(spark, database):
+    named = stores.open_store(database.url, "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    missing = stores.open_store(database.url, "made.up.JdbcClass")
+
+    named.append(numbers(spark, 1), "results")
+
+    assert rows_of(named.read(spark, "results")) == [(1,)]
+    for access in (
+        lambda: missing.read(spark, "results"),
+        lambda: missing.write(numbers(spark, 2), "results", "append"),
+        lambda: missing.execute(spark, "DELETE FROM results"),
+    ):
+        with pytest.raises(Exception, match="ClassNotFoundException: made.up.JdbcClass"):
+            access()
+
+
+@pytest.mark.parametrize("step", ["write", "_renaming"])
+def test_a_stop_in_loading_or_swapping_leaves_the_old_table(spark, database, monkeypatch, step):
+    write, renaming = Database.write, Database._renaming
+
+    def write_half(self, rows, table, mode, *_):
+        write(self, rows.limit(1), table, mode)
+        if mode == "append":
+            raise Stopped("stopped")
+
+    def rename_half(self, names):
+        return [renaming(self, names)[0], "stopped"]
+
+    database.overwrite(numbers(spark, 1), "results")
+    monkeypatch.setattr(Database, step, write_half if step == "write" else rename_half)
+
+    with pytest.raises(Exception, match="stopped"):
+        database.overwrite(numbers(spark, 2, 3), "results")
+
+    assert rows_of(database.read(spark, "results")) == [(1,)]
+    assert user_tables(spark, database) == ["RESULTS"]
+
+
+class TestLayeredTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        def total(rows):
+            return rows.agg(F.sum("id").alias("id"))
+
+        return LayeredTable(spark, str(tmp_path), numbers(spark).schema, total, fan_in=2)
+
+    def test_layers_are_merged_as_they_pile_up_and_a_replay_adds_nothing(self, spark, table):
+        for number in range(7):
+            assert table.add(numbers(spark, 2**number), number)
+            assert not table.add(numbers(spark, 2**number), number)
+            assert rows_of(table.read()) == [(2 ** (number + 1) - 1,)]
+        assert len(list(Path(table.path).glob("layer-*"))) == 3
+
+    def test_a_stop_before_the_commit_leaves_the_table_as_it_was(self, spark, table, monkeypatch):
+        table.add(numbers(spark, 1), 0)
+        monkeypatch.setattr(Location, "write_text", lambda *_: None)
+
+        table.add(numbers(spark, 2), 1)
+
+        assert rows_of(table.read()) == [(1,)]
+        with pytest.raises(ValueError, match="checkpoint"):
+            table.add(numbers(spark, 4), 2)
+
+
 class TestPartitionedTable:
     COLUMNS = "day string, key int, value string"
     STORED = (("mon", 1, "old"), ("mon", 2, "old"), ("tue", 3, "old"))
@@ -169,7 +269,8 @@ class TestPartitionedTable:
     def test_replacing_rows_may_empty_a_partition(self, spark, table):
         added = [("mon", 5, "new")]
 
-        table.replace_where(F.col("key") >= 2, table_of(spark, added, self.COLUMNS))
+        new = table_of(spark, added, self.COLUMNS)
+        table.rewrite({"day=mon", "day=tue"}, lambda rows: rows.where("key < 2").union(new))
 
         assert_same_rows(table.read(), [self.STORED[0], *added])
 
