@@ -36,20 +36,23 @@ def backfill(rows: DataFrame, target: str, hours: Period | None = None) -> DataF
     events = decode_events(rows, hours and hours.whole_hours())
     counts = kpis.with_hour_labels(materialize(kpis.count_kpis(events, kpis.HOURLY_GROUP)))
     computed = kpis.table_rows(counts.where(is_attributed()))
-    table = PartitionedTable(rows.sparkSession, target, computed.schema, ("date_id", "hour_id"))
+    table = _hourly_table(computed, target)
     table.replace_partitions(computed, also_those_of=counts)
     return table.read()
 
 
 def publish_on_time(rows: DataFrame, target: str, hours: Period | None = None) -> None:
-    """Publish the rows that the hourly runs saw, remembering their counts as the first ones."""
+    """Publish the rows that the hourly runs saw, remembering their counts as the first ones.
+
+    Only the hours that have such rows are replaced.
+    """
     on_time = decode_events(rows, hours and hours.whole_hours()).where(~is_late())
     first = _with_history(
         kpis.table_rows(kpis.with_hour_labels(kpis.hourly_counts(on_time))).selectExpr(
             "*", "totalSample AS firstTotal", "succSample AS firstSucc"
         )
     )
-    _restated_table(first, target).replace_partitions(first)
+    _hourly_table(first, target).replace_partitions(first)
 
 
 def restate_late(rows: DataFrame, target: str, hours: Period | None = None) -> DataFrame:
@@ -71,9 +74,9 @@ def restate_late(rows: DataFrame, target: str, hours: Period | None = None) -> D
     )
     fresh = materialize(kpis.table_rows(kpis.with_hour_labels(touched)))
     unpublished = fresh.selectExpr("*", "bigint(NULL) AS firstTotal", "bigint(NULL) AS firstSucc")
-    table = _restated_table(_with_history(unpublished), target)
+    table = _hourly_table(_with_history(unpublished), target)
     table.recover()
-    published = table.read_beside(fresh, "date_id")
+    published = table.read_partitions(table.partitions_of(fresh))
     first_counts = published.select(*kpis.TABLE_KEY, "firstTotal", "firstSucc")
     changes = _with_history(fresh.join(first_counts, list(kpis.TABLE_KEY), "left"))
     table.upsert(changes, kpis.TABLE_KEY)
@@ -89,5 +92,5 @@ def _with_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def _restated_table(like: DataFrame, target: str) -> PartitionedTable:
-    return PartitionedTable(like.sparkSession, target, like.schema, ("date_id",))
+def _hourly_table(like: DataFrame, target: str) -> PartitionedTable:
+    return PartitionedTable(like.sparkSession, target, like.schema, ("date_id", "hour_id"))

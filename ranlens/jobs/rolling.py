@@ -1,7 +1,8 @@
-"""A serving-cell table over the last few days that moves on without parsing a day twice."""
+"""A serving-cell table over the last few days that moves on without parsing a folder twice."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -23,7 +24,7 @@ _DAY_FORMAT = "%Y%m%d"
 
 @dataclass(frozen=True)
 class RollingTable:
-    """Publishes to ``target``, keeping one folder of tallies per day below ``store``.
+    """Publishes to ``target``, keeping the tallies of each hour folder below ``store``.
 
     The tallies are per report and unrounded, which lets a window count a report that came on
     several days once and round its means only at the end. They belong to one grid.
@@ -39,25 +40,35 @@ class RollingTable:
         """Publish and return the table of the window that ends with ``end_day`` (``yyyyMMdd``)."""
         end = datetime.strptime(end_day, _DAY_FORMAT)
         window = [(end - timedelta(days=age)).strftime(_DAY_FORMAT) for age in range(self.days)]
-        self.tally([day for day in window if not self._marker(day).exists()])
-        tallies = self._tallies().read().where(F.col("day").isin(window))
+        self._catch_up(window)
+        tallies = self._tallies().read_partitions(f"day={day}" for day in window)
         cells = serving.serving_cells(serving.merge_tallies(tallies))
         return overwrite_table(cells.select(*serving.TABLE_COLUMNS), self.target)
 
-    def tally(self, days: Sequence[str]) -> None:
-        """Parse these days' lines, for the first time or again after more files have landed."""
-        if not days:
+    def _catch_up(self, days: Sequence[str]) -> None:
+        """Tally the folders of these days that are new or whose number of lines has changed.
+
+        Finding them reads only the column of folder names. The numbers are noted last, so a
+        folder whose tallying was stopped is tallied again.
+        """
+        noted = {day: json.loads(self._note(day).read_text(otherwise="{}")) for day in days}
+        of_days = self.lines.where(reduce(or_, (F.col("folder").startswith(day) for day in days)))
+        landed = of_days.groupBy(folder_day(), "folder").count().collect()
+        due = [(day, name, size) for day, name, size in landed if noted[day].get(name) != size]
+        if not due:
             return
-        wanted = reduce(or_, (F.col("folder").startswith(day) for day in days))
-        placed = placed_lines(self.lines.where(wanted), self.grid).withColumn("day", folder_day())
-        self._tallies().replace_partitions(serving.report_tallies(placed, "day"))
-        for day in days:
-            self._marker(day).write_text("")
+        lines = self.lines.where(F.col("folder").isin([name for _, name, _ in due]))
+        origin = {"day": folder_day(), "source": F.xxhash64("folder")}
+        placed = placed_lines(lines, self.grid).withColumns(origin)
+        self._tallies().replace_partitions(serving.report_tallies(placed, *origin))
+        for day, name, size in due:
+            noted[day][name] = size
+        for day in {day for day, _, _ in due}:
+            self._note(day).write_text(json.dumps(noted[day]))
 
     def _tallies(self) -> PartitionedTable:
-        schema = StructType.fromDDL(f"{serving.TALLY_SCHEMA}, day string")
-        return PartitionedTable(self.lines.sparkSession, self.store, schema, ("day",))
+        schema = StructType.fromDDL(f"{serving.TALLY_SCHEMA}, day string, source bigint")
+        return PartitionedTable(self.lines.sparkSession, self.store, schema, ("day", "source"))
 
-    def _marker(self, day: str) -> Location:
-        """Written last, so a day whose tallying was stopped is tallied again."""
-        return Location(self.lines.sparkSession, f"{self.store}/_complete/{day}")
+    def _note(self, day: str) -> Location:
+        return Location(self.lines.sparkSession, f"{self.store}/_tallied/{day}.json")

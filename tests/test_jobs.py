@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ranlens.concurrency import side_by_side
 from ranlens.functions.clock import HOUR_MS, Period
 from ranlens.jobs import event_store, kpi_table
-from ranlens.jobs.concurrency import side_by_side
 from ranlens.jobs.grid_tables import GridJob, TableNames
 from ranlens.jobs.intake import MalformedLines
 from ranlens.jobs.rolling import RollingTable
@@ -97,6 +97,18 @@ class TestKpiTable:
                 ("quiet", 1, 1, 1, "unchanged"),
             ]
 
+    def test_publishing_or_restating_one_hour_leaves_the_others_alone(self, spark, tmp_path):
+        late = event(TEN_O_CLOCK, serial=1, written_ms=TEN_O_CLOCK + 2 * HOUR_MS)
+        rows = attaches(spark, event(), event(TEN_O_CLOCK), late)
+        kpi_table.publish_on_time(rows, str(tmp_path), Period(NINE_O_CLOCK, TEN_O_CLOCK))
+        files = set(tmp_path.glob("date_id=*/*/*.parquet"))
+
+        kpi_table.publish_on_time(rows, str(tmp_path), Period(TEN_O_CLOCK, TEN_O_CLOCK + 1))
+        table = kpi_table.restate_late(rows, str(tmp_path))
+
+        assert_same_rows(table.select(*COUNTS), [("9", "MME1", 1, 1), ("10", "MME1", 2, 2)])
+        assert files and all(file.exists() for file in files)
+
 
 class TestEventStore:
     def test_the_archive_and_the_strays_together_hold_every_row(self, spark, tmp_path):
@@ -179,17 +191,18 @@ class TestGridJob:
         )
 
     def test_a_rerun_after_a_stop_completes_all_five_tables(self, spark, job, monkeypatch):
-        overwrite = Database.overwrite
+        write = Database.write
         job.store.overwrite(spark.range(3), job.tables.ncell_avg)
 
-        def stop_at_one_table(self, rows, table):
-            if table == job.tables.scell_report:
+        def stop_at_one_table(self, rows, table, mode, *connections):
+            if table.startswith(job.tables.scell_report) and mode == "append":
                 raise Stopped
-            overwrite(self, rows, table)
+            write(self, rows, table, mode, *connections)
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(Database, "overwrite", stop_at_one_table)
+            patch.setattr(Database, "write", stop_at_one_table)
             job.run(spark)
+        assert job.store.read(spark, job.tables.ncell_avg).count() == 3
         job.run(spark)
 
         for result, table in asdict(job.tables).items():
@@ -221,6 +234,21 @@ def test_a_rolling_table_parses_each_day_once_and_forgets_expired_days(spark, tm
         assert rows_of(cells.select("ecgi", "reportNum", "LteScRSRP")) == [("1-1", 1, -90.5)]
 
 
+def test_a_rolling_table_takes_up_late_folders_and_files_but_parses_no_old_one(spark, tmp_path):
+    grid = Grid(frame(spark, "grid_info", builders.grid(width=4, height=3)))
+    folders = (str(tmp_path / "days"), str(tmp_path / "cells"))
+
+    def refreshed(*lines):
+        table = RollingTable(frame(spark, "mro_lines", lines), grid, *folders)
+        return rows_of(table.refresh("20181102").select("ecgi", "reportNum"))
+
+    growing = line("2018110200", reportid=2)
+    assert refreshed(line("2018110100"), growing) == [("1-1", 2)]
+
+    late = [line("2018110100_retry", reportid=3), line("2018110200", reportid=4)]
+    assert refreshed(line("2018110100", ecgi="parsed-again"), growing, *late) == [("1-1", 4)]
+
+
 def test_daily_summaries_outlive_their_lines(spark, tmp_path):
     for day, reports in {"20181101": range(3), "20181102": range(2, 5)}.items():
         lines = [line(f"{day}00", reportid=report) for report in reports]
