@@ -2,7 +2,8 @@
 
 Tables and checkpoint lie below ``target``; given the same one again, a job takes up only the files
 that have landed since. A job ends once it has consumed them, unless it is given an ``interval``
-at which to keep looking for more.
+at which to keep looking for more. A batch takes at most ``files_per_batch`` of each table, so a
+stop in a long backlog loses little work.
 """
 
 from __future__ import annotations
@@ -18,36 +19,50 @@ from ranlens.streaming import events, kpis, measurements
 from ranlens.streaming.runner import Runner, await_outputs
 from ranlens.workspace import materialize
 
+FILES_PER_BATCH = 1000
+
 
 def kpi_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the KPI table current, revising an hour whenever late events arrive."""
     target, runner = _setting(spark, target, "kpi_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     (table,) = await_outputs(kpis.keep_kpis_current(source.event_rows(), f"{target}/kpis", runner))
     return table
 
 
 def kpi_closed_hours_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Publish each hour's success rates exactly once, after a fixed wait for stragglers."""
     target, runner = _setting(spark, target, "kpi_closed_hours_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     outputs = kpis.publish_closed_hours(
         source.event_rows(), f"{target}/hours", f"{target}/rejects", runner
     )
     hours, _ = await_outputs(*outputs)
-    return hours.drop("day")
+    return hours
 
 
 def event_dedup_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep only the first delivery of each event."""
     target, runner = _setting(spark, target, "event_dedup_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     output = events.drop_redeliveries(source.event_rows(), f"{target}/events", runner)
     (kept,) = await_outputs(output)
     identity = ("event_name", "key_tail", "row_key", "event_ms", "written_ms")
@@ -55,22 +70,30 @@ def event_dedup_stream(
 
 
 def failure_burst_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Detect bursts of failures per core node and area without waiting for the hour to end."""
     target, runner = _setting(spark, target, "failure_burst_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     output = events.keep_bursts_current(source.event_rows(), f"{target}/bursts", runner)
     (bursts,) = await_outputs(output)
-    return bursts.drop("day")
+    return bursts.drop("day", "end_day")
 
 
 def measurement_ingest_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Store placed lines and quarantine malformed ones; return each hour folder's signal map."""
     target, runner = _setting(spark, target, "measurement_ingest_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     lines, grid = source.table("mro_lines"), Network(spark, data_dir).grid
     placed, _ = await_outputs(
         *measurements.ingest_lines(lines, grid, f"{target}/lines", f"{target}/quarantine", runner)
@@ -83,31 +106,39 @@ def measurement_ingest_stream(
 
 
 def scell_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the serving-cell table current instead of rebuilding it from all lines."""
     target, runner = _setting(spark, target, "scell_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     lines, grid = source.table("mro_lines"), Network(spark, data_dir).grid
     (cells,) = await_outputs(
         measurements.keep_serving_cells_current(lines, grid, f"{target}/cells", runner)
     )
-    return cells.drop("stripe")
+    return cells
 
 
 def unknown_neighbour_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch for neighbours that no listed site explains: new, misconfigured or foreign cells."""
     target, runner = _setting(spark, target, "unknown_neighbour_stream", interval)
-    source = StreamedDataset(spark, data_dir)
+    source = StreamedDataset(spark, data_dir, files_per_batch)
     lines, network = source.table("mro_lines"), Network(spark, data_dir)
     (findings,) = await_outputs(
         measurements.watch_unknown_neighbours(
             lines, network.grid, materialize(network.sites), f"{target}/findings", runner
         )
     )
-    return findings.drop("batch", "bucket")
+    return findings
 
 
 def _setting(

@@ -50,7 +50,7 @@ def line_tallies(placed: DataFrame, *keys: str) -> DataFrame:
 
 def merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     """Combine tallies of the same report, such as those of several days."""
-    return tallies.groupBy(*CELL_IN_SQUARE, "reportid", *keys).agg(*_totals())
+    return tallies.groupBy(*CELL_IN_SQUARE, "reportid", *keys).agg(*signal_totals())
 
 
 def serving_cells(tallies: DataFrame) -> DataFrame:
@@ -59,7 +59,17 @@ def serving_cells(tallies: DataFrame) -> DataFrame:
     Every tally with a ``reportid`` counts as one report.
     """
     reports = F.count("reportid").alias("reportNum")
-    totals = tallies.groupBy(*CELL_IN_SQUARE).agg(reports, *_totals())
+    return with_mean_signals(tallies.groupBy(*CELL_IN_SQUARE).agg(reports, *signal_totals()))
+
+
+def signal_totals() -> list[Column]:
+    """Aggregates over tallies: the smallest ``code``, the ``lines`` and the two signal sums."""
+    sums = (F.sum(name).alias(name) for name in ("lines", "rsrp_sum", "rsrq_sum"))
+    return [F.min("code").alias("code"), *sums]
+
+
+def with_mean_signals(totals: DataFrame) -> DataFrame:
+    """Cells that have a ``reportNum`` and :func:`signal_totals` in their published form."""
     return totals.select(
         *CELL_IN_SQUARE,
         "code.*",
@@ -144,8 +154,3 @@ def carrier_gaps(serving_means: DataFrame, neighbour_means: DataFrame) -> DataFr
             "round(better.avgRSRP - serving.avgRSRP, 1) AS gain_db",
         )
     )
-
-
-def _totals() -> list[Column]:
-    sums = (F.sum(name).alias(name) for name in ("lines", "rsrp_sum", "rsrq_sum"))
-    return [F.min("code").alias("code"), *sums]

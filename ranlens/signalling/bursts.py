@@ -13,7 +13,7 @@ from ranlens.sources.dataset import EVENT_TABLES
 GAP_MS = MINUTE_MS
 LEAST_FAILURES = 5
 
-_SERIES = ("mme_info", "tac")
+SERIES = ("mme_info", "tac")
 
 
 def failure_spans(events: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def failure_spans(events: DataFrame) -> DataFrame:
     """
     names = ", ".join(f"'{name.upper()}'" for name in EVENT_TABLES)
     failures = events.where(is_attributed() & ~is_success()).selectExpr(
-        *_SERIES,
+        *SERIES,
         "event_ms AS start_ms",
         "event_ms AS end_ms",
         "1L AS failures",
@@ -35,7 +35,7 @@ def failure_spans(events: DataFrame) -> DataFrame:
 
 def join_spans(spans: DataFrame) -> DataFrame:
     """Merge spans that overlap or lie at most ``GAP_MS`` apart. The results are spans again."""
-    in_order = Window.partitionBy(*_SERIES).orderBy("start_ms")
+    in_order = Window.partitionBy(*SERIES).orderBy("start_ms")
     reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = spans.withColumn("opens", F.col("start_ms") > reached + GAP_MS)
     return _merge(opens, F.count_if("opens").over(in_order))
@@ -44,14 +44,14 @@ def join_spans(spans: DataFrame) -> DataFrame:
 def bursts(runs: DataFrame) -> DataFrame:
     """The runs long enough to report, with the number of ``procedures`` that failed in them."""
     return runs.where(F.col("failures") >= LEAST_FAILURES).selectExpr(
-        *_SERIES, "start_ms", "end_ms", "failures", "bit_count(procedure_bits) AS procedures"
+        *SERIES, "start_ms", "end_ms", "failures", "bit_count(procedure_bits) AS procedures"
     )
 
 
 def _merge(spans: DataFrame, run: Column) -> DataFrame:
     return (
         spans.withColumn("run", run)
-        .groupBy(*_SERIES, "run")
+        .groupBy(*SERIES, "run")
         .agg(
             F.min("start_ms").alias("start_ms"),
             F.max("end_ms").alias("end_ms"),

@@ -57,8 +57,8 @@ def is_late() -> Column:
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per event, however often and under whichever salts it came: the first written."""
-    # The time adds nothing to the key, but leading with it settles most comparisons of the sort.
-    key = ("event_ms", "event_name", "key_tail")
+    # The times add nothing to the key, but leading with one settles most comparisons of the sort.
+    key = ("event_ms", "event_name", "key_tail", "hour_ms")
     delivery = F.struct("written_ms", "row_key", "mme_info", "tac", "result", TRIGGER)
     return events.groupBy(*key).agg(F.min(delivery).alias("first")).select(*key, "first.*")
 

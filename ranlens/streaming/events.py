@@ -1,7 +1,7 @@
 """Streams of event rows that must remember the past without limit: repeats and failure bursts.
 
-Their memory is a table divided by event date, not executor state, so a batch reads only the days
-that its events belong to, and history costs nothing but storage.
+Their memory is a table divided by event time, not executor state. A batch opens only the folders
+that its events concern, so history costs nothing but storage.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.functions.clock import local_day
+from ranlens.operators.lookup import BROADCAST_ROWS
 from ranlens.signalling import bursts
 from ranlens.signalling.events import decode_events, first_deliveries
 from ranlens.sources.tables import PartitionedTable
@@ -19,35 +20,42 @@ from ranlens.workspace import materialize, materialize_measuring
 _EVENT = ["event_name", "key_tail"]
 
 
-def drop_redeliveries(rows: DataFrame, target: str, runner: Runner) -> Output:
+def drop_redeliveries(
+    rows: DataFrame, target: str, runner: Runner, most_writes: int = 32
+) -> Output:
     """Keep the first delivery of each event, however long after it the others arrive.
 
-    New events go to a partition of their own batch, so stored ones are not rewritten. Only an
-    earlier delivery that turns up after a later one replaces that row where it lies.
+    New events are appended to the folder of their hour; a replayed batch finds its own there. An
+    hour is rewritten only if an earlier delivery turns up after a later one, or to merge its files
+    once more than ``most_writes`` batches have added to it.
     """
 
-    def firsts(batch: DataFrame, number: int) -> DataFrame:
-        stamps = {"local_date": local_day("event_ms"), "batch": F.lit(number).cast("bigint")}
-        return first_deliveries(decode_events(batch)).withColumns(stamps)
+    def firsts(batch: DataFrame) -> DataFrame:
+        return first_deliveries(decode_events(batch))
 
-    schema = firsts(rows, 0).schema
-    kept = PartitionedTable(rows.sparkSession, target, schema, ("local_date", "batch"))
+    kept = PartitionedTable(rows.sparkSession, target, firsts(rows).schema, ("hour_ms",))
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         kept.recover()
         if kept.is_empty():
-            kept.replace_partitions(firsts(batch, number))
+            kept.append(firsts(batch))
             return
-        arrived = materialize(firsts(batch, number))
-        stored = kept.read_beside(arrived, "local_date").selectExpr(
-            *_EVENT, "struct(written_ms, row_key) AS held", "batch AS home"
+        arrived, measured = materialize_measuring(firsts(batch), size=F.count("*"))
+        hours = kept.partitions_of(arrived)
+        held = kept.read_partitions(hours).selectExpr(
+            *_EVENT, "event_ms", "struct(written_ms, row_key) AS held"
         )
-        changes = (
-            arrived.join(stored, _EVENT, "left")
-            .where("held IS NULL OR struct(written_ms, row_key) < held")
-            .withColumn("batch", F.coalesce("home", "batch"))
+        if measured["size"] <= BROADCAST_ROWS:
+            held = held.join(F.broadcast(arrived.select("event_ms")), "event_ms", "left_semi")
+        compared = arrived.join(held, [*_EVENT, "event_ms"], "left")
+        changes, found = materialize_measuring(
+            compared.where("held IS NULL OR struct(written_ms, row_key) < held"),
+            earlier=F.count("held"),
         )
-        kept.upsert(changes, _EVENT)
+        kept.append(changes.where("held IS NULL"))
+        if found["earlier"]:
+            kept.upsert(changes.where("held IS NOT NULL"), _EVENT)
+        kept.compact(hours, most_writes)
 
     return Output(runner.each_batch("events", rows, store), kept.read)
 
@@ -55,40 +63,59 @@ def drop_redeliveries(rows: DataFrame, target: str, runner: Runner) -> Output:
 def keep_bursts_current(rows: DataFrame, target: str, runner: Runner) -> Output:
     """Keep a table of failure bursts; a late failure may extend one or join two into one.
 
-    All runs of failures, also those too short to report, are kept beside the checkpoint. Each is
-    stamped with the last batch that went into it, which is how a replayed batch is recognised.
+    All runs of failures, also those too short to report, are kept beside the checkpoint. Both
+    tables are divided by the ``day`` and the ``end_day`` of a run, so the names of the folders tell
+    which of them a batch can reach, however long a run lasts. Each run is stamped with the last
+    batch that went into it, which is how a replayed batch is recognised.
     """
-    spark = rows.sparkSession
 
-    def stamped(spans: DataFrame, number: int) -> DataFrame:
-        return _dated(spans).withColumn("batch", F.lit(number).cast("bigint"))
+    def spans(batch: DataFrame) -> DataFrame:
+        return bursts.failure_spans(decode_events(batch))
 
-    shape = bursts.failure_spans(decode_events(rows))
-    runs = PartitionedTable(spark, f"{runner.checkpoint}/runs", stamped(shape, 0).schema, ("day",))
-    published = PartitionedTable(spark, target, _dated(bursts.bursts(shape)).schema, ("day",))
+    def stamped(joined: DataFrame, number: int) -> DataFrame:
+        return _dated(joined).withColumn("batch", F.lit(number).cast("bigint"))
+
+    def table(path: str, like: DataFrame) -> PartitionedTable:
+        return PartitionedTable(rows.sparkSession, path, like.schema, ("day", "end_day"))
+
+    runs = table(f"{runner.checkpoint}/runs", stamped(spans(rows), 0))
+    published = table(target, _dated(bursts.bursts(spans(rows))))
 
     def merge(batch: DataFrame, number: int) -> None:
-        fresh = bursts.failure_spans(decode_events(batch))
         if number == 0:
-            runs.replace_partitions(stamped(bursts.join_spans(fresh), number))
+            runs.replace_partitions(stamped(bursts.join_spans(spans(batch)), number))
             published.replace_partitions(_dated(bursts.bursts(runs.read())))
             return
-        fresh, extent = materialize_measuring(fresh, first=F.min("start_ms"), last=F.max("end_ms"))
-        if extent["first"] is None:
+        fresh = materialize(spans(batch))
+        if not (days := _days_within_reach(fresh)):
             return
-        within_reach = (F.col("end_ms") >= extent["first"] - bursts.GAP_MS) & (
-            F.col("start_ms") <= extent["last"] + bursts.GAP_MS
-        )
+
+        def with_fresh(stored: DataFrame) -> DataFrame:
+            series, on = fresh.select(*bursts.SERIES).distinct(), list(bursts.SERIES)
+            concerned = stored.join(series, on, "left_semi").select(fresh.columns)
+            joined = stamped(bursts.join_spans(fresh.unionByName(concerned)), number)
+            return joined.unionByName(stored.join(series, on, "left_anti"))
+
         runs.recover()
-        known = runs.read().where(within_reach)
-        if known.where(F.col("batch") == number).isEmpty():
-            joined = bursts.join_spans(fresh.unionByName(known.select(fresh.columns)))
-            runs.replace_where(within_reach, stamped(joined, number))
-        current = bursts.bursts(runs.read().where(within_reach))
-        published.replace_where(within_reach, _dated(current))
+        if runs.read_partitions(_covering(runs, days)).where(F.col("batch") == number).isEmpty():
+            runs.rewrite(_covering(runs, days), with_fresh)
+        current = _dated(bursts.bursts(runs.read_partitions(_covering(runs, days))))
+        published.replace_partitions(current, published.read_partitions(_covering(published, days)))
 
     return Output(runner.each_batch("bursts", rows, merge), published.read)
 
 
 def _dated(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("day", local_day("start_ms"))
+    return spans.withColumns({"day": local_day("start_ms"), "end_day": local_day("end_ms")})
+
+
+def _days_within_reach(spans: DataFrame) -> list[str]:
+    ends = local_day(f"start_ms - {bursts.GAP_MS}"), local_day(f"end_ms + {bursts.GAP_MS}")
+    days = spans.select(F.explode(F.array(*ends).cast("array<string>"))).distinct()
+    return [day for (day,) in days.collect()]
+
+
+def _covering(table: PartitionedTable, days: list[str]) -> set[str]:
+    """The folders of the runs that were under way on any of the days."""
+    folders = table.stored_partitions().items()
+    return {name for name, (first, last) in folders if any(first <= day <= last for day in days)}

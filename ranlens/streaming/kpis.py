@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass, field, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.functions.clock import MINUTE_MS, local_date
+from ranlens.functions.clock import HOUR_MS, MINUTE_MS
 from ranlens.signalling import kpis
-from ranlens.signalling.events import decode_events, is_attributed
+from ranlens.signalling.events import decode_events
+from ranlens.sources.filesystem import Location
+from ranlens.sources.tables import PartitionedTable, overwrite_table, read_table
 from ranlens.streaming.runner import Output, Runner
+from ranlens.workspace import materialize
 
 
 def keep_kpis_current(rows: DataFrame, target: str, runner: Runner) -> Output:
@@ -26,24 +32,117 @@ def publish_closed_hours(
 ) -> tuple[Output, Output]:
     """Append each hour's success rates once, and the events that do not count to ``rejects``.
 
-    An event counts when it was written within ``tolerance_ms`` of its time. As long as rows arrive
-    in the order of writing, no such event is more than twice that behind the latest one, which is
-    the watermark's delay. Passing an hour's end, the watermark publishes it and frees its state.
+    An event counts when it was written within ``tolerance_ms`` of its time, and an hour is closed
+    once such an event lies twice that beyond its end. The event tables are read at their own pace,
+    though, so an hour also waits for the slowest. A run without an interval publishes when it has
+    consumed all that had landed. One that keeps running publishes what every table that has ever
+    delivered is past. An event that still comes after its hour is rejected as 'hour_closed'.
+    """
+    hours = OpenHours(rows, f"{runner.checkpoint}/open", target, rejects, tolerance_ms)
+
+    def take(batch: DataFrame, number: int) -> None:
+        hours.add(batch, number)
+        if runner.interval:
+            hours.publish(more_to_come=True)
+
+    def finish() -> None:
+        hours.publish(more_to_come=bool(runner.interval))
+
+    query = runner.each_batch("hours", rows, take)
+    return Output(query, hours.published.read, finish), Output(query, hours.rejected.read)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """``written_ms`` is how far each table has come; hours before ``closed_ms`` take no more."""
+
+    batches: int = 0
+    version: int = 0
+    closed_ms: int = 0
+    event_ms: int = 0
+    written_ms: dict[str, int] = field(default_factory=dict)
+
+
+class OpenHours:
+    """The counts of the hours not yet published.
+
+    Each version is written beside the last and takes effect with the note of progress, so a step
+    that was stopped is simply done again.
     """
-    events = decode_events(rows)
-    accepted = F.expr(f"written_ms BETWEEN event_ms - {tolerance_ms} AND event_ms + {tolerance_ms}")
-    timed = (
-        events.where(accepted)
-        .withColumn("time", F.timestamp_millis("event_ms"))
-        .withWatermark("time", f"{2 * tolerance_ms} milliseconds")
-        # An event of no known node or area moves the clock on, so it is unnamed, not filtered out.
-        .withColumn("event_name", F.when(is_attributed(), F.col("event_name")))
-        .withColumn("hour", F.window("time", "1 hour"))
-    )
-    counts = kpis.count_kpis(timed, ["hour", "mme_info", "tac"])
-    rates = kpis.success_rates(counts.withColumn("hour_ms", F.unix_millis("hour.start")))
-    refused = events.where(~accepted).select(*rows.columns, "event_ms")
-    return (
-        runner.append("hours", rates.withColumn("day", local_date("hour_ms")), target, ["day"]),
-        runner.append("rejects", refused, rejects, ["event_name"]),
-    )
+
+    def __init__(self, rows: DataFrame, folder: str, target: str, rejects: str, tolerance_ms: int):
+        self._spark, self._folder, self._tolerance_ms = rows.sparkSession, folder, tolerance_ms
+        self._note = Location(self._spark, f"{folder}/progress.json")
+        judged = self._judged(rows, _Progress())
+        counts = kpis.hourly_counts(judged)
+        self._schema = counts.schema
+        rates = kpis.success_rates(counts).schema
+        refusals = judged.select(*rows.columns, "event_ms", "reason", "batch").schema
+        self.published = PartitionedTable(self._spark, target, rates, ("hour_ms",))
+        self.rejected = PartitionedTable(self._spark, rejects, refusals, ("batch",))
+
+    def counts(self) -> DataFrame:
+        """The current version."""
+        return read_table(self._spark, self._path(self._progress().version), self._schema)
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Count or reject the events of a batch, unless that has been done."""
+        progress = self._progress()
+        if number < progress.batches:
+            return
+        events = materialize(self._judged(batch, progress))
+        self.rejected.replace_partitions(events.where("reason IS NOT NULL"))
+        accepted = events.where("reason IS NULL")
+        latest = accepted.groupBy("event_name").max("written_ms", "event_ms").collect()
+        reached = {name: max(ms, progress.written_ms.get(name, ms)) for name, ms, _ in latest}
+        totals = (
+            self.counts()
+            .unionByName(kpis.hourly_counts(accepted))
+            .groupBy(*kpis.HOURLY_GROUP, "eventName", "application")
+            .agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
+        )
+        advanced = replace(
+            progress,
+            batches=number + 1,
+            event_ms=max([progress.event_ms, *(ms for _, _, ms in latest)]),
+            written_ms=progress.written_ms | reached,
+        )
+        self._store(totals, advanced)
+
+    def publish(self, more_to_come: bool) -> None:
+        """Close the hours that are due, move their rows to the target and forget them."""
+        progress = self._progress()
+        limits = [progress.event_ms - 2 * self._tolerance_ms]
+        if more_to_come:
+            limits += [ms - self._tolerance_ms for ms in progress.written_ms.values()]
+        closed_ms = max(progress.closed_ms, min(limits) // HOUR_MS * HOUR_MS)
+        progress = replace(progress, closed_ms=closed_ms)
+        # Noted first, so that no stop can reopen an hour that a reader may have seen.
+        self._save(progress)
+        counts, is_closed = self.counts(), F.col("hour_ms") < closed_ms
+        if not counts.where(is_closed).isEmpty():
+            self.published.replace_partitions(kpis.success_rates(counts.where(is_closed)))
+            self._store(counts.where(~is_closed), progress)
+
+    def _judged(self, rows: DataFrame, progress: _Progress) -> DataFrame:
+        earliest, last = (f"event_ms {sign} {self._tolerance_ms}" for sign in "-+")
+        return decode_events(rows).selectExpr(
+            *rows.columns,
+            *("event_ms", "hour_ms", "tac"),
+            f"""CASE WHEN NOT written_ms BETWEEN {earliest} AND {last} THEN 'out_of_time'
+                     WHEN hour_ms < {progress.closed_ms} THEN 'hour_closed' END AS reason""",
+            f"{progress.batches}L AS batch",
+        )
+
+    def _store(self, counts: DataFrame, progress: _Progress) -> None:
+        overwrite_table(counts, self._path(progress.version + 1))
+        self._save(replace(progress, version=progress.version + 1))
+
+    def _progress(self) -> _Progress:
+        return _Progress(**json.loads(self._note.read_text(otherwise="{}")))
+
+    def _save(self, progress: _Progress) -> None:
+        self._note.write_text(json.dumps(asdict(progress)))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/counts-{version % 2}"

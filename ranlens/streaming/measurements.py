@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.operators.repeats import first_sightings
 from ranlens.radio import measurements, neighbours, serving
 from ranlens.radio.grid import Grid
-from ranlens.sources.tables import PartitionedTable
+from ranlens.sources.layers import LayeredTable
 from ranlens.streaming.runner import Output, Runner
-from ranlens.workspace import materialize
 
 
 def ingest_lines(
@@ -24,51 +22,62 @@ def ingest_lines(
     )
 
 
-def keep_serving_cells_current(
-    lines: DataFrame, grid: Grid, target: str, runner: Runner, squares_per_stripe: int = 65_536
-) -> Output:
-    """Upsert the serving-cell table, which is divided into stripes of the map.
+def keep_serving_cells_current(lines: DataFrame, grid: Grid, target: str, runner: Runner) -> Output:
+    """Keep the serving-cell table as a layered table, to which a batch adds the cells it changed.
 
-    Every line adds its signal to its cell but counts as no report; the first line seen of each
-    report also adds a tally that counts as one and weighs nothing. The state holds a key per report
-    instead of a set per cell, so the reports of a busy cell spread over all tasks.
+    Each line is parsed once and goes to two groups of one aggregate: its cell, whose signal it
+    adds to, and its report, of which only the batches that saw it are noted. A key per report
+    instead of a set per cell spreads a busy cell's state over all tasks.
     """
     tallies = serving.line_tallies(measurements.placed_lines(lines, grid))
-    signals = tallies.withColumn("reportid", F.lit(None).cast("string"))
-    sightings = first_sightings(tallies.select(*serving.CELL_IN_SQUARE, "reportid"))
-    cells = serving.serving_cells(signals.unionByName(sightings, allowMissingColumns=True))
-    striped = cells.selectExpr(*serving.TABLE_COLUMNS, f"id DIV {squares_per_stripe} AS stripe")
-    return runner.upsert("cells", striped, target, ["stripe"], ["id", "ecgi"])
+    # In a stream this is the time of the batch, which a replay repeats.
+    stamped = tallies.withColumn("batch_time", F.current_timestamp())
+    changed = (
+        stamped.withColumn("reportid", F.explode(F.array("reportid", F.lit(None))))
+        .groupBy(*serving.CELL_IN_SQUARE, "reportid")
+        .agg(
+            F.struct(*serving.signal_totals()).alias("totals"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        """A cell's totals only grow, so the latest are those of most lines."""
+        return rows.groupBy(*serving.CELL_IN_SQUARE).agg(
+            F.sum("reportNum").alias("reportNum"),
+            F.max_by("totals", "totals.lines").alias("totals"),
+        )
+
+    def layer(groups: DataFrame) -> DataFrame:
+        return merge(groups.selectExpr("*", "bigint(is_new AND reportid IS NOT NULL) AS reportNum"))
+
+    def add(groups: DataFrame, number: int) -> None:
+        if not table.add(layer(groups), number):
+            # A replayed batch is in the table already, but its state must still be computed.
+            groups.write.format("noop").mode("append").save()
+
+    def read() -> DataFrame:
+        cells = serving.with_mean_signals(table.read().select("*", "totals.*"))
+        return cells.select(*serving.TABLE_COLUMNS)
+
+    table = LayeredTable(lines.sparkSession, target, layer(changed).schema, merge)
+    return Output(runner.each_batch("cells", changed, add), read)
 
 
 def watch_unknown_neighbours(
-    lines: DataFrame, grid: Grid, sites: DataFrame, target: str, runner: Runner, buckets: int = 8
+    lines: DataFrame, grid: Grid, sites: DataFrame, target: str, runner: Runner
 ) -> Output:
-    """Upsert the neighbours that no listed site nearby explains, in ``buckets`` by serving cell.
+    """Keep the neighbours that no listed site nearby explains as a layered table.
 
-    The target is the only state: a batch's findings are added to the stored ones. Each row names
-    the last batch that went into it, so a replayed batch is not added twice.
+    There is no other state, and a batch adds its findings without reading the stored ones.
     """
-    key = ["ecgi", "earfcn", "pci"]
 
-    def findings_of(batch: DataFrame) -> DataFrame:
+    def findings(batch: DataFrame) -> DataFrame:
         return neighbours.unexplained_neighbours(measurements.placed_lines(batch, grid), sites)
 
-    def stamped(findings: DataFrame, number: int) -> DataFrame:
-        bucket = f"pmod(xxhash64(ecgi), {buckets}) AS bucket"
-        return findings.selectExpr("*", f"{number}L AS batch", bucket)
-
-    schema = stamped(findings_of(lines), 0).schema
-    table = PartitionedTable(lines.sparkSession, target, schema, ("bucket",))
-
     def add(batch: DataFrame, number: int) -> None:
-        table.recover()
-        totals = findings_of(batch)
-        if not table.is_empty():
-            stored = table.read()
-            fresh = materialize(totals.join(stored.where(f"batch = {number}"), key, "left_anti"))
-            earlier = stored.join(fresh, key, "left_semi").select(fresh.columns)
-            totals = neighbours.merge_unexplained(fresh.unionByName(earlier))
-        table.upsert(stamped(totals, number), key)
+        table.add(findings(batch), number)
 
+    schema = findings(lines).schema
+    table = LayeredTable(lines.sparkSession, target, schema, neighbours.merge_unexplained)
     return Output(runner.each_batch("findings", lines, add), table.read)

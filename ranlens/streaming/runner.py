@@ -23,10 +23,11 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Output:
-    """A running query and a way to read the table that it keeps."""
+    """A running query, a way to read the table that it keeps, and what to do once it has ended."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] = lambda: None
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,8 @@ def await_outputs(*outputs: Output) -> list[DataFrame]:
     finally:
         for output in outputs:
             output.query.stop()
+    for output in outputs:
+        output.finish()
     return [output.read() for output in outputs]
 
 

@@ -2,15 +2,17 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pytest
 
 from ranlens.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from ranlens.plans import all_plans, streams
 from ranlens.sources.dataset import EVENT_TABLES, StreamedDataset
-from ranlens.streaming.kpis import publish_closed_hours
-from ranlens.streaming.runner import Runner
-from tests.builders import NINE_O_CLOCK, event
+from ranlens.streaming.events import drop_redeliveries
+from ranlens.streaming.kpis import OpenHours, publish_closed_hours
+from ranlens.streaming.runner import Runner, await_outputs
+from tests.builders import NINE_O_CLOCK, event, grid, line
 from tests.support import Sql, assert_same_rows, land, write_tables
 
 STREAMS = {name: plan for name, plan in all_plans().items() if plan.__module__ == streams.__name__}
@@ -105,9 +107,10 @@ def test_a_late_failure_joins_two_bursts_across_midnight(spark, tmp_path):
     assert_same_rows(bursts, [(times[0], times[0], 5, 1), (times[1], times[2], 11, 2)])
 
 
-def test_a_running_stream_publishes_an_hour_once_and_then_forgets_it(spark, tmp_path):
+def test_a_running_stream_waits_for_all_tables_publishes_once_and_forgets(spark, tmp_path):
     closing_time = NINE_O_CLOCK + HOUR_MS + 20 * MINUTE_MS
-    data = write_tables(tmp_path, {"l_attach": [event(), event(closing_time - 1)]})
+    slow = [event(mme_info=None)]
+    data = write_tables(tmp_path, {"l_attach": [event(), event(closing_time - 1)], "l_tau": slow})
     runner = Runner(f"{data}/checkpoint", interval="100 milliseconds")
     rows = StreamedDataset(spark, data).event_rows()
     hours, rejects = publish_closed_hours(rows, f"{data}/hours", f"{data}/rejects", runner)
@@ -117,14 +120,85 @@ def test_a_running_stream_publishes_an_hour_once_and_then_forgets_it(spark, tmp_
 
         land(tmp_path, "l_attach", [event(closing_time)])
         hours.query.processAllAvailable()
+        assert hours.read().isEmpty()
+
+        land(tmp_path, "l_tau", [event(closing_time, mme_info=None)])
+        hours.query.processAllAvailable()
 
         assert_same_rows(hours.read().select("hour_ms", "attempts"), [(NINE_O_CLOCK, 1)])
-        assert hours.query.lastProgress.stateOperators[0].numRowsTotal == 1
+        state = OpenHours(rows, f"{runner.checkpoint}/open", "unused", "unused", 0)
+        assert_same_rows(state.counts().select("hour_ms"), [(NINE_O_CLOCK + HOUR_MS,)])
+
+        land(tmp_path, "l_tau", [event()])
+        hours.query.processAllAvailable()
+
+        assert hours.read().count() == 1
+        assert_same_rows(rejects.read().select("event_name", "reason"), [("L_TAU", "hour_closed")])
     finally:
         hours.query.stop()
         rejects.query.stop()
 
 
+def test_tables_split_into_unequal_numbers_of_files_close_the_same_hours(
+    spark, messy_rows, sql, tmp_path
+):
+    for files, table in zip((1, 3, 1, 2), EVENT_TABLES):
+        rows = sorted(messy_rows[table], key=lambda row: row["written_ms"])
+        for part in batched(rows, -(-len(rows) // files)):
+            land(tmp_path, table, part)
+
+    hours = streams.kpi_closed_hours_stream(spark, str(tmp_path), files_per_batch=1)
+
+    assert_same_rows(hours, sql.defined("kpi_closed_hours_stream"))
+
+
+def run_a_small_second_batch(spark, name, folder):
+    """The result after a batch during which every stored data file was made unreadable."""
+    earlier = [NINE_O_CLOCK - days * DAY_MS for days in (2, 3)]
+    tables = {
+        "l_attach": [event(time, n, result="ABORT") for time in earlier for n in range(5)],
+        "mro_lines": [line(), line(ecgi="1-2")],
+        "grid_info": grid(4, 3),
+    }
+    data, target = write_tables(folder / "data", tables), folder / "target"
+    STREAMS[name](spark, data, str(target))
+    stored = {file: file.read_bytes() for file in target.rglob("part-*.parquet")}
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+
+    land(folder / "data", "l_tau", [event(serial=serial, result="ABORT") for serial in range(5)])
+    land(folder / "data", "mro_lines", [line(LteScRSRP=-80), line(reportid=2)])
+    result = STREAMS[name](spark, data, str(target))
+
+    assert stored and not any(any(file.read_bytes()) for file in stored)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    return result.toArrow(), Sql(data).defined(name)
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_what_it_does_not_concern(spark, tmp_path):
+    def run(subject):
+        return run_a_small_second_batch(spark, f"{subject}_stream", tmp_path / subject)
+
+    with ThreadPoolExecutor() as pool:
+        outcomes = pool.map(run, ("scell", "unknown_neighbour", "failure_burst", "event_dedup"))
+
+    for result, expected in outcomes:
+        assert_same_rows(result, expected)
+
+
+def test_an_hour_that_many_batches_have_added_to_is_compacted(spark, tmp_path):
+    data = write_tables(tmp_path, {"l_attach": [event()]})
+    for serial in (1, 2):
+        land(tmp_path, "l_attach", [event(serial=serial), event(salt=1 + serial)])
+    rows = StreamedDataset(spark, data, files_per_batch=1).event_rows()
+
+    output = drop_redeliveries(rows, f"{data}/kept", Runner(f"{data}/checkpoint"), most_writes=2)
+
+    assert await_outputs(output)[0].count() == 3
+    assert len(list(tmp_path.glob("kept/hour_ms=*/*.parquet"))) == 1
+
+
 def test_a_stream_that_keeps_running_needs_a_target(spark, messy_folder):
     with pytest.raises(ValueError, match="target"):
         streams.kpi_stream(spark, messy_folder, interval="1 minute")
