@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
@@ -27,17 +29,18 @@ def cell_overshoot(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_azimuths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction in which each cell really serves, to find turned antennas and crossed feeds."""
     network = Network(spark, data_dir)
-    return cells.azimuths(network.reports, network.current_sites)
+    antennas = network.dataset.table("cell_antennas")
+    return cells.azimuths(network.reports, network.current_sites, antennas)
 
 
 def cell_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers and codes that each cell has used, and from when to when."""
-    return history.code_history(Network(spark, data_dir).usable)
+    return history.code_history(Network(spark, data_dir).dated)
 
 
-def cell_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a normally busy cell carried next to nothing: outages without an alarm."""
-    return history.silences(Network(spark, data_dir).usable)
+def cell_silences(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """The days on which a cell carried far less than it used to: outages without an alarm."""
+    return history.silences(Network(spark, data_dir).dated, through)
 
 
 def cell_coverage_islands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import great_circle_m
@@ -17,31 +17,36 @@ from ranlens.radio.grid import AXES, Grid
 def line_yield(lines: DataFrame, grid: Grid) -> DataFrame:
     """What became of each station's lines of each day, and how many had been sent before.
 
-    Repeats are found by SHA-256 digest, so 32 bytes are shuffled however long a line is.
+    The lines are read once. Repeats are found by SHA-256 digest, so 32 bytes are shuffled however
+    long a line is, and counted per day before a window sees them.
     """
     lines = lines.withColumn("folder_day", measurements.folder_day())
     located = grid.locate(measurements.parse_lines(lines), *measurements.POSITION)
-    verdict, on_grid = F.col("verdict"), F.col("id").isNotNull()
-    fates = (
-        located.withColumn("verdict", measurements.verdict())
+    verdict, on_grid = F.col("verdict"), F.col("on_grid")
+    fates = {
+        "line_count": F.lit(True),
+        "malformed": verdict.isin(*measurements.MALFORMED),
+        "missing": verdict == "missing",
+        "off_grid": (verdict == "usable") & ~on_grid,
+        "placed": (verdict == "usable") & on_grid,
+    }
+    first_day = F.min("folder_day").over(Window.partitionBy("digest", "enb_id"))
+    return (
+        located.groupBy(
+            F.unhex(F.sha2("line", 256)).alias("digest"),
+            "enb_id",
+            "folder_day",
+            measurements.verdict().alias("verdict"),
+            F.col("id").isNotNull().alias("on_grid"),
+        )
+        .count()
+        .withColumn("is_first", F.col("folder_day") == first_day)
         .groupBy("enb_id", "folder_day")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(verdict.isin(*measurements.MALFORMED)).alias("malformed"),
-            F.count_if(verdict == "missing").alias("missing"),
-            F.count_if((verdict == "usable") & ~on_grid).alias("off_grid"),
-            F.count_if((verdict == "usable") & on_grid).alias("placed"),
+            *(F.sum(F.when(met, F.col("count")).otherwise(0)).alias(n) for n, met in fates.items()),
+            (F.sum("count") - F.count_if("is_first")).alias("repeats"),
         )
     )
-    firsts = (
-        lines.groupBy(F.unhex(F.sha2("line", 256)), "enb_id")
-        .agg(F.min("folder_day").alias("folder_day"))
-        .groupBy("enb_id", "folder_day")
-        .agg(F.count("*").alias("firsts"))
-    )
-    return fates.join(firsts, ["enb_id", "folder_day"], "left").selectExpr(
-        "* EXCEPT (firsts)", "line_count - coalesce(firsts, 0) AS repeats"
-    )
 
 
 def grid_findings(grid: Grid) -> DataFrame:

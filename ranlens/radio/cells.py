@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import great_circle_m, squared_length
-from ranlens.functions.text import is_named
+from ranlens.functions.text import is_named, short_ecgi
 from ranlens.operators.lookup import join_lookup
 from ranlens.operators.ordering import sliced_running_totals, value_at
 from ranlens.radio.measurements import POSITION
@@ -20,6 +20,9 @@ BANDS = tuple(range(-140, -40, 5))
 # Below this focus a cell serves all around.
 _LEAST_FOCUS = 0.1
 
+# Beyond this many degrees off its plan, a cell points into the sector of another.
+_MOST_DEVIATION = 60
+
 
 def strength_histogram(reports: DataFrame) -> DataFrame:
     """Each named cell's reports in every band, empty ones included, with the cumulative share."""
@@ -62,27 +65,38 @@ def overshoot(reports: DataFrame, cells: DataFrame, far: int = 10) -> DataFrame:
     )
 
 
-def azimuths(reports: DataFrame, cells: DataFrame, least_reports: int = 20) -> DataFrame:
-    """The direction in which each cell serves, which the inventory does not record.
+def azimuths(
+    reports: DataFrame, cells: DataFrame, antennas: DataFrame, least_bearings: int = 20
+) -> DataFrame:
+    """The direction in which each listed cell with reports serves, beside the planned one.
 
     ``azimuth`` is the circular mean of the bearings from the site's square to its reports'
-    squares, in degrees clockwise from grid north. ``focus`` is 1 if they all lie one way and near
-    0 if they lie all around, and then there is no azimuth. Reports from the site's own square
-    have no bearing and do not count.
+    squares, in degrees clockwise from grid north; reports from the site's own square have none.
+    ``focus`` is 1 if they all lie one way and near 0 if they lie all around. Then, or with fewer
+    than ``least_bearings``, the azimuth is null. A cell is ``turned`` if the ``deviation`` from its
+    latest entry in the antenna plan is known and large.
     """
-    east, north = (f"sum(n * {step} / hypot(dx, dy)) / sum(n)" for step in ("dx", "dy"))
+    bearings = "sum(if(dx = 0 AND dy = 0, NULL, n))"
+    east, north = (f"sum(try_divide(n * {d}, hypot(dx, dy))) / {bearings}" for d in ("dx", "dy"))
     bearing = "pmod(round(degrees(atan2(east, north)), 1), 360)"
+    is_clear = f"bearings >= {least_bearings} AND hypot(east, north) >= {_LEAST_FOCUS}"
+    planned = antennas.groupBy(short_ecgi("ecgi").alias("ecgi")).agg(
+        F.expr("pmod(max_by(azimuth, antenna_id), 360) AS planned_azimuth")
+    )
+    sums = {"reports": "sum(n)", "bearings": bearings, "east": east, "north": north}
     return (
         _served_offsets(reports, cells)
-        .where("dx != 0 OR dy != 0")
         .groupBy("ecgi")
-        .agg(F.sum("n").alias("reports"), F.expr(f"{east} AS east"), F.expr(f"{north} AS north"))
-        .where(F.col("reports") >= least_reports)
+        .agg(*(F.expr(value).alias(name) for name, value in sums.items()))
+        .join(planned, "ecgi", "left")
         .selectExpr(
             "ecgi",
             "reports",
-            f"if(hypot(east, north) >= {_LEAST_FOCUS}, {bearing}, NULL) AS azimuth",
+            f"if({is_clear}, {bearing}, NULL) AS azimuth",
             "hypot(east, north) AS focus",
+            "planned_azimuth",
+            "round(180 - abs(abs(azimuth - planned_azimuth) - 180), 1) AS deviation",
+            f"coalesce(deviation > {_MOST_DEVIATION}, false) AS turned",
         )
     )
 

@@ -5,25 +5,50 @@ Lines are counted per cell and day first, so a window holds one row per day of a
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.text import is_named, short_integer
 from ranlens.operators.evaluation import with_columns_once
 from ranlens.radio.measurements import folder_day
-from ranlens.workspace import materialize
+from ranlens.workspace import materialize_measuring
 
-# Late files keep trickling in after a cell has gone quiet, so below this share a day is silent.
+# Stray lines keep trickling in after a cell has gone quiet, so below this share a day is silent.
 _QUIET_SHARE = 0.2
 
+# The active days that make up a cell's usual level.
+_RECENT_DAYS = 7
+
+# A cell's active days, latest first, each with the usual level that held after it.
+_ACTIVE_DAYS = f"""
+    aggregate(
+        days,
+        CAST(array() AS array<struct<day date, n bigint, usual_lines bigint>>),
+        (active, next) -> if(
+            next.n < {_QUIET_SHARE} * get(active, 0).usual_lines,
+            active,
+            array_prepend(active, struct(
+                next.day AS day,
+                next.n AS n,
+                sort_array(slice(array_prepend(active.n, next.n), 1, {_RECENT_DAYS}))[
+                    least(size(active), {_RECENT_DAYS - 1}) DIV 2
+                ] AS usual_lines
+            ))
+        )
+    )
+"""
+
 
-def code_history(usable: DataFrame) -> DataFrame:
+def code_history(lines: DataFrame) -> DataFrame:
     """Each cell's successive carriers and codes, numbered by ``version``, with their days.
 
-    A day goes to the pair on most of its lines, ties to the smallest. A changed code misleads the
-    neighbour table until the inventory follows, so ``first_day`` tells since when to distrust it.
+    Every line that names a cell, a carrier and a code counts, whatever else it lacks. A day goes
+    to the pair on most of its lines, ties to the smallest. A changed code misleads the neighbour
+    table until the inventory follows, so ``first_day`` tells since when to distrust it.
     """
-    counted = usable.groupBy("ecgi", folder_day().alias("day"), "LteScEarfcn", "LteScPci").count()
+    counted = lines.groupBy("ecgi", folder_day().alias("day"), "LteScEarfcn", "LteScPci").count()
     coded = with_columns_once(
         counted, earfcn=short_integer("LteScEarfcn"), pci=short_integer("LteScPci")
     )
@@ -45,30 +70,37 @@ def code_history(usable: DataFrame) -> DataFrame:
     )
 
 
-def silences(usable: DataFrame, least_lines: int = 60) -> DataFrame:
-    """The runs of days on which a normally busy cell delivered next to nothing.
+def silences(lines: DataFrame, through: date | None = None) -> DataFrame:
+    """The runs of days on which a cell delivered next to nothing, by its own standard.
 
-    A cell's ``usual_lines`` are the median over its days with any, and at least ``least_lines``;
-    thinner cells fall quiet by chance. A silence is ``ongoing`` if it lasts to the end of the
-    data, the last day on which at least half as many cells were active as on the fullest.
+    Every dated line that names the cell counts, on the day of its report or else of its folder.
+    ``usual_lines`` is the lower median of the cell's latest active days before the silence, so no
+    silence lowers it, however long; the greater it is, the less likely is mere chance. A silence
+    is ``ongoing`` if it lasts ``through`` the last complete day, by default the last reported on.
     """
-    cell = Window.partitionBy("ecgi")
-    counted = usable.groupBy("ecgi", folder_day().alias("folder_day")).count()
-    active = materialize(
-        with_columns_once(counted, day=F.try_to_date("folder_day", "yyyyMMdd"))
-        .where(is_named("ecgi") & F.col("day").isNotNull())
-        .withColumn("usual_lines", F.median("count").over(cell))
-        .where(f"usual_lines >= {least_lines} AND count / usual_lines >= {_QUIET_SHARE}")
+    counted = lines.groupBy("ecgi", "reported", folder_day().alias("landed")).count()
+    dated = with_columns_once(
+        counted.where(is_named("ecgi")),
+        reported=F.try_to_date("reported"),
+        landed=F.try_to_date("landed", "yyyyMMdd"),
     )
-    days = active.groupBy("day").count().collect()
-    fullest = max((cells for _, cells in days), default=0)
-    last_day = max((day for day, cells in days if 2 * cells >= fullest), default=None)
-    back_on = F.lead("day").over(cell.orderBy("day"))
+    dated, last = materialize_measuring(
+        dated.withColumn("day", F.least("reported", "landed")).where("day IS NOT NULL"),
+        day=F.expr("string(coalesce(max(nvl2(reported, day, NULL)), max(day)))"),
+    )
+    last_day = F.lit(through or last["day"]).cast("date")
+    back_on = F.lead("day").over(Window.partitionBy("ecgi").orderBy("day"))
     return (
-        active.select(
+        (dated.where(F.col("day") <= last_day) if through else dated)
+        .groupBy("ecgi", F.least("day", last_day).alias("day"))
+        .agg(F.sum("count").alias("n"))
+        .groupBy("ecgi")
+        .agg(F.expr("sort_array(collect_list(struct(day, n))) AS days"))
+        .selectExpr("ecgi", f"inline({_ACTIVE_DAYS})")
+        .select(
             "ecgi",
             F.date_add("day", 1).alias("first_day"),
-            F.coalesce(F.date_sub(back_on, 1), F.lit(last_day)).alias("last_day"),
+            F.coalesce(F.date_sub(back_on, 1), last_day).alias("last_day"),
             "usual_lines",
             back_on.isNull().alias("ongoing"),
         )

@@ -6,7 +6,7 @@ import random
 from datetime import datetime
 
 from ranlens.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, hour_labels
-from ranlens.radio.measurements import FIELD_COUNT, FIELDS
+from ranlens.radio.measurements import FIELD_COUNT, FIELDS, REPORT_TIME_FIELD
 from ranlens.signalling.events import VALUES
 from ranlens.sources.dataset import EVENT_TABLES
 
@@ -36,9 +36,10 @@ _ODD_CODES = ("NIL", "", "007", "7", " 7", "7 ", "0000000007", "99999999999",
 _ODD_NAMES = ("", " ", "NIL", 'a,"b"\n', "x\r\ny", "\\N", "备用", "～", "\U0001f4e1", "a=b")
 
 
-def line(folder: str = "2018110500", enb_id: int = 1, **values) -> dict:
+def line(folder: str = "2018110500", enb_id: int = 1, time: str = "NIL", **values) -> dict:
     """A row of measurement lines; fields that are not given get ordinary values."""
     fields = ["NIL"] * FIELD_COUNT
+    fields[REPORT_TIME_FIELD] = time
     for name, value in {**_LINE, **values}.items():
         fields[FIELDS[name]] = str(value)
     return {"enb_id": enb_id, "folder": folder, "line": "|".join(fields)}
@@ -90,6 +91,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "site_lte": _sites(rng, cells),
         "mro_lines": _lines(rng, cells),
         "event_puts": _puts(rng, events),
+        "cell_antennas": _antennas(rng, cells),
+        "event_cells": _trace(rng, events, cells),
         **events,
     }
 
@@ -188,6 +191,8 @@ def _lines(rng: random.Random, cells: list[dict]) -> list[dict]:
         rows.append({**row, "folder": folder, "line": _now_and_then(rng, 0.3, text, mangled)})
     for folder in ("2018110200", "2018110400", "2018113100", "201811"):
         rows += [line(folder, ecgi="falls-silent", reportid=number) for number in range(60)]
+    for time in ("2018-11-06 23:59:59", "2018-11-03", "2018-02-30 00:00", "2099-01-01", "18-1-1"):
+        rows.append(line("2018110600", ecgi="dated", time=time))
     return rows
 
 
@@ -243,3 +248,27 @@ def _puts(rng: random.Random, events: dict[str, list[dict]]) -> list[dict]:
             }
             rows.append(put)
     return rows
+
+
+def _antennas(rng: random.Random, cells: list[dict]) -> list[dict]:
+    return [
+        {
+            "antenna_id": number * 3,
+            "ecgi": _now_and_then(rng, 0.2, f"001-01-{cell['ecgi']}", [None, cell["ecgi"], "7"]),
+            "azimuth": _now_and_then(rng, 0.2, rng.randrange(360), [None, 0, -30, 360, 725]),
+        }
+        for number, cell in enumerate(cells[:85] + rng.sample(cells, 20))
+    ]
+
+
+def _trace(rng: random.Random, events: dict[str, list[dict]], cells: list[dict]) -> list[dict]:
+    traced = [
+        {
+            "event_name": _now_and_then(rng, 0.02, table.upper(), [table]),
+            "row_key": _now_and_then(rng, 0.02, row["row_key"], ["unknown"]),
+            "ecgi": _now_and_then(rng, 0.4, rng.choice(cells)["ecgi"], ["0-0", "0-0 ", None]),
+        }
+        for table, rows in events.items()
+        for row in rng.choices(rows, k=len(rows))
+    ]
+    return [{"trace_id": number, **row} for number, row in enumerate(traced)]
