@@ -67,13 +67,29 @@ def disjoint_pieces(intervals: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, value: str, pieces: DataFrame, axis: int, bucket_width: float, result: str
+    rows: DataFrame,
+    value: str,
+    pieces: DataFrame,
+    axis: int,
+    bucket_width: float,
+    result: str,
+    shares: int = 1,
 ) -> DataFrame:
-    """Add ``result``: the ``idx`` of the winning interval that holds ``value``, or null."""
+    """Add ``result``: the ``idx`` of the winning interval that holds ``value``, or null.
+
+    Pieces too many to broadcast should be given several ``shares``. The rows of a crowded bucket
+    are then dealt among as many copies of it, and rows without a value are scattered altogether.
+    """
     bucket = bucket_sql(value, f"{bucket_width!r}D")
     holds = f"axis = {axis} AND bucket = {bucket} AND edge <= {value} AND {value} < next_edge"
+    if shares > 1:
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        rows = rows.withColumn("row_share", F.nvl2(F.expr(value), F.pmod(draw, shares), draw))
+        pieces = pieces.selectExpr("*", f"explode(sequence(0L, {shares - 1}L)) AS piece_share")
+        holds += " AND row_share = piece_share"
     winner = F.expr(f"if({value} = edge, on_edge, past_edge)")
-    return rows.join(pieces, F.expr(holds), "left").withColumn(result, winner).drop(*PIECE)
+    found = rows.join(pieces, F.expr(holds), "left").withColumn(result, winner)
+    return found.drop(*PIECE, "row_share", "piece_share")
 
 
 def look_up_sql(value: str, pieces_view: str, axis: int, bucket_width: float) -> str:

@@ -1,4 +1,4 @@
-"""Listing the pairs within groups, for results that consist of exactly those pairs."""
+"""Joins that multiply rows, dealt out so that no large group is left to one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.workspace import materialize
+from ranlens.operators.lookup import join_lookup
+from ranlens.workspace import materialize, materialize_measuring
 
 ROWS_PER_SHARE = 256
 
@@ -30,3 +31,28 @@ def pairs_within(
     firsts = shared.selectExpr(*keys, f"pmod(xxhash64(row.{name}), shares) AS share", "row AS a")
     seconds = shared.selectExpr(*keys, "explode(sequence(0, shares - 1)) AS share", "row AS b")
     return firsts.join(seconds, [*keys, "share"]).where(f"a.{name} < b.{name}").drop("share")
+
+
+def join_in_shares(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    rows_per_share: int = ROWS_PER_SHARE,
+) -> DataFrame:
+    """The inner join on ``keys`` of two tables that may both have many rows of a key.
+
+    A large group of ``rows`` is dealt by ``name`` into shares, each of which meets a copy of its
+    ``others`` under a join key of its own. The rows are read more than once and should be stored.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("shares"))
+    large, measured = materialize_measuring(sizes.where("shares > 1"), size=F.count("*"))
+    if not measured["size"]:
+        return rows.join(others, list(keys))
+    dealt = join_lookup(rows, large, keys, stored=True).selectExpr(
+        "* EXCEPT (shares)", f"coalesce(pmod(xxhash64({name}), shares), 0) AS share"
+    )
+    copies = join_lookup(others, large, keys).selectExpr(
+        "* EXCEPT (shares)", "explode(sequence(0, coalesce(shares, 1) - 1)) AS share"
+    )
+    return dealt.join(copies, [*keys, "share"]).drop("share")

@@ -14,15 +14,21 @@ from ranlens.functions.text import number
 from ranlens.operators import intervals
 from ranlens.operators.evaluation import with_columns_once
 from ranlens.operators.ordering import running_totals, sliced_running_totals
-from ranlens.workspace import materialize
+from ranlens.workspace import materialize_measuring
 
 AXES = ("longitude", "latitude")
 SQUARE = ("id", "xIndex", "yIndex")
 
 # Up to this many intervals (a grid of 100 m squares, 1,000 km a side) the axes are numbered by one
-# task and broadcast. Beyond it they are numbered in slices and joined through a shuffle.
+# task. Beyond it they are numbered in slices.
 SMALL_AXES = 20_000
 
+# Up to this many lookup pieces, about 100 MB, are broadcast: the whole globe in 100 m squares.
+BROADCAST_PIECES = 2_000_000
+
+# More are joined through a shuffle, in which the rows of one place spread over this many keys.
+_SHARES = 64
+
 # Which of two adjoining intervals owns their shared edge: the one with the lower rank.
 EDGE_RULES = {"deepest": "-depth", "low": "idx", "high": "-idx"}
 
@@ -58,9 +64,11 @@ class Grid:
         keep_margin: bool = False,
         edge_rule: str = "deepest",
         small_axes: int = SMALL_AXES,
+        broadcast_pieces: int = BROADCAST_PIECES,
     ):
         self.definition = definition
         self.first_index = 0 if keep_margin else 1
+        self._shares = 1
 
         # One interval more than the bound is enough to learn that the axes are not small.
         spans = _distinct_intervals(definition)
@@ -71,8 +79,12 @@ class Grid:
             pieces = F.broadcast(definition.sparkSession.createDataFrame(pieces))
         else:
             self._axes = _numbered_axes(spans, sliced_running_totals)
-            pieces = materialize(_pieces(self._axes, edge_rule))
+            pieces, found = materialize_measuring(_pieces(self._axes, edge_rule), size=F.count("*"))
             shapes = pieces.select(_SHAPE).distinct().collect()
+            if found["size"] <= broadcast_pieces:
+                pieces = F.broadcast(pieces)
+            else:
+                self._shares = _SHARES
 
         self.pieces = pieces.select(*intervals.PIECE)
         self.width, self.height = _per_axis(shapes, "size", otherwise=0)
@@ -100,21 +112,20 @@ class Grid:
 
     def squares(self) -> DataFrame:
         """Every square that can hold a position, whether or not the definition lists it."""
+        every_id = self.definition.sparkSession.range(1, self.width * self.height + 1)
+        return self.with_indexes(every_id).where(self._is_inside())
+
+    def with_indexes(self, squares: DataFrame) -> DataFrame:
+        """Add the ``xIndex`` and ``yIndex`` that an ``id`` stands for."""
         width = max(self.width, 1)
-        return (
-            self.definition.sparkSession.range(1, self.width * self.height + 1)
-            .selectExpr(
-                "id",
-                f"CAST((id - 1) % {width} AS INT) AS xIndex",
-                f"CAST((id - 1) DIV {width} AS INT) AS yIndex",
-            )
-            .where(self._is_inside())
+        return squares.selectExpr(
+            "*", f"int((id - 1) % {width}) AS xIndex", f"int((id - 1) DIV {width}) AS yIndex"
         )
 
     def _indexed(self, rows: DataFrame, longitude: str, latitude: str) -> DataFrame:
         east, north = self.bucket_widths
-        rows = intervals.look_up(rows, longitude, self.pieces, 0, east, "xIndex")
-        return intervals.look_up(rows, latitude, self.pieces, 1, north, "yIndex")
+        rows = intervals.look_up(rows, longitude, self.pieces, 0, east, "xIndex", self._shares)
+        return intervals.look_up(rows, latitude, self.pieces, 1, north, "yIndex", self._shares)
 
     def _is_inside(self) -> Column:
         return F.expr(f"xIndex >= {self.first_index} AND yIndex >= {self.first_index}")

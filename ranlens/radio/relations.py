@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from ranlens.functions.text import is_named
 from ranlens.operators.lookup import join_lookup
 from ranlens.operators.pagerank import pagerank
+from ranlens.operators.pairs import join_in_shares
 from ranlens.radio.neighbours import NEIGHBOUR
 from ranlens.radio.reports import WEAK_RSRP
 
 
 def heard_cells(heard: DataFrame, identified: DataFrame) -> DataFrame:
     """Hearings paired with the cells they stand for, as ``source_ecgi`` and ``target_ecgi``."""
-    return (
-        heard.where(is_named("ecgi"))
-        .withColumnRenamed("ecgi", "source_ecgi")
-        .join(_named_targets(identified), list(NEIGHBOUR))
-        .where("source_ecgi != target_ecgi")
-    )
+    hearers = heard.where(is_named("ecgi")).withColumnRenamed("ecgi", "source_ecgi")
+    paired = join_in_shares(hearers, _named_targets(identified), NEIGHBOUR, "source_ecgi")
+    return paired.where("source_ecgi != target_ecgi")
 
 
 def neighbour_list(heard: DataFrame, identified: DataFrame) -> DataFrame:

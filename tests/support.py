@@ -18,6 +18,12 @@ from ranlens.plans.sql import definitions, used_by
 from ranlens.session import open_local_session
 from ranlens.sources.dataset import SCHEMAS
 
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 _ARROW_NAMES = {"bigint": "int64", "int": "int32"}
 
 

@@ -1,13 +1,23 @@
 """Placing positions on the grid, from Python and from SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ranlens.jobs.sql_surface import register_grid_lookup, register_views
 from ranlens.radio.grid import SQUARE, Grid
 from ranlens.radio.measurements import placed_lines
 from ranlens.sources.dataset import Dataset
 from tests import builders
-from tests.support import assert_same_rows, frame, land, physical_plan, rows_of, table_of
+from tests.support import (
+    SHUFFLED_JOINS,
+    assert_same_rows,
+    frame,
+    land,
+    physical_plan,
+    rows_of,
+    settings,
+    table_of,
+)
 
 
 def columns_of(grid, longitudes):
@@ -63,6 +73,23 @@ def test_axes_too_long_to_broadcast_place_lines_alike(spark, messy_folder):
     assert_same_rows(placed_lines(lines, large), placed_lines(lines, small))
 
 
+@pytest.mark.parametrize("broadcast_pieces", [0, 1000])
+def test_no_task_gathers_the_rows_of_a_crowded_square_or_those_of_none(
+    spark, definition, broadcast_pieces
+):
+    east = "CASE id % 3 WHEN 0 THEN 1.5D WHEN 1 THEN id % 7 + 0.5D END AS east"
+    rows = spark.range(0, 9000, 1, 16).selectExpr("id AS n", east, "east % 3 AS north")
+    grid = Grid(definition, small_axes=2, broadcast_pieces=broadcast_pieces)
+
+    with settings(spark, {**SHUFFLED_JOINS, "spark.sql.shuffle.partitions": "16"}):
+        located = grid.locate(rows, "east", "north")
+        tasks = rows_of(located.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id")))
+        assert_same_rows(located, Grid(definition).locate(rows, "east", "north"))
+
+    assert max(size for _, size, _ in tasks) < 9000 / 6
+    assert ("SortMergeJoin" in physical_plan(located)) == (broadcast_pieces == 0)
+
+
 def test_the_sql_function_agrees_with_the_python_lookup(spark, definition):
     grid = Grid(definition)
     register_grid_lookup(grid)
