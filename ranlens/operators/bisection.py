@@ -9,68 +9,85 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import each_offset
 from ranlens.operators.lookup import BROADCAST_ROWS
-from ranlens.workspace import materialize_measuring
+from ranlens.workspace import Passes
 
 # A cut is a straight line at right angles to one of these directions.
 DIRECTIONS = ((1, 0), (2, 1), (1, 1), (1, 2), (0, 1), (1, -2), (1, -1), (2, -1))
 
 _DIRECTION = ("part", "parts", "dx", "dy")
+_PREFERENCE = "overload, crossing, heavier, lopsided"
 
 
-def split_map(places: DataFrame, links: DataFrame, parts: int, slack: float = 0.1) -> DataFrame:
-    """Divide places (``xIndex``, ``yIndex``, ``load``) into at most ``parts`` convex regions.
+def split_map(places: DataFrame, links: DataFrame, parts: int, load_limit: float) -> DataFrame:
+    """Divide places (``xIndex``, ``yIndex``, ``load``) into ``parts`` convex regions.
 
     A link has a ``weight`` and the places ``a`` and ``b``, structs of both indexes. Each region is
-    cut along the straight line that the least link weight crosses, among the lines that overload
-    neither side by more than ``slack``, or else along the most even one. All regions are cut in
-    the same pass, so about log2(parts) passes do. Returns each place with its ``part``.
+    cut along the straight line that the least link weight crosses, among the lines after which
+    both sides can still keep every part within ``load_limit``, or else along the most even one.
+    No side is given more parts than it has places, so there are fewer parts only if there are
+    fewer places. All regions are cut in the same pass, so about log2(parts) passes do.
+
+    Returns each place with its ``part``.
     """
     # A place travels as a link to itself, the only kind that carries load.
     ends = ("struct(xIndex, yIndex) AS a", "struct(xIndex, yIndex) AS b")
-    items = places.selectExpr(*ends, "double(load) AS load", "0L AS weight").unionByName(
+    items = places.selectExpr(*ends, "double(load) AS load", "0D AS weight").unionByName(
         links.where("a != b")
         .groupBy("a", "b")
         .agg(F.lit(0.0).alias("load"), F.sum("weight").alias("weight"))
     )
-    items = items.selectExpr("*", "0 AS part", f"{parts} AS parts")
+    items = items.selectExpr("*", "0 AS part", f"{min(parts, places.count())} AS parts")
+    passes = Passes()
     for depth in count():
-        items, progress = materialize_measuring(items, open=F.count_if(F.col("parts") > 1))
+        items, progress = passes.store(items, open=F.count_if(F.col("parts") > 1))
         if not progress["open"]:
-            return items.select("a.*", "part")
-        cuts = _best_cuts(items.where("parts > 1"), slack)
+            return items.where("a = b").select("a.*", "load", "part")
+        cuts = _best_cuts(items.where("parts > 1"), load_limit)
         # There are few cuts exactly while the regions are large, so none is ever shuffled whole.
         items = _cut(items, F.broadcast(cuts) if 2**depth <= BROADCAST_ROWS else cuts)
 
 
-def _best_cuts(items: DataFrame, slack: float) -> DataFrame:
+def _best_cuts(items: DataFrame, load_limit: float) -> DataFrame:
     """Per region, the direction and ``line`` to cut after, and the parts of the ``lower`` side.
 
     A link adds its weight at its lower end and takes it back at its upper end, so a running sum
     along a direction, which has one row per line at most, is the weight that crosses each line.
     """
     both = f"{_line('a')}, {_line('b')}"
-    ends = f"stack(2, least({both}), load, weight, greatest({both}), 0D, -weight)"
+    ends = f"stack(2, least({both}), load, int(a = b), weight, greatest({both}), 0D, 0, -weight)"
     along = Window.partitionBy(*_DIRECTION)
-    share = "coalesce(try_divide(below, total), 0.5D)"
-    overload = f"greatest({share} / lower, (1 - {share}) / (parts - lower)) * parts - 1"
+    # About half of the parts, as near to the side's share of the load as its places allow.
+    share = "coalesce(try_divide(below, total), places_below / all_places)"
+    wanted = f"least(greatest(round(parts * {share}), floor(parts / 3)), ceil(parts * 2 / 3))"
+    fewest = "greatest(1, parts - all_places + places_below)"
+    most = "least(parts - 1, places_below)"
+    heavier = "greatest(below / lower, (total - below) / (parts - lower))"
+    # What the limit leaves to spare is divided among the cuts still to come.
+    allowed = f"total / parts + ({load_limit!r}D - total / parts) / ceil(log2(parts))"
     return (
         items.select("*", each_offset(DIRECTIONS))
-        .selectExpr(*_DIRECTION, f"{ends} AS (line, load, weight)")
+        .selectExpr(*_DIRECTION, f"{ends} AS (line, load, places, weight)")
         .groupBy(*_DIRECTION, "line")
-        .agg(F.sum("load").alias("load"), F.sum("weight").alias("weight"))
+        .agg(*(F.sum(name).alias(name) for name in ("load", "places", "weight")))
         .withColumns(
             {
                 "below": F.sum("load").over(along.orderBy("line")),
-                "crossing": F.sum("weight").over(along.orderBy("line")),
+                "places_below": F.sum("places").over(along.orderBy("line")),
+                "crossing": F.round(F.sum("weight").over(along.orderBy("line")), 3),
                 "total": F.sum("load").over(along),
-                "last_line": F.max("line").over(along),
+                "all_places": F.sum("places").over(along),
             }
         )
-        .where("line < last_line")
-        .selectExpr("*", f"int(if({share} < 0.5, floor(parts / 2), ceil(parts / 2))) AS lower")
-        .selectExpr("*", f"round(greatest({overload}, {slack!r}D), 6) AS overload")
+        .where("places_below < all_places")
+        .selectExpr("*", f"int(least(greatest({wanted}, {fewest}), {most})) AS lower")
+        .selectExpr(
+            "*",
+            f"round(greatest({heavier}, {allowed}), 6) AS overload",
+            f"round({heavier}, 6) AS heavier",
+            "abs(all_places - 2 * places_below) AS lopsided",
+        )
         .groupBy("part")
-        .agg(F.expr("min(struct(overload, crossing, dx, dy, line, lower)) AS cut"))
+        .agg(F.expr(f"min(struct({_PREFERENCE}, dx, dy, line, lower)) AS cut"))
     )
 
 

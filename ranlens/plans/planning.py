@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
 from ranlens.radio import areas, codes, regions
+from ranlens.signalling.events import decode_events
 
 
 def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +29,6 @@ def pci_replan(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracking_area_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells regrouped into contiguous areas of even paging load, cutting few neighbour links."""
     network = Network(spark, data_dir)
-    loads = areas.cell_loads(network.events, network.hearings, network.current_sites)
+    events = decode_events(network.dataset.event_rows(["l_service_request", "l_tau"]))
+    loads = areas.cell_loads(events, network.hearings, network.current_sites)
     return areas.replan_areas(loads, network.relations)

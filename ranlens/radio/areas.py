@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.operators.bisection import split_map
+from ranlens.operators.refinement import move_border_places
 from ranlens.radio.reports import WEAK_RSRP
 from ranlens.signalling.events import is_attributed, is_success
 from ranlens.signalling.kpis import AREA_UPDATE, KPIS, PAGING
@@ -67,23 +68,33 @@ def cell_loads(events: DataFrame, heard: DataFrame, cells: DataFrame) -> DataFra
     )
 
 
-def replan_areas(loads: DataFrame, relations: DataFrame, areas: int | None = None) -> DataFrame:
-    """Regroup the cells into contiguous areas of even paging load, by default as many as today.
+def replan_areas(
+    loads: DataFrame, relations: DataFrame, areas: int | None = None, slack: float = 0.25
+) -> DataFrame:
+    """Regroup the cells into contiguous ``areas`` of even paging load, by default as many as now.
 
-    Every border is drawn where the least neighbour traffic crosses it, since handsets moving over
-    a border cause area updates. Each cell is returned with its ``old_tac`` and ``new_area``, its
-    ``neighbour_lines``, and how many of those cross a border today and in the new plan.
+    Borders are first drawn as straight lines, and then sites move over them while that cuts less
+    traffic. The traffic of a relation is its neighbour lines and its share of its cell's area
+    updates, which show handsets that really move. As far as whole sites allow, no area exceeds the
+    mean load by more than ``slack``; a site that does so alone counts as just filling an area.
+
+    Each cell is returned with its ``old_tac`` and ``new_area``, its ``neighbour_lines``, and how
+    many of those cross a border today and in the new plan.
     """
     loads = materialize(loads)
-    areas = areas or loads.agg(F.count_distinct("tac")).first()[0]
+    today, pages = loads.agg(F.count_distinct("tac"), F.sum("paging_load")).first()
+    areas = max(areas or today, 1)
+    limit = (1 + slack) * (pages or 0.0) / areas
     relations = materialize(relations.select("source_ecgi", "target_ecgi", "line_count"))
-    links = _with_both_ends(relations, loads, "xIndex", "yIndex").selectExpr(
-        "source AS a", "target AS b", "line_count AS weight"
-    )
-    places = loads.groupBy("xIndex", "yIndex").agg(F.sum("paging_load").alias("load"))
+    links = materialize(_traffic(relations, loads))
+    site_load = F.least(F.sum("paging_load"), F.lit(limit)).alias("load")
+    straight = split_map(loads.groupBy("xIndex", "yIndex").agg(site_load), links, areas, limit)
     planned = materialize(
-        loads.join(split_map(places, links, max(areas, 1)), ["xIndex", "yIndex"]).selectExpr(
-            "ecgi", "tac AS old_tac", "part + 1 AS new_area", "* EXCEPT (ecgi, tac, part)"
+        loads.join(move_border_places(straight, links, limit), ["xIndex", "yIndex"]).selectExpr(
+            "ecgi",
+            "tac AS old_tac",
+            "int(part + 1) AS new_area",
+            "* EXCEPT (ecgi, tac, load, part)",
         )
     )
     crossings = (
@@ -98,6 +109,14 @@ def replan_areas(loads: DataFrame, relations: DataFrame, areas: int | None = Non
     return planned.join(crossings, "ecgi", "left").fillna(0, crossings.columns[1:])
 
 
+def _traffic(relations: DataFrame, loads: DataFrame) -> DataFrame:
+    """The relations as links between the places ``a`` and ``b`` of their cells."""
+    heard = relations.groupBy(F.expr("source_ecgi AS ecgi")).agg(F.sum("line_count").alias("n"))
+    rates = heard.join(loads, "ecgi").selectExpr("ecgi AS source_ecgi", "update_load / n AS rate")
+    located = _with_both_ends(relations.join(rates, "source_ecgi"), loads, "xIndex", "yIndex")
+    return located.selectExpr("source AS a", "target AS b", "line_count * (1 + rate) AS weight")
+
+
 def _with_both_ends(relations: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:
     """The relations between listed cells, with their columns in ``source`` and ``target``."""
     for end in ("source", "target"):

@@ -20,15 +20,10 @@ from ranlens.operators.frequent import frequent_rows
 from ranlens.operators.lookup import join_lookup
 from ranlens.operators.ordering import running_totals, sliced_running_totals, value_at
 from ranlens.operators.pagerank import pagerank
-from ranlens.operators.pairs import pairs_within
+from ranlens.operators.pairs import join_in_shares, pairs_within
 from ranlens.operators.proximity import join_nearest, join_within
-from tests.support import assert_same_rows, rows_of, settings, table_of
-
-SHUFFLED_JOINS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.shuffle.partitions": "8",
-}
+from ranlens.operators.refinement import move_border_places
+from tests.support import SHUFFLED_JOINS, assert_same_rows, rows_of, settings, table_of
 
 
 @pytest.fixture
@@ -227,6 +222,44 @@ def test_a_map_is_cut_through_its_weakest_link_that_keeps_the_loads_even(spark):
         "CASE id WHEN 2 THEN 1 WHEN 8 THEN 5 ELSE 100 END AS weight",
     )
 
-    parts = split_map(places, links, parts=2, slack=0.15)
+    parts = split_map(places, links, parts=2, load_limit=11.5).drop("load")
 
     assert_same_rows(parts, [(x, 0, int(x > 8)) for x in range(20)])
+
+
+@pytest.mark.parametrize("parts", [7, 12, 20])
+def test_a_map_gets_the_parts_asked_for_however_uneven_its_load(spark, parts):
+    loads = [(x, y, 1000.0 if x == y == 0 else float(x)) for x in range(4) for y in range(3)]
+    places = table_of(spark, loads, "xIndex int, yIndex int, load double")
+    ends = ("struct(xIndex, yIndex) AS a", "struct(xIndex, yIndex) AS b")
+
+    split = split_map(places, places.selectExpr(*ends, "1 AS weight"), parts, load_limit=100)
+
+    assert {row.part for row in split.collect()} == set(range(min(parts, 12)))
+
+
+@pytest.mark.parametrize(
+    ("drawn", "limit", "parts"),
+    [(2, 4, [0, 0, 1, 1, 1, 1]), (2, 3, [0, 0, 0, 1, 1, 1]), (1, 4, [0, 0, 0, 1, 1, 1])],
+)
+def test_a_place_moves_only_from_the_border_and_if_there_is_room(spark, drawn, limit, parts):
+    row = [(x, 0, 1.0, x // 3) for x in range(6)]
+    places = table_of(spark, row, "xIndex int, yIndex int, load double, part int")
+    ends = (f"named_struct('xIndex', {x}, 'yIndex', 0)" for x in (drawn, 4))
+    link = spark.range(1).selectExpr(*ends, "9D").toDF("a", "b", "weight")
+
+    moved = move_border_places(places, link, limit)
+
+    assert_same_rows(moved.select("xIndex", "part"), enumerate(parts))
+
+
+def test_a_crowded_key_of_a_many_to_many_join_is_spread_over_the_tasks(spark):
+    rows = spark.range(600).selectExpr("if(id < 400, 0, id) AS key", "id AS name")
+    others = spark.range(380, 650).selectExpr("if(id < 400, 0, id) AS key", "id AS other")
+
+    with settings(spark, SHUFFLED_JOINS):
+        joined = join_in_shares(rows, others, ["key"], "name", rows_per_share=8)
+        tasks = rows_of(joined.groupBy(F.spark_partition_id()).count())
+
+    assert_same_rows(joined, rows.join(others, "key"))
+    assert max(size for _, size in tasks) < 0.3 * sum(size for _, size in tasks)

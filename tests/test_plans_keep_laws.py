@@ -8,7 +8,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ranlens.operators.bisection import DIRECTIONS
 from ranlens.radio.codes import CODES
 from ranlens.signalling.events import SERVICE_REQUEST, TRIGGER, VALUES
 from ranlens.sources.dataset import EVENT_TABLES
@@ -168,20 +167,22 @@ def test_replanned_codes_have_no_conflict_and_no_needless_change(tables, result)
 
 
 @of_plan("tracking_area_replan")
-def test_replanned_areas_lie_apart_and_have_more_even_load(tables, result):
+def test_as_many_replanned_areas_hold_together_with_more_even_load_and_less_cut(tables, result):
     current = "SELECT ecgi, tac, xIndex, yIndex FROM site_positions WHERE is_current"
     listed = result.select(["ecgi", "old_tac", "xIndex", "yIndex"])
     assert_same_rows(listed, tables.sql.rows(current, "site_positions"))
 
     cells = result.to_pandas()
-    assert cells["new_area"].nunique() <= cells["old_tac"].nunique()
-    spans = [
-        (along.min(axis=0), along.max(axis=0))
-        for _, area in cells.groupby("new_area")
-        for along in [area[["xIndex", "yIndex"]].to_numpy() @ np.transpose(DIRECTIONS)]
-    ]
-    for (low, high), (other_low, other_high) in combinations(spans, 2):
-        assert any(high < other_low) or any(other_high < low)
+    assert cells["new_area"].nunique() == cells["old_tac"].nunique()
+    places = cells[["xIndex", "yIndex", "new_area"]].drop_duplicates().to_numpy()
+    for *point, area in places:
+        by_distance = places[np.argsort(((places[:, :2] - point) ** 2).sum(axis=1))[1:], 2]
+        assert area in by_distance[:12] or area not in by_distance
+    if tables.name == "sample":
+        assert cells["new_cut_lines"].sum() < 0.9 * cells["old_cut_lines"].sum()
+        divisible = np.flatnonzero(np.bincount(places[:, 2]) > 1)
+        heaviest = cells.groupby("new_area")["paging_load"].sum()[divisible].max()
+        assert heaviest <= 1.25 * cells["paging_load"].sum() / cells["new_area"].nunique()
     old, new = (cells.groupby(by)["paging_load"].sum() for by in ("old_tac", "new_area"))
     assert (new**2).sum() <= (old**2).sum()
 
