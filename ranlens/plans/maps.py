@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranlens.plans.network import Network
 from ranlens.plans.targets import own_folder
-from ranlens.radio import coverage, neighbours, regions, reports, serving, sketches
+from ranlens.radio import coverage, neighbours, outlines, regions, reports, serving, sketches
+from ranlens.radio.kpi_map import kpi_map
 from ranlens.sources.tables import PartitionedTable, overwrite_table
+from ranlens.workspace import materialize
 
 
 def grid_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,26 @@ def grid_dominant_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.dominant_cells(Network(spark, data_dir).serving_cells)
 
 
+def best_server_outlines(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Export the patches that each cell dominates as GeoJSON polygons, and return their rings."""
+    network = Network(spark, data_dir)
+    dominant = serving.dominant_cells(network.serving_cells)
+    rings = materialize(outlines.server_rings(dominant, network.grid))
+    features = outlines.geojson_features(rings, network.grid)
+    features.write.mode("overwrite").text(own_folder(spark, target, "best_server_outlines"))
+    return rings
+
+
+def grid_kpi_map(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the five KPIs per day and square, sharing each cell's events out by its reports."""
+    network = Network(spark, data_dir)
+    rows = kpi_map(network.events, network.dataset.table("event_cells"), network.serving_cells)
+    target = own_folder(spark, target, "grid_kpi_map")
+    return overwrite_table(rows.hint("rebalance", "local_date"), target, ["local_date"])
+
+
 def grid_pyramid(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the coverage map as six zoom levels of tiles for a map viewer."""
     tiles = coverage.pyramid(Network(spark, data_dir).reports)
