@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ranlens.functions.clock import Period, epoch_ms
 from ranlens.jobs import kpi_table
 from ranlens.jobs.grid_tables import GridJob, TableNames
+from ranlens.jobs.worklist import WorklistJob
 from ranlens.plans import all_plans
 from ranlens.radio.grid import EDGE_RULES, Grid
 from ranlens.session import open_session
 from ranlens.sources.csv_files import read_grid_csv
+from ranlens.sources.database import RESULTS_LOGIN, SITES_LOGIN
 from ranlens.sources.dataset import Dataset
-from ranlens.sources.stores import open_store
+from ranlens.sources.stores import Store, open_store
 from ranlens.sources.text_files import stream_measurement_files
 from ranlens.streaming.measurements import ingest_lines
 from ranlens.streaming.runner import Runner, await_outputs
 
 _DATA_HELP = "folder of input tables"
-_STORE_HELP = "JDBC address (login from RANLENS_DB_USER and RANLENS_DB_PASSWORD), or a folder"
 _TIME_HELP = "ISO 8601, network time unless it has an offset"
 
 # How each optional parameter of a plan is given on the command line.
@@ -38,6 +39,8 @@ _PLAN_OPTIONS = {
     "statement": {"help": "the SQL to run"},
     "preview_rows": {"type": int, "help": "how many rows of the file to return"},
     "interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "the most files of each table that one batch takes"},
+    "through": {"type": date.fromisoformat, "help": "the last day whose lines are complete"},
 }
 
 
@@ -54,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     hourly = _command(commands, "hourly-kpis", _hourly_kpis)
     hourly.add_argument("data_dir", help=_DATA_HELP)
-    hourly.add_argument("--store", required=True, type=open_store, help=_STORE_HELP)
+    _add_store(hourly, "store", "driver", RESULTS_LOGIN)
     hourly.add_argument("--table", required=True, help="the table to append to")
     hourly.add_argument("--clock", type=datetime.fromisoformat, help=f"default now; {_TIME_HELP}")
     hourly.add_argument(
@@ -64,14 +67,21 @@ def _parser() -> argparse.ArgumentParser:
     grid = _command(commands, "grid-tables", _grid_tables)
     _add_raw_inputs(grid)
     grid.add_argument("--days", required=True, nargs="+", metavar="yyyyMMdd")
-    grid.add_argument("--store", required=True, type=open_store, help=_STORE_HELP)
+    _add_store(grid, "store", "driver", RESULTS_LOGIN)
     grid.add_argument("--rejects", required=True, help="folder for unusable lines and sites")
     grid.add_argument("--site-table", default=GridJob.site_table, help="the inventory's table")
-    grid.add_argument("--site-store", type=open_store, help="the inventory's store, if another")
+    _add_store(grid, "site_store", "site_driver", SITES_LOGIN, required=False)
     grid.add_argument("--strict", **_PLAN_OPTIONS["strict"])
     for table in fields(TableNames):
         grid.add_argument(_flag(table.name), default=table.default, metavar="TABLE")
 
+    worklist = _command(commands, "cell-worklist", _cell_worklist)
+    worklist.add_argument("data_dir", help=_DATA_HELP)
+    _add_store(worklist, "site_store", "site_driver", SITES_LOGIN)
+    worklist.add_argument("--site-table", default=WorklistJob.site_table, help="the inventory")
+    _add_store(worklist, "store", "driver", RESULTS_LOGIN)
+    worklist.add_argument("--table", default=WorklistJob.table, help="the table to replace")
+
     ingest = _command(commands, "ingest", _ingest)
     _add_raw_inputs(ingest)
     ingest.add_argument("--target", required=True, help="folder for lines, quarantine, checkpoint")
@@ -105,7 +115,7 @@ def _hourly_kpis(spark: SparkSession, arguments: argparse.Namespace) -> None:
     kpi_table.append_last_hour(
         Dataset(spark, arguments.data_dir).event_rows(),
         arguments.clock or datetime.now(timezone.utc),
-        arguments.store,
+        open_store(arguments.store, arguments.driver),
         arguments.table,
         arguments.keep_total_failures,
     )
@@ -118,17 +128,24 @@ def _grid_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
         measurement_root=arguments.measurements,
         days=arguments.days,
         grid_csv=arguments.grid,
-        store=arguments.store,
+        store=open_store(arguments.store, arguments.driver),
         rejects=arguments.rejects,
         tables=TableNames(**names),
         site_table=arguments.site_table,
-        site_store=arguments.site_store,
+        site_store=arguments.site_store and _site_store(arguments),
         strict=arguments.strict,
         keep_margin=arguments.keep_margin,
         edge_rule=arguments.edge_rule,
     ).run(spark)
 
 
+def _cell_worklist(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Check every cell against the inventory and publish the ranked list of those with findings."""
+    store = open_store(arguments.store, arguments.driver)
+    job = WorklistJob(_site_store(arguments), store, arguments.site_table, arguments.table)
+    job.run(Dataset(spark, arguments.data_dir))
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Parse and place the measurement text files that have landed since the last run."""
     lines = stream_measurement_files(spark, arguments.measurements, arguments.files_per_batch)
@@ -160,6 +177,18 @@ def _command(commands, name: str, run: Callable) -> argparse.ArgumentParser:
     return command
 
 
+def _add_store(
+    command: argparse.ArgumentParser, store: str, driver: str, login: str, required: bool = True
+) -> None:
+    where = f"JDBC address (login from {login}_USER and {login}_PASSWORD), or a folder"
+    command.add_argument(_flag(store), required=required, help=where)
+    command.add_argument(_flag(driver), metavar="CLASS", help=f"JDBC class for {_flag(store)}")
+
+
+def _site_store(arguments: argparse.Namespace) -> Store:
+    return open_store(arguments.site_store, arguments.site_driver, SITES_LOGIN)
+
+
 def _add_raw_inputs(command: argparse.ArgumentParser) -> None:
     command.add_argument("--measurements", required=True, help="folder of hour folders of text")
     command.add_argument("--grid", required=True, help="CSV file of the grid definition")

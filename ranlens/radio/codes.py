@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.text import is_digits, is_named, short_integer
 from ranlens.operators.colouring import recolour
+from ranlens.operators.lookup import join_lookup
 from ranlens.operators.pairs import pairs_within
 from ranlens.operators.proximity import join_nearest
 from ranlens.radio.grid import Grid
@@ -46,10 +47,8 @@ def mod3_interference(rivalled: DataFrame) -> DataFrame:
 
 def collisions(cells: DataFrame) -> DataFrame:
     """Pairs of cells that serve the same squares with the same carrier and code."""
-    coded = cells.where(is_named("ecgi") & is_digits("LteScEarfcn") & is_digits("LteScPci"))
-    coded = coded.selectExpr("id", "LteScEarfcn AS earfcn", "LteScPci AS pci", "ecgi", "reportNum")
     return (
-        pairs_within(coded, ["id", *_CODE], "ecgi")
+        pairs_within(_coded(cells), ["id", *_CODE], "ecgi")
         .groupBy(*_CODE, F.col("a.ecgi").alias("ecgi_a"), F.col("b.ecgi").alias("ecgi_b"))
         .agg(
             F.count("*").alias("squares"),
@@ -59,6 +58,14 @@ def collisions(cells: DataFrame) -> DataFrame:
     )
 
 
+def colliding_cells(cells: DataFrame) -> DataFrame:
+    """The ``ecgi`` of each cell in some pair of :func:`collisions`, without listing pairs."""
+    coded, group = materialize(_coded(cells)), ["id", *_CODE]
+    shared = coded.groupBy(group).count().where("count > 1")
+    sharing = join_lookup(coded, shared, group, stored=True).where("count > 1")
+    return sharing.select("ecgi").distinct()
+
+
 def confusions(heard: DataFrame, identified: DataFrame) -> DataFrame:
     """Serving cells for which one neighbour carrier and code stands for several cells."""
     coded = (
@@ -126,3 +133,8 @@ def replan(cells: DataFrame, relations: DataFrame) -> DataFrame:
     return cells.join(recolour(cells, members, CODES), "node").toDF(
         "ecgi", "earfcn", "old_pci", "new_pci"
     )
+
+
+def _coded(cells: DataFrame) -> DataFrame:
+    coded = cells.where(is_named("ecgi") & is_digits("LteScEarfcn") & is_digits("LteScPci"))
+    return coded.selectExpr("id", "LteScEarfcn AS earfcn", "LteScPci AS pci", "ecgi", "reportNum")

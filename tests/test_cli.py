@@ -54,6 +54,16 @@ def test_grid_tables_reach_a_folder_under_the_given_names(spark, data, raw_input
     assert rows_of(heard.select("id", "ecgi")) == [(5, "2-1"), (6, "2-1")]
 
 
+def test_the_worklist_goes_from_one_store_to_another_by_the_named_class(spark, data, database):
+    command = f"cell-worklist {data} --site-store {data} --store {database.url} --table todo"
+
+    run(f"{command} --driver org.apache.derby.iapi.jdbc.AutoloadedDriver")
+
+    assert rows_of(database.read(spark, "todo")) == [("1-1", 1, None, "unlisted", 1, 0)]
+    with pytest.raises(Exception, match="made.up.SiteClass"):
+        run(f"{command} --site-store {database.url} --site-driver made.up.SiteClass")
+
+
 def test_ingest_takes_up_a_file_that_lands_in_an_old_folder(spark, raw_inputs, tmp_path):
     run(f"ingest {raw_inputs} --target {tmp_path}/out")
     deliver(tmp_path / "lines", [line(reportid="late")])
