@@ -73,9 +73,11 @@ def embedding_duplicates(
     without an id are left out, and of rows with one id the greatest vector counts. Other columns
     are not read, and an empty table gives an empty result.
     """
-    rows = one_per_id(embeddings, "vec_id", "embedding").selectExpr(
-        "CAST(vec_id AS long) AS vec_id",
-        "CAST(embedding AS array<double>) AS vector",
+    vectors = one_per_id(embeddings, "vec_id", "embedding").selectExpr(
+        "CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+    )
+    rows = vectors.selectExpr(
+        "*",
         "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0) AS usable",
         "if(usable, struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b), NULL) AS digest",
     )
@@ -87,7 +89,9 @@ def embedding_duplicates(
     shards = max(LEAST_SHARDS, math.ceil((measured["values"] or 0) / shard_values))
     graphs = materialize(_build_graphs(distinct, shards, threshold, search))
     findings, audit = materialize_measuring(
-        _search_graphs(graphs, shards, threshold, search), recall=F.min("recall"), beam=F.max("beam")
+        _search_graphs(graphs, shards, threshold, search),
+        recall=F.min("recall"),
+        beam=F.max("beam"),
     )
     log.info("Least audited recall %(recall)s with beams of up to %(beam)s.", audit)
 
@@ -100,7 +104,9 @@ def embedding_duplicates(
     )
     classed = join_lookup(rows.select("vec_id", "digest"), classes.where("n_links > 0"), ["digest"])
     named = classed.selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(component_id, vec_id) AS component_id",
     )
     return named.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -193,8 +199,9 @@ class _Meeting:
     def audited_findings(self, search: Search) -> Columns:
         """Search with ever wider beams until the audited rows have the links that they should."""
         left, right = self._left, self._right
-        audited, everyone = np.arange(len(left.ids))[-search.audit_rows :], np.arange(len(right.ids))
-        true = np.concatenate([linked @ right.copies for _, linked in self._verify(audited, everyone)])
+        audited = np.arange(len(left.ids))[-search.audit_rows :]
+        brute_force = self._verify(audited, np.arange(len(right.ids)))
+        true = np.concatenate([linked @ right.copies for _, linked in brute_force])
         beam = max(left.beam, right.beam)
         while True:
             n_links, labels = self._links(self._groups(beam))
@@ -221,7 +228,8 @@ class _Meeting:
         for asking, first_query, asked, first_node in directions:
             for start, nodes, cosines in asked.graph.search(asking.units, beam):
                 hit = cosines >= self._threshold - _ROUNDING
-                labels = unite(labels, first_query + start + hit.nonzero()[0], first_node + nodes[hit])
+                queries = first_query + start + hit.nonzero()[0]
+                labels = unite(labels, queries, first_node + nodes[hit])
         return labels
 
     def _links(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

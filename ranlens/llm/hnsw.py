@@ -107,7 +107,8 @@ class Hnsw:
         """Add links from each ``target`` to its sources, which come nearest first."""
         layer = self.layers[-1]
         room, bounds = layer.shape[1], equal_runs(target)
-        nodes, row, rank = target[bounds[:-1]], owners_of(np.diff(bounds)), ranges(0, np.diff(bounds))
+        nodes, counts = target[bounds[:-1]], np.diff(bounds)
+        row, rank = owners_of(counts), ranges(0, counts)
         links = np.hstack([layer[nodes], np.full((len(nodes), room // 2), NO_NODE, np.int32)])
         fits = rank < room // 2
         links[row[fits], room + rank[fits]] = source[fits]
@@ -115,8 +116,9 @@ class Hnsw:
         layer[nodes] = links[:, :room]
         # A full node is thinned out well below its room, so that this is seldom needed.
         if (full := links[:, room] != NO_NODE).any():
+            thinned = self._diverse(nodes[full], links[full], room * 3 // 4)
             layer[nodes[full]] = NO_NODE
-            layer[nodes[full], : room * 3 // 4] = self._diverse(nodes[full], links[full], room * 3 // 4)
+            layer[nodes[full], : thinned.shape[1]] = thinned
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose links, nearest first, passing over a candidate that is nearer to a chosen one.
@@ -126,7 +128,7 @@ class Hnsw:
         step = max(1, _GATHERED_VALUES // (candidates.shape[1] * self.vectors.shape[1]))
         if len(nodes) > step:
             parts = (slice(start, start + step) for start in range(0, len(nodes), step))
-            return np.vstack([self._diverse(nodes[some], candidates[some], count) for some in parts])
+            return np.vstack([self._diverse(nodes[p], candidates[p], count) for p in parts])
         cosines = self._cosines(self.vectors[nodes], candidates)
         order = np.argsort(np.where(candidates == NO_NODE, np.inf, -cosines), axis=1)
         candidates, cosines = (np.take_along_axis(a, order, axis=1) for a in (candidates, cosines))

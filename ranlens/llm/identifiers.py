@@ -37,7 +37,8 @@ def proven_spans(text: str) -> Iterator[tuple[str, int, int]]:
         if start < domain.start():
             floor = domain.end()
             yield "email", start, domain.end()
-    for kind, form, test in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    numbers = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    for kind, form, test in numbers:
         yield from ((kind, *match.span()) for match in form.finditer(text) if test(match[0]))
 
 

@@ -123,4 +123,5 @@ def similar_links(sets: list[np.ndarray], threshold: Fraction) -> Iterator[tuple
         if similar.any():
             yield from ((one, other) for other in unreached[similar])
             front.extend(unreached[similar])
-            unreached, their_codes = unreached[~similar], their_codes[(~similar).repeat(their_sizes)]
+            unreached = unreached[~similar]
+            their_codes = their_codes[np.repeat(~similar, their_sizes)]

@@ -94,7 +94,7 @@ def mask_personal_data(
     found = materialize(spans_by_document(personal_spans(documents, **options)))
     rows = one_per_id(documents).select("doc_id", "text", F.struct("*").alias("row"))
     affected = F.when(F.col("spans").isNotNull(), readable_text())
-    changes = rows.join(found, "doc_id", "left").select("row", masked(affected, "spans").alias("new"))
+    changes = rows.join(found, "doc_id", "left").withColumn("new", masked(affected, "spans"))
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
     if length_column in documents.columns:
         length = F.length("new").cast(documents.schema[length_column].dataType)

@@ -23,8 +23,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.llm import arrays
-from ranlens.llm.arrays import binary_runs, bounds_of, equal_runs, owners_of, ranges, run_sums
+from ranlens.llm.arrays import (
+    binary_runs,
+    bounds_of,
+    bytes_of,
+    equal_runs,
+    mix,
+    owners_of,
+    portions,
+    ranges,
+    run_sums,
+)
 from ranlens.llm.corpus import texts_of, total_bytes
 from ranlens.llm.tasks import Columns, map_groups, map_texts, task_count
 from ranlens.llm.words import Words, gram_hashes, split_words
@@ -136,7 +145,7 @@ def _parcels(batch: pa.RecordBatch, router: _Router, buckets: int) -> Columns:
     """The super-k-mers of texts in order of id, as one compressed row per bucket."""
     words = split_words(batch["text"])
     keys, first, windows = router.super_kmers(words)
-    keys, end = arrays.mix(keys), first + windows + router.window - 1
+    keys, end = mix(keys), first + windows + router.window - 1
     spaced, bounds = words.spaced()
     content = spaced.tobytes()
     strings = [content[a:b] for a, b in zip(bounds[first].tolist(), bounds[end].tolist())]
@@ -147,12 +156,12 @@ def _parcels(batch: pa.RecordBatch, router: _Router, buckets: int) -> Columns:
     text = np.searchsorted(words.bounds, first, "right") - 1
     doc_ids = batch["doc_id"].to_numpy()[text]
     travelling = np.flatnonzero(~again)
-    keys = np.append(keys[travelling], arrays.mix(doc_ids[len(travelling) :].view(np.uint64)))
+    keys = np.append(keys[travelling], mix(doc_ids[len(travelling) :].view(np.uint64)))
     string = np.append(travelling, np.full(len(known_first), len(strings)))
 
     bucket = (keys >> 32) % buckets
     order = np.argsort(bucket, kind="stable")
-    packed, places = arrays.bytes_of(pa.array([*strings, b""], pa.large_binary()).take(string[order]))
+    packed, places = bytes_of(pa.array([*strings, b""], pa.large_binary()).take(string[order]))
     columns = keys.astype(np.uint32), doc_ids, first - words.bounds[text], end - first
     heads = np.rec.fromarrays([*(column[order] for column in columns), np.diff(places)], _HEAD)
     runs, compress = equal_runs(bucket[order]), zstandard.ZstdCompressor(3).compress
@@ -167,21 +176,22 @@ def _repeats_in_bucket(parcels: pa.RecordBatch, window: int) -> Iterator[Columns
     heads = _unpacked(parcels["heads"]).view(_HEAD)
     strings = binary_runs(_unpacked(parcels["strings"]), bounds_of(heads["size"]))
     known = heads[heads["size"] == 0]
-    yield {"doc_id": known["doc_id"], "start": known["start"], "end": known["start"] + known["words"]}
+    start, end = known["start"], known["start"] + known["words"]
+    yield {"doc_id": known["doc_id"], "start": start, "end": end}
 
     # A window can repeat only within its own string, or in another with the same minimiser.
     rows = np.flatnonzero(heads["size"])
     rows = rows[np.lexsort([heads[name][rows] for name in ("start", "doc_id", "key")])]
     runs = equal_runs(heads["key"][rows])
     windows = run_sums(heads["words"][rows] - window + 1, runs)
-    for keys in arrays.portions(windows, _SORTED_AT_ONCE):
+    for keys in portions(windows, _SORTED_AT_ONCE):
         some = rows[runs[keys.start] : runs[keys.stop]]
         yield _later_windows(heads[some], strings.take(some), window)
 
 
 def _later_windows(heads: np.ndarray, strings: pa.Array, window: int) -> Columns:
     """Sort the windows of strings that come in corpus order; all but the first of a kind repeat."""
-    data, _ = arrays.bytes_of(strings)
+    data, _ = bytes_of(strings)
     words = binary_runs(data, np.append(0, np.flatnonzero(data == ord(" ")) + 1))
     codes, bounds = words.dictionary_encode().indices.to_numpy(), bounds_of(heads["words"])
     firsts = ranges(bounds[:-1], heads["words"] - window + 1)
@@ -220,10 +230,10 @@ def _cut(batch: pa.RecordBatch) -> Columns:
     removed = np.cumsum(opened - closed)[:-1] > 0
 
     # Each text is cut into what precedes its first word, and its words with what follows each.
-    data, text_bounds = arrays.bytes_of(batch["text"])
+    data, text_bounds = bytes_of(batch["text"])
     starts = words.starts - owners_of(words.counts)
     pieces = binary_runs(data, np.insert(starts, words.bounds, text_bounds))
-    kept, bounds = arrays.bytes_of(pieces.filter(np.insert(~removed, words.bounds[:-1], True)))
+    kept, bounds = bytes_of(pieces.filter(np.insert(~removed, words.bounds[:-1], True)))
     n_removed = run_sums(removed, words.bounds)
     return {
         "doc_id": batch["doc_id"],

@@ -129,8 +129,10 @@ def _address(column: str) -> tuple[Column, Column]:
     """The ``labels`` of an address's host and the ``segments`` of its path."""
     host = F.btrim(F.lower(F.regexp_extract(column, _ADDRESS, 1)), F.lit("*."))
     path = F.regexp_extract(column, _ADDRESS, 2)
-    labels, segments = F.split(host, r"\."), F.split(path, "/")
-    return F.array_remove(labels, "").alias("labels"), F.array_remove(segments, "").alias("segments")
+    return (
+        F.array_remove(F.split(host, r"\."), "").alias("labels"),
+        F.array_remove(F.split(path, "/"), "").alias("segments"),
+    )
 
 
 def _rule(labels: Column, segments: Column) -> Column:
