@@ -82,17 +82,22 @@ def place_pieces(
     return map_groups(pooled, "_pool", pools, pack_pool, schema)
 
 
-def packed_sequences(
+def pack_documents(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """The sequences to train on: ``sequence_id``, the ``doc_ids`` and ``lengths`` of its pieces
-    in order, for attention masks, and all their ``ids``, unpadded.
+    """The pieces of :func:`cut_pieces`, each with its ``sequence_id`` and ``offset``.
 
     Only lengths take part in the packing; the ids are moved once their places are known.
     """
     pieces = materialize(cut_pieces(documents, vocabulary, capacity))
-    places = place_pieces(pieces.select("doc_id", "piece", "length"), capacity)
-    placed = places.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+    places = place_pieces(pieces.drop("ids"), capacity)
+    return places.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+
+
+def join_sequences(placed: DataFrame) -> DataFrame:
+    """Packed pieces as the sequences to train on: ``sequence_id``, the ``doc_ids`` and ``lengths``
+    of its pieces in order, for attention masks, and all their ``ids``, unpadded.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (placed.groupBy("sequence_id").agg(in_order.alias("pieces"))).selectExpr(
         "sequence_id",

@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in a folder, with a compact result to compare runs by."""
+"""Each operator on its whole table in a folder, with a compact result to compare runs by."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def word_vocabulary(spark: SparkSession) -> Vocabulary:
+    """The tokenizer by which documents are packed."""
+    return Vocabulary(spark, tokenizer_file("word_bpe_49k.json"), end_id=0)
+
+
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its links and its class at a cosine of 0.9."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
@@ -38,13 +43,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its checksum and its place in a training sequence."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """What :func:`packed_pieces` gives, for any documents."""
-    vocabulary = Vocabulary(documents.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    pieces = packing.cut_pieces(documents, vocabulary)
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), word_vocabulary(spark))
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -22,7 +22,7 @@ from ranlens.llm.arrays import binary_runs, bytes_of, mix, owners_of
 from ranlens.llm.corpus import join_side, texts_of, without
 from ranlens.llm.tasks import Columns, map_groups, map_texts
 from ranlens.llm.words import gram_hashes, split_terms
-from ranlens.workspace import materialize_measuring
+from ranlens.workspace import materialize_measuring, temporary_steps
 
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 1_000_000
@@ -77,6 +77,7 @@ class ToxicityModel:
         return _sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts)))
 
 
+@temporary_steps()
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
