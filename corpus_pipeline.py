@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ranlens.llm.decontamination import drop_contaminated
 from ranlens.llm.near_duplicates import drop_near_duplicates
+from ranlens.llm.packing import pack_documents
 from ranlens.llm.personal_data import mask_personal_data
-from ranlens.llm.queries import packing_plan, read_table
+from ranlens.llm.queries import read_table, word_vocabulary
 from ranlens.llm.toxicity import drop_toxic, train_toxicity
-from ranlens.workspace import materialize
+from ranlens.workspace import keeping_only_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,12 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return packing_plan(docs)
+    """Every piece of every document with its token ids and its place in a sequence of 2048."""
+    return pack_documents(docs, word_vocabulary(spark)).select(
+        *("doc_id", "piece", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("sequence_id", "offset", "ids"),
+    )
 
 
 STAGES = [
@@ -57,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keeping_only_result(stage)(spark, docs, sf_dir)
     return docs
