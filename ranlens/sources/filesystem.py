@@ -66,6 +66,18 @@ class Location:
                     with closing(pattern._files.open(path)) as part:
                         part.transferTo(stream)
 
+    def take_over(self, draft: str) -> None:
+        """Give this name to a finished file on the same file system, in one step."""
+        source = self._hadoop.Path(draft)
+        self._files.mkdirs(self._path.getParent())
+        if self._files.rename(source, self._path):
+            return
+        # HDFS and object stores rename onto an existing file only when told to.
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(source, self._path, options)
+
     @contextmanager
     def _replacement(self) -> Iterator[JavaObject]:
         """A stream into a draft beside this file, which takes its name only once it is whole."""
@@ -75,18 +87,10 @@ class Location:
         try:
             with closing(self._files.create(draft)) as stream:
                 yield stream
-            if not self._files.rename(draft, self._path):
-                self._rename_over(draft)
+            self.take_over(draft.toString())
         finally:
             self._files.delete(draft, False)
 
-    def _rename_over(self, draft: JavaObject) -> None:
-        """HDFS and object stores rename onto an existing file only when told to."""
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-        files.rename(draft, self._path, options)
-
 
 def _by_number(name: str) -> tuple[int, str]:
     """Of names that differ only in a number, the longer has the greater one."""

@@ -94,8 +94,17 @@ class PartitionedTable:
         self._write(rows, emptied)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files. A stop may leave some of them added."""
-        self._sized(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        """Add ``rows`` as new files. A stop may leave some of them added.
+
+        They are written aside first, because Spark's own append would also publish whatever the
+        tasks of a killed one had finished.
+        """
+        writer = self._sized(rows).write.mode("overwrite").partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", "static").parquet(self._incoming_path)
+        depth = len(self.partition_by)
+        for file in Location(self.spark, f"{self._incoming_path}/{'*/' * depth}part-*").matches():
+            name = "/".join(file.split("/")[-1 - depth :])
+            Location(self.spark, f"{self.path}/{name}").take_over(file)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, each replacing the stored row with the same partition and key."""

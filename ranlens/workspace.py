@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import Context, ContextVar, copy_context
 from functools import cache, wraps
-from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +22,7 @@ from ranlens.session import is_local
 from ranlens.sources.filesystem import Location
 
 _block: ContextVar[ExitStack | None] = ContextVar("temporary_steps", default=None)
+_creating = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors.")
-    return Path(_own_folder().name).as_uri()
+    with _creating:
+        return f"file:{_own_folder().name}"
 
 
 @cache
