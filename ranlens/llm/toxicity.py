@@ -147,8 +147,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _draw_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(most)
-    return texts.join(join_side(drawn), "doc_id")
+    known, found = materialize_measuring(known.join(texts, "doc_id", "semi"), size=F.count("*"))
+    # Thinned out first, so that the one task which picks the lowest lots sees few others.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    likely = known.where(lot * found["size"] < 2 * most + 100)
+    return texts.join(join_side(likely.orderBy(lot).limit(most)), "doc_id")
 
 
 def _common_features(texts: DataFrame, most: int) -> pd.Index:
