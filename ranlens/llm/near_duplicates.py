@@ -23,7 +23,7 @@ from ranlens.llm.corpus import join_side, texts_of, without
 from ranlens.llm.minhash import Forest, shingle_sets, similar_links
 from ranlens.llm.tasks import Batches, Columns, map_groups, map_partitions, map_texts, task_count
 from ranlens.operators.lookup import join_lookup
-from ranlens.workspace import materialize, materialize_measuring
+from ranlens.workspace import keeping_only_result, materialize, materialize_measuring
 
 # The weight of the sets that are compared in one go. A set weighs its shingles plus a constant,
 # which bounds both the memory and the number of sets.
@@ -32,7 +32,11 @@ _WEIGHT = "n_shingles + 500"
 
 _LABELS_PER_TASK = 50_000, 500_000
 
+# From this many blocks of strays on, counting a family's shingles is cheaper than comparing them.
+_WORTH_SIFTING = 4
 
+
+@keeping_only_result
 def near_duplicates(
     documents: DataFrame,
     *,
@@ -152,13 +156,36 @@ def _exact_components(members: DataFrame, threshold: Fraction, block_weight: int
 
     found = materialize(components(links, "doc_id"))
     large = members.where("blocks > 1")
-    strays = _strays(large, found, block_weight)
-    further = _confirmed_links(_meetings(strays, large), tasks, threshold)
+    strays, most = _strays(large, found, block_weight)
+    if most >= _WORTH_SIFTING:
+        large = materialize(_able_to_link(large, threshold))
+        strays, most = _strays(large, found, block_weight)
+    further = _confirmed_links(_meetings(strays, large), tasks * max(1, most), threshold)
     return components(found.toDF("a", "b").union(further), "doc_id")
 
 
-def _strays(large: DataFrame, found: DataFrame, block_weight: int) -> DataFrame:
-    """The members outside the heaviest component of their family, with their ``stray_blocks``."""
+def _able_to_link(large: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that share enough of their shingles with anyone in the family to link at all.
+
+    Pages that have only a template in common drop out here, without being compared.
+    """
+    holders = large.select("family", "doc_id", F.explode("shingles").alias("shingle"))
+    unshared = (
+        holders.groupBy("family", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    shared = F.col("n_shingles") - F.zeroifnull("unshared")
+    enough = shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    return large.join(unshared, "doc_id", "left").where(enough).drop("unshared")
+
+
+def _strays(large: DataFrame, found: DataFrame, block_weight: int) -> tuple[DataFrame, int]:
+    """The members outside the heaviest component of their family, with the ``stray_blocks`` that
+    they fill there, and the most of these in any family.
+    """
     parts = (large.drop("shingles").join(found, "doc_id", "left")).selectExpr(
         "doc_id", "family", "coalesce(component_id, doc_id) AS part", f"{_WEIGHT} AS weight"
     )
@@ -167,8 +194,10 @@ def _strays(large: DataFrame, found: DataFrame, block_weight: int) -> DataFrame:
         F.max(F.struct("weight", "part"))["part"].alias("bulk"),
         _blocks(F.sum("weight") - F.max("weight"), block_weight).alias("stray_blocks"),
     )
+    bulks, measured = materialize_measuring(bulks, most=F.max("stray_blocks"))
     outside = join_lookup(parts, bulks, ["family"]).where("part != bulk")
-    return large.join(join_side(outside.select("doc_id", "stray_blocks")), "doc_id")
+    strays = large.join(join_side(outside.select("doc_id", "stray_blocks")), "doc_id")
+    return strays, measured["most"] or 0
 
 
 def _meetings(strays: DataFrame, large: DataFrame) -> DataFrame:
