@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,16 +15,27 @@ from ranlens.workspace import Passes
 # A cut is a straight line at right angles to one of these directions.
 DIRECTIONS = ((1, 0), (2, 1), (1, 1), (1, 2), (0, 1), (1, -2), (1, -1), (2, -1))
 
+# A region is not cut in a direction in which it has less than this share of its greatest extent,
+# since that would leave slivers.
+_SLENDER = 0.6
+
 _DIRECTION = ("part", "parts", "dx", "dy")
-_PREFERENCE = "overload, crossing, heavier, lopsided"
+_PREFERENCE = "lengthwise, overload, underload, crossing, heavier, lopsided"
+
+
+class Loads(NamedTuple):
+    """The least and the most load that a part should have."""
+
+    least: float
+    most: float
 
 
-def split_map(places: DataFrame, links: DataFrame, parts: int, load_limit: float) -> DataFrame:
+def split_map(places: DataFrame, links: DataFrame, parts: int, loads: Loads) -> DataFrame:
     """Divide places (``xIndex``, ``yIndex``, ``load``) into ``parts`` convex regions.
 
     A link has a ``weight`` and the places ``a`` and ``b``, structs of both indexes. Each region is
     cut along the straight line that the least link weight crosses, among the lines after which
-    both sides can still keep every part within ``load_limit``, or else along the most even one.
+    both sides can still keep every part within ``loads``, or else along the most even one.
     No side is given more parts than it has places, so there are fewer parts only if there are
     fewer places. All regions are cut in the same pass, so about log2(parts) passes do.
 
@@ -42,12 +54,12 @@ def split_map(places: DataFrame, links: DataFrame, parts: int, load_limit: float
         items, progress = passes.store(items, open=F.count_if(F.col("parts") > 1))
         if not progress["open"]:
             return items.where("a = b").select("a.*", "load", "part")
-        cuts = _best_cuts(items.where("parts > 1"), load_limit)
+        cuts = _best_cuts(items.where("parts > 1"), loads)
         # There are few cuts exactly while the regions are large, so none is ever shuffled whole.
         items = _cut(items, F.broadcast(cuts) if 2**depth <= BROADCAST_ROWS else cuts)
 
 
-def _best_cuts(items: DataFrame, load_limit: float) -> DataFrame:
+def _best_cuts(items: DataFrame, loads: Loads) -> DataFrame:
     """Per region, the direction and ``line`` to cut after, and the parts of the ``lower`` side.
 
     A link adds its weight at its lower end and takes it back at its upper end, so a running sum
@@ -55,15 +67,15 @@ def _best_cuts(items: DataFrame, load_limit: float) -> DataFrame:
     """
     both = f"{_line('a')}, {_line('b')}"
     ends = f"stack(2, least({both}), load, int(a = b), weight, greatest({both}), 0D, 0, -weight)"
-    along = Window.partitionBy(*_DIRECTION)
+    along, step = Window.partitionBy(*_DIRECTION), F.hypot("dx", "dy")
     # About half of the parts, as near to the side's share of the load as its places allow.
     share = "coalesce(try_divide(below, total), places_below / all_places)"
     wanted = f"least(greatest(round(parts * {share}), floor(parts / 3)), ceil(parts * 2 / 3))"
     fewest = "greatest(1, parts - all_places + places_below)"
     most = "least(parts - 1, places_below)"
-    heavier = "greatest(below / lower, (total - below) / (parts - lower))"
-    # What the limit leaves to spare is divided among the cuts still to come.
-    allowed = f"total / parts + ({load_limit!r}D - total / parts) / ceil(log2(parts))"
+    sides = "below / lower, (total - below) / (parts - lower)"
+    # What the bounds leave to spare is divided among the cuts still to come.
+    low, high = (f"total / parts + ({b!r}D - total / parts) / ceil(log2(parts))" for b in loads)
     return (
         items.select("*", each_offset(DIRECTIONS))
         .selectExpr(*_DIRECTION, f"{ends} AS (line, load, places, weight)")
@@ -76,14 +88,17 @@ def _best_cuts(items: DataFrame, load_limit: float) -> DataFrame:
                 "crossing": F.round(F.sum("weight").over(along.orderBy("line")), 3),
                 "total": F.sum("load").over(along),
                 "all_places": F.sum("places").over(along),
+                "extent": (F.max("line").over(along) - F.min("line").over(along)) / step,
             }
         )
         .where("places_below < all_places")
         .selectExpr("*", f"int(least(greatest({wanted}, {fewest}), {most})) AS lower")
         .selectExpr(
             "*",
-            f"round(greatest({heavier}, {allowed}), 6) AS overload",
-            f"round({heavier}, 6) AS heavier",
+            f"extent < {_SLENDER} * max(extent) OVER (PARTITION BY part) AS lengthwise",
+            f"round(greatest(greatest({sides}) - ({high}), 0), 6) AS overload",
+            f"round(greatest({low} - least({sides}), 0), 6) AS underload",
+            f"round(greatest({sides}), 6) AS heavier",
             "abs(all_places - 2 * places_below) AS lopsided",
         )
         .groupBy("part")

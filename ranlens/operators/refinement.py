@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranlens.operators.bisection import Loads
 from ranlens.workspace import materialize
 
 # So many consecutive parts, which bisection leaves side by side, are improved by one task.
@@ -19,15 +20,16 @@ _NEAREST = 12
 
 
 def move_border_places(
-    places: DataFrame, links: DataFrame, load_limit: float, district_parts: int = DISTRICT_PARTS
+    places: DataFrame, links: DataFrame, loads: Loads, district_parts: int = DISTRICT_PARTS
 ) -> DataFrame:
     """Give places (``xIndex``, ``yIndex``, ``load``, ``part``) parts that cut less link weight.
 
-    A place moves to an adjoining part to which it has more weight than to its own, if that stays
-    within ``load_limit`` and its own neither vanishes nor falls apart. Two places adjoin if no
+    A place moves to an adjoining part to which it has more weight than to its own, if that takes
+    neither out of ``loads`` and its own neither vanishes nor falls apart. Two places adjoin if no
     third lies within the circle between them. The second of two sweeps has its districts shifted
     by half, so that borders between the first ones move too.
     """
+    least_load, most_load = loads
 
     def improve(district: pa.Table) -> pa.Table:
         district = district.sort_by([("xIndex", "ascending"), ("yIndex", "ascending")])
@@ -54,11 +56,13 @@ def move_border_places(
             return bool(front)
 
         def moves(place: int) -> bool:
+            if totals[part[place]] - load[place] < least_load:
+                return False
             pull = Counter()
             for other, weight in ties[place]:
                 pull[part[other]] += weight
             beside = sorted({part[other] for other in adjoining[place]})
-            roomy = (one for one in beside if totals[one] + load[place] <= load_limit)
+            roomy = (one for one in beside if totals[one] + load[place] <= most_load)
             best = max(roomy, key=pull.__getitem__, default=part[place])
             if pull[best] <= pull[part[place]] + 1e-6 or not can_leave(place):
                 return False

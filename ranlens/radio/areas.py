@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.operators.bisection import split_map
+from ranlens.operators.bisection import Loads, split_map
 from ranlens.operators.refinement import move_border_places
 from ranlens.radio.reports import WEAK_RSRP
 from ranlens.signalling.events import is_attributed, is_success
@@ -75,22 +77,23 @@ def replan_areas(
 
     Borders are first drawn as straight lines, and then sites move over them while that cuts less
     traffic. The traffic of a relation is its neighbour lines and its share of its cell's area
-    updates, which show handsets that really move. As far as whole sites allow, no area exceeds the
-    mean load by more than ``slack``; a site that does so alone counts as just filling an area.
+    updates, which show handsets that really move. As far as whole sites allow, no area is further
+    than ``slack`` from an even share of the load; a site with more than that fills one alone.
 
     Each cell is returned with its ``old_tac`` and ``new_area``, its ``neighbour_lines``, and how
     many of those cross a border today and in the new plan.
     """
     loads = materialize(loads)
-    today, pages = loads.agg(F.count_distinct("tac"), F.sum("paging_load")).first()
-    areas = max(areas or today, 1)
-    limit = (1 + slack) * (pages or 0.0) / areas
+    areas = max(areas or loads.agg(F.count_distinct("tac")).first()[0], 1)
     relations = materialize(relations.select("source_ecgi", "target_ecgi", "line_count"))
     links = materialize(_traffic(relations, loads))
-    site_load = F.least(F.sum("paging_load"), F.lit(limit)).alias("load")
-    straight = split_map(loads.groupBy("xIndex", "yIndex").agg(site_load), links, areas, limit)
+    sites = materialize(loads.groupBy("xIndex", "yIndex").agg(F.sum("paging_load").alias("load")))
+    even = _even_share(sites, areas)
+    bounds = Loads((1 - slack) * even, (1 + slack) * even)
+    capped = sites.withColumn("load", F.least("load", F.lit(bounds.most)))
+    straight = split_map(capped, links, areas, bounds)
     planned = materialize(
-        loads.join(move_border_places(straight, links, limit), ["xIndex", "yIndex"]).selectExpr(
+        loads.join(move_border_places(straight, links, bounds), ["xIndex", "yIndex"]).selectExpr(
             "ecgi",
             "tac AS old_tac",
             "int(part + 1) AS new_area",
@@ -109,6 +112,17 @@ def replan_areas(
     return planned.join(crossings, "ecgi", "left").fillna(0, crossings.columns[1:])
 
 
+def _even_share(sites: DataFrame, areas: int) -> float:
+    """The load per area once every site that is heavier than that has an area to itself."""
+    share = math.inf
+    while True:
+        fits = F.col("load") <= share
+        load, heavy = sites.agg(F.sum(F.when(fits, F.col("load"))), F.count_if(~fits)).first()
+        if not (lower := (load or 0.0) / max(areas - heavy, 1)) < 0.99 * share:
+            return lower
+        share = lower
+
+
 def _traffic(relations: DataFrame, loads: DataFrame) -> DataFrame:
     """The relations as links between the places ``a`` and ``b`` of their cells."""
     heard = relations.groupBy(F.expr("source_ecgi AS ecgi")).agg(F.sum("line_count").alias("n"))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ranlens.operators.bisection import split_map
+from ranlens.operators.bisection import Loads, split_map
 from ranlens.operators.colouring import recolour
 from ranlens.operators.components import follow_pointers, label_patches
 from ranlens.operators.cover import greedy_cover
@@ -222,7 +222,7 @@ def test_a_map_is_cut_through_its_weakest_link_that_keeps_the_loads_even(spark):
         "CASE id WHEN 2 THEN 1 WHEN 8 THEN 5 ELSE 100 END AS weight",
     )
 
-    parts = split_map(places, links, parts=2, load_limit=11.5).drop("load")
+    parts = split_map(places, links, parts=2, loads=Loads(8.5, 11.5)).drop("load")
 
     assert_same_rows(parts, [(x, 0, int(x > 8)) for x in range(20)])
 
@@ -233,7 +233,7 @@ def test_a_map_gets_the_parts_asked_for_however_uneven_its_load(spark, parts):
     places = table_of(spark, loads, "xIndex int, yIndex int, load double")
     ends = ("struct(xIndex, yIndex) AS a", "struct(xIndex, yIndex) AS b")
 
-    split = split_map(places, places.selectExpr(*ends, "1 AS weight"), parts, load_limit=100)
+    split = split_map(places, places.selectExpr(*ends, "1 AS weight"), parts, Loads(50, 100))
 
     assert {row.part for row in split.collect()} == set(range(min(parts, 12)))
 
@@ -248,7 +248,7 @@ def test_a_place_moves_only_from_the_border_and_if_there_is_room(spark, drawn, l
     ends = (f"named_struct('xIndex', {x}, 'yIndex', 0)" for x in (drawn, 4))
     link = spark.range(1).selectExpr(*ends, "9D").toDF("a", "b", "weight")
 
-    moved = move_border_places(places, link, limit)
+    moved = move_border_places(places, link, Loads(0, limit))
 
     assert_same_rows(moved.select("xIndex", "part"), enumerate(parts))
 
