@@ -31,7 +31,7 @@ REMEMBERED_LENGTH = 32
 
 _MARKER = " ~"
 _WORDS_PER_CALL = 64
-_PROBE = "It's 2024:  \"naïve\" costs $1,000.\n\n\tNew   lines.\r\nend_of 's  a ́b ; \n"
+_PROBE = "It's 2024:  \"naïve\" costs $1,000.\n\n\tNew,   lines.Or,not.\r\nend_of 's  a ́b ; \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,7 +72,7 @@ class Encoder:
         data, text_bounds = bytes_of(texts)
         cuts = _word_cuts(data, text_bounds)
         words = binary_runs(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        distinct = _objects(words.dictionary.cast(pa.large_string()))
         packed = list(map(self._known.get, distinct))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         learnt = self._learn(distinct[unknown].tolist())
@@ -118,16 +118,24 @@ def _encoder(definition: str) -> Encoder:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each ASCII blank that certainly follows no white space."""
+    """The bounds of the texts, each ASCII blank that certainly follows no white space, and each
+    comma or full stop that follows a letter.
+    """
     blank = is_blank(data)
     gaps = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     # Beyond ASCII, white space is two bytes that begin with C2, or three that begin with E1 to E3.
     second, third = data.take(gaps - 2, mode="clip"), data.take(gaps - 3, mode="clip")
     cuts = np.zeros(len(data) + 1, bool)
+    after_letter = data[:-1] - np.uint8(ord("a")) < 26
+    cuts[1:-1] = after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[gaps[(second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
 
 def _packed(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return binary_runs(ids, bounds).to_numpy(zero_copy_only=False)
+    return _objects(binary_runs(ids, bounds))
+
+
+def _objects(values: pa.Array) -> np.ndarray:
+    return values.to_pandas(deduplicate_objects=False).to_numpy(object)
