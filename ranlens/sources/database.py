@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ranlens.concurrency import side_by_side
 from ranlens.session import is_local
-from ranlens.sources.tables import empty_table
 from ranlens.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -96,6 +95,7 @@ class Database:
             retired = {table: _beside(table) for table in tables if self._columns(spark, table)}
             swap = self._renaming(retired | {staging[table]: table for table in tables})
             self.execute(spark, *swap, *(f"DROP TABLE {old}" for old in retired.values()))
+            staging.clear()
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if need be: either all of them once, or none."""
@@ -108,6 +108,7 @@ class Database:
                 self.execute(spark, move)
             else:
                 self.execute(spark, *self._renaming({staging[table]: table}))
+                staging.clear()
 
     def write(self, rows: DataFrame, table: str, mode: str, connections: int = 1) -> None:
         """Spark's plain batched write, in which a retried task may repeat its rows."""
@@ -129,7 +130,8 @@ class Database:
     def _staged(
         self, spark: SparkSession, tables: Mapping[str, DataFrame], stored: Collection[str] = ()
     ) -> Iterator[dict[str, str]]:
-        """For each table, a new one beside it that holds exactly its rows within the block.
+        """For each table, a new one beside it with exactly its rows; those still listed when the
+        block ends are dropped.
 
         A task writes in one transaction, so one that fails leaves nothing behind. One whose
         executor is lost just after the commit is run again, though, and doubles its rows. Each
@@ -153,9 +155,10 @@ class Database:
             raise InexactWrite(f"Loading {table} went wrong {_WRITE_ATTEMPTS} times")
 
         try:
-            # Some databases deadlock if their catalogue changes during a load.
-            for table, rows in tables.items():
-                self.write(empty_table(spark, rows.schema), staging[table], "errorifexists")
+            if len(tables) > 1:
+                # Some databases deadlock if one table is created while another is being loaded.
+                for table, rows in tables.items():
+                    self.write(rows.limit(0), staging[table], "errorifexists")
             side_by_side(spark, *(partial(load, *item) for item in tables.items()))
             yield staging
         finally:
