@@ -156,11 +156,11 @@ def _exact_components(members: DataFrame, threshold: Fraction, block_weight: int
 
     found = materialize(components(links, "doc_id"))
     large = members.where("blocks > 1")
-    strays, most = _strays(large, found, block_weight)
-    if most >= _WORTH_SIFTING:
+    strays, work = _strays(large, found, block_weight)
+    if work["most"] >= _WORTH_SIFTING:
         large = materialize(_able_to_link(large, threshold))
-        strays, most = _strays(large, found, block_weight)
-    further = _confirmed_links(_meetings(strays, large), tasks * max(1, most), threshold)
+        strays, work = _strays(large, found, block_weight)
+    further = _confirmed_links(_meetings(strays, large), work["meetings"] or 1, threshold)
     return components(found.toDF("a", "b").union(further), "doc_id")
 
 
@@ -182,9 +182,9 @@ def _able_to_link(large: DataFrame, threshold: Fraction) -> DataFrame:
     return large.join(unshared, "doc_id", "left").where(enough).drop("unshared")
 
 
-def _strays(large: DataFrame, found: DataFrame, block_weight: int) -> tuple[DataFrame, int]:
+def _strays(large: DataFrame, found: DataFrame, block_weight: int) -> tuple[DataFrame, dict]:
     """The members outside the heaviest component of their family, with the ``stray_blocks`` that
-    they fill there, and the most of these in any family.
+    they fill there; also the ``most`` such blocks in a family and the ``meetings`` that all need.
     """
     parts = (large.drop("shingles").join(found, "doc_id", "left")).selectExpr(
         "doc_id", "family", "coalesce(component_id, doc_id) AS part", f"{_WEIGHT} AS weight"
@@ -193,11 +193,15 @@ def _strays(large: DataFrame, found: DataFrame, block_weight: int) -> tuple[Data
     bulks = weights.groupBy("family").agg(
         F.max(F.struct("weight", "part"))["part"].alias("bulk"),
         _blocks(F.sum("weight") - F.max("weight"), block_weight).alias("stray_blocks"),
+        _blocks(F.sum("weight"), block_weight).alias("all_blocks"),
+    )
+    bulks, work = materialize_measuring(
+        bulks,
+        most=F.expr("zeroifnull(max(stray_blocks))"),
+        meetings=F.expr("sum(stray_blocks * all_blocks)"),
     )
-    bulks, measured = materialize_measuring(bulks, most=F.max("stray_blocks"))
     outside = join_lookup(parts, bulks, ["family"]).where("part != bulk")
-    strays = large.join(join_side(outside.select("doc_id", "stray_blocks")), "doc_id")
-    return strays, measured["most"] or 0
+    return large.join(join_side(outside.select("doc_id", "stray_blocks")), "doc_id"), work
 
 
 def _meetings(strays: DataFrame, large: DataFrame) -> DataFrame:
