@@ -266,6 +266,15 @@ class TestPartitionedTable:
         assert_same_rows(table.read(), [*changes, *self.STORED[1:]])
         assert sorted(Path(table.path, "day=tue").iterdir()) == untouched
 
+    def test_an_append_does_not_publish_what_a_killed_one_left_behind(self, spark, table):
+        finished_task = f"{table.path}/_temporary/0/task_201811050000_0001_m_000000/day=mon"
+        table.read().drop("day").write.parquet(finished_task)
+        added = [("mon", 5, "new"), ("wed", 6, "new")]
+
+        table.append(table_of(spark, added, self.COLUMNS))
+
+        assert_same_rows(table.read(), [*self.STORED, *added])
+
     def test_replacing_rows_may_empty_a_partition(self, spark, table):
         added = [("mon", 5, "new")]
 
