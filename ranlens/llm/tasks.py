@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from importlib.resources import files
 from itertools import chain
 from typing import Any
@@ -27,6 +29,12 @@ from ranlens.workspace import lasting_folder
 # Arrays over this much text stay in the processor's cache.
 BATCH_BYTES = 1 << 20
 
+# Spark's own batches are up to 64 MB, held outside the heap by the executor and again by Python.
+_TRANSFER_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
@@ -37,14 +45,21 @@ _supplying = threading.Lock()
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the batches of each partition; it yields the columns of ``schema``."""
-    supply_library(rows.sparkSession)
+    """Run ``work`` on the batches of each partition; it yields the columns of ``schema``.
+
+    A session that has not chosen the size of its Arrow batches is given small ones.
+    """
+    spark = rows.sparkSession
+    supply_library(spark)
+    for name, value in _TRANSFER_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, None) or value)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_fields)
+        _return_free_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -112,6 +127,14 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(context)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the peak of all of them."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _groups(batches: Batches, key: str) -> Batches:
     held: list[pa.RecordBatch] = []
     for batch in batches:

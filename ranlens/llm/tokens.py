@@ -23,10 +23,10 @@ from ranlens.llm.words import is_blank
 ID = np.dtype("<u4")
 
 # Large batches repeat more of their words.
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
 
-# A worker remembers the ids of this many words of at most this many characters: about 140 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker remembers the ids of this many words of at most this many characters: about 80 MB.
+REMEMBERED_WORDS = 550_000
 REMEMBERED_LENGTH = 32
 
 _MARKER = " ~"
