@@ -3,6 +3,9 @@
 This is a logistic regression with a unit ridge penalty on every effect but the intercept. Events
 that agree in all four factors are counted first and enter as two weighted rows, so the iterations
 run over the network's combinations, not over its traffic.
+
+MLlib holds its coefficients on one machine, so it fits only the commonest terms. Where corrupt node
+or area names add more, the fit is finished on tables, which may be of any size.
 """
 
 from __future__ import annotations
@@ -15,18 +18,27 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranlens.operators.lookup import join_lookup
 from ranlens.signalling.events import is_attributed, is_success
-from ranlens.workspace import materialize_measuring
+from ranlens.workspace import Passes, keeping_only_result, materialize_measuring
 
 FACTORS = ("event_name", "mme_info", "tac", "local_hour")
 
 # A term is a factor and one of its values, written "factor=value".
 _INTERCEPT = "intercept="
-_ALL_TERMS = 2**31 - 1
+_PLACES = range(len(FACTORS) + 1)
+
+COMMON_TERMS = 100_000
+
+# Refining ends with the first sweep that saves less than this share of the loss.
+_TOLERANCE = 1e-4
+
 
+def failure_effects(events: DataFrame, common_terms: int = COMMON_TERMS) -> DataFrame:
+    """Per ``factor`` and ``factor_value``: its events, its failures and its fitted ``effect``.
 
-def failure_effects(events: DataFrame) -> DataFrame:
-    """Per ``factor`` and ``factor_value``: its events, its failures and its fitted ``effect``."""
+    Every value is fitted; ``common_terms`` bounds only how many are held on one machine.
+    """
     terms = ", ".join(f"concat('{factor}=', {factor})" for factor in FACTORS)
     combinations, totals = materialize_measuring(
         events.where(is_attributed())
@@ -36,12 +48,15 @@ def failure_effects(events: DataFrame) -> DataFrame:
         events=F.expr("coalesce(sum(event_count), 0)"),
         failures=F.expr("coalesce(sum(failures), 0)"),
     )
-    effects = _fit(combinations, **totals)
+    effects = _fit(combinations, common_terms, **totals)
     fitted = events.sparkSession.createDataFrame(
         pa.table({"term": list(effects), "effect": list(effects.values())})
     )
+    combinations = combinations.withColumn("terms", F.array_append("terms", _INTERCEPT))
+    if len(effects) > common_terms:
+        fitted = _refine(combinations, fitted)
     return (
-        combinations.withColumn("term", F.explode(F.array_append("terms", _INTERCEPT)))
+        combinations.withColumn("term", F.explode("terms"))
         .groupBy("term")
         .agg(F.sum("event_count").alias("event_count"), F.sum("failures").alias("failures"))
         .join(fitted, "term", "full")
@@ -54,12 +69,12 @@ def failure_effects(events: DataFrame) -> DataFrame:
     )
 
 
-def _fit(combinations: DataFrame, events: int, failures: int) -> dict[str, float]:
-    """The effect of each term: one number per procedure, hour, node and area of the network."""
+def _fit(combinations: DataFrame, most: int, events: int, failures: int) -> dict[str, float]:
+    """The intercept, and the effects of the ``most`` terms that are in most combinations."""
     if failures in (0, events):
         # With a single outcome nothing tells the factors apart, and no finite intercept is best.
         return {_INTERCEPT: math.log((failures + 0.5) / (events - failures + 0.5))}
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=most)
     encoder = encoder.fit(combinations)
     outcomes = encoder.transform(combinations).selectExpr(
         "features", "stack(2, 1, failures, 0, event_count - failures) AS (label, weight)"
@@ -70,3 +85,51 @@ def _fit(combinations: DataFrame, events: int, failures: int) -> dict[str, float
     ).fit(outcomes.where("weight > 0"))
     coefficients = model.coefficients.toArray().tolist()
     return {_INTERCEPT: model.intercept, **dict(zip(encoder.vocabulary, coefficients))}
+
+
+@keeping_only_result
+def _refine(combinations: DataFrame, effects: DataFrame) -> DataFrame:
+    """The ``effect`` of every ``term``, by Newton steps on one factor at a time.
+
+    No event has two values of one factor, so all of them can step at once.
+    """
+    states, moves, rows = Passes(), Passes(), combinations
+    for place in _PLACES:
+        rows, _ = states.store(_with_effects(rows, place, effects))
+    saved, loss = math.inf, 0.0
+    while saved > _TOLERANCE * loss:
+        saved = 0.0
+        for place in _PLACES:
+            steps, sums = moves.store(_steps(rows, place), gain=F.sum("gain"), loss=F.sum("loss"))
+            rows, _ = states.store(_with_effects(rows, place, steps))
+            saved, loss = saved + sums["gain"], sums["loss"]
+    pairs = ", ".join(f"terms[{place}], effect_{place}" for place in _PLACES)
+    return rows.selectExpr(f"stack({len(_PLACES)}, {pairs}) AS (term, effect)").distinct()
+
+
+def _with_effects(rows: DataFrame, place: int, effects: DataFrame) -> DataFrame:
+    keyed = rows.withColumn("term", F.col("terms")[place])
+    found = join_lookup(keyed, effects.select("term", "effect"), ["term"], stored=True)
+    return found.withColumn(f"effect_{place}", F.zeroifnull("effect")).drop("term", "effect")
+
+
+def _steps(rows: DataFrame, place: int) -> DataFrame:
+    """Each ``term`` of a factor with its ``loss``, its next ``effect`` and the expected ``gain``.
+
+    A Newton step s is shortened to log(1 + s). The curvature of the logistic loss grows by no more
+    than a factor of e per unit, so such a step never passes the optimum.
+    """
+    odds = F.expr(" + ".join(f"effect_{other}" for other in _PLACES))
+    chance, events, failures = 1 / (1 + F.exp(-odds)), F.col("event_count"), F.col("failures")
+    sums = rows.groupBy(F.col("terms")[place].alias("term")).agg(
+        F.max(f"effect_{place}").alias("effect"),
+        F.sum(events * F.log1p(F.exp(odds)) - failures * odds).alias("loss"),
+        F.sum(events * chance - failures).alias("slope"),
+        F.sum(events * chance * (1 - chance)).alias("curvature"),
+    )
+    penalty = (F.col("term") != _INTERCEPT).cast("int")
+    slope = F.col("slope") + penalty * F.col("effect")
+    step = F.signum(slope) * F.log1p(F.abs(slope) / (F.col("curvature") + penalty))
+    return sums.select(
+        "term", "loss", (F.col("effect") - step).alias("effect"), (slope * step / 2).alias("gain")
+    )

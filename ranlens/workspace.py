@@ -78,6 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating whole-table aggregates during the same pass."""
+    if not measures:
+        return materialize(rows), {}
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     stored = materialize(rows.observe(observation, *named))

@@ -1,12 +1,14 @@
-"""What a model is tested on must not reach what it learns."""
+"""Models fit all that they should, and what they are tested on does not reach what they learn."""
 
+import math
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from ranlens.functions.clock import epoch_ms
 from ranlens.functions.row_keys import event_time
-from ranlens.models import forecast, positioning, profiles, propagation
+from ranlens.models import failure_factors, forecast, positioning, profiles, propagation
 from ranlens.plans.network import Network
 from ranlens.radio.grid import Grid
 from ranlens.workspace import materialize
@@ -60,3 +62,25 @@ def test_fewer_shapes_than_clusters_get_a_cluster_each(spark):
     clusters = profiles.cluster_profiles(rows)
 
     assert_same_rows(clusters, [("day", 0, 0.0), ("also day", 0, 0.0), ("night", 1, 0.0)])
+
+
+def test_areas_beyond_the_common_terms_are_fitted_as_well_as_the_others(spark):
+    rng, events = random.Random(5), []
+    for _ in range(3000):
+        area = rng.randrange(20)
+        result = "REJECT" if rng.random() < (0.7 if area % 4 == 0 else 0.1) else "SUCCESS"
+        events.append((rng.choice("ab"), rng.choice("mn"), str(area), rng.choice("89"), result))
+    rows = spark.createDataFrame(events, [*failure_factors.FACTORS, "result"])
+
+    def cost(fitted):
+        effects = {(row.factor, row.factor_value): row.effect for row in fitted.collect()}
+        intercept = effects.pop(("intercept", ""))
+        total = sum(effect**2 for effect in effects.values()) / 2
+        for *values, result in events:
+            odds = intercept + sum(map(effects.get, zip(failure_factors.FACTORS, values)))
+            total += math.log1p(math.exp(odds if result == "SUCCESS" else -odds))
+        return total
+
+    on_tables = failure_factors.failure_effects(rows, common_terms=8)
+
+    assert cost(on_tables) <= 1.002 * cost(failure_factors.failure_effects(rows))
