@@ -1,8 +1,11 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
 import hashlib
+import math
+import re
 import zlib
 from collections import Counter
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -49,8 +52,41 @@ def test_embedding_classes(spark, folder):
 def test_stored_tokens(spark, folder, texts):
     ids = brute_force.token_ids(texts, "byte_bpe_50k.json", 2)
 
-    expected = [(doc_id, len(own), brute_force.checksum(own)) for doc_id, own in ids.items()]
-    assert_same_rows(queries.stored_tokens(spark, folder).drop("start"), expected)
+    starts = zip(sorted(ids), accumulate((len(ids[n]) for n in sorted(ids)), initial=0))
+    expected = [(n, start, len(ids[n]), brute_force.checksum(ids[n])) for n, start in starts]
+    assert_same_rows(queries.stored_tokens(spark, folder), expected)
+
+
+def test_packed_pieces(spark, folder, texts):
+    expected = [
+        (doc_id, piece, piece * 2048, len(own), brute_force.checksum(own))
+        for doc_id, ids in brute_force.token_ids(texts, "word_bpe_49k.json", 0).items()
+        for piece, own in enumerate(batched(ids, 2048))
+    ]
+
+    packed = queries.packed_pieces(spark, folder).toArrow()
+
+    assert_same_rows(packed.drop_columns(["sequence_id", "offset"]), expected)
+    filled = Counter()
+    for row in packed.sort_by("offset").to_pylist():
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += row["length"]
+    assert max(filled.values()) <= 2048
+    assert len(filled) <= 1.01 * math.ceil(filled.total() / 2048)
+
+
+def test_benchmark_contamination(spark, folder, texts):
+    def runs_of_eight(text):
+        terms = re.findall(r"[^\W_]+", (text or "").lower())
+        return set(zip(*(terms[skipped:] for skipped in range(8))))
+
+    known = set().union(*map(runs_of_eight, column("benchmark", "item_id", "text").values()))
+    expected = [(doc_id, bool(known & runs_of_eight(text))) for doc_id, text in texts.items()]
+
+    found = queries.benchmark_contamination(spark, folder)
+
+    assert any(leaked for _, leaked in expected)
+    assert_same_rows(found.select("doc_id", "contaminated"), expected)
 
 
 def test_language_model_scores(spark, folder, texts):
