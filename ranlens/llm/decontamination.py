@@ -4,6 +4,9 @@ Texts are compared as sequences of terms: runs of letters and digits in lower ca
 differ from a passage by a budget of k inserted, deleted or replaced terms. Cut into k + 1 pieces,
 it then has a piece that no edit touched. So only the surroundings of exact piece hits need a
 closer look, and no match within the budget is missed.
+
+A stock phrase can be a piece of thousands of items. So the pairs of adjacent terms around a hit are
+counted first (Ukkonen, 1992), which rules out such chance hits in bulk and never a match.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.llm.arrays import owners_of, portions, ranges
+from ranlens.llm.arrays import bounds_of, mix, owners_of, portions, ranges, run_sums
 from ranlens.llm.corpus import readable_text, texts_of, total_bytes, without
 from ranlens.llm.tasks import Columns, map_texts
 from ranlens.llm.words import Words, gram_hashes, split_terms
@@ -30,7 +33,8 @@ BLOCK_BYTES = 32 << 20
 
 # A piece is looked up by at most this many of its terms, which bounds the passes over a batch.
 _LOOKUP_TERMS = 8
-_HITS_AT_ONCE = 1 << 20
+_HITS_AT_ONCE = 1 << 18
+_TERMS_AT_ONCE = 1 << 18
 _MATCHES = "doc_id long, item_id long, item_terms int, distance int, end_term long"
 
 
@@ -87,6 +91,22 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return without(documents, benchmark_matches(documents, benchmark, **options))
 
 
+class _BitFilter:
+    """Passes all of the given hashes, and about one in ``2 ** spare_bits`` of the others."""
+
+    def __init__(self, hashes: np.ndarray, spare_bits: int):
+        self._mask = (8 << min(len(hashes).bit_length() + spare_bits - 3, 24)) - 1
+        self._bits = np.zeros(self._mask // 8 + 1, np.uint8)
+        np.bitwise_or.at(self._bits, *self._places(hashes))
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        byte, bit = self._places(hashes)
+        return self._bits[byte] & bit > 0
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (hashes.view(np.int64) & self._mask) >> 3, 1 << (hashes.astype(np.uint8) & 7)
+
+
 class PieceIndex:
     """The pieces of a block of benchmark items, sorted by hash, behind a bit filter."""
 
@@ -107,8 +127,9 @@ class PieceIndex:
             keys[own] = gram_hashes(self._terms, width)[(self._bounds[item] + start)[own]]
         order = np.argsort(keys)
         self._keys, self._items, self._starts = keys[order], item[order], start[order]
-        self._filter = np.zeros(1 << min(len(keys).bit_length() + 6, 26), bool)
-        self._filter[self._slots(keys)] = True
+        self._pieces = _BitFilter(keys, spare_bits=6)
+        pairs = gram_hashes(self._terms, 2) + _item_marks(np.arange(len(items)), self._lengths)
+        self._pairs = _BitFilter(pairs, spare_bits=4)
 
     def match(self, batch: pa.RecordBatch) -> Columns:
         """The matches of a batch of ``doc_id`` and ``text``."""
@@ -130,8 +151,9 @@ class PieceIndex:
             "end_term": end_term,
         }
 
-    def _surroundings(self, terms: Words, hashes: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, item and range of terms around each hit; overlapping ranges are merged."""
+    def _surroundings(self, terms: Words, hashes: np.ndarray) -> Iterator[list[int]]:
+        """Text, item and range of terms around each promising hit; overlapping ones are merged."""
+        pairs = gram_hashes(hashes, 2)
         for places, pieces in self._hits(hashes):
             text, item = np.searchsorted(terms.bounds, places, "right") - 1, self._items[pieces]
             aligned, slack = places - self._starts[pieces], self._budgets[item]
@@ -141,14 +163,25 @@ class PieceIndex:
             text, item, start, end = text[order], item[order], start[order], end[order]
             apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (start[1:] > end[:-1])
             first, last = np.append(True, apart), np.append(apart, True)
-            yield from zip(text[first], item[first], start[first], end[last])
+            merged = np.column_stack([text[first], item[first], start[first], end[last]])
+            for some in portions(end[last] - start[first], _TERMS_AT_ONCE):
+                yield from merged[some][self._may_hold(pairs, *merged[some, 1:].T)].tolist()
+
+    def _may_hold(
+        self, pairs: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """Which ranges have enough of their item's pairs of terms, of which an edit spoils two."""
+        sizes = end - start
+        shared = self._pairs.passes(pairs[ranges(start, sizes)] + _item_marks(item, sizes))
+        needed = self._lengths[item] - 1 - 2 * self._budgets[item]
+        return run_sums(shared, bounds_of(sizes)) >= needed
 
     def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places at which pieces occur, and those pieces, a bounded number at a time."""
         places, keys = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         for width in self._widths:
             grams = gram_hashes(hashes, width)
-            passed = np.flatnonzero(self._filter[self._slots(grams)])
+            passed = np.flatnonzero(self._pieces.passes(grams))
             places, keys = np.append(places, passed), np.append(keys, grams[passed])
         first = np.searchsorted(self._keys, keys)
         counts = np.searchsorted(self._keys, keys, "right") - first
@@ -156,8 +189,10 @@ class PieceIndex:
             if counts[some].any():
                 yield np.repeat(places[some], counts[some]), ranges(first[some], counts[some])
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return keys.view(np.int64) & (len(self._filter) - 1)
+
+def _item_marks(items: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """What is added to a hash to tell one item's pair of terms from the same pair in another."""
+    return np.repeat(mix(items.astype(np.uint64)), repeats)
 
 
 def closest_passage(wanted: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:

@@ -2,11 +2,14 @@
 
 import random
 import re
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ranlens.llm import decontamination
 from ranlens.llm.decontamination import benchmark_matches, closest_passage, contamination
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, numbered, prose
@@ -46,6 +49,45 @@ def test_exactly_the_items_within_their_budget_are_found(spark, error_rate, bloc
     assert_same_rows(found, expected)
 
 
+def matched_pairs(items, texts, error_rate):
+    table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": list(map(" ".join, texts))})
+    found = decontamination.PieceIndex(table, error_rate).match(batch)
+    return sorted(zip(found["doc_id"].to_pylist(), found["item_id"].to_pylist()))
+
+
+@given(
+    items=st.lists(st.text("abc", max_size=14), min_size=1, max_size=4),
+    texts=st.lists(st.text("abc", max_size=40), min_size=1, max_size=4),
+    error_rate=st.sampled_from([0, 0.2, 0.25, 0.4, 0.7]),
+)
+@settings(deadline=None, max_examples=300)
+def test_no_filter_loses_a_match(items, texts, error_rate):
+    assert matched_pairs(items, texts, error_rate) == [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if item and brute_force.closest_passage(item, text)[0] <= error_rate * len(item)
+    ]
+
+
+def test_edits_that_spoil_the_most_pairs_of_terms_still_match():
+    item = [f"w{place}" for place in range(40)]
+    text = ["other" if place in range(1, 20, 2) else term for place, term in enumerate(item)]
+
+    assert matched_pairs([item], [text, ["other", *text[1:]]], 0.25) == [(0, 0)]
+
+
+def test_a_phrase_that_opens_every_item_is_not_verified_against_each(monkeypatch):
+    rng, phrase = random.Random(5), "which of the following statements".split()
+    items = [phrase + prose(rng, 25) for _ in range(300)]
+    texts = [items[7], *(prose(rng, 40) + phrase + prose(rng, 40) for _ in range(100))]
+    monkeypatch.setattr(decontamination, "closest_passage", verify := Mock(wraps=closest_passage))
+
+    assert matched_pairs(items, texts, 0.25) == [(0, 7)]
+    assert verify.call_count < len(items)
+
+
 def test_layout_hides_nothing_and_an_item_does_not_span_two_documents(spark):
     item = "Which river flows through the old town of the northern kingdom in spring?"
     texts = {
