@@ -22,6 +22,8 @@ SHARES = 64
 
 VERDICT = ("blocked", "list_name", "rule", "valid_from", "valid_to")
 
+_CELL = ["rule", "period", "share"]
+
 # An optional scheme and login, the host, an optional port, and the path.
 _ADDRESS = (
     r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?"
@@ -89,7 +91,7 @@ def judge_captures(
     probes = _probes(visits, deepest["labels"] or 1, deepest["segments"] or 0).withColumns(
         {"period": _period("fetched_at", period_days), "share": F.pmod(F.hash("visit"), shares)}
     )
-    matches = _in_force(materialize(probes), intervals)
+    matches = _in_force(materialize(probes), intervals, period_days)
     deciding = F.max(F.struct("n_labels", "n_segments", *VERDICT)).alias("entry")
 
     rows = captures.drop(*VERDICT).select(visit, F.struct("*").alias("capture"))
@@ -98,14 +100,38 @@ def judge_captures(
     return judged.select("capture.*", blocked, *(f"entry.{name}" for name in VERDICT[1:]))
 
 
-def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join. An interval is copied only to the periods and shares that it may concern."""
-    cell = ["rule", "period", "share"]
-    cells = probes.groupBy(cell).agg(
+def _in_force(probes: DataFrame, intervals: DataFrame, period_days: int) -> DataFrame:
+    """The as-of join: from each list, a probe takes the latest interval if that still holds.
+
+    The probes and intervals of a cell are sorted into one timeline and never paired up, so a rule
+    with many captures and many entries costs their sum, not their product.
+    """
+    nearby, line = materialize(_by_cell(intervals, probes, period_days)), ["list_name", *_CELL]
+    begun = nearby.select(*line, F.col("valid_from").alias("at"), F.struct(*VERDICT).alias("entry"))
+    lists = nearby.select(line).distinct()
+    asking = probes.join(lists, _CELL).withColumnRenamed("fetched_at", "at")
+    in_order = Window.partitionBy(line).orderBy("at", F.isnotnull("visit"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        begun.unionByName(asking, allowMissingColumns=True)
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
+        .select("visit", "at", "n_labels", "n_segments", "entry.*")
+        .where(f"visit IS NOT NULL AND {_overlaps('at', 'at')}")
+    )
+
+
+def _by_cell(intervals: DataFrame, probes: DataFrame, period_days: int) -> DataFrame:
+    """A copy of each interval for every period and share whose probes it may concern."""
+    cells = probes.groupBy(_CELL).agg(
         F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
     )
-    nearby = cells.join(intervals, "rule").where(_overlaps("first", "last"))
-    return probes.join(nearby, cell).where(_overlaps("fetched_at", "fetched_at"))
+    cells = materialize(cells.join(intervals.select("rule").distinct(), "rule"))
+    spans = cells.groupBy("rule").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    asked = join_lookup(intervals, spans, ["rule"], stored=True).where(_overlaps("first", "last"))
+    ends = F.greatest("valid_from", "first"), F.least("valid_to", "last")
+    periods = F.explode(F.sequence(*(_period(end, period_days) for end in ends))).alias("period")
+    copies = asked.select(*VERDICT, periods).join(cells, ["rule", "period"])
+    return copies.where(_overlaps("first", "last")).drop("first", "last")
 
 
 def _overlaps(first: str, last: str) -> str:
@@ -139,5 +165,5 @@ def _rule(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _period(column: str, days: int) -> Column:
+def _period(column: Column | str, days: int) -> Column:
     return F.floor(F.unix_seconds(column) / (days * 86_400))

@@ -89,6 +89,23 @@ def test_verdicts_are_those_of_replaying_the_lists(spark, options):
     assert "Python" not in physical_plan(judged)
 
 
+def test_a_busy_host_whose_entry_changes_all_the_time_is_judged_second_by_second(spark):
+    seconds = spark.range(200_000)
+    entries = seconds.where("id % 2 = 0").selectExpr(
+        "'feed' AS list_name",
+        "'busy.example' AS rule",
+        "if(id % 4 = 0, 'block', 'allow') AS action",
+        "timestamp_seconds(id) AS dated",
+        "timestamp(NULL) AS expires",
+    )
+    captures = seconds.selectExpr("id", "'busy.example' url", "timestamp_seconds(id) fetched_at")
+
+    judged = judge_captures(captures, entries, shares=2)
+
+    right = "blocked = (id % 4 < 2) AND unix_seconds(valid_from) = id - id % 2"
+    assert_same_rows(judged.groupBy(F.expr(right)).count(), [(True, 200_000)])
+
+
 def test_odd_captures_each_get_a_verdict_and_keep_their_columns(spark):
     blocked = [
         *("HTTP://user:pw@Bad.Example.:8080/", " bad.example", "//bad.example#x", " bad.example"),
