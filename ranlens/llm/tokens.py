@@ -14,10 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ranlens.llm.arrays import binary_runs, bytes_of
+from ranlens.llm.word_memory import WordMemory
 from ranlens.llm.words import is_blank
 
 ID = np.dtype("<u4")
@@ -25,9 +27,8 @@ ID = np.dtype("<u4")
 # Large batches repeat more of their words.
 ENCODING_BYTES = 2 << 20
 
-# A worker remembers the ids of this many words of at most this many characters: about 80 MB.
-REMEMBERED_WORDS = 550_000
-REMEMBERED_LENGTH = 32
+# A worker remembers the ids of this many words: about 60 MB.
+REMEMBERED_WORDS = 1_000_000
 
 _MARKER = " ~"
 _WORDS_PER_CALL = 64
@@ -58,8 +59,7 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, remembered_words: int = REMEMBERED_WORDS):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._remembered_words = tokenizer, remembered_words
-        self._known: dict[str, bytes] = {}
+        self._tokenizer, self._memory = tokenizer, WordMemory(remembered_words)
         self._marker = self._each([_MARKER])[0]
         whole = self._each([_PROBE])[0]
         self._word_by_word = np.array_equal(self._by_words(pa.array([_PROBE]))[0], whole)
@@ -72,37 +72,34 @@ class Encoder:
         data, text_bounds = bytes_of(texts)
         cuts = _word_cuts(data, text_bounds)
         words = binary_runs(data, cuts).dictionary_encode()
-        distinct = _objects(words.dictionary.cast(pa.large_string()))
-        packed = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        learnt = self._learn(distinct[unknown].tolist())
-        for place in unknown:
-            packed[place] = learnt[distinct[place]]
-        ids, bounds = bytes_of(pa.array(packed, pa.large_binary()).take(words.indices))
+        known = self._memory.recall(words.dictionary)
+        learnt = self._learn(words.dictionary.filter(known.is_null()))
+        packed = pc.replace_with_mask(known, known.is_null(), learnt)
+        ids, bounds = bytes_of(packed.take(words.indices))
         return ids.view(ID), bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        inner = [w for w in words if w[0] in " \n" and not w[-1].isspace() and _MARKER not in w]
-        learnt = self._in_company(inner)
-        others = [word for word in words if word not in learnt]
-        learnt.update(zip(others, _packed(*self._each(others))))
-        self._known.update(item for item in learnt.items() if len(item[0]) <= REMEMBERED_LENGTH)
-        if len(self._known) > self._remembered_words:
-            # The words met last are the likeliest to be rare, so they make room.
-            while len(self._known) > self._remembered_words * 0.9:
-                self._known.popitem()
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The packed ids of words that are not remembered yet."""
+        spelt = _objects(words.cast(pa.large_string()))
+        inner = np.fromiter(map(_is_inner, spelt), bool, len(spelt))
+        packed = [self._in_company(spelt[inner].tolist()), self._alone(spelt[~inner].tolist())]
+        places = np.where(inner, np.cumsum(inner), inner.sum() + np.cumsum(~inner)) - 1
+        learnt = pa.concat_arrays(packed).take(places)
+        self._memory.note(words, learnt)
         return learnt
 
-    def _in_company(self, words: list[str]) -> dict[str, bytes]:
-        """Encode many words per call, a marker after each; nothing if the markers do not tally."""
+    def _in_company(self, words: list[str]) -> pa.Array:
+        """Encode many words per call, a marker after each; singly if the markers do not tally."""
         if len(self._marker) != 1:
-            return {}
+            return self._alone(words)
         ids, _ = self._each([_MARKER.join((*some, "")) for some in batched(words, _WORDS_PER_CALL)])
         markers = np.flatnonzero(ids == self._marker[0])
         if len(markers) != len(words):
-            return {}
-        bounds = np.concatenate([[0], markers - np.arange(len(words))])
-        return dict(zip(words, _packed(np.delete(ids, markers), bounds)))
+            return self._alone(words)
+        return binary_runs(np.delete(ids, markers), np.append(0, markers - np.arange(len(words))))
+
+    def _alone(self, words: list[str]) -> pa.Array:
+        return binary_runs(*self._each(words))
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -133,8 +130,9 @@ def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _packed(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return _objects(binary_runs(ids, bounds))
+def _is_inner(word: str) -> bool:
+    """Whether a word has the same ids between two markers as on its own."""
+    return word[0] in " \n" and not word[-1].isspace() and _MARKER not in word
 
 
 def _objects(values: pa.Array) -> np.ndarray:

@@ -21,6 +21,7 @@ from ranlens.llm.packing import (
 )
 from ranlens.llm.token_store import read_token_store, with_checksums, write_token_store
 from ranlens.llm.tokens import Encoder, Vocabulary, tokenizer_file
+from ranlens.llm.word_memory import LONGEST_ENTRY, WordMemory
 from tests.llm.brute_force import checksum, token_ids
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 from tests.support import assert_same_rows, physical_plan
@@ -53,6 +54,33 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert_same_ids(*encoders, texts)
 
 
+def binary(values):
+    return pa.array(values, pa.large_binary())
+
+
+@given(st.integers(0, 6), st.lists(st.lists(st.binary(min_size=1, max_size=2), unique=True)))
+@settings(deadline=None)
+def test_a_crowded_memory_may_forget_a_word_but_never_mistakes_it(capacity, batches):
+    memory, met = WordMemory(capacity), []
+    for words in batches:
+        memory.note(binary(words), binary([word * 4 for word in words]))
+        met += words
+
+        recalled = memory.recall(binary(met)).to_pylist()
+
+        assert all(ids in (None, word * 4) for word, ids in zip(met, recalled))
+
+
+def test_a_full_memory_keeps_its_first_words_and_holds_no_long_one():
+    memory, long = WordMemory(20), b"x" * (LONGEST_ENTRY + 1)
+    memory.note(binary([b" the", long, b" rare"]), binary([b"1234", b"5678", long]))
+    for batch in range(10):
+        words = binary([f" {batch}w{number}".encode() for number in range(30)])
+        memory.note(words, words)
+
+    assert memory.recall(binary([b" the", long, b" rare"])).to_pylist() == [b"1234", None, None]
+
+
 def test_a_tokenizer_that_is_changed_by_cuts_is_given_whole_texts():
     tokenizer = load(BYTE_LEVEL)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
