@@ -1,12 +1,11 @@
 """Scoring documents with a variable-length Markov model of their words.
 
 A text's tokens are its words, with A to Z in lower case, and one end. Spark counts all of them.
-The frequent ones are the symbols of a :class:`~ranlens.llm.suffix_tree.SuffixTree`, and the others
-share one symbol, whose probability they divide by their own counts.
+Those seen a few times are the symbols of a :class:`~ranlens.llm.suffix_tree.SuffixTree`, and the
+others share one symbol, whose probability they divide by their own counts.
 
-Whatever the tree stores has at least a fixed share of the training tokens. That bounds it at any
-size of corpus, so it is broadcast. The vocabulary has no bound and stays a table. Only rare words
-are joined to it, so no key of that join is hot.
+The vocabulary and the tree grow with the corpus and stay tables. The most frequent rows of each are
+broadcast and the others are joined, so no key of those joins is hot.
 """
 
 from __future__ import annotations
@@ -21,30 +20,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.llm.arrays import bounds_of, list_runs, run_sums
+from ranlens.llm.arrays import bounds_of, equal_runs, list_runs, mix, run_sums
 from ranlens.llm.corpus import texts_of
-from ranlens.llm.suffix_tree import ContextCounts, SuffixTree
+from ranlens.llm.sieve import Sieve
+from ranlens.llm.suffix_tree import END, SuffixTree, ending_runs, run_keys
 from ranlens.llm.tasks import Batches, Columns, map_partitions, map_texts, text_batches
 from ranlens.llm.words import split_words
-from ranlens.workspace import materialize, materialize_measuring
+from ranlens.workspace import keeping_only_result, materialize, materialize_measuring
 
 # Added to the count of every token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
 
 _END_TOKEN = 0
 _KEYS_AT_ONCE = 6_000_000
+_RUNS_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
 class Growth:
     """How far the tree grows.
 
-    A context has at most ``depth`` tokens and at least ``context_share`` of all places. A symbol,
-    alone or after a context, is stored from ``run_share`` of them and ``least_count`` occurrences.
+    A context has at most ``depth`` tokens. A symbol, alone or after a context, is counted from
+    ``least_count`` occurrences at any size of corpus, and ``divergence`` decides what is retained.
+
+    The 1 / ``run_share`` most frequent words, and as many runs, are broadcast instead of joined.
+    No score depends on that.
     """
 
     depth: int = 4
-    context_share: float = 2e-5
     run_share: float = 1e-6
     least_count: int = 5
     divergence: float = 2.0
@@ -52,25 +55,39 @@ class Growth:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The frequent ``tokens``, the end first. The symbol after the last stands for all others."""
+    """The most frequent ``tokens``, the end first, whose symbols are their positions.
+
+    The symbol after the last stands for all tokens that are too rare to have one of their own.
+    """
 
     tokens: pd.Index
     counts: np.ndarray
 
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        """The symbol of each token."""
+    def positions(self, tokens: np.ndarray) -> np.ndarray:
+        """The position of each token, or the one after the last."""
         return self.tokens.get_indexer(tokens) % (len(self.tokens) + 1)
 
+    def symbols(self, tokens: np.ndarray, further: pa.Array) -> np.ndarray:
+        """The symbol of each token. Those in the lists ``further`` stand for themselves."""
+        is_further = pd.Index(tokens).isin(further.flatten().to_numpy())
+        return np.where(is_further, tokens, self.positions(tokens))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every token, whose 64-bit hash is its ``key``."""
+    """``vocabulary`` has the ``count`` of every token, whose 64-bit hash is its ``key``.
+
+    ``further_words`` are the symbols that the alphabet has no room for, if there are any, and
+    ``gains`` has the ``gain`` in log10 probability that each run of the tree gives a text.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     smoothed_total: float
     alphabet: Alphabet
-    tree: SuffixTree
+    further_words: DataFrame | None
+    gains: DataFrame
+    growth: Growth
 
 
 def train_language_model(documents: DataFrame, growth: Growth = Growth()) -> LanguageModel:
@@ -78,26 +95,26 @@ def train_language_model(documents: DataFrame, growth: Growth = Growth()) -> Lan
 
     Without documents the model gives every text a score of 0.
     """
-    texts = texts_of(documents).select("text")
+    texts = texts_of(documents)
     vocabulary, measured = materialize_measuring(
-        _count_keys(texts, lambda tokens: tokens), tokens=F.sum("count"), distinct=F.count("*")
+        _count_tokens(texts), tokens=F.sum("count"), distinct=F.count("*")
     )
     total = measured["tokens"] or 0
-    least = max(growth.least_count, growth.run_share * total)
-    tokens, counts = _keys_and_counts(vocabulary.where(f"count >= {least} OR key = {_END_TOKEN}"))
+    smoothed_total = total + PSEUDO_COUNT * (measured["distinct"] + 1)
+
+    least = max(growth.least_count, _broadcast_floor(vocabulary, growth))
+    is_listed = F.expr(f"count >= {least} OR key = {_END_TOKEN}")
+    tokens, counts = _keys_and_counts(vocabulary.where(is_listed))
     is_word = tokens != _END_TOKEN
     counts = np.append(counts[~is_word].sum(), counts[is_word])
     alphabet = Alphabet(pd.Index(np.append(_END_TOKEN, tokens[is_word])), counts)
+    words = vocabulary.where(is_listed | (F.col("count") >= growth.least_count))
+    further = words.where(~is_listed)
 
-    least_context = max(least, growth.context_share * total)
-    runs = ContextCounts(np.append(counts, total - counts.sum()), least_context)
-    while len(runs.levels) <= growth.depth and runs.levels[-1].is_context.any():
-        runs.add_level(*_frequent_extensions(texts, alphabet, runs, least))
-
-    smoothed_total = total + PSEUDO_COUNT * (measured["distinct"] + 1)
-    root = (counts + PSEUDO_COUNT) / smoothed_total
-    tree = SuffixTree(runs, np.append(root, 1 - root.sum()), growth.divergence)
-    return LanguageModel(vocabulary, total, smoothed_total, alphabet, tree)
+    root = _root(words, alphabet, total, smoothed_total)
+    further = None if further.isEmpty() else further
+    gains = _grow(texts, alphabet, further, root, growth)
+    return LanguageModel(vocabulary, total, smoothed_total, alphabet, further, gains, growth)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,38 +124,53 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     An empty or null text is the end alone. For null and repeated ids, very long texts, other
     columns and empty tables see :mod:`ranlens.llm.corpus`.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.alphabet, model.tree))
-    smoothed_total = model.smoothed_total
+    is_frequent = F.col("count") >= _broadcast_floor(model.gains, model.growth)
+    head = model.gains.where(is_frequent).select("key", "gain").toArrow()
+    tail = model.gains.where(~is_frequent)
+    head_keys, head_gains = pd.Index(head["key"].to_numpy()), np.append(head["gain"].to_numpy(), 0)
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (model.alphabet, head_keys, head_gains, Sieve(tail, tail.count()))
+    )
+    smoothed_total, longest = model.smoothed_total, model.growth.depth + 1
 
     def score(batch: pa.RecordBatch) -> Columns:
-        """Score the texts as if training had seen none of their rare words."""
-        alphabet, tree = shared.value
+        """Score the texts by what is broadcast, and list the words and runs to look up."""
+        alphabet, head_keys, head_gains, sieve = shared.value
         tokens, bounds = _tokens(batch["text"])
-        symbols = alphabet.symbols(tokens)
-        counts, rare = np.append(alphabet.counts, 0), symbols == len(alphabet.tokens)
+        positions = alphabet.positions(tokens)
+        counts, rare = np.append(alphabet.counts, 0), positions == len(alphabet.tokens)
         alone = np.log10((counts + PSEUDO_COUNT) / smoothed_total)
+        runs = ending_runs(alphabet.symbols(tokens, batch["further"]), longest)
+        keys, within = (np.column_stack(columns).ravel() for columns in zip(*runs))
+        found = np.where(within, head_keys.get_indexer(keys), -1)
+        wanted = within & (found < 0)
+        wanted[wanted] = sieve.passes(keys[wanted])
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
-            "known": run_sums((counts > 0)[symbols], bounds),
-            "base": run_sums(alone[symbols], bounds),
-            "gain": run_sums(tree.log_gains(symbols), bounds),
+            "known": run_sums((counts > 0)[positions], bounds),
+            "base": run_sums(alone[positions], bounds),
+            "gain": run_sums(head_gains[found], bounds * longest),
             "rare": list_runs(tokens[rare], bounds_of(run_sums(rare, bounds))),
+            "runs": list_runs(keys[wanted], bounds_of(run_sums(wanted, bounds * longest))),
         }
 
-    schema = "doc_id long, n_tokens long, known long, base double, gain double, rare array<long>"
-    scored = materialize(map_texts(texts_of(documents), score, schema))
+    schema = "doc_id long, n_tokens long, known long, base double, gain double"
+    texts = _with_further_words(texts_of(documents), model.alphabet, model.further_words)
+    scored = materialize(map_texts(texts, score, f"{schema}, rare array<long>, runs array<long>"))
     seen = scored.select("doc_id", F.explode("rare").alias("key")).join(model.vocabulary, "key")
     credits = seen.groupBy("doc_id").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("credit"),
     )
-    return scored.join(credits, "doc_id", "left").selectExpr(
+    met = scored.select("doc_id", F.explode("runs").alias("key")).join(tail, "key")
+    tail_gains = met.groupBy("doc_id").agg(F.sum("gain").alias("tail_gain"))
+    return (scored.join(credits, "doc_id", "left").join(tail_gains, "doc_id", "left")).selectExpr(
         "doc_id",
         "n_tokens",
         "known + coalesce(rare_known, 0) AS n_known",
         "base + coalesce(credit, 0) AS base_score",
-        "base_score + gain AS score",
+        "base_score + gain + coalesce(tail_gain, 0) AS score",
     )
 
 
@@ -148,34 +180,122 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-def _frequent_extensions(
-    texts: DataFrame, alphabet: Alphabet, runs: ContextCounts, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    shared = texts.sparkSession.sparkContext.broadcast((alphabet, runs))
+def _broadcast_floor(table: DataFrame, growth: Growth) -> int:
+    """The least ``count`` from which the rows of a table are few enough to broadcast."""
+    rows = 0
+    for count, size in sorted(table.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        rows += size
+        if rows * growth.run_share > 1:
+            return count + 1
+    return 0
+
+
+def _root(words: DataFrame, alphabet: Alphabet, total: int, smoothed_total: float) -> DataFrame:
+    """The ``count`` and ``chance`` of each ``symbol``. The shared one has what the words leave."""
+    shared = words.sparkSession.sparkContext.broadcast(alphabet)
 
-    def extensions(tokens: np.ndarray) -> np.ndarray:
-        alphabet, runs = shared.value
-        return runs.next_keys(alphabet.symbols(tokens))
+    def named(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            tokens = batch["key"].to_numpy()
+            positions = shared.value.tokens.get_indexer(tokens)
+            yield {"symbol": np.where(positions < 0, tokens, positions), "count": batch["count"]}
 
-    frequent = _keys_and_counts(_count_keys(texts, extensions).where(F.col("count") >= least))
+    own = map_partitions(words, named, "symbol long, count long")
+    taken = F.zeroifnull(F.sum("count"))
+    left = smoothed_total - taken - PSEUDO_COUNT * F.count("*")
+    rest = words.agg(F.lit(len(alphabet.tokens)), total - taken, left)
+    root = own.withColumn("weight", F.col("count") + PSEUDO_COUNT).union(rest)
+    return root.select("symbol", "count", (F.col("weight") / smoothed_total).alias("chance"))
+
+
+def _with_further_words(texts: DataFrame, alphabet: Alphabet, words: DataFrame | None) -> DataFrame:
+    """The texts, each with the list ``further`` of its tokens that are among the ``words``."""
+    if words is None:
+        return texts.withColumn("further", F.array().cast("array<long>"))
+    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+
+    def unlisted(batch: pa.RecordBatch) -> Columns:
+        tokens, bounds = _tokens(batch["text"])
+        rare = shared.value.positions(tokens) == len(shared.value.tokens)
+        owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
+        return {"doc_id": owners[rare], "key": tokens[rare]}
+
+    found = map_texts(texts, unlisted, "doc_id long, key long").join(words, "key", "left_semi")
+    lists = found.groupBy("doc_id").agg(F.collect_set("key").alias("further"))
+    return materialize(texts.join(lists, "doc_id", "left"))
+
+
+@keeping_only_result
+def _grow(
+    texts: DataFrame, alphabet: Alphabet, further: DataFrame | None, root: DataFrame, growth: Growth
+) -> DataFrame:
+    """The ``key``, ``count`` and ``gain`` of the runs in the tree of the texts."""
+    texts = _with_further_words(texts, alphabet, further).drop("doc_id")
+    levels: list[DataFrame] = []
+    while len(levels) < growth.depth and not (levels and levels[-1].isEmpty()):
+        levels.append(_next_level(texts, alphabet, levels, growth.least_count))
+    tree = SuffixTree(materialize(root), levels, growth.divergence)
+    return tree.gains().selectExpr("key", "count", "own_gain + next_gain AS gain")
+
+
+def _next_level(
+    texts: DataFrame, alphabet: Alphabet, levels: list[DataFrame], least: int
+) -> DataFrame:
+    """All runs one symbol longer than the last of the ``levels`` that occur ``least`` times.
+
+    Their prefixes and suffixes occur as often, so others need not be counted.
+    """
+    length = len(levels) + 1
+    sieve = Sieve(levels[-1], levels[-1].count()) if levels else None
+    shared = texts.sparkSession.sparkContext.broadcast((alphabet, sieve))
+
+    def extensions(batch: pa.RecordBatch) -> np.ndarray:
+        alphabet, sieve = shared.value
+        symbols = alphabet.symbols(_tokens(batch["text"])[0], batch["further"])
+        *_, (keys, possible) = ending_runs(symbols, length)
+        if sieve is not None:
+            possible = possible & sieve.passes(keys)
+            possible &= np.roll(possible & (symbols != END), 1)
+        return np.column_stack([np.roll(keys, 1)[possible], symbols[possible]])
+
+    def keyed(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            runs = {name: batch[name].to_numpy() for name in batch.schema.names}
+            yield {"key": run_keys(runs["prefix"], runs["symbol"]), **runs}
+
+    schema = "prefix long, symbol long, count long"
+    tallies = map_partitions(texts, _tally(extensions, _emptied_runs, _RUNS_AT_ONCE), schema)
+    counted = tallies.groupBy("prefix", "symbol").agg(F.sum("count").alias("count"))
+    frequent = counted.where(F.col("count") >= least)
+    level = materialize(map_partitions(frequent, keyed, f"key long, {schema}"))
     shared.destroy()
-    return frequent
+    return level
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The ``count`` of every token, whose hash is its ``key``."""
+    tally = _tally(lambda batch: _tokens(batch["text"])[0], _emptied, _KEYS_AT_ONCE)
+    tallies = map_partitions(texts.select("text"), tally, "key long, count long")
+    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``count`` of every ``key`` that the tokens give, summed in the tasks first."""
+def _tally(
+    items_of: Callable[[pa.RecordBatch], np.ndarray],
+    emptied: Callable[[list[np.ndarray]], Columns],
+    at_once: int,
+) -> Callable[[Batches], Iterator[Columns]]:
+    """The work of a task that sums the items of its texts before they are shuffled."""
 
     def tally(batches: Batches) -> Iterator[Columns]:
         held: list[np.ndarray] = []
         for batch in text_batches(batches):
-            if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                yield _emptied(held)
-            held.append(keys_of(_tokens(batch["text"])[0]))
+            if sum(map(len, held)) >= at_once:
+                yield emptied(held)
+            held.append(items_of(batch))
         if held:
-            yield _emptied(held)
+            yield emptied(held)
 
-    tallies = map_partitions(texts, tally, "key long, count long")
-    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
+    return tally
 
 
 def _emptied(held: list[np.ndarray]) -> Columns:
@@ -184,6 +304,17 @@ def _emptied(held: list[np.ndarray]) -> Columns:
     return dict(zip(("key", "count"), np.unique(keys, return_counts=True)))
 
 
+def _emptied_runs(held: list[np.ndarray]) -> Columns:
+    prefixes, symbols = np.concatenate(held).T
+    held.clear()
+    # This order keeps the runs of a prefix together, which the shuffle compresses well.
+    keys = mix(prefixes.view(np.uint64)).view(np.int64) + symbols
+    order = np.argsort(keys)
+    bounds = equal_runs(keys[order])
+    first = order[bounds[:-1]]
+    return {"prefix": prefixes[first], "symbol": symbols[first], "count": np.diff(bounds)}
+
+
 def _keys_and_counts(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     table = frequent.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     return table["key"].to_numpy(), table["count"].to_numpy()

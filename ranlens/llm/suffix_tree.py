@@ -1,118 +1,106 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), held level by level in arrays.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), held level by level in tables.
 
-Level n lists frequent runs of n + 1 symbols. A run is at once a stored next symbol of the context
-that its beginning forms and, if it is frequent enough, a context for the level above. The parent
-of a context is its suffix: the same without the oldest symbol.
+Level n lists runs of n + 1 symbols. A run is at once a stored next ``symbol`` of the context that
+its ``prefix`` forms and a context for the level above. The parent of a context is its suffix: the
+same without the oldest symbol. The ``key`` of a symbol is itself, that of a longer run a hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ranlens.llm.arrays import GOLDEN, mix
+from ranlens.workspace import materialize
 
 # The symbol that ends each text, and so also precedes the first word of one.
 END = 0
 
-NONE = -1
-
 # What each stored count gives up to the distribution of the parent.
 DISCOUNT = 0.75
 
 
-@dataclass(frozen=True)
-class _Level:
-    keys: pd.Index
-    counts: np.ndarray
-    prefix: np.ndarray
-    suffix: np.ndarray
-    is_context: np.ndarray
-
-
-class ContextCounts:
-    """The counted runs, to which a pass over the corpus adds one level at a time."""
+def run_keys(prefixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The key of each run from that of its prefix and its last symbol."""
+    return mix(mix(prefixes.view(np.uint64) + GOLDEN) + symbols.view(np.uint64)).view(np.int64)
 
-    def __init__(self, symbol_counts: np.ndarray, least_context: float):
-        self._alphabet, self._least_context = len(symbol_counts), least_context
-        root, symbols = np.zeros(self._alphabet, np.int64), pd.Index(np.arange(self._alphabet))
-        self.levels = [_Level(symbols, symbol_counts, root, root, symbol_counts >= least_context)]
 
-    def states(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For ever longer contexts: the places that one precedes, that context, and the run it
-        forms with the symbol there, or ``NONE``. The symbols are those of whole texts.
-        """
-        places, runs = np.arange(len(symbols)), symbols
-        for level, above in zip(self.levels, [*self.levels[1:], None]):
-            places, runs = places[runs != NONE], runs[runs != NONE]
-            frequent = level.is_context[runs]
-            places, contexts = (places[frequent] + 1) % len(symbols), runs[frequent]
-            keys = contexts * self._alphabet + symbols[places]
-            runs = above.keys.get_indexer(keys) if above else np.full(len(keys), NONE)
-            yield places, contexts, runs
-
-    def next_keys(self, symbols: np.ndarray) -> np.ndarray:
-        """A key for each occurrence of one of the longest contexts with the symbol after it."""
-        *_, (places, contexts, _) = self.states(symbols)
-        return contexts * self._alphabet + symbols[places]
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Store those of the :meth:`next_keys` that reached a count required on every level."""
-        below = self.levels[-1]
-        prefix, symbol = np.divmod(keys, self._alphabet)
-        suffix = below.keys.get_indexer(below.suffix[prefix] * self._alphabet + symbol)
-        is_context = (counts >= self._least_context) & (symbol != END)
-        self.levels.append(_Level(pd.Index(keys), counts, prefix, suffix, is_context))
+def ending_runs(symbols: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one: the key of the run that ends at each place, and whether it lies
+    within one text. The symbols are those of whole texts.
+    """
+    keys, within = symbols, np.ones(len(symbols), bool)
+    yield keys, within
+    continues = np.roll(symbols, 1) != END
+    for _ in range(1, longest):
+        keys = run_keys(np.roll(keys, 1), symbols)
+        yield keys, within
+        within = np.roll(within, 1) & continues
 
 
 class SuffixTree:
     """Smoothed next-symbol distributions of the contexts that differ from their parents.
 
+    ``root`` has the ``count`` and ``chance`` of each ``symbol``, and each of the ``levels`` above
+    it the ``key``, ``prefix``, ``symbol`` and ``count`` of its runs.
+
     A context gives its stored symbols their discounted shares, and all others what is left in the
-    proportions of its parent. It is retained if its count times its Kullback-Leibler divergence
+    proportions of its parent. It is ``retained`` if its count times its Kullback-Leibler divergence
     from the parent exceeds ``divergence`` nats per stored symbol, or if a longer one needs it.
     """
 
-    def __init__(self, counts: ContextCounts, root: np.ndarray, divergence: float):
-        self._counts = counts
-        self._run_gains: list[np.ndarray] = []
-        self._escape_gains: list[np.ndarray] = []
-        self.retained: list[np.ndarray] = []
-        probabilities = root
-        for contexts, runs in zip(counts.levels, counts.levels[1:]):
-            probabilities = self._smooth(contexts, runs, probabilities[runs.suffix], divergence)
-        for depth in range(len(self.retained) - 1, 0, -1):
-            self.retained[depth - 1][counts.levels[depth].suffix[self.retained[depth]]] = True
-
-    def log_gains(self, symbols: np.ndarray) -> np.ndarray:
-        """log10 of each symbol's probability after its longest retained context over the root's."""
-        gains = np.zeros(len(symbols))
-        tables = zip(self.retained, self._run_gains, self._escape_gains)
-        for (retained, run_gains, escape_gains), state in zip(tables, self._counts.states(symbols)):
-            places, contexts, runs = (column[retained[state[1]]] for column in state)
-            gain = escape_gains[contexts]
-            gain[runs != NONE] = run_gains[runs[runs != NONE]]
-            gains[places] += gain
-        return gains
-
-    def _smooth(
-        self, contexts: _Level, runs: _Level, inherited: np.ndarray, divergence: float
-    ) -> np.ndarray:
-        """Add the tables of one length of context; return the probabilities of its ``runs``."""
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(runs.prefix, values, len(contexts.counts))
-
-        totals, stored = contexts.counts.clip(1), per_context(None)
-        yielded = DISCOUNT * stored / totals
-        own = (runs.counts - DISCOUNT) / totals[runs.prefix] + yielded[runs.prefix] * inherited
-        others_in_parent = (1 - per_context(inherited)).clip(1e-12)
-        escape = yielded + (1 - per_context(runs.counts) / totals) / others_in_parent
-
-        nats = per_context(own * np.log(own / inherited))
-        nats = nats + escape * others_in_parent * np.log(escape)
-        self.retained.append(totals * nats > divergence * stored)
-        self._run_gains.append(np.log10(own / inherited))
-        self._escape_gains.append(np.log10(escape))
-        return own
+    def __init__(self, root: DataFrame, levels: Sequence[DataFrame], divergence: float):
+        self._levels = [root.selectExpr("*", "symbol AS key", "0L AS prefix", "0L AS suffix")]
+        for runs in levels:
+            self._levels.append(materialize(_smoothed(runs, self._levels[-1])))
+        self.retained: list[DataFrame] = []
+        needed = self._levels[0].select("prefix").limit(0)
+        for runs in self._levels[:0:-1]:
+            marked = needed.withColumn("needed", F.lit(True))
+            judged = _contexts(runs).join(marked, "prefix", "left")
+            kept = materialize(judged.where(f"needed OR total * nats > {divergence} * stored"))
+            self.retained.insert(0, kept)
+            needed = kept.selectExpr("parent AS prefix").distinct()
+
+    def gains(self) -> DataFrame:
+        """The ``key`` and ``count`` of runs, with what each adds to the log10 probability of its
+        last symbol (``own_gain``) and of whichever follows (``next_gain``).
+
+        Summed, they give the probability after the longest retained context over the root's.
+        """
+        parts = [self._levels[0].selectExpr("key", "count", "0D AS own", "0D AS next").limit(0)]
+        for runs, contexts in zip(self._levels[1:], self.retained):
+            kept = runs.join(contexts.select("prefix", "escape"), "prefix")
+            parts += [
+                kept.selectExpr("key", "count", "log10(chance / inherited / escape)", "0D"),
+                contexts.selectExpr("prefix", "total", "0D", "log10(escape)"),
+            ]
+        return (reduce(DataFrame.union, parts).groupBy("key", "count")).agg(
+            F.sum("own").alias("own_gain"), F.sum("next").alias("next_gain")
+        )
+
+
+def _smoothed(runs: DataFrame, below: DataFrame) -> DataFrame:
+    """The runs with their ``chance`` in their context and that ``inherited`` from its parent."""
+    totals = below.selectExpr("key AS prefix", "count AS total", "suffix AS parent")
+    contexts = runs.groupBy("prefix").agg(F.count("*").alias("stored")).join(totals, "prefix")
+    shorter = below.selectExpr("prefix AS parent", "symbol", "key AS suffix", "chance AS inherited")
+    return (runs.join(contexts, "prefix").join(shorter, ["parent", "symbol"])).selectExpr(
+        "*", f"(count - {DISCOUNT}D + {DISCOUNT}D * stored * inherited) / total AS chance"
+    )
+
+
+def _contexts(runs: DataFrame) -> DataFrame:
+    """Each context with the ``escape`` factor of other symbols and its divergence in ``nats``."""
+    sums = runs.groupBy("prefix", "parent", "total", "stored").agg(
+        F.expr("sum(count) AS covered"),
+        F.expr("greatest(1 - sum(inherited), 1e-12) AS others_in_parent"),
+        F.expr("sum(chance * ln(chance / inherited)) AS nats"),
+    )
+    escape = F.expr(f"{DISCOUNT}D * stored / total + (1 - covered / total) / others_in_parent")
+    nats = F.col("nats") + escape * F.col("others_in_parent") * F.ln(escape)
+    return sums.withColumns({"escape": escape, "nats": nats}).drop("covered", "others_in_parent")

@@ -6,7 +6,7 @@ import math
 import re
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
@@ -78,6 +78,43 @@ def unigram_rows(texts: Texts, training: Iterable[int]) -> list[tuple]:
     ]
 
 
+def suffix_tree_gains(texts: Texts, training: Sequence[int]) -> dict[int, float]:
+    tokens = {doc_id: [*words_of(text, lower=True), None] for doc_id, text in texts.items()}
+    counts = Counter(token for doc_id in training for token in tokens[doc_id])
+    total = counts.total() + 0.1 * (len(counts) + 1)
+    root = {token: (n + 0.1) / total for token, n in counts.items() if n >= 5 or token is None}
+    root[" "] = 1 - sum(root.values())
+
+    def steps(doc_id: int) -> Iterable[tuple]:
+        own = [None, *(token if token in root else " " for token in tokens[doc_id])]
+        for end in range(1, len(own)):
+            yield from ((tuple(own[start:end]), own[end]) for start in range(max(0, end - 4), end))
+
+    following = defaultdict(Counter)
+    for context, symbol in (step for doc_id in training for step in steps(doc_id)):
+        following[context][symbol] += 1
+    chances, ratios, escapes, retained = {(): root}, {}, {}, set()
+    for context in sorted(following, key=len):
+        seen, parent = following[context].total(), chances[context[1:]]
+        stored = {symbol: n for symbol, n in following[context].items() if n >= 5}
+        yielded = 0.75 * len(stored) / seen
+        own = {s: (n - 0.75) / seen + yielded * parent[s] for s, n in stored.items()}
+        others = max(1 - sum(parent[s] for s in stored), 1e-12)
+        escape = escapes[context] = yielded + (1 - sum(stored.values()) / seen) / others
+        chances[context], ratios[context] = own, {s: own[s] / parent[s] for s in own}
+        nats = sum(own[s] * math.log(ratio) for s, ratio in ratios[context].items())
+        if seen * (nats + escape * others * math.log(escape)) > 2 * len(stored):
+            retained.update(context[start:] for start in range(len(context)))
+    return {
+        doc_id: sum(
+            math.log10(ratios[context].get(symbol, escapes[context]))
+            for context, symbol in steps(doc_id)
+            if context in retained
+        )
+        for doc_id in texts
+    }
+
+
 def closest_passage(wanted: Sequence, text: Sequence) -> tuple[int, int]:
     column, best = list(range(len(wanted) + 1)), (len(wanted), 0)
     for end, symbol in enumerate(text, 1):

@@ -1,26 +1,42 @@
 """The suffix tree's probabilities, and scoring documents with them."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ranlens.llm.language_model import Growth, score_documents, train_language_model
-from ranlens.llm.suffix_tree import END, ContextCounts, SuffixTree
-from tests.llm.brute_force import unigram_rows
+from ranlens.llm.suffix_tree import END, SuffixTree, ending_runs
+from tests.llm.brute_force import suffix_tree_gains, unigram_rows
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, word
 from tests.support import assert_same_rows
 
 
-def grown(symbols, alphabet):
-    """A tree of depth three with its root distribution, from symbols that end with ``END``."""
+def grown(spark, symbols, alphabet):
+    """A tree of depth three, its gains for given symbols, and its root distribution."""
     single = np.bincount(symbols, minlength=alphabet)
-    counts = ContextCounts(single, least_context=20)
-    for _ in range(3):
-        keys, times = np.unique(counts.next_keys(symbols), return_counts=True)
-        counts.add_level(keys[times >= 10], times[times >= 10])
-    return SuffixTree(counts, single / single.sum(), divergence=2), single / single.sum()
+    chances = single / single.sum()
+    root = pa.table({"symbol": np.arange(alphabet), "count": single, "chance": chances})
+    levels = []
+    for (shorter, _), (keys, within) in pairwise(ending_runs(symbols, 4)):
+        runs = pd.DataFrame({"key": keys, "prefix": np.roll(shorter, 1), "symbol": symbols})[within]
+        times = runs[runs.groupby("prefix")["key"].transform("size") >= 20].value_counts()
+        levels.append(spark.createDataFrame(times[times >= 10].reset_index()))
+    tree = SuffixTree(spark.createDataFrame(root), levels, divergence=2)
+    gains = tree.gains().toPandas().set_index("key")
+
+    def log_gains(symbols):
+        runs = ending_runs(symbols, 4)
+        met = [(gains.reindex(keys, fill_value=0), within) for keys, within in runs]
+        return sum(
+            rows.own_gain.to_numpy() * within + np.roll(rows.next_gain.to_numpy() * within, 1)
+            for rows, within in met
+        )
+
+    return tree, log_gains, chances
 
 
 def source_with_one_rule():
@@ -32,21 +48,21 @@ def source_with_one_rule():
     return np.array([*symbols, END])
 
 
-def test_the_next_symbols_of_every_history_have_a_total_probability_of_one():
-    tree, root = grown(source_with_one_rule(), 6)
+def test_the_next_symbols_of_every_history_have_a_total_probability_of_one(spark):
+    _, log_gains, root = grown(spark, source_with_one_rule(), 6)
 
     for history in product(range(6), repeat=3):
-        gains = [tree.log_gains(np.array([*history, symbol, END]))[3] for symbol in range(6)]
+        gains = [log_gains(np.array([*history, symbol, END]))[3] for symbol in range(6)]
         assert root @ 10 ** np.array(gains) == pytest.approx(1)
 
 
-def test_only_contexts_that_tell_something_are_retained_and_the_longest_one_scores():
-    tree, root = grown(source_with_one_rule(), 6)
+def test_only_contexts_that_tell_something_are_retained_and_the_longest_one_scores(spark):
+    tree, log_gains, root = grown(spark, source_with_one_rule(), 6)
 
     def chance_of_three(*history):
-        return root[3] * 10 ** tree.log_gains(np.array([*history, 3, END]))[len(history)]
+        return root[3] * 10 ** log_gains(np.array([*history, 3, END]))[len(history)]
 
-    assert tree.retained[1].sum() <= 6 and tree.retained[2].sum() == 0
+    assert tree.retained[1].count() <= 6 and tree.retained[2].count() == 0
     assert chance_of_three(4, 1, 2) > 0.99
     assert chance_of_three(1, 4, 2) == pytest.approx(10 / 83, abs=0.03)
     assert chance_of_three(1, END, 2) == chance_of_three(2)
@@ -65,6 +81,22 @@ def test_base_scores_are_exact_whichever_words_count_as_rare(spark, growth):
     assert scored.where("NOT score < 0 OR score = double('-inf')").isEmpty()
 
 
+@pytest.mark.parametrize("growth", [Growth(), Growth(run_share=0.05)])
+def test_all_that_was_seen_five_times_counts_however_small_its_share(spark, growth):
+    rng = random.Random(12)
+    phrases = [[word(rng.randrange(400)) for _ in range(rng.randint(1, 6))] for _ in range(120)]
+    weights = [1 / rank for rank in range(1, 121)]
+    lists = [sum(rng.choices(phrases, weights, k=rng.randrange(12)), []) for _ in range(400)]
+    texts = dict(enumerate(map(" ".join, lists)))
+    rows = documents(spark, texts)
+
+    model = train_language_model(rows.where("doc_id < 350"), growth)
+    scored = score_documents(rows, model).collect()
+
+    gains = {row.doc_id: row.score - row.base_score for row in scored}
+    assert gains == pytest.approx(suffix_tree_gains(texts, range(350)))
+
+
 def test_unseen_texts_of_the_language_beat_their_base_score_and_shuffled_ones_do_not(spark):
     rng = random.Random(11)
     phrases = [[word(rng.randrange(60)) for _ in range(4)] for _ in range(50)]
