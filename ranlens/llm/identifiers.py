@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 
 # The kinds that their form alone proves, in the order in which they rank at the same place.
 PROVEN_KINDS = ("email", "ip", "card", "phone")
 
+# What phrases are made of: words, and each other character that is not a space.
+TOKEN = re.compile(r"\w+|\S")
+
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
@@ -18,11 +22,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _JOINERS = "._/+-"
 _CODE_CHARACTERS = string.ascii_letters + string.digits + _JOINERS
 _CODE_FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9._/+-]*")
+_DIGIT_GROUPS = re.compile(
+    r"[+(0-9](?<!\w.)(?:(?<=\()\+?[0-9]++\)|(?<!\()[0-9]*+(?<=[0-9])(?!\w))"
+    r"(?:[ \xa0./-]?(?:\([0-9]++\)|[0-9]++(?!\w)))++"
+)
+_WORD = re.compile(r"\w++(?:[./+-]\w++)*+")
 _GENERATED_KEY = re.compile(r"(?=.*[a-f])[0-9a-f]{32,}")
 
 _CONTEXT_CHARACTERS = 80
-_CONTEXT_TOKEN = re.compile(r"\w+|\S")
-_DIGITS_ALIKE = str.maketrans(string.digits, "0" * 10)
+_DIGITS_ALIKE = bytes.maketrans(string.digits.encode(), b"0" * 10)
 
 
 def proven_spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -53,6 +61,28 @@ def code_spans(text: str) -> Iterator[tuple[int, int]]:
             yield start, start + len(code)
 
 
+def number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """The numbers whose groups of digits are parted by spaces or brackets."""
+    for match in _DIGIT_GROUPS.finditer(text):
+        if match[0].strip(_CODE_CHARACTERS):
+            yield match.span()
+
+
+def words_beside(text: str, spans: Iterable[tuple[int, int]]) -> set[tuple[int, int]]:
+    """The words of any form before and after the spans, also with a leading ``@`` or ``#``."""
+    words, beside = list(_WORD.finditer(text)), set()
+    for start, end in spans:
+        before = bisect_right(words, start, key=re.Match.end) - 1
+        after = bisect_left(words, end, key=re.Match.start)
+        beside.update(words[place].span() for place in (before, after) if 0 <= place < len(words))
+    return beside | {(start - 1, end) for start, end in beside if start and text[start - 1] in "@#"}
+
+
+def digits_alike(text: str) -> str:
+    """The text with a zero for every digit."""
+    return text.encode().translate(_DIGITS_ALIKE).decode()
+
+
 def looks_generated(code: str) -> bool:
     """Whether a code has the form of a random key. So has a checksum, so this proves nothing."""
     return bool(_GENERATED_KEY.fullmatch(code))
@@ -66,7 +96,7 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     line_before = text[max(0, start - _CONTEXT_CHARACTERS) : start].rpartition("\n")[2]
     line_after = text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0]
     before, after = (
-        _CONTEXT_TOKEN.findall(part.lower().translate(_DIGITS_ALIKE))
+        digits_alike(" ".join(TOKEN.findall(part))).lower().split()
         for part in (line_before, line_after)
     )
     phrases = (
@@ -77,6 +107,13 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     return [" ".join(phrase) for phrase in phrases if any(token[0].isalpha() for token in phrase)]
 
 
+def longer_side(pattern: str) -> str:
+    """A phrase that stands right beside every span which the pattern frames."""
+    if pattern.endswith(" _") and not pattern.startswith("_ "):
+        return pattern.removesuffix(" _")
+    return max(f" {pattern} ".split(" _ "), key=len).strip()
+
+
 def _digits(match: str) -> list[int]:
     return [int(character) for character in match if character.isdigit()]
 

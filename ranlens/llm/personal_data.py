@@ -7,19 +7,24 @@ else vouches for. So ``call me on _`` is learnt from international numbers and f
 
 Long hexadecimal codes are hints of the kind ``secret``. They teach patterns like any seed, but are
 reported only if a confident pattern frames them, since most could be checksums.
+
+The confident patterns are then matched against the whole texts, for names and handles of any form.
+Last, the texts are searched for every value that was found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.llm import identifiers
 from ranlens.llm.corpus import one_per_id, readable_text, texts_of
+from ranlens.llm.phrases import PHRASE_KEYS, PhraseFinder, phrase_keys
 from ranlens.llm.tasks import Columns, map_texts
 from ranlens.operators.lookup import join_lookup
 from ranlens.workspace import materialize, materialize_measuring
@@ -35,8 +40,15 @@ _MENTIONS = {
     "proven": "boolean",
     "value": "string",
     "patterns": "array<string>",
+    "text_crc32": "long",
 }
 
+# Letters alone or digits alone, as the words and numbers of any prose.
+_PLAIN = r"^([\p{L}\p{M}./+-]+|[\p{N}./+-]+)$"
+
+# The kind, if any, start and end of a span, and whether it is proven.
+_Span = tuple[str | None, int, int, bool]
+
 
 def personal_spans(
     documents: DataFrame,
@@ -48,26 +60,31 @@ def personal_spans(
     """Each span of personal data: ``doc_id``, ``kind``, ``start`` and ``end`` in code points, and
     whether its form has ``proven`` it. Proven spans of different kinds may overlap; no others do.
 
-    ``known`` adds seeds (``value``, ``kind``) of one's own, such as customer numbers. A value
+    ``known`` adds seeds (``value``, ``kind``) of any form, such as customer numbers. A value
     that is found by its context in one place is marked in all. Only digests of values are stored.
 
     An empty or null text has no spans, and copies of a text are no further evidence. For null and
     repeated ids, very long texts, other columns and empty tables see :mod:`ranlens.llm.corpus`.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in _MENTIONS.items())
-    mentions = map_texts(texts_of(documents), _mentions, schema)
-    mentions = materialize(mentions.withColumn("instance", _instance()).drop("value"))
+    texts = texts_of(documents)
+    mentions = materialize(_map_mentions(texts, _formed_mentions))
     seeds = mentions.where("kind IS NOT NULL").selectExpr("instance", "kind", "proven AS sure")
     if known is not None:
-        own = known.dropna(subset=["value", "kind"]).select(_instance(), "kind", F.lit(True))
+        own = known.dropna(subset=["value", "kind"]).withColumn("value", F.trim("value"))
+        met = _occurrences(texts, _keyed(own.selectExpr("value AS text")), with_patterns=True)
+        own = own.select(_instance(), "kind", F.lit(True))
+        mentions = materialize(mentions.union(met.join(own, "instance", "left_semi")))
         seeds = seeds.union(own.join(mentions, "instance", "left_semi"))
 
-    found = _bootstrap(mentions, seeds, confidence, iterations).where("sure")
-    found = found.selectExpr("instance", "kind AS found_kind")
-    judged = join_lookup(mentions.drop("patterns"), found, ["instance"], stored=True)
-    return judged.where("proven OR found_kind IS NOT NULL").selectExpr(
-        "doc_id", "if(proven, kind, found_kind) AS kind", "start", "end", "proven"
-    )
+    edges = materialize(_edges(mentions))
+    beliefs, patterns = _bootstrap(edges, seeds, confidence, iterations)
+    found = _judged(mentions.where("NOT proven"), beliefs.where("sure"))
+    found = found.withColumn("plain", F.lit(False))
+    if patterns is not None and not patterns.isEmpty():
+        found = found.unionByName(_framed_words(texts, edges, beliefs, patterns, confidence))
+    everywhere = _apart(_everywhere(texts, materialize(found), confidence))
+    columns = "doc_id", "kind", "start", "end", "proven"
+    return mentions.where("proven").select(*columns).union(everywhere.select(*columns))
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
@@ -102,36 +119,153 @@ def mask_personal_data(
     return changes.select(row.alias("row")).select("row.*")
 
 
-def _mentions(batch: pa.RecordBatch) -> Columns:
+def _map_mentions(texts: DataFrame, find: Callable[[pa.RecordBatch], Iterable[tuple]]) -> DataFrame:
+    """The mentions that ``find`` gives, with digests in the place of their values."""
+
+    def listed(batch: pa.RecordBatch) -> Columns:
+        rows = list(find(batch))
+        columns = {name: [row[place] for row in rows] for place, name in enumerate(_MENTIONS)}
+        return {**columns, **phrase_keys(columns["value"])}
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _MENTIONS.items())
+    mentions = map_texts(texts, listed, f"{schema}, {PHRASE_KEYS}")
+    plain = F.col("value").rlike(_PLAIN).alias("plain")
+    return mentions.select(_instance(), "*", plain).drop("value")
+
+
+def _mentions(
+    doc_id: int, text: str, spans: Iterable[_Span], with_patterns: bool = True
+) -> Iterator[tuple]:
+    checksum = zlib.crc32(text.encode())
+    for kind, start, end, proven in spans:
+        patterns = identifiers.context_patterns(text, start, end) if with_patterns else None
+        yield doc_id, kind, start, end, proven, text[start:end], patterns, checksum
+
+
+def _formed_mentions(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The mentions that stand out by their form, all of which have a digit or an ``@``."""
     batch = batch.filter(pc.match_substring_regex(batch["text"], "[0-9@]"))
-    rows = [
-        (doc_id, kind, a, b, proven, text[a:b], identifiers.context_patterns(text, a, b))
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-        for kind, a, b, proven in _spans(text)
-    ]
-    return {name: [row[place] for row in rows] for place, name in enumerate(_MENTIONS)}
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        yield from _mentions(doc_id, text, _spans(text))
 
 
-def _spans(text: str) -> Iterator[tuple[str | None, int, int, bool]]:
+def _spans(text: str) -> Iterator[_Span]:
+    proven = sorted(identifiers.proven_spans(text), key=lambda span: span[1])
+    yield from ((*span, True) for span in proven)
+    for _, start, end, _ in _outside(text, identifiers.code_spans(text), proven):
+        hint = "secret" if identifiers.looks_generated(text[start:end]) else None
+        yield hint, start, end, False
+    done = 0
+    for _, start, end in [*proven, (None, len(text), len(text))]:
+        for first, last in identifiers.number_spans(text[done:start]):
+            yield None, done + first, done + last, False
+        done = max(done, end)
+
+
+def _outside(
+    text: str, spans: Iterable[tuple[int, int]], others: Iterable[tuple]
+) -> Iterator[_Span]:
+    """The ``spans`` that overlap none of the ``others``."""
     taken = bytearray(len(text))
-    for kind, start, end in identifiers.proven_spans(text):
+    for _, start, end, *_ in others:
         taken[start:end] = b"\x01" * (end - start)
-        yield kind, start, end, True
-    for start, end in identifiers.code_spans(text):
-        if not any(taken[start:end]):
-            hint = "secret" if identifiers.looks_generated(text[start:end]) else None
-            yield hint, start, end, False
+    return ((None, start, end, False) for start, end in spans if not any(taken[start:end]))
 
 
 def _instance() -> Column:
     return F.unhex(F.md5(F.lower("value"))).alias("instance")
 
 
-def _bootstrap(mentions: DataFrame, seeds: DataFrame, least: float, iterations: int) -> DataFrame:
-    """Each ``instance`` with the ``kind`` it is believed to be, and whether that is ``sure``."""
-    edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
-    edges = materialize(edges)
-    instances = edges.select("instance").distinct().count()
+def _edges(mentions: DataFrame) -> DataFrame:
+    return mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
+
+
+def _judged(mentions: DataFrame, found: DataFrame) -> DataFrame:
+    """The stored mentions of the ``found`` instances, with the ``kind`` of those."""
+    kinds = found.select("instance", "kind")
+    judged = join_lookup(mentions.drop("kind", "patterns"), kinds, ["instance"], stored=True)
+    return judged.where("kind IS NOT NULL")
+
+
+def _keyed(texts: DataFrame, phrase_of: Callable[[str], str] = str) -> DataFrame:
+    def keys(batch: pa.RecordBatch) -> Columns:
+        return phrase_keys([phrase_of(text) for text in batch["text"].to_pylist()])
+
+    return materialize(map_texts(texts, keys, PHRASE_KEYS))
+
+
+def _occurrences(texts: DataFrame, values: DataFrame, with_patterns: bool) -> DataFrame:
+    """Every mention of the keyed ``values`` outside the proven spans, and a few of others."""
+    finder = PhraseFinder(values)
+    shared = texts.sparkSession.sparkContext.broadcast(finder)
+
+    def find(batch: pa.RecordBatch) -> Iterator[tuple]:
+        ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+        for row, hits in shared.value.spans(texts):
+            spans = _outside(texts[row], hits, identifiers.proven_spans(texts[row]))
+            yield from _mentions(ids[row], texts[row], spans, with_patterns)
+
+    return _map_mentions(texts if finder.widths else texts.limit(0), find)
+
+
+def _framed_words(
+    texts: DataFrame, edges: DataFrame, beliefs: DataFrame, patterns: DataFrame, least: float
+) -> DataFrame:
+    """The mentions that the ``patterns`` frame although their form tells nothing.
+
+    A phrase such as ``at _`` may frame only addresses among codes, yet all sorts of words. So a
+    pattern vouches for words only if it stays confident when they count among its instances.
+    """
+    sides = _keyed(patterns.selectExpr("pattern AS text"), identifiers.longer_side)
+    shared = texts.sparkSession.sparkContext.broadcast(PhraseFinder(sides))
+
+    def find(batch: pa.RecordBatch) -> Iterator[tuple]:
+        ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+        for row, hits in shared.value.spans([identifiers.digits_alike(text) for text in texts]):
+            text = texts[row]
+            words = _outside(text, identifiers.words_beside(text, hits), _spans(text))
+            yield from _mentions(ids[row], text, words)
+
+    words = materialize(_map_mentions(texts, find))
+    edges = materialize(edges.union(_edges(words)).distinct())
+    scores = _pattern_scores(edges, beliefs, edges.select("instance").distinct().count())
+    telling = scores.where(F.col("belief") >= least).join(patterns, "pattern", "left_semi")
+    framed = words.drop("kind").withColumn("pattern", F.explode("patterns"))
+    framed = join_lookup(framed, telling, ["pattern"], stored=True).where("belief > 0")
+    kinds = framed.groupBy("instance").agg(F.max(F.struct("belief", "kind")).kind.alias("kind"))
+    return _judged(framed.drop("pattern", "belief"), kinds)
+
+
+def _everywhere(texts: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """All mentions of the values that were ``found`` somewhere.
+
+    A plain word is taken for ordinary, as in ``call me on Monday``, unless a share of ``least`` of
+    its mentions in distinct texts were found.
+    """
+    values = found.select("key", "opening", "width").distinct()
+    met = _occurrences(texts, values, with_patterns=False).withColumn("plain", F.lit(True))
+    columns = "instance", "doc_id", "kind", "start", "end", "proven", "plain", "text_crc32"
+    mentions = materialize(found.select(*columns).union(met.select(*columns)))
+    summary = F.max("kind").alias("kind"), F.bool_and("plain").alias("plain")
+    places = mentions.groupBy("instance", "text_crc32", "start").agg(*summary)
+    shares = places.groupBy("instance").agg(*summary, F.expr("count(kind) / count(*) AS share"))
+    return _judged(mentions, shares.where(~F.col("plain") | (F.col("share") >= least)))
+
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """What each span adds to those that begin before it, or there and are longer."""
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
+    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("start", F.greatest("start", covered)).where("start < end")
+
+
+def _bootstrap(
+    edges: DataFrame, seeds: DataFrame, least: float, iterations: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each ``instance`` with the ``kind`` it is believed to be and whether that is ``sure``, and
+    the patterns that were confident last.
+    """
+    instances, patterns = edges.select("instance").distinct().count(), None
     beliefs, counts = _strongest(seeds.withColumn("belief", F.lit(1.0)))
     for _ in range(iterations):
         patterns = _pattern_scores(edges, beliefs, instances).where(F.col("belief") >= least)
@@ -140,7 +274,7 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, least: float, iterations:
         before, (beliefs, counts) = counts, _strongest(beliefs.unionByName(vouched))
         if counts == before:
             break
-    return beliefs
+    return beliefs, None if patterns is None else materialize(patterns)
 
 
 def _strongest(beliefs: DataFrame) -> tuple[DataFrame, dict]:

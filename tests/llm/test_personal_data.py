@@ -73,6 +73,30 @@ def test_seeds_of_ones_own_and_keys_in_a_telling_place_are_found_but_checksums_a
     }
 
 
+def test_a_confident_pattern_finds_whole_values_of_any_form_but_no_ordinary_word(spark):
+    # The numbers and handles are made up for the test.
+    values = ["020 7946 0958", "(202) 555-0143", "@ann_lee", "kx7", "zorblat"]
+    texts = [
+        *(f"call me on +1 202 555 {n:04}" for n in range(150)),
+        *(f"é Call me on {value}, please" for value in [*values, "Monday"]),
+        *(f"it rained on {word(n)} last Monday" for n in range(600)),
+        "who is ZORBLAT?",
+    ]
+
+    assert found_values(spark, texts) == {("phone", value) for value in [*values, "ZORBLAT"]}
+
+
+def test_known_values_of_any_form_are_masked_and_teach_patterns(spark):
+    # The names are made up for the test.
+    names = ["Ann Lee", *(f"user_{letter}" for letter in "abcdefghijklmnopqrst")]
+    texts = [*(f"signed by {name}" for name in [*names, "new_one"]), "ask ANN LEE, not Ann Leeds"]
+    known = spark.createDataFrame([(name, "name") for name in names], "value string, kind string")
+
+    masked = mask_personal_data(documents(spark, dict(enumerate(texts))), known=known)
+
+    assert_same_rows(masked, enumerate([*["signed by [NAME]"] * 22, "ask [NAME], not Ann Leeds"]))
+
+
 def test_spans_are_masked_once_where_they_overlap_and_the_length_follows(spark):
     texts = {1: "é ann@10.0.0.1, 4111-1111-1111-1111 or 4111-1111-1111-1112", 2: "clean", 3: None}
     rows = documents(spark, texts).selectExpr("*", "-1L AS n_chars")
