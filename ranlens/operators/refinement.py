@@ -4,45 +4,139 @@ from __future__ import annotations
 
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranlens.operators.bisection import Loads
-from ranlens.workspace import materialize
+from ranlens.operators.proximity import join_nearest
+from ranlens.workspace import Passes, materialize
 
-# So many consecutive parts, which bisection leaves side by side, are improved by one task.
-DISTRICT_PARTS = 32
+# Consecutive parts, which bisection leaves side by side, share a task up to so many places.
+DISTRICT_PLACES = 5_000
 
 # A place can adjoin only this many nearest others.
 _NEAREST = 12
 
+# A gain in weight below this is taken for a rounding error.
+_LEAST_GAIN = 1e-6
+
 
 def move_border_places(
-    places: DataFrame, links: DataFrame, loads: Loads, district_parts: int = DISTRICT_PARTS
+    places: DataFrame, links: DataFrame, loads: Loads, district_places: int = DISTRICT_PLACES
 ) -> DataFrame:
     """Give places (``xIndex``, ``yIndex``, ``load``, ``part``) parts that cut less link weight.
 
     A place moves to an adjoining part to which it has more weight than to its own, if that takes
     neither out of ``loads`` and its own neither vanishes nor falls apart. Two places adjoin if no
-    third lies within the circle between them. The second of two sweeps has its districts shifted
-    by half, so that borders between the first ones move too.
+    third lies within the circle between them.
+
+    Small parts are first improved by district. Then pairs of adjoining parts take turns until no
+    place can move. So a task holds at most ``district_places``, or else the places of two parts.
     """
+    columns = f"{_number()} AS id", "xIndex", "yIndex", "load", "bigint(part) AS part"
+    places = materialize(places.selectExpr(*columns))
+    sizes = places.groupBy("part").count()
+    largest, last = sizes.agg(F.max("count"), F.max("part")).first()
+    if not last:
+        return places.drop("id")
+
+    ends = links.selectExpr(f"{_number('a.')} AS a", f"{_number('b.')} AS b", "weight")
+    both_ways = ends.where("a != b").selectExpr("stack(2, a, b, b, a) AS (id, other)", "weight")
+    ties = materialize(both_ways.groupBy("id", "other").agg(F.sum("weight").alias("weight")))
+    adjoining = materialize(_adjoining(places))
+    tied = ties.groupBy("id").agg(F.expr("sort_array(collect_list(struct(other, weight))) AS ties"))
+    beside = adjoining.groupBy("id").agg(F.collect_list("other").alias("adjoining"))
+    graph = materialize(beside.join(tied, "id", "left"))
+
+    parts, district_parts = places.select("id", "load", "part"), district_places // largest
+    if district_parts > 1:
+        districts = parts.withColumn("district", F.expr(f"part DIV {district_parts}"))
+        parts = materialize(_improved(districts, graph, loads))
+    if district_parts <= last:
+        states, pairings, trials = Passes(), Passes(), Passes()
+        tried = parts.selectExpr("id AS district").limit(0)
+        while True:
+            pairs = _promising_pairs(parts, ties, adjoining, loads)
+            paired, _ = pairings.store(_disjoint(pairs.join(tried, "district", "left_anti")))
+            if paired.isEmpty():
+                break
+            improved = _improved(parts.join(paired, "part"), graph, loads)
+            parts, _ = states.store(improved.unionByName(parts.join(paired, "part", "left_anti")))
+            tried, _ = trials.store(tried.union(paired.select("district")))
+    return places.drop("part").join(parts.select("id", "part"), "id").drop("id")
+
+
+def _number(owner: str = "") -> str:
+    return f"shiftleft(bigint({owner}xIndex), 32) + {owner}yIndex"
+
+
+def _adjoining(places: DataFrame) -> DataFrame:
+    """Each place's ``id`` with every ``other`` that it adjoins."""
+    side = places.agg(F.max(F.greatest("xIndex", "yIndex"))).first()[0] + 1
+    targets = places.selectExpr(
+        "xIndex AS target_x", "yIndex AS target_y", "id AS other", "xIndex AS x", "yIndex AS y"
+    )
+    points = places.select("id", "xIndex", "yIndex")
+    nearest = join_nearest(points, targets, tie_break=F.col("other"), side=side, count=_NEAREST + 1)
+    offset = F.expr("struct(other, bigint(x - xIndex) AS x, bigint(y - yIndex) AS y)")
+    unhindered = "filter(near, a -> forall(near, b -> (a.x - b.x) * b.x + (a.y - b.y) * b.y <= 0))"
+    listed = nearest.where("other != id").groupBy("id").agg(F.collect_list(offset).alias("near"))
+    one_way = listed.selectExpr("id AS a", f"explode({unhindered}.other) AS b")
+    return one_way.selectExpr("stack(2, a, b, b, a) AS (id, other)").distinct()
+
+
+def _promising_pairs(
+    parts: DataFrame, ties: DataFrame, adjoining: DataFrame, loads: Loads
+) -> DataFrame:
+    """Each ``pair`` of parts with the ``gain`` of the moves between them for which there is room.
+
+    Its ``district`` is a hash of the places of both, and so changes whenever either does.
+    """
+    targets = parts.selectExpr("id AS other", "part AS target")
+    pulls = ties.join(targets, "other").groupBy("id", "target").agg(F.sum("weight").alias("pull"))
+    totals = parts.groupBy("part").agg(F.sum("load"), F.bit_xor(F.xxhash64("id", "part")))
+    borders = adjoining.join(targets, "other").select("id", "target").distinct().join(parts, "id")
+    return (
+        borders.where("target != part")
+        .join(pulls, ["id", "target"])
+        .join(pulls.toDF("id", "part", "own_pull"), ["id", "part"], "left")
+        .join(totals.toDF("part", "own_total", "own_places"), "part")
+        .join(totals.toDF("target", "total", "places"), "target")
+        .withColumn("gain", F.col("pull") - F.zeroifnull("own_pull"))
+        .where(F.col("gain") > _LEAST_GAIN)
+        .where((F.expr("own_total - load") >= loads.least) & (F.expr("total + load") <= loads.most))
+        .groupBy(
+            F.expr("sort_array(array(part, target)) AS pair"),
+            F.expr("own_places ^ places AS district"),
+        )
+        .agg(F.sum("gain").alias("gain"))
+    )
+
+
+def _disjoint(pairs: DataFrame) -> DataFrame:
+    """Each ``part`` with the ``district`` of its best pair, if that is the other's best too."""
+    offers = pairs.withColumn("part", F.explode("pair")).groupBy("part")
+    choices = offers.agg(F.max(F.struct("gain", "district")).district.alias("district"))
+    chosen = choices.groupBy("district").agg(F.collect_list("part").alias("pair"))
+    return chosen.where("size(pair) = 2").selectExpr("explode(pair) AS part", "district")
+
+
+def _improved(parts: DataFrame, graph: DataFrame, loads: Loads) -> DataFrame:
+    """The places after all moves within each ``district``, which is made of whole parts."""
     least_load, most_load = loads
 
     def improve(district: pa.Table) -> pa.Table:
-        district = district.sort_by([("xIndex", "ascending"), ("yIndex", "ascending")])
-        points = np.column_stack([district["xIndex"], district["yIndex"]]).astype(np.int64)
-        number = {tuple(point): place for place, point in enumerate(points.tolist())}
+        district = district.sort_by("id")
+        number = {one: place for place, one in enumerate(district["id"].to_pylist())}
         ties = [
-            [(number[x, y], weight) for x, y, weight in map(dict.values, own) if (x, y) in number]
+            [(number[one], weight) for one, weight in map(dict.values, own or ()) if one in number]
             for own in district["ties"].to_pylist()
         ]
-        adjoining = [adjoining_places(points, place) for place in range(len(points))]
-        for place, others in enumerate(adjoining):
-            for other in others:
-                adjoining[other].add(place)
+        adjoining = [
+            {number[one] for one in own if one in number}
+            for own in district["adjoining"].to_pylist()
+        ]
         part, load, totals = district["part"].to_pylist(), district["load"].to_pylist(), Counter()
         for own, weight in zip(part, load):
             totals[own] += weight
@@ -50,9 +144,10 @@ def move_border_places(
         def can_leave(place: int) -> bool:
             if not (fellows := {one for one in adjoining[place] if part[one] == part[place]}):
                 return False
-            front, seen = {min(fellows)}, {place}
-            while front and not fellows <= (seen := seen | front):
+            front, seen = {min(fellows)}, {min(fellows), place}
+            while front and not fellows <= seen:
                 front = {b for a in front for b in adjoining[a] if part[b] == part[place]} - seen
+                seen |= front
             return bool(front)
 
         def moves(place: int) -> bool:
@@ -64,30 +159,15 @@ def move_border_places(
             beside = sorted({part[other] for other in adjoining[place]})
             roomy = (one for one in beside if totals[one] + load[place] <= most_load)
             best = max(roomy, key=pull.__getitem__, default=part[place])
-            if pull[best] <= pull[part[place]] + 1e-6 or not can_leave(place):
+            if pull[best] <= pull[part[place]] + _LEAST_GAIN or not can_leave(place):
                 return False
             totals.update({part[place]: -load[place], best: load[place]})
             part[place] = best
             return True
 
-        while sum(map(moves, range(len(points)))):
+        while sum(map(moves, range(len(part)))):
             pass
-        return district.select(["xIndex", "yIndex", "load"]).append_column("part", [part])
-
-    def adjoining_places(points: np.ndarray, place: int) -> set[int]:
-        offsets = points - points[place]
-        nearest = np.argsort((offsets**2).sum(axis=1), kind="stable")[1 : 1 + _NEAREST]
-        products = offsets[nearest] @ offsets[nearest].T
-        return set(nearest[(products <= products.diagonal()).all(axis=1)].tolist())
-
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (own, other)", "weight")
-    between = both_ways.where("own != other")
-    weights = between.groupBy("own", "other").agg(F.sum("weight").alias("w"))
-    listed = F.expr("sort_array(collect_list(struct(other.xIndex, other.yIndex, w))) AS ties")
-    place_ties = materialize(weights.groupBy("own.xIndex", "own.yIndex").agg(listed))
-    for shift in (0, district_parts // 2):
-        tied = places.join(place_ties, ["xIndex", "yIndex"], "left")
-        tied = tied.withColumn("ties", F.coalesce("ties", F.array()))
-        districts = tied.groupBy(F.expr(f"(part + {shift}) DIV {district_parts} AS district"))
-        places = districts.applyInArrow(improve, "xIndex int, yIndex int, load double, part long")
-    return places
+        return district.select(["id", "load"]).append_column("part", [part])
+
+    districts = parts.join(graph, "id").groupBy("district")
+    return districts.applyInArrow(improve, "id long, load double, part long")

@@ -10,6 +10,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from ranlens.operators.bisection import Loads, split_map
@@ -253,6 +254,25 @@ def test_a_place_moves_only_from_the_border_and_if_there_is_room(spark, drawn, l
     assert_same_rows(moved.select("xIndex", "part"), enumerate(parts))
 
 
+def test_large_parts_meet_in_pairs_until_no_place_can_move(spark, monkeypatch):
+    row = [(x, 0, 1.0, 40 * (x // 3)) for x in range(9)]
+    places = table_of(spark, row, "xIndex int, yIndex int, load double, part int")
+    ends = (f"named_struct('xIndex', int(3 * id + {x}), 'yIndex', 0)" for x in (2, 4))
+    links = spark.range(2).selectExpr(*ends, "9D").toDF("a", "b", "weight")
+    apply, sizes = GroupedData.applyInArrow, []
+
+    def watched(groups, *arguments):
+        sizes.extend(group["count"] for group in groups.count().collect())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+
+    moved = move_border_places(places, links, Loads(0, 4), 4)
+
+    assert_same_rows(moved.select("xIndex", "part"), enumerate([0, 0, 40, 40, 40, 80, 80, 80, 80]))
+    assert max(sizes) <= 7
+
+
 def test_a_crowded_key_of_a_many_to_many_join_is_spread_over_the_tasks(spark):
     rows = spark.range(600).selectExpr("if(id < 400, 0, id) AS key", "id AS name")
     others = spark.range(380, 650).selectExpr("if(id < 400, 0, id) AS key", "id AS other")
