@@ -10,6 +10,8 @@ from ranlens.radio.grid import Grid
 from ranlens.sources.layers import LayeredTable
 from ranlens.streaming.runner import Output, Runner
 
+_TOTALS = ("lines", "rsrp_sum", "rsrq_sum")
+
 
 def ingest_lines(
     lines: DataFrame, grid: Grid, target: str, quarantine: str, runner: Runner
@@ -25,27 +27,32 @@ def ingest_lines(
 def keep_serving_cells_current(lines: DataFrame, grid: Grid, target: str, runner: Runner) -> Output:
     """Keep the serving-cell table as a layered table, to which a batch adds the cells it changed.
 
-    Each line is parsed once and goes to two groups of one aggregate: its cell, whose signal it
-    adds to, and its report, of which only the batches that saw it are noted. A key per report
-    instead of a set per cell spreads a busy cell's state over all tasks.
+    Each line is parsed once and goes to two groups of one aggregate: its cell and code, whose
+    signal it adds to, and its report, of which only the batches that saw it are noted. A key per
+    report instead of a set per cell spreads a busy cell's state over all tasks.
+
+    The smallest code is picked on reading: to aggregate a text, Spark would sort all the lines.
     """
     tallies = serving.line_tallies(measurements.placed_lines(lines, grid))
-    # In a stream this is the time of the batch, which a replay repeats.
-    stamped = tallies.withColumn("batch_time", F.current_timestamp())
+    both_groups = """stack(
+        2, reportid, NULL, NULL, NULL, NULL, NULL, code, lines, rsrp_sum, rsrq_sum
+    ) AS (reportid, code, lines, rsrp_sum, rsrq_sum)"""
     changed = (
-        stamped.withColumn("reportid", F.explode(F.array("reportid", F.lit(None))))
-        .groupBy(*serving.CELL_IN_SQUARE, "reportid")
+        tallies.selectExpr(*serving.CELL_IN_SQUARE, both_groups)
+        # In a stream this is the time of the batch, which a replay repeats.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*serving.CELL_IN_SQUARE, "reportid", "code")
         .agg(
-            F.struct(*serving.signal_totals()).alias("totals"),
+            *(F.sum(name).alias(name) for name in _TOTALS),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
 
     def merge(rows: DataFrame) -> DataFrame:
-        """A cell's totals only grow, so the latest are those of most lines."""
-        return rows.groupBy(*serving.CELL_IN_SQUARE).agg(
+        """The lines of a cell and code only grow, so the latest totals are those of most lines."""
+        return rows.groupBy(*serving.CELL_IN_SQUARE, "code").agg(
             F.sum("reportNum").alias("reportNum"),
-            F.max_by("totals", "totals.lines").alias("totals"),
+            *(F.max_by(name, "lines").alias(name) for name in _TOTALS),
         )
 
     def layer(groups: DataFrame) -> DataFrame:
@@ -57,8 +64,9 @@ def keep_serving_cells_current(lines: DataFrame, grid: Grid, target: str, runner
             groups.write.format("noop").mode("append").save()
 
     def read() -> DataFrame:
-        cells = serving.with_mean_signals(table.read().select("*", "totals.*"))
-        return cells.select(*serving.TABLE_COLUMNS)
+        cells = table.read().groupBy(*serving.CELL_IN_SQUARE)
+        totals = cells.agg(F.sum("reportNum").alias("reportNum"), *serving.signal_totals())
+        return serving.with_mean_signals(totals).select(*serving.TABLE_COLUMNS)
 
     table = LayeredTable(lines.sparkSession, target, layer(changed).schema, merge)
     return Output(runner.each_batch("cells", changed, add), read)

@@ -8,9 +8,11 @@ import pytest
 
 from ranlens.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from ranlens.plans import all_plans, streams
+from ranlens.plans.network import Network
 from ranlens.sources.dataset import EVENT_TABLES, StreamedDataset
 from ranlens.streaming.events import drop_redeliveries
 from ranlens.streaming.kpis import OpenHours, publish_closed_hours
+from ranlens.streaming.measurements import keep_serving_cells_current
 from ranlens.streaming.runner import Runner, await_outputs
 from tests.builders import NINE_O_CLOCK, event, grid, line
 from tests.support import Sql, assert_same_rows, land, write_tables
@@ -202,3 +204,18 @@ def test_an_hour_that_many_batches_have_added_to_is_compacted(spark, tmp_path):
 def test_a_stream_that_keeps_running_needs_a_target(spark, messy_folder):
     with pytest.raises(ValueError, match="target"):
         streams.kpi_stream(spark, messy_folder, interval="1 minute")
+
+
+def test_a_cell_that_changes_code_is_kept_current_without_sorting_lines(spark, tmp_path, capsys):
+    first = [line(LteScPci=7), line(LteScPci=8, reportid=2, LteScRSRP=-70)]
+    data = write_tables(tmp_path, {"mro_lines": first, "grid_info": grid(4, 3)})
+    land(tmp_path, "mro_lines", [line(LteScPci=8), line(LteScPci=5, reportid=3, LteScRSRP=-61)])
+    lines = StreamedDataset(spark, data, files_per_batch=1).table("mro_lines")
+    runner = Runner(f"{data}/checkpoint")
+
+    output = keep_serving_cells_current(lines, Network(spark, data).grid, f"{data}/cells", runner)
+
+    assert_same_rows(await_outputs(output)[0], Sql(data).defined("scell_stream"))
+    output.query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Sort" not in plan
