@@ -77,7 +77,8 @@ def restate_late(rows: DataFrame, target: str, hours: Period | None = None) -> D
     table = _hourly_table(_with_history(unpublished), target)
     table.recover()
     published = table.read_partitions(table.partitions_of(fresh))
-    first_counts = published.select(*kpis.TABLE_KEY, "firstTotal", "firstSucc")
+    # KPI rows compress so well that Spark would take millions of them for few enough to broadcast.
+    first_counts = published.select(*kpis.TABLE_KEY, "firstTotal", "firstSucc").hint("merge")
     changes = _with_history(fresh.join(first_counts, list(kpis.TABLE_KEY), "left"))
     table.upsert(changes, kpis.TABLE_KEY)
     return table.read()

@@ -112,8 +112,9 @@ class PartitionedTable:
         if not self.is_empty():
             rows = self._staged(rows)
             identity = list(dict.fromkeys([*self.partition_by, *key]))
-            kept = self.read_partitions(self.partitions_of(rows)).join(rows, identity, "left_anti")
-            rows = kept.unionByName(rows)
+            stored = self.read_partitions(self.partitions_of(rows))
+            # The size of the staged files says little of the memory that a broadcast would take.
+            rows = stored.join(rows.hint("merge"), identity, "left_anti").unionByName(rows)
         self._commit(rows)
 
     def rewrite(self, partitions: Set[str], change: Callable[[DataFrame], DataFrame]) -> None:

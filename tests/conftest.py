@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ranlens.plans import all_plans
 from ranlens.sources.database import embedded_database
 from tests import builders
-from tests.support import Sql, sample_folder, start_session, write_tables
+from tests.support import Sql, physical_plan, sample_folder, start_session, write_tables
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,19 @@ def database(spark):
         yield empty
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def messy_rows():
     return builders.messy_tables()

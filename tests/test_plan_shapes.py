@@ -5,12 +5,13 @@ import re
 import pytest
 
 from ranlens.functions.clock import HOUR_MS, Period
+from ranlens.plans.kpis import kpi_late_restatement
 from ranlens.plans.network import Network
 from ranlens.radio import serving
 from ranlens.signalling import kpis
 from ranlens.signalling.events import decode_events
-from tests.builders import NINE_O_CLOCK
-from tests.support import physical_plan, sample_folder
+from tests.builders import NINE_O_CLOCK, event
+from tests.support import assert_same_rows, physical_plan, sample_folder, write_tables
 
 SLOW_OPERATORS = "CartesianProduct|NestedLoop|Python|Pandas|SinglePartition"
 
@@ -60,3 +61,13 @@ def test_the_best_cells_of_a_square_are_picked_before_the_shuffle(network):
     plan = physical_plan(serving.dominant_cells(network.serving_cells))
 
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_restatement_broadcasts_neither_old_nor_new_rows(spark, tmp_path, written_plans):
+    late = event(serial=1, written_ms=NINE_O_CLOCK + 2 * HOUR_MS)
+    data = write_tables(tmp_path, {"l_attach": [event(), late]})
+
+    table = kpi_late_restatement(spark, data)
+
+    assert_same_rows(table.select("firstTotal", "totalSample", "outcome"), [(1, 2, "updated")])
+    assert re.findall(r"\w+Join", " ".join(written_plans)) == ["SortMergeJoin"] * 2
