@@ -3,12 +3,17 @@
 A report gives *clues*: how strong its serving cell is, which neighbours it hears, and by how much
 they trail. For each cell and clue the model knows where such reports lie on average and how widely
 they scatter. A prediction is the mean of its clues' places, tight clues weighing most. Training is
-one aggregation and prediction one join, so the model is a table and can be of any size.
+one aggregation and prediction one lookup, so the model is a table and can be of any size.
+
+A report has many clues, so both steps bring the reports of a cell together first and only then take
+them apart. The reports of a cell that is too busy for one task are shuffled clue by clue instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import great_circle_m
@@ -17,6 +22,7 @@ from ranlens.models.evaluation import Evaluation
 from ranlens.operators.lookup import join_lookup
 from ranlens.radio import measurements
 from ranlens.radio.grid import Grid
+from ranlens.workspace import materialize
 
 REPORT = ["ecgi", "reportid"]
 
@@ -32,6 +38,10 @@ _PRIOR_REPORTS = 1
 # No clue is trusted beyond about 10 m, in squared degrees.
 _LEAST_SCATTER = 1e-8
 
+# A task takes about this many rows at most. A cell is busy if it alone fills this share of one.
+_ROWS_PER_TASK = 200_000
+_BUSY_SHARE = 0.1
+
 
 def fingerprints(lines: DataFrame, grid: Grid) -> DataFrame:
     """One row per report: its ``clues``, its ``first_folder`` and, if placed, its true position."""
@@ -65,35 +75,35 @@ def is_training(before_day: str) -> Column:
 
 
 def train(reports: DataFrame) -> DataFrame:
-    """The model: per cell and clue, the number, mean position and scatter of located reports."""
-    return (
-        reports.withColumn("clue", F.explode("clues"))
-        .groupBy("ecgi", "clue")
-        .agg(
-            F.count("*").alias("reports"),
-            F.avg("true_longitude").alias("longitude"),
-            F.avg("true_latitude").alias("latitude"),
-            (F.var_pop("true_longitude") + F.var_pop("true_latitude")).alias("scatter"),
-        )
-    )
+    """The model: per cell and clue, the number, mean position and scatter of stored reports."""
+    cells = _Cells(reports.select("ecgi"))
+    return _clue_places(cells.gathered(reports)).unionByName(_clue_places(cells.busy(reports)))
 
 
 def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
     """Give each stored report of a known cell a ``longitude`` and ``latitude`` from its clues."""
-    cells = model.where(F.col("clue") == _ANYWHERE).selectExpr("ecgi", "scatter AS cell_scatter")
+    priors = model.where(F.col("clue") == _ANYWHERE).selectExpr("ecgi", "scatter AS cell_scatter")
     pooled = f"reports * scatter + {_PRIOR_REPORTS} * cell_scatter"
     scatter = f"({pooled}) / (reports + {_PRIOR_REPORTS} - 1)"
-    places = model.join(cells, "ecgi").selectExpr(
+    places = join_lookup(model, priors, ["ecgi"], stored=True).selectExpr(
         "ecgi", "clue", *_COORDINATES, f"pow({scatter} + {_LEAST_SCATTER}D, -2) AS weight"
     )
     report = [name for name in reports.columns if name != "clues"]
-    clues = reports.select(*report, F.explode("clues").alias("clue"))
-    return (
-        join_lookup(clues, places, ["ecgi", "clue"], stored=True)
-        .where("weight IS NOT NULL")
-        .groupBy(report)
-        .agg(*(F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in _COORDINATES))
+    cells = _Cells(reports.select("ecgi").union(model.select("ecgi")))
+
+    listed = places.select(
+        "ecgi", F.array("clue").alias("clues"), F.struct(*_COORDINATES, "weight").alias("place")
     )
+    same_clue = Window.partitionBy("clue", "ecgi")
+    matched = (
+        _each_clue(cells.gathered(reports.unionByName(listed, allowMissingColumns=True)))
+        .withColumn("found", F.first("place", ignorenulls=True).over(same_clue))
+        .where("place IS NULL")
+        .select(*report, "found.*")
+    )
+    busy_clues = _each_clue(cells.busy(reports))
+    joined = join_lookup(busy_clues, cells.busy(places), ["ecgi", "clue"], stored=True)
+    return _mean_places(matched, report).unionByName(_mean_places(joined, report))
 
 
 def evaluate(predicted: DataFrame, model: DataFrame) -> Evaluation:
@@ -110,6 +120,47 @@ def evaluate(predicted: DataFrame, model: DataFrame) -> Evaluation:
     return Evaluation.of(located, "median error in metres", median_error(""), median_error("mid_"))
 
 
+class _Cells:
+    """Tells the cells that fit a task from the busy ones, given the ``ecgi`` of every row."""
+
+    def __init__(self, names: DataFrame):
+        total, cores = names.count(), names.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, math.ceil(total / _ROWS_PER_TASK))
+        is_busy = F.col("count") > _BUSY_SHARE * total / self._tasks
+        busy = names.groupBy("ecgi").count().where(is_busy).select("ecgi")
+        self._busy = F.broadcast(materialize(busy))
+
+    def busy(self, rows: DataFrame) -> DataFrame:
+        """The rows of busy cells, left where they lie."""
+        return rows.join(self._busy, "ecgi", "left_semi")
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """All other rows, those of a cell in one task."""
+        return rows.join(self._busy, "ecgi", "left_anti").repartition(self._tasks, "ecgi")
+
+
+def _each_clue(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("clue", F.explode("clues")).drop("clues")
+
+
+def _clue_places(reports: DataFrame) -> DataFrame:
+    return (
+        _each_clue(reports)
+        .groupBy("ecgi", "clue")
+        .agg(
+            F.count("*").alias("reports"),
+            F.avg("true_longitude").alias("longitude"),
+            F.avg("true_latitude").alias("latitude"),
+            (F.var_pop("true_longitude") + F.var_pop("true_latitude")).alias("scatter"),
+        )
+    )
+
+
+def _mean_places(clues: DataFrame, report: list[str]) -> DataFrame:
+    means = (F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in _COORDINATES)
+    return clues.where("weight IS NOT NULL").groupBy(report).agg(*means)
+
+
 def _clues() -> Column:
     """Clues are only ever compared, so each travels as a 64-bit hash of what it says."""
     per_neighbour = """array(

@@ -152,6 +152,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows pass through shuffles when these are computed."""
+    with settings(rows.sparkSession, SHUFFLED_JOINS):
+        rows = rows.select("*")
+        rows.collect()
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    shuffles = (step for step in steps if step.nodeName() == "Exchange")
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles)
+
+
 def _arrow_schema(columns: str) -> pa.Schema:
     fields = (column.split() for column in columns.split(", "))
     return pa.schema([(name, _ARROW_NAMES.get(kind, kind)) for name, kind in fields])

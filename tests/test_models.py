@@ -14,7 +14,7 @@ from ranlens.radio.grid import Grid
 from ranlens.workspace import materialize
 from tests import builders
 from tests.builders import line
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffled_rows
 
 
 def test_a_forecast_ignores_the_events_of_its_own_day(spark, messy_folder):
@@ -55,6 +55,29 @@ def test_a_report_is_located_by_what_it_hears_and_not_by_its_own_position(spark)
     assert longitudes["lost"] == longitudes["misleading"] > 8
 
 
+def test_reports_are_shuffled_whole_and_those_of_a_busy_cell_are_located_alike(spark):
+    cells = 50 * spark.sparkContext.defaultParallelism
+    located = spark.range(2 * cells).selectExpr(
+        "string(id DIV 2) AS ecgi",
+        "string(id) AS reportid",
+        "double(id % 2) AS true_longitude",
+        "3D AS true_latitude",
+        "sequence(0L, if(id % 2 = 0, -9L, 9L)) AS clues",
+    )
+    located = materialize(located)
+    times = f"explode(sequence(1, if(ecgi = '0', {cells // 10}, 3))) AS time"
+    asked = materialize(located.selectExpr("*", times))
+
+    model = positioning.train(located)
+    predicted = positioning.predict(asked, materialize(model))
+
+    middle, own = (0.375 + 1e-8) ** -2, 9 * (0.25 + 1e-8) ** -2
+    errors = predicted.selectExpr("abs(longitude - true_longitude)", "latitude")
+    assert_same_rows(errors, [(0.5 * middle / (middle + own), 3.0)] * asked.count())
+    assert shuffled_rows(model) == located.count()
+    assert shuffled_rows(predicted) <= asked.count() + model.count()
+
+
 def test_fewer_shapes_than_clusters_get_a_cluster_each(spark):
     shapes = [("night", [0.1, 0.9]), ("day", [0.9, 0.1]), ("also day", [0.9, 0.1])]
     rows = spark.createDataFrame(shapes, "tac string, shares array<double>")
