@@ -44,15 +44,17 @@ def join_in_shares(
 
     A large group of ``rows`` is dealt by ``name`` into shares, each of which meets a copy of its
     ``others`` under a join key of its own. The rows are read more than once and should be stored.
+
+    Neither side is broadcast: millions of stored rows may compress to a size that invites it.
     """
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("shares"))
     large, measured = materialize_measuring(sizes.where("shares > 1"), size=F.count("*"))
     if not measured["size"]:
-        return rows.join(others, list(keys))
+        return rows.join(others.hint("merge"), list(keys))
     dealt = join_lookup(rows, large, keys, stored=True).selectExpr(
         "* EXCEPT (shares)", f"coalesce(pmod(xxhash64({name}), shares), 0) AS share"
     )
     copies = join_lookup(others, large, keys).selectExpr(
         "* EXCEPT (shares)", "explode(sequence(0, coalesce(shares, 1) - 1)) AS share"
     )
-    return dealt.join(copies, [*keys, "share"]).drop("share")
+    return dealt.join(copies.hint("merge"), [*keys, "share"]).drop("share")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ranlens.functions.geometry import squared_length
 from ranlens.operators.lookup import BROADCAST_ROWS
-from ranlens.workspace import materialize
+from ranlens.workspace import Passes, materialize
 
 # A tile with at most this many targets is searched directly instead of being subdivided.
 FEW_TARGETS = 32
@@ -81,7 +81,8 @@ def join_nearest(
         points = materialize(points).withColumns(_tiles(_BLOCK, "xIndex", "yIndex", _BLOCK_BITS))
         contenders = materialize(_best_of_each_square(targets, keys, tie_break, count))
         nearby = _descend(points.select(on).distinct(), contenders, keys, shifts, count)
-        candidates = nearby.groupBy(on).agg(listed)
+        # The lists grow with the points, and are many times larger in memory than as stored.
+        candidates = nearby.groupBy(on).agg(listed).hint("merge")
 
     def ranked(target: Column, choice: Column) -> Column:
         dx, dy = F.col("xIndex") - target["target_x"], F.col("yIndex") - target["target_y"]
@@ -120,8 +121,11 @@ def _tile_shifts(
 def _descend(
     blocks: DataFrame, targets: DataFrame, keys: Sequence[str], shifts: list[int], count: int
 ) -> DataFrame:
-    """For each block, the targets that may be among the nearest of one of its squares."""
-    on = [*keys, *_TILE]
+    """For each block, the targets that may be among the nearest of one of its squares.
+
+    Each level is stored, or one task would run the joins and sorts of all levels at once.
+    """
+    on, levels = [*keys, *_TILE], Passes()
     root_bits = max(shifts[0] - _BLOCK_BITS, 0)
     open_tiles = blocks.withColumns(_tiles(_TILE, *_BLOCK, root_bits))
     for parent, child in zip(shifts, shifts[1:]):
@@ -131,13 +135,15 @@ def _descend(
             .groupBy(*on, "child_x", "child_y")
             .agg(*(F.expr(f"{end}(target_{axis}) AS {end}_{axis}") for end, axis in _box_ends()))
         )
-        open_tiles = _contending(open_tiles.join(children, on), keys, count).selectExpr(
-            *keys, *_BLOCK, "child_x AS tile_x", "child_y AS tile_y"
+        opened = _contending(open_tiles.join(children, on), keys, count)
+        open_tiles, _ = levels.store(
+            opened.selectExpr(*keys, *_BLOCK, "child_x AS tile_x", "child_y AS tile_y")
         )
     leaves = targets.withColumns(_tiles(_TILE, *_TARGET, shifts[-1])).selectExpr(
         "*", *(f"target_{axis} AS {end}_{axis}" for end, axis in _box_ends())
     )
-    return _contending(open_tiles.join(leaves, on), keys, count).select(*_BLOCK, *targets.columns)
+    nearby = _contending(open_tiles.join(leaves, on), keys, count)
+    return levels.store(nearby.select(*_BLOCK, *targets.columns))[0]
 
 
 def _contending(boxes: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

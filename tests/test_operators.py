@@ -24,7 +24,15 @@ from ranlens.operators.pagerank import pagerank
 from ranlens.operators.pairs import join_in_shares, pairs_within
 from ranlens.operators.proximity import join_nearest, join_within
 from ranlens.operators.refinement import move_border_places
-from tests.support import SHUFFLED_JOINS, assert_same_rows, rows_of, settings, table_of
+from ranlens.workspace import materialize
+from tests.support import (
+    SHUFFLED_JOINS,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    settings,
+    table_of,
+)
 
 
 @pytest.fixture
@@ -283,3 +291,25 @@ def test_a_crowded_key_of_a_many_to_many_join_is_spread_over_the_tasks(spark):
 
     assert_same_rows(joined, rows.join(others, "key"))
     assert max(size for _, size in tasks) < 0.3 * sum(size for _, size in tasks)
+
+
+def test_no_step_of_a_deep_nearest_search_holds_more_than_one_level(spark, written_plans):
+    points = table_of(spark, [(0, 0), (700, 2)], "xIndex int, yIndex int")
+    places = [(x, 1, x) for x in (1, 2, 3, 40, 650, 1000)]
+    targets = table_of(spark, places, "target_x int, target_y int, name int")
+
+    nearest = join_nearest(points, targets, tie_break=F.col("name"), side=1001, few_targets=2)
+
+    assert_same_rows(materialize(nearest).select("xIndex", "name"), [(0, 1), (700, 650)])
+    assert max(plan.count("Join ") for plan in written_plans) == 1
+    assert "Broadcast" not in written_plans[-1]
+
+
+@pytest.mark.parametrize("rows_per_share", [2, 100])
+def test_a_join_in_shares_does_not_go_by_the_stored_size_of_a_side(spark, rows_per_share):
+    rows = materialize(spark.range(12).selectExpr("id % 3 AS key", "id AS name"))
+
+    joined = join_in_shares(rows, rows.toDF("key", "other"), ["key"], "name", rows_per_share)
+
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert joined.count() == 48
