@@ -5,13 +5,15 @@ Those seen a few times are the symbols of a :class:`~ranlens.llm.suffix_tree.Suf
 others share one symbol, whose probability they divide by their own counts.
 
 The vocabulary and the tree grow with the corpus and stay tables. The most frequent rows of each are
-broadcast and the others are joined, so no key of those joins is hot.
+broadcast and the others are looked up through a shuffle, so none of its keys is hot. A token has at
+most one run of each length to count or look up, and these travel in :mod:`~ranlens.llm.bundles`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,13 +22,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranlens.llm.arrays import bounds_of, equal_runs, list_runs, mix, run_sums
-from ranlens.llm.corpus import texts_of
+from ranlens.llm.arrays import equal_runs, mix, run_sums
+from ranlens.llm.bundles import BUNDLES, bundled, unbundled
+from ranlens.llm.corpus import texts_of, total_bytes
 from ranlens.llm.sieve import Sieve
 from ranlens.llm.suffix_tree import END, SuffixTree, ending_runs, run_keys
-from ranlens.llm.tasks import Batches, Columns, map_partitions, map_texts, text_batches
+from ranlens.llm.tasks import (
+    Batches,
+    Columns,
+    map_groups,
+    map_partitions,
+    map_texts,
+    task_count,
+    text_batches,
+)
 from ranlens.llm.words import split_words
-from ranlens.workspace import keeping_only_result, materialize, materialize_measuring
+from ranlens.workspace import (
+    keeping_only_result,
+    materialize,
+    materialize_measuring,
+    temporary_shuffles,
+)
 
 # Added to the count of every token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
@@ -35,6 +51,14 @@ _END_TOKEN = 0
 _KEYS_AT_ONCE = 6_000_000
 _RUNS_AT_ONCE = 2_000_000
 
+# The least and the most that one bucket stands for.
+_BUCKET_TOKENS = 100_000, _RUNS_AT_ONCE
+_BUCKET_ENTRIES = 100_000, 1_000_000
+_BUCKET_TEXT_BYTES = 1 << 20, 32 << 20
+
+# What scoring sends to a bucket: entries of the model, keys to look up, and the texts' own sums.
+_ENTRIES, _WANTED, _SUMS = range(3)
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -43,7 +67,7 @@ class Growth:
     A context has at most ``depth`` tokens. A symbol, alone or after a context, is counted from
     ``least_count`` occurrences at any size of corpus, and ``divergence`` decides what is retained.
 
-    The 1 / ``run_share`` most frequent words, and as many runs, are broadcast instead of joined.
+    The 1 / ``run_share`` most frequent words, and as many runs, are broadcast, not shuffled.
     No score depends on that.
     """
 
@@ -95,10 +119,11 @@ def train_language_model(documents: DataFrame, growth: Growth = Growth()) -> Lan
 
     Without documents the model gives every text a score of 0.
     """
-    texts = texts_of(documents)
-    vocabulary, measured = materialize_measuring(
-        _count_tokens(texts), tokens=F.sum("count"), distinct=F.count("*")
-    )
+    spark, texts = documents.sparkSession, texts_of(documents)
+    with temporary_shuffles(spark):
+        vocabulary, measured = materialize_measuring(
+            _count_tokens(texts), tokens=F.sum("count"), distinct=F.count("*")
+        )
     total = measured["tokens"] or 0
     smoothed_total = total + PSEUDO_COUNT * (measured["distinct"] + 1)
 
@@ -113,7 +138,9 @@ def train_language_model(documents: DataFrame, growth: Growth = Growth()) -> Lan
 
     root = _root(words, alphabet, total, smoothed_total)
     further = None if further.isEmpty() else further
-    gains = _grow(texts, alphabet, further, root, growth)
+    buckets = task_count(spark, total, *_BUCKET_TOKENS)
+    with temporary_shuffles(spark):
+        gains = _grow(texts, alphabet, further, root, growth, buckets)
     return LanguageModel(vocabulary, total, smoothed_total, alphabet, further, gains, growth)
 
 
@@ -124,55 +151,119 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     An empty or null text is the end alone. For null and repeated ids, very long texts, other
     columns and empty tables see :mod:`ranlens.llm.corpus`.
     """
+    spark, texts = documents.sparkSession, texts_of(documents)
     is_frequent = F.col("count") >= _broadcast_floor(model.gains, model.growth)
-    head = model.gains.where(is_frequent).select("key", "gain").toArrow()
     tail = model.gains.where(~is_frequent)
-    head_keys, head_gains = pd.Index(head["key"].to_numpy()), np.append(head["gain"].to_numpy(), 0)
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (model.alphabet, head_keys, head_gains, Sieve(tail, tail.count()))
-    )
+    head = _Head(model.gains.where(is_frequent), tail)
+    shared = spark.sparkContext.broadcast((model.alphabet, head))
     smoothed_total, longest = model.smoothed_total, model.growth.depth + 1
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        """Score the texts by what is broadcast, and list the words and runs to look up."""
-        alphabet, head_keys, head_gains, sieve = shared.value
-        tokens, bounds = _tokens(batch["text"])
-        positions = alphabet.positions(tokens)
-        counts, rare = np.append(alphabet.counts, 0), positions == len(alphabet.tokens)
-        alone = np.log10((counts + PSEUDO_COUNT) / smoothed_total)
-        runs = ending_runs(alphabet.symbols(tokens, batch["further"]), longest)
-        keys, within = (np.column_stack(columns).ravel() for columns in zip(*runs))
-        found = np.where(within, head_keys.get_indexer(keys), -1)
-        wanted = within & (found < 0)
-        wanted[wanted] = sieve.passes(keys[wanted])
-        return {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "known": run_sums((counts > 0)[positions], bounds),
-            "base": run_sums(alone[positions], bounds),
-            "gain": run_sums(head_gains[found], bounds * longest),
-            "rare": list_runs(tokens[rare], bounds_of(run_sums(rare, bounds))),
-            "runs": list_runs(keys[wanted], bounds_of(run_sums(wanted, bounds * longest))),
-        }
-
-    schema = "doc_id long, n_tokens long, known long, base double, gain double"
-    texts = _with_further_words(texts_of(documents), model.alphabet, model.further_words)
-    scored = materialize(map_texts(texts, score, f"{schema}, rare array<long>, runs array<long>"))
-    seen = scored.select("doc_id", F.explode("rare").alias("key")).join(model.vocabulary, "key")
-    credits = seen.groupBy("doc_id").agg(
-        F.count("*").alias("rare_known"),
-        F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("credit"),
-    )
-    met = scored.select("doc_id", F.explode("runs").alias("key")).join(tail, "key")
-    tail_gains = met.groupBy("doc_id").agg(F.sum("gain").alias("tail_gain"))
-    return (scored.join(credits, "doc_id", "left").join(tail_gains, "doc_id", "left")).selectExpr(
-        "doc_id",
-        "n_tokens",
-        "known + coalesce(rare_known, 0) AS n_known",
-        "base + coalesce(credit, 0) AS base_score",
-        "base_score + gain + coalesce(tail_gain, 0) AS score",
+    # A word's key is inverted, since the run of that word alone may have the same one.
+    words = model.vocabulary.selectExpr("~key AS key", "count", "0D AS gain")
+    entries = words.union(tail.selectExpr("key", "0L", "gain"))
+    buckets = max(
+        task_count(spark, entries.count(), *_BUCKET_ENTRIES),
+        task_count(spark, total_bytes(texts), *_BUCKET_TEXT_BYTES),
     )
 
+    def score(batches: Batches) -> Iterator[Columns]:
+        """Score the texts by what is broadcast, and send off the words and runs to look up."""
+        alphabet, head = shared.value
+        counts = np.append(alphabet.counts, 0)
+        is_known, alone = counts > 0, np.log10((counts + PSEUDO_COUNT) / smoothed_total)
+        for batch in text_batches(batches):
+            ids, (tokens, bounds) = batch["doc_id"].to_numpy(), _tokens(batch["text"])
+            positions = alphabet.positions(tokens)
+            rare = np.flatnonzero(positions == len(alphabet.tokens))
+            symbols = alphabet.symbols(tokens, batch["further"])
+            gains, places, runs = head.gains_of(symbols, longest)
+            wanted = np.append(~tokens[rare], runs)
+            owners = np.repeat(ids, np.diff(bounds))[np.append(rare, places)]
+            yield bundled([owners, wanted], wanted, buckets, _WANTED)
+            sums = (run_sums(own, bounds) for own in (is_known[positions], alone[positions], gains))
+            yield bundled([ids, np.diff(bounds), *sums], ids, buckets, _SUMS)
+
+    def dealt(held: list[np.ndarray]) -> Columns:
+        columns = np.concatenate(held).T
+        held.clear()
+        return bundled(columns, columns[0], buckets, _ENTRIES)
+
+    with temporary_shuffles(spark):
+        texts = _with_further_words(texts, model.alphabet, model.further_words)
+        sent = map_partitions(entries, _tally(_bits, dealt, _RUNS_AT_ONCE, cut=iter), BUNDLES)
+        sent = sent.union(map_partitions(texts, score, BUNDLES))
+        met = sent.repartitionById(buckets, F.col("bucket").cast("int"))
+        schema = "doc_id long, n_tokens long, known long, base double, gain double"
+        shares = map_partitions(met.sortWithinPartitions("kind"), _look_up, schema)
+        return materialize(
+            shares.groupBy("doc_id").agg(
+                F.sum("n_tokens").alias("n_tokens"),
+                F.sum("known").alias("n_known"),
+                F.sum("base").alias("base_score"),
+                (F.sum("base") + F.sum("gain")).alias("score"),
+            )
+        )
+
+
+class _Head:
+    """The gains of the ``frequent`` runs of a tree, and a sieve for those of its ``tail``."""
+
+    def __init__(self, frequent: DataFrame, tail: DataFrame):
+        table = frequent.select("key", "gain").toArrow()
+        self._keys = pd.Index(table["key"].to_numpy())
+        self._gains = np.append(table["gain"].to_numpy(), 0)
+        self._sieve = Sieve(tail, tail.count())
+
+    def gains_of(self, symbols: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+        """The gain of the frequent runs at each place, and the places and keys of possible others.
+
+        A run is in the tree only if its prefix or its suffix is, as a retained context.
+        """
+        gains, possible = np.zeros(len(symbols)), np.ones(len(symbols), bool)
+        places, wanted = [], []
+        for keys, within in ending_runs(symbols, longest):
+            tried = np.flatnonzero(possible & within)
+            found = self._keys.get_indexer(keys[tried])
+            gains[tried] += self._gains[found]
+            missing = tried[found < 0]
+            places.append(missing[self._sieve.passes(keys[missing])])
+            wanted.append(keys[places[-1]])
+            present = np.zeros_like(possible)
+            present[tried], present[places[-1]] = found >= 0, True
+            possible = present | np.roll(present, 1)
+        return gains, np.concatenate(places), np.concatenate(wanted)
+
+
+def _look_up(batches: Batches) -> Iterator[Columns]:
+    """What a bucket adds to each text's sums. Only its entries, which come first, are held."""
+    held, entries = [], None
+    for batch in batches:
+        ids, lengths, known, base, gain = unbundled(batch, 5, _SUMS)
+        yield _shares(ids, lengths, known, base.view(float), gain.view(float))
+        if entries is None:
+            held.append(unbundled(batch, 3, _ENTRIES))
+        owners, wanted = unbundled(batch, 2, _WANTED)
+        if not len(wanted):
+            continue
+        if entries is None:
+            keys, counts, gains = np.hstack(held)
+            listed = pd.DataFrame({"count": counts, "gain": gains.view(float)})
+            entries = listed.groupby(keys, sort=False).sum()
+        found = entries.index.get_indexer(wanted)
+        owners, found = owners[found >= 0], found[found >= 0]
+        counts, gains = (entries[name].to_numpy()[found] for name in ("count", "gain"))
+        bounds = equal_runs(owners)
+        added = np.zeros_like(counts), counts > 0, np.log10(counts / PSEUDO_COUNT + 1), gains
+        yield _shares(owners[bounds[:-1]], *(run_sums(values, bounds) for values in added))
+
+
+def _shares(*columns: np.ndarray) -> Columns:
+    return dict(zip(("doc_id", "n_tokens", "known", "base", "gain"), columns))
+
+
+def _bits(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy().view(np.int64) for column in batch.columns])
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
@@ -227,19 +318,24 @@ def _with_further_words(texts: DataFrame, alphabet: Alphabet, words: DataFrame |
 
 @keeping_only_result
 def _grow(
-    texts: DataFrame, alphabet: Alphabet, further: DataFrame | None, root: DataFrame, growth: Growth
+    texts: DataFrame,
+    alphabet: Alphabet,
+    further: DataFrame | None,
+    root: DataFrame,
+    growth: Growth,
+    buckets: int,
 ) -> DataFrame:
     """The ``key``, ``count`` and ``gain`` of the runs in the tree of the texts."""
     texts = _with_further_words(texts, alphabet, further).drop("doc_id")
     levels: list[DataFrame] = []
     while len(levels) < growth.depth and not (levels and levels[-1].isEmpty()):
-        levels.append(_next_level(texts, alphabet, levels, growth.least_count))
+        levels.append(_next_level(texts, alphabet, levels, growth.least_count, buckets))
     tree = SuffixTree(materialize(root), levels, growth.divergence)
     return tree.gains().selectExpr("key", "count", "own_gain + next_gain AS gain")
 
 
 def _next_level(
-    texts: DataFrame, alphabet: Alphabet, levels: list[DataFrame], least: int
+    texts: DataFrame, alphabet: Alphabet, levels: list[DataFrame], least: int, buckets: int
 ) -> DataFrame:
     """All runs one symbol longer than the last of the ``levels`` that occur ``least`` times.
 
@@ -258,16 +354,16 @@ def _next_level(
             possible &= np.roll(possible & (symbols != END), 1)
         return np.column_stack([np.roll(keys, 1)[possible], symbols[possible]])
 
-    def keyed(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            runs = {name: batch[name].to_numpy() for name in batch.schema.names}
-            yield {"key": run_keys(runs["prefix"], runs["symbol"]), **runs}
-
-    schema = "prefix long, symbol long, count long"
-    tallies = map_partitions(texts, _tally(extensions, _emptied_runs, _RUNS_AT_ONCE), schema)
-    counted = tallies.groupBy("prefix", "symbol").agg(F.sum("count").alias("count"))
-    frequent = counted.where(F.col("count") >= least)
-    level = materialize(map_partitions(frequent, keyed, f"key long, {schema}"))
+    def frequent(bundles: pa.RecordBatch) -> Iterator[Columns]:
+        runs = _summed_runs(*unbundled(bundles, 3))
+        prefixes, symbols, counts = (column[runs[-1] >= least] for column in runs)
+        keys = run_keys(prefixes, symbols)
+        yield {"key": keys, "prefix": prefixes, "symbol": symbols, "count": counts}
+
+    tally = _tally(extensions, partial(_emptied_runs, buckets=buckets), _RUNS_AT_ONCE)
+    tallies = map_partitions(texts, tally, BUNDLES)
+    schema = "key long, prefix long, symbol long, count long"
+    level = materialize(map_groups(tallies, "bucket", buckets, frequent, schema))
     shared.destroy()
     return level
 
@@ -283,12 +379,13 @@ def _tally(
     items_of: Callable[[pa.RecordBatch], np.ndarray],
     emptied: Callable[[list[np.ndarray]], Columns],
     at_once: int,
+    cut: Callable[[Batches], Batches] = text_batches,
 ) -> Callable[[Batches], Iterator[Columns]]:
-    """The work of a task that sums the items of its texts before they are shuffled."""
+    """The work of a task that combines the items of its rows before they are shuffled."""
 
     def tally(batches: Batches) -> Iterator[Columns]:
         held: list[np.ndarray] = []
-        for batch in text_batches(batches):
+        for batch in cut(batches):
             if sum(map(len, held)) >= at_once:
                 yield emptied(held)
             held.append(items_of(batch))
@@ -304,15 +401,21 @@ def _emptied(held: list[np.ndarray]) -> Columns:
     return dict(zip(("key", "count"), np.unique(keys, return_counts=True)))
 
 
-def _emptied_runs(held: list[np.ndarray]) -> Columns:
+def _emptied_runs(held: list[np.ndarray], buckets: int) -> Columns:
     prefixes, symbols = np.concatenate(held).T
     held.clear()
+    runs = _summed_runs(prefixes, symbols, np.ones_like(symbols))
+    return bundled(runs, run_keys(*runs[:2]), buckets)
+
+
+def _summed_runs(prefixes: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The same three columns with each run once."""
     # This order keeps the runs of a prefix together, which the shuffle compresses well.
     keys = mix(prefixes.view(np.uint64)).view(np.int64) + symbols
     order = np.argsort(keys)
     bounds = equal_runs(keys[order])
     first = order[bounds[:-1]]
-    return {"prefix": prefixes[first], "symbol": symbols[first], "count": np.diff(bounds)}
+    return [prefixes[first], symbols[first], run_sums(counts[order], bounds)]
 
 
 def _keys_and_counts(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:

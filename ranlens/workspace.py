@@ -24,6 +24,8 @@ from ranlens.sources.filesystem import Location
 _block: ContextVar[ExitStack | None] = ContextVar("temporary_steps", default=None)
 _creating = Lock()
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may do without a setting."""
@@ -68,6 +70,22 @@ def temporary_steps() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each step within the block as soon as that step ends.
+
+    Otherwise they pile up until the JVM happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    if before is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession

@@ -1,6 +1,7 @@
 """The suffix tree's probabilities, and scoring documents with them."""
 
 import random
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,11 +9,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from ranlens.llm.bundles import bundled, unbundled
 from ranlens.llm.language_model import Growth, score_documents, train_language_model
 from ranlens.llm.suffix_tree import END, SuffixTree, ending_runs
 from tests.llm.brute_force import suffix_tree_gains, unigram_rows
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, word
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def grown(spark, symbols, alphabet):
@@ -115,3 +117,43 @@ def test_a_model_of_no_documents_scores_zero(spark):
     model = train_language_model(documents(spark, {}))
 
     assert_same_rows(score_documents(documents(spark, {1: "a b"}), model), [(1, 3, 0, 0.0, 0.0)])
+
+
+def test_runs_are_counted_and_looked_up_without_a_shuffled_row_each(spark, written_plans):
+    texts = {doc_id: "a b c d a b e " * (doc_id % 5) for doc_id in range(-20, 20)}
+    rows = documents(spark, texts)
+
+    scored = score_documents(rows, train_language_model(rows, Growth(run_share=0.1))).collect()
+
+    gains = {row.doc_id: row.score - row.base_score for row in scored}
+    assert gains == pytest.approx(suffix_tree_gains(texts, list(texts)))
+    assert not re.search(r"hashpartitioning\(prefix#\w+, symbol|explode", " ".join(written_plans))
+    assert "base_score" in written_plans[-1] and "Join" not in written_plans[-1]
+
+
+def test_scores_do_not_depend_on_how_many_buckets_share_the_work(spark, monkeypatch):
+    for name in ("_BUCKET_TOKENS", "_BUCKET_ENTRIES"):
+        monkeypatch.setattr(f"ranlens.llm.language_model.{name}", (1, 1000))
+    rng = random.Random(13)
+    phrases = [" ".join(word(rng.randrange(90)) for _ in range(3)) for _ in range(60)]
+    texts = {doc_id: " ".join(rng.choices(phrases, k=doc_id % 7)) for doc_id in range(150)}
+    training, rows = {doc_id: texts[doc_id] for doc_id in range(120)}, documents(spark, texts)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        model = train_language_model(documents(spark, training), Growth(run_share=0.05))
+        scored = score_documents(rows, model)
+
+    assert_same_rows(scored.drop("score"), unigram_rows(texts, training))
+    gains = {row.doc_id: row.score - row.base_score for row in scored.collect()}
+    assert gains == pytest.approx(suffix_tree_gains(texts, list(training)))
+
+
+def test_bundles_keep_the_bits_and_the_order_of_each_buckets_rows():
+    keys, values = np.array([5, -(2**63), 3, 2**63 - 2]), np.array([0.1, -2.5, np.inf, 0.0])
+
+    bundles = pa.record_batch(dict(bundled([keys, values], keys, buckets=2, kind=1)))
+
+    same_keys, bits = unbundled(bundles, 2, kind=1)
+    assert same_keys.tolist() == [-(2**63), 2**63 - 2, 5, 3]
+    assert bits.view(float).tolist() == [-2.5, 0.0, 0.1, np.inf]
+    assert unbundled(bundles, 3, kind=0).shape == (3, 0)
