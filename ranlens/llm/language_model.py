@@ -7,6 +7,7 @@ others share one symbol, whose probability they divide by their own counts.
 The vocabulary and the tree grow with the corpus and stay tables. The most frequent rows of each are
 broadcast and the others are looked up through a shuffle, so none of its keys is hot. A token has at
 most one run of each length to count or look up, and these travel in :mod:`~ranlens.llm.bundles`.
+So do the answers, of which there are never more, to the one task that adds up a text's scores.
 """
 
 from __future__ import annotations
@@ -50,10 +51,12 @@ PSEUDO_COUNT = 0.1
 _END_TOKEN = 0
 _KEYS_AT_ONCE = 6_000_000
 _RUNS_AT_ONCE = 2_000_000
+_SHARES_AT_ONCE = 500_000
 
 # The least and the most that one bucket stands for.
 _BUCKET_TOKENS = 100_000, _RUNS_AT_ONCE
 _BUCKET_ENTRIES = 100_000, 1_000_000
+_BUCKET_TEXTS = 100_000, 250_000
 _BUCKET_TEXT_BYTES = 1 << 20, 32 << 20
 
 # What scoring sends to a bucket: entries of the model, keys to look up, and the texts' own sums.
@@ -163,6 +166,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     entries = words.union(tail.selectExpr("key", "0L", "gain"))
     buckets = max(
         task_count(spark, entries.count(), *_BUCKET_ENTRIES),
+        task_count(spark, texts.count(), *_BUCKET_TEXTS),
         task_count(spark, total_bytes(texts), *_BUCKET_TEXT_BYTES),
     )
 
@@ -177,11 +181,14 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             rare = np.flatnonzero(positions == len(alphabet.tokens))
             symbols = alphabet.symbols(tokens, batch["further"])
             gains, places, runs = head.gains_of(symbols, longest)
-            wanted = np.append(~tokens[rare], runs)
-            owners = np.repeat(ids, np.diff(bounds))[np.append(rare, places)]
+            places = np.append(rare, places)
+            # With the keys of a text side by side, a bucket answers them all with one share.
+            order = np.argsort(places, kind="stable")
+            wanted = np.append(~tokens[rare], runs)[order]
+            owners = np.repeat(ids, np.diff(bounds))[places[order]]
             yield bundled([owners, wanted], wanted, buckets, _WANTED)
             sums = (run_sums(own, bounds) for own in (is_known[positions], alone[positions], gains))
-            yield bundled([ids, np.diff(bounds), *sums], ids, buckets, _SUMS)
+            yield _emptied_shares([_shares(ids, np.diff(bounds), *sums)], buckets)
 
     def dealt(held: list[np.ndarray]) -> Columns:
         columns = np.concatenate(held).T
@@ -192,17 +199,13 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         texts = _with_further_words(texts, model.alphabet, model.further_words)
         sent = map_partitions(entries, _tally(_bits, dealt, _RUNS_AT_ONCE, cut=iter), BUNDLES)
         sent = sent.union(map_partitions(texts, score, BUNDLES))
-        met = sent.repartitionById(buckets, F.col("bucket").cast("int"))
-        schema = "doc_id long, n_tokens long, known long, base double, gain double"
-        shares = map_partitions(met.sortWithinPartitions("kind"), _look_up, schema)
-        return materialize(
-            shares.groupBy("doc_id").agg(
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum("known").alias("n_known"),
-                F.sum("base").alias("base_score"),
-                (F.sum("base") + F.sum("gain")).alias("score"),
-            )
-        )
+        bucket = F.col("bucket").cast("int")
+        met = sent.repartitionById(buckets, bucket).sortWithinPartitions("kind")
+        answer = partial(_answer, buckets=buckets, at_once=_SHARES_AT_ONCE)
+        shares = map_partitions(met, answer, BUNDLES).repartitionById(buckets, bucket)
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        scores = map_partitions(shares, partial(_add_up, at_once=_SHARES_AT_ONCE), schema)
+        return materialize(scores)
 
 
 class _Head:
@@ -234,12 +237,22 @@ class _Head:
         return gains, np.concatenate(places), np.concatenate(wanted)
 
 
-def _look_up(batches: Batches) -> Iterator[Columns]:
+def _answer(batches: Batches, buckets: int, at_once: int) -> Iterator[Columns]:
+    """The shares of one bucket of the model, bundled for the buckets of their texts."""
+    held: list[np.ndarray] = []
+    for shares in _look_up(batches):
+        held.append(shares)
+        if sum(map(len, held)) >= at_once:
+            yield _emptied_shares(held, buckets)
+    if held:
+        yield _emptied_shares(held, buckets)
+
+
+def _look_up(batches: Batches) -> Iterator[np.ndarray]:
     """What a bucket adds to each text's sums. Only its entries, which come first, are held."""
     held, entries = [], None
     for batch in batches:
-        ids, lengths, known, base, gain = unbundled(batch, 5, _SUMS)
-        yield _shares(ids, lengths, known, base.view(float), gain.view(float))
+        yield unbundled(batch, 5, _SUMS).T
         if entries is None:
             held.append(unbundled(batch, 3, _ENTRIES))
         owners, wanted = unbundled(batch, 2, _WANTED)
@@ -257,8 +270,37 @@ def _look_up(batches: Batches) -> Iterator[Columns]:
         yield _shares(owners[bounds[:-1]], *(run_sums(values, bounds) for values in added))
 
 
-def _shares(*columns: np.ndarray) -> Columns:
-    return dict(zip(("doc_id", "n_tokens", "known", "base", "gain"), columns))
+def _add_up(batches: Batches, at_once: int) -> Iterator[Columns]:
+    """The scores of a bucket's texts. Their sums so far and about ``at_once`` shares are held."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        if sum(map(len, held[1:])) >= at_once:
+            held = [_shares(*_summed_shares(held))]
+        held.append(unbundled(batch, 5, _SUMS).T)
+    if held:
+        ids, lengths, known, base, gain = _summed_shares(held)
+        counts = {"doc_id": ids, "n_tokens": lengths, "n_known": known}
+        yield {**counts, "base_score": base, "score": base + gain}
+
+
+def _shares(*columns: np.ndarray) -> np.ndarray:
+    """Rows with the bits of a text's id and of parts of its tokens, known ones, base and gain."""
+    return np.column_stack([column.view(np.int64) for column in columns])
+
+
+def _emptied_shares(held: list[np.ndarray], buckets: int) -> Columns:
+    columns = np.concatenate(held).T
+    held.clear()
+    return bundled(columns, mix(columns[0].view(np.uint64)), buckets, _SUMS)
+
+
+def _summed_shares(held: list[np.ndarray]) -> list[np.ndarray]:
+    """The five columns of the shares with each text once."""
+    ids, lengths, known, base, gain = np.concatenate(held).T
+    order = np.argsort(ids, kind="stable")
+    bounds = equal_runs(ids[order])
+    parts = lengths, known, base.view(float), gain.view(float)
+    return [ids[order[bounds[:-1]]], *(run_sums(part[order], bounds) for part in parts)]
 
 
 def _bits(batch: pa.RecordBatch) -> np.ndarray:

@@ -8,10 +8,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ranlens.llm.bundles import bundled, unbundled
 from ranlens.llm.language_model import Growth, score_documents, train_language_model
 from ranlens.llm.suffix_tree import END, SuffixTree, ending_runs
+from ranlens.llm.tasks import map_partitions
 from tests.llm.brute_force import suffix_tree_gains, unigram_rows
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, word
 from tests.support import assert_same_rows, settings
@@ -148,6 +151,39 @@ def test_scores_do_not_depend_on_how_many_buckets_share_the_work(spark, monkeypa
     assert gains == pytest.approx(suffix_tree_gains(texts, list(training)))
 
 
+def test_scoring_makes_one_row_per_text_while_texts_and_buckets_grow(spark, monkeypatch):
+    rng, steps = random.Random(14), []
+    rows = documents(spark, {doc_id: " ".join(prose(rng, 60, 200)) for doc_id in range(1000)})
+    model = train_language_model(rows, Growth(depth=2, run_share=0.1))
+
+    def counted(*arguments):
+        steps.append(Observation())
+        return map_partitions(*arguments).observe(steps[-1], F.count("*").alias("rows"))
+
+    monkeypatch.setattr("ranlens.llm.language_model.map_partitions", counted)
+    monkeypatch.setattr("ranlens.llm.language_model._BUCKET_TEXT_BYTES", (30_000, 30_000))
+    for size in (200, 1000):
+        steps.clear()
+        score_documents(rows.where(f"doc_id < {size}"), model)
+        assert max(step.get["rows"] for step in steps) == size
+
+
+def test_scores_are_whole_when_their_shares_are_added_up_in_many_portions(spark, monkeypatch):
+    monkeypatch.setattr("ranlens.llm.language_model._SHARES_AT_ONCE", 7)
+    monkeypatch.setattr("ranlens.llm.language_model._BUCKET_TEXT_BYTES", (4000, 4000))
+    rng = random.Random(15)
+    texts = numbered([None, "", *(" ".join(prose(rng, 40, 200)) for _ in range(120))])
+    rows = documents(spark, texts)
+    model = train_language_model(rows, Growth(run_share=0.1))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        scored = score_documents(rows, model)
+
+    assert_same_rows(scored.drop("score"), unigram_rows(texts, texts))
+    gains = {row.doc_id: row.score - row.base_score for row in scored.collect()}
+    assert gains == pytest.approx(suffix_tree_gains(texts, list(texts)))
+
+
 def test_bundles_keep_the_bits_and_the_order_of_each_buckets_rows():
     keys, values = np.array([5, -(2**63), 3, 2**63 - 2]), np.array([0.1, -2.5, np.inf, 0.0])
 
